@@ -58,18 +58,10 @@ class IncrementalLoad(Store):
         # Against a plain table, adaptive execution can split a content that has very many copies.
         return files.join(materialize(originals, "originals"), "digest")
 
-    def run(self, folder: str, pattern: str = EVERY_FILE, before: date | None = None) -> None:
-        """Handle the matching files that are not in the ledger. The others are not opened.
-
-        With `before`, files modified at or after that time wait for a later run, which keeps files
-        that are still being written out of the ledger.
-        """
-        listing = arrived(list_files(self.spark, folder, pattern), before=before)
-        new = pin(listing.join(self.ledger(), "file_path", "left_anti"))
-        if new.isEmpty():
-            return
+    def _handle(self, new: DataFrame, run_no: int) -> dict[str, DataFrame]:
+        """The raw rows and the ledger entries for new files and their `content`."""
         parsed = parse_files(
-            with_content(new, folder).withColumn("digest", F.sha2("content", 256)),
+            new.withColumn("digest", F.sha2("content", 256)),
             names=each(None, NAME),
             records=each(None, TREE),
         )
@@ -80,7 +72,10 @@ class IncrementalLoad(Store):
                  WHEN original != file_path THEN 'duplicate' ELSE 'loaded' END""")
         files = self._with_originals(files).withColumn("outcome", outcome)
 
-        run_no = len(self.labels()) + 1
+        elements = unnest(files.where("outcome = 'loaded'"), "trees", "element_pos", "element")
+        raw = elements.selectExpr(
+            "file_path", "root_name", "element_pos", "element", "names[element_pos] AS element_name"
+        )
         ledger = files.selectExpr(
             "file_path",
             f"{run_no} AS run_no",
@@ -89,10 +84,17 @@ class IncrementalLoad(Store):
             "reason",
             "digest",
         )
-        raw = (
-            files.where("outcome = 'loaded'")
-            .selectExpr("file_path", "root_name", "names", "posexplode(trees) AS (element_pos, element)")
-            .selectExpr("* EXCEPT (names)", "names[element_pos] AS element_name")
-        )
+        return {"raw": raw, "ledger": ledger}
+
+    def run(self, folder: str, pattern: str = EVERY_FILE, before: date | None = None) -> None:
+        """Handle the matching files that are not in the ledger. The others are not opened.
+
+        With `before`, files modified at or after that time wait for a later run, which keeps files
+        that are still being written out of the ledger.
+        """
+        listing = arrived(list_files(self.spark, folder, pattern), before=before)
+        new = pin(listing.join(self.ledger(), "file_path", "left_anti"))
+        run_no = len(self.labels()) + 1
         with self.commit(f"run{run_no}") as commit:
-            commit.write(raw=raw, ledger=ledger)
+            if not new.isEmpty():
+                commit.write(**self._handle(with_content(new, folder), run_no))

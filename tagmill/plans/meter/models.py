@@ -15,7 +15,7 @@ from tagmill.functions.clock import DAY, HOUR
 from tagmill.plans.meter.sets import CHANNEL, DRAWN, current_sets, drawn_readings, readings_of
 from tagmill.plans.meter.usage import full_days
 from tagmill.session import side_by_side
-from tagmill.sinks.scratch import materialize_measured
+from tagmill.sinks.scratch import materialize
 
 _HOURS = DAY // HOUR
 # A single start of k-means ends in a poor local optimum now and then.
@@ -44,10 +44,11 @@ def daily_shapes(files: DataFrame) -> DataFrame:
 
 def shape_clusters(files: DataFrame, clusters: int = 4) -> DataFrame:
     """Each channel's cluster of daily shapes, found by k-means, and its distance from the mean."""
-    shapes, count = materialize_measured(daily_shapes(files), "shapes", F.count("*"))
+    shapes = materialize(daily_shapes(files), "shapes")
+    clusters = min(clusters, shapes.select("shape").distinct().count())
     points = shapes.withColumn("features", array_to_vector("shape"))
     assigned = points.withColumn("prediction", F.lit(0))
-    if count > 1:
+    if clusters > 1:
         starts = [KMeans(k=clusters, seed=seed, tol=0, maxIter=50) for seed in range(_STARTS)]
         models = side_by_side(files.sparkSession, [partial(start.fit, points) for start in starts])
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -91,4 +91,5 @@ def declared_stocks(files: DataFrame) -> DataFrame:
         texts.select("file_id", "xml_text"), "xml_text", PORTFOLIO.root, _DECLARED_SCHEMA
     )
     stocks = to_records(flatten_structs(documents), PORTFOLIO.position)
-    return rename_paths(flatten_structs(stocks), _DECLARED_NAMES)
+    renamed = rename_paths(flatten_structs(stocks), _DECLARED_NAMES)
+    return renamed.select("file_id", PORTFOLIO.position, *_DECLARED_NAMES.values())

@@ -68,7 +68,7 @@ class Store:
         self.location = location.rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._complete: set[str] = set()
+        self._tables_by_commit: dict[str, list[str]] = {}
 
     def _names_in(self, folder: str) -> list[str]:
         path = self._path(folder)
@@ -77,13 +77,15 @@ class Store:
         return [status.getPath().getName() for status in self._files.listStatus(path)]
 
     def _commits(self) -> list[str]:
-        for name in set(self._names_in(f"{self.location}/commits")) - self._complete:
-            if self._files.exists(self._path(f"{self.location}/commits/{name}/{_MARKER}")):
-                self._complete.add(name)
-        return sorted(self._complete)
+        for name in self._names_in(f"{self.location}/commits") - self._tables_by_commit.keys():
+            content = self._names_in(f"{self.location}/commits/{name}")
+            if _MARKER in content:
+                self._tables_by_commit[name] = content
+        return sorted(self._tables_by_commit)
 
     def _folders(self, table: str) -> list[str]:
-        return [f"{self.location}/commits/{name}/{table}" for name in self._commits()]
+        commits = [name for name in self._commits() if table in self._tables_by_commit[name]]
+        return [f"{self.location}/commits/{name}/{table}" for name in commits]
 
     def labels(self) -> list[str]:
         """The labels of the complete commits, oldest first."""
