@@ -69,3 +69,9 @@ BY_TYPE = {
 def is_uncastable(text: Column, data_type: str) -> Column:
     """Whether `text` is present but no value of `data_type`, one of the keys of `BY_TYPE`."""
     return text.isNotNull() & BY_TYPE[data_type](text).isNull()
+
+
+def cast_fault(texts: Column, data_type: str) -> Column:
+    """Words that name the first uncastable text of an array; null if there is none."""
+    first = F.get(F.filter(texts, lambda text: is_uncastable(text, data_type)), 0)
+    return F.concat(F.lit(f"uncastable: no {data_type}: "), first)

@@ -9,6 +9,7 @@ other logic are Spark expressions over the result.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 from operator import attrgetter, methodcaller
 from typing import Any, NamedTuple
 from xml.etree.ElementTree import Element
@@ -30,6 +31,7 @@ NAME = Field(T.StringType(), attrgetter("tag"))
 TEXT = Field(T.StringType(), dom.own_text, needs_text=True)
 TREE = Field(T.StringType(), dom.tree_json, needs_text=True)
 ATTRIBUTES = Field(T.MapType(T.StringType(), T.StringType()), methodcaller("items"))
+ATTRIBUTE_VALUES = Field(T.ArrayType(T.StringType()), lambda element: [*element.attrib.values()])
 
 
 def attribute(name: str) -> Field:
@@ -67,6 +69,22 @@ def each(name: str | None, field: Field, under: str | None = None) -> Field:
     return items._replace(read=lambda element: read_under(element) or [])
 
 
+def joined(arrays: Field) -> Field:
+    """An array of arrays as one array, which is cheaper to hand to Spark than many short ones."""
+    read_arrays = arrays.read
+    return Field(
+        arrays.data_type.elementType,
+        lambda element: list(chain.from_iterable(read_arrays(element))),
+        arrays.needs_text,
+    )
+
+
+def distinct(array: Field) -> Field:
+    """An array of strings without its repeats."""
+    read_array = array.read
+    return array._replace(read=lambda element: list(dict.fromkeys(read_array(element))))
+
+
 def count(name: str) -> Field:
     """The number of children called `name`."""
     return Field(T.LongType(), lambda element: sum([child.tag == name for child in element]))

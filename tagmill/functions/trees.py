@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Casting members to a scalar type reveals a container's kind and size without copying them.
-_ANY = "boolean"
+from tagmill.functions.arrays import let
+
+# Only objects cast to a struct, and one without a real key copies nothing out of them.
+_ANY = "struct<`#`: string>"
 
 
 def _path(keys: tuple[str | int, ...]) -> str:
@@ -27,7 +29,7 @@ def from_json(json_text: Column) -> Column:
     """The tree in a JSON text; null if the text is not exactly one JSON value."""
     # Spark stops reading after the first value, so the brackets make it look at the rest.
     values = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit("]")))
-    return F.when(at(values, 1).isNull(), at(values, 0))
+    return let(values, lambda parsed: F.when(at(parsed, 1).isNull(), at(parsed, 0)))
 
 
 def child(tree: Column, name: str, position: int = 0) -> Column:
@@ -43,7 +45,7 @@ def attribute(tree: Column, name: str) -> Column:
 
 def is_object(tree: Column) -> Column:
     """Whether the element has attributes or children."""
-    return at(tree, as_type=f"map<string,{_ANY}>").isNotNull()
+    return at(tree, as_type=_ANY).isNotNull()
 
 
 def text(tree: Column) -> Column:
@@ -52,15 +54,15 @@ def text(tree: Column) -> Column:
     return F.when(is_object(tree), beside_members).otherwise(at(tree, as_type="string"))
 
 
-def items(member: Column, as_type: str = "variant") -> Column:
-    """A member as an array that is never null, so that a single child reads like a repeated one."""
-    single = F.when(member.isNotNull(), F.array(at(member, as_type=as_type)))
-    return F.coalesce(at(member, as_type=f"array<{as_type}>"), single, F.array())
+def items(tree: Column, *keys: str, as_type: str = "variant") -> Column:
+    """What lies at `keys` as an array, never null, so a single child reads like a repeated one."""
+    single = F.when(at(tree, *keys).isNotNull(), F.array(at(tree, *keys, as_type=as_type)))
+    return F.coalesce(at(tree, *keys, as_type=f"array<{as_type}>"), single, F.array())
 
 
-def item_count(member: Column) -> Column:
-    """The number of elements that a member stands for."""
-    return F.size(items(member, _ANY)).cast("long")
+def item_count(tree: Column, *keys: str) -> Column:
+    """The number of elements at `keys`."""
+    return F.size(items(tree, *keys, as_type=_ANY)).cast("long")
 
 
 def kind(tree: Column) -> Column:

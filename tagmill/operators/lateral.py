@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def unnest(
@@ -12,15 +11,25 @@ def unnest(
 ) -> DataFrame:
     """One row per item of the column `array`, with its index from 0 in `position`.
 
-    The item goes into the column `item`; without that name, a struct's fields become columns.
+    The item goes into the column `item`. Without that name it is a struct, spread into columns.
     Rows without items disappear, unless `outer` keeps them with nulls.
     """
-    explode = F.posexplode_outer if outer else F.posexplode
-    others = [f"`{name}`" for name in rows.columns if name != array]
-    exploded = rows.select(*others, explode(f"`{array}`").alias(position, item or array))
-    if item or not isinstance(rows.schema[array].dataType.elementType, StructType):
-        return exploded
-    return exploded.select(*others, position, f"`{array}`.*")
+    explode = "posexplode_outer" if outer else "posexplode"
+    exploded = rows.selectExpr(
+        f"* EXCEPT ({array})", f"{explode}({array}) AS ({position}, {item or array})"
+    )
+    return exploded if item else exploded.selectExpr(f"* EXCEPT ({array})", f"{array}.*")
+
+
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns that are costly to compute, and that later steps filter on.
+
+    Catalyst pushes a filter through a projection by copying the expressions it mentions, so that
+    they run twice or more. It does not push one through a generator, here of a single row.
+    """
+    others = [f"`{name}`" for name in rows.columns if name not in columns]
+    values = F.struct([column.alias(name) for name, column in columns.items()])
+    return rows.select(*others, F.inline(F.array(values)))
 
 
 def flatten(rows: DataFrame, tree: Column, name: str) -> DataFrame:

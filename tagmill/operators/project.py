@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.functions import casts, trees
+from tagmill.functions.arrays import let
 
 
 class Projection(NamedTuple):
@@ -25,11 +27,6 @@ class Projection(NamedTuple):
     data_type: str = "string"
 
 
-def _descend(tree: Column, name: str, position: int) -> Column:
-    # A step mentions its input twice. Binding it to a lambda keeps deep paths from doubling.
-    return F.transform(F.array(tree), lambda bound: trees.child(bound, name, position))[0]
-
-
 def _resolve(tree: Column, projection: Projection) -> Column:
     path = list(projection.path)
     for depth, (key, following) in enumerate(zip(path, [*path[1:], None])):
@@ -37,8 +34,10 @@ def _resolve(tree: Column, projection: Projection) -> Column:
             continue
         if key.startswith("@"):
             return trees.attribute(tree, key[1:])
-        step = _descend if depth else trees.child
-        tree = step(tree, key, following if isinstance(following, int) else 0)
+        position = following if isinstance(following, int) else 0
+        step = partial(trees.child, name=key, position=position)
+        # A step mentions its input twice, which would double a deep path at every level.
+        tree = let(tree, step) if depth else step(tree)
     return tree if projection.data_type == "variant" else trees.text(tree)
 
 

@@ -61,5 +61,5 @@ def to_records(documents: DataFrame, position: str = "row_pos") -> DataFrame:
 
 
 def rename_paths(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Rename the columns whose dotted path is a key of `names`, in exact case; ignore other keys."""
+    """Rename the columns whose dotted path is a key of `names`, in exact case."""
     return rows.toDF(*[names.get(path, path) for path in rows.columns])

@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tagmill.functions.arrays import add_present
+
 _BLOCK = "_block"
 _ENVOY = "_envoy"
 
@@ -32,10 +34,6 @@ class Running(NamedTuple):
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
-
-
 def max_before(value: Column) -> Running:
     """The greatest earlier `value`. For a struct that starts with the order, the nearest one."""
     return Running(value, F.max, F.greatest, F.asc)
@@ -48,12 +46,12 @@ def min_after(value: Column) -> Running:
 
 def sum_before(value: Column) -> Running:
     """The sum of all earlier values."""
-    return Running(value, F.sum, _add, F.asc)
+    return Running(value, F.sum, add_present, F.asc)
 
 
 def sum_after(value: Column) -> Running:
     """The sum of all later values."""
-    return Running(value, F.sum, _add, F.desc)
+    return Running(value, F.sum, add_present, F.desc)
 
 
 @dataclass(frozen=True)

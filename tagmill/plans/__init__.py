@@ -1 +1 @@
-"""The jobs, by subject. They take DataFrames or locations, and return DataFrames or write tables."""
+"""The jobs, by subject. They take DataFrames or locations, and return rows or write tables."""

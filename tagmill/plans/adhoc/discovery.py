@@ -39,7 +39,7 @@ def _value_type(values: Column) -> Column:
 
 
 def discover_schema(files: DataFrame) -> DataFrame:
-    """Every path with its counts and the type of its values. A `max_repeat` above 1 marks a list."""
+    """Every path with its counts and the type of its values. A list has `max_repeat` above 1."""
     return (
         _with_paths(files, with_values=True)
         .select(F.inline("paths"))
@@ -72,7 +72,7 @@ def sample_schema(files: DataFrame, one_in: int = 5, seed: int = 0) -> DataFrame
 
 
 def layouts(files: DataFrame) -> DataFrame:
-    """One row per distinct set of paths, with its first file and how many files and senders use it."""
+    """One row per distinct set of paths, with its first file and counts of files and senders."""
     layout = F.sha2(F.array_join(F.sort_array("paths.path"), " "), 256)
     return (
         _with_paths(files, with_values=False)

@@ -77,7 +77,7 @@ def load_aligned_rows(files: DataFrame, run: Run) -> DataFrame:
         return F.concat(json_string(leaf.path), F.lit(":"), value)
 
     lengths = F.expr("array_distinct(transform(array_compact(leaves.items), list -> size(list)))")
-    uneven = F.expr("IF(size(lengths) > 1, 'uneven: lists of the lengths ' || string(lengths), NULL)")
+    uneven = F.expr("IF(size(lengths) > 1, 'uneven: lists of lengths ' || string(lengths), NULL)")
     with cached(with_reason(with_leaves(files).withColumn("lengths", lengths), uneven)) as judged:
         positions = F.expr("explode(sequence(0, coalesce(get(lengths, 0), 1) - 1))")
         row = F.concat(F.lit("{"), F.array_join(F.transform("leaves", member), ","), F.lit("}"))

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagmill.functions.arrays import let
 from tagmill.functions.fields import ATTRIBUTES, TEXT
 from tagmill.plans.adhoc.flatten import leaf_value, with_leaves
 from tagmill.plans.adhoc.nodes import lineage, with_nodes
+from tagmill.session import no_rows
 from tagmill.sinks.evolving import EvolvingTables
 from tagmill.sinks.scratch import cached
 from tagmill.sources.documents import good
@@ -68,7 +70,7 @@ def _linked_rows(documents: DataFrame, subjects: Sequence[str]) -> DataFrame:
             names = F.slice(line.node_name, holder.depth + 2, node.depth)
             return F.struct(holder.node_no.alias("holder_no"), names.alias("names"))
 
-        return F.transform(F.array(lineage(F.col("nodes"), node)), below_holder)[0]
+        return let(lineage(F.col("nodes"), node), below_holder)
 
     def values_of(node: Column, names: Column) -> Column:
         text = F.create_map(F.coalesce(F.array_join(names, "/"), F.lit("#text")), node.node_text)
@@ -86,7 +88,7 @@ def _linked_rows(documents: DataFrame, subjects: Sequence[str]) -> DataFrame:
     )
     entries = F.concat(
         values_of(row, F.lit(None).cast("array<string>")),
-        F.flatten(F.transform(members, lambda n: values_of(F.get(nodes, n), F.get(places, n).names))),
+        F.flatten(F.transform(members, lambda n: values_of(nodes[n], places[n].names))),
     )
     return (
         documents.withColumn("places", F.transform(nodes, locate))
@@ -117,8 +119,7 @@ def load_linked(files: DataFrame, tables: EvolvingTables, load_name: str) -> Non
 
 def read_back(tables: EvolvingTables, keys: str) -> DataFrame:
     """The rows of all tables: `table_name`, the columns of the schema `keys`, and `values`."""
-    schema = f"table_name string, {keys}, values map<string, string>"
-    nothing = tables.spark.createDataFrame([], schema).where("false")
+    nothing = no_rows(tables.spark, f"table_name string, {keys}, values map<string, string>")
     rows = [
         tables.spark.table(table.name).select(
             F.lit(table.name.rpartition(".")[2]), *nothing.columns[1:-1], table.values()

@@ -35,7 +35,7 @@ def _one_or_list(texts: Column) -> Column:
 def flat_books(raw: DataFrame, children: Sequence[str] = FLAT_CHILDREN) -> DataFrame:
     """The id and `children` of each book in a raw table, beside its file and position."""
     book = F.col(_BOOK)
-    texts = {name: F.transform(trees.items(trees.at(book, name)), trees.text) for name in children}
+    texts = {name: F.transform(trees.items(book, name), trees.text) for name in children}
     return (
         raw.withColumns({"book_id": trees.attribute(book, "id"), **texts})
         .withColumns({name: _one_or_list(F.col(name)) for name in children})

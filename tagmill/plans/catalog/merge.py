@@ -1,4 +1,4 @@
-"""Catalog tables that are kept between batches: the latest version of each book, and all of them."""
+"""Catalog tables that are kept between batches: each book's latest version, and its history."""
 
 from __future__ import annotations
 
@@ -93,7 +93,7 @@ class BookHistory(Store):
         )
 
     def _last_delivery_with(self, files: DataFrame) -> DataFrame:
-        """The latest delivery once `files` are in. Raises unless they all follow the present one."""
+        """The latest delivery once `files` are in. Raises unless all follow the present one."""
         delivery = F.struct(*DELIVERY_ORDER).alias("delivery")
         new = files.select(delivery)
         last = self.snapshot("last_delivery", new.schema)

@@ -15,7 +15,7 @@ _COMPARED = ("author", "title", "genre", "price", "publish_date", "description")
 
 
 def load_differences(old_files: DataFrame, new_files: DataFrame) -> DataFrame:
-    """The books that are `only_old`, `only_new` or `changed`, with the names of the changed texts."""
+    """The books that are `only_old`, `only_new` or `changed`, naming the texts that changed."""
 
     def side(files: DataFrame, name: str) -> DataFrame:
         books = current_books(files, *_COMPARED)

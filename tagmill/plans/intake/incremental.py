@@ -18,7 +18,8 @@ from tagmill.sources.documents import parse_files
 from tagmill.sources.folder import EVERY_FILE, list_files, pin, with_content
 
 _LEDGER_SCHEMA = (
-    "file_path string, run_no int, outcome string, duplicate_of string, reason string, digest string"
+    "file_path string, run_no int, outcome string, duplicate_of string, reason string,"
+    " digest string"
 )
 _RAW_SCHEMA = (
     "file_path string, root_name string, element_pos int, element variant, element_name string"
@@ -49,7 +50,8 @@ class IncrementalLoad(Store):
 
     def _with_originals(self, files: DataFrame) -> DataFrame:
         """Add the path under which each content is loaded: as before, or else the earliest."""
-        loaded = self.ledger().where("outcome = 'loaded'").selectExpr("digest", "file_path AS known")
+        loaded = self.ledger().where("outcome = 'loaded'")
+        loaded = loaded.selectExpr("digest", "file_path AS known")
         originals = (
             files.groupBy("digest")
             .agg(F.expr("min_by(file_path, struct(arrived_at, file_path)) AS earliest"))

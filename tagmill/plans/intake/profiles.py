@@ -45,7 +45,8 @@ def path_cardinalities(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
     estimate = F.hll_sketch_estimate(distinct_sketch(F.col("value")))
     return (
         across_feeds(deliveries, _valued_paths)
-        .selectExpr("*", "size(values) AS count", "posexplode(array_distinct(values)) AS (n, value)")
+        .withColumn("count", F.size("values"))
+        .selectExpr("*", "posexplode(array_distinct(values)) AS (n, value)")
         .groupBy("feed", "path")
         .agg(F.expr("sum(count) FILTER (WHERE n = 0) AS value_count"), estimate.alias("estimate"))
         .selectExpr("* EXCEPT (estimate)", "least(estimate, value_count) AS distinct_estimate")

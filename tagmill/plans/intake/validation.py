@@ -1,16 +1,17 @@
-"""Finds the files and values that would stop a load, and saves what can be saved of broken files."""
+"""Finds the files and values that would stop a load, and saves what it can of broken files."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.functions.casts import is_uncastable
-from tagmill.functions.fields import TREE, each
+from tagmill.functions.fields import ATTRIBUTES, TREE, each
 from tagmill.operators.lateral import unnest
-from tagmill.plans.meter.measures import STAGED_FIELDS, uncastable_values
+from tagmill.plans.meter.measures import CHECKED_FIELDS, staging_fault
+from tagmill.plans.meter.sets import HEADER, SPANS, each_reading, each_set
 from tagmill.plans.portfolio.stocks import PRICE_TEXT
 from tagmill.sinks.scratch import materialize
 from tagmill.sinks.tables import publish
@@ -42,13 +43,51 @@ def validate(deliveries: Mapping[Feed, DataFrame], quarantine: str) -> DataFrame
     return verdicts.select("feed", "file_id", "verdict", "root_name", "record_count", "detail")
 
 
+def _rejects(values: Column, target_type: str, set_pos: Column, reading_pos: Column) -> Column:
+    """A struct for each entry of the map `values` that is present but no `target_type`."""
+    return F.transform(
+        F.filter(F.map_entries(values), lambda entry: is_uncastable(entry.value, target_type)),
+        lambda entry: F.struct(
+            set_pos.alias("set_pos"),
+            reading_pos.alias("reading_pos"),
+            entry.key.alias("field_name"),
+            entry.value.alias("raw_value"),
+            F.lit(target_type).alias("target_type"),
+        ),
+    )
+
+
+def _channel_rejects() -> Column:
+    """The uncastable dates of a channel, then the times and Reading attributes of its sets."""
+    nowhere = F.lit(None).cast("int")
+
+    def in_set(interval_set: Column, set_pos: Column) -> Column:
+        def in_span(span: Column) -> Column:
+            times = [F.lit("StartTime"), span.start_time, F.lit("EndTime"), span.end_time]
+            return _rejects(F.create_map(times), "timestamp", set_pos, nowhere)
+
+        def in_reading(reading: Column, reading_pos: Column) -> Column:
+            return _rejects(reading, "double", set_pos, reading_pos)
+
+        spans = F.transform(interval_set.spans, in_span)
+        return F.flatten(F.concat(spans, F.transform(interval_set.readings, in_reading)))
+
+    dates = F.expr("map('StartDate', start_date, 'EndDate', end_date)")
+    in_header = _rejects(dates, "timestamp", nowhere, nowhere)
+    return F.concat(in_header, F.flatten(F.transform("sets", in_set)))
+
+
 def uncastable(meter_files: DataFrame, portfolio_files: DataFrame) -> DataFrame:
     """Where each value lies that would fail the number and timestamp casts of the loads."""
-    in_meters = METER.records(meter_files, **STAGED_FIELDS).select(
+    # Names and positions are costly, so only the few files with a fault are read again for them.
+    checked = METER.parse(meter_files, channels=METER.each_record(**CHECKED_FIELDS))
+    faulty = checked.where(staging_fault(F.col("channels")).isNotNull()).select(meter_files.columns)
+    sets = each_set(spans=SPANS, readings=each_reading(ATTRIBUTES))
+    in_meters = METER.records(faulty, **HEADER, sets=sets).select(
         F.lit(METER.name).alias("feed"),
         "file_id",
         F.col(METER.position).alias("record_pos"),
-        F.inline(uncastable_values(F.struct("start_date", "end_date", "sets"))),
+        F.inline(_channel_rejects()),
     )
     in_portfolios = (
         PORTFOLIO.records(portfolio_files, raw_value=PRICE_TEXT)

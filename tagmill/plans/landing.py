@@ -53,7 +53,7 @@ def rejected_files(judged: DataFrame) -> DataFrame:
 
 
 def with_trees(parsed: DataFrame, *refusals: Column) -> DataFrame:
-    """Turn the JSON in the array `records` into the variants `trees`, and judge each file."""
+    """Turn the JSON in the array `records` into the variants `trees`; see `with_reason`."""
     trees = parsed.withColumn("trees", F.transform("records", lambda json: F.try_parse_json(json)))
     lost = F.expr("size(array_compact(trees)) < size(array_compact(records))")
     unfit = F.when(lost, "oversized: a record is too large or too deep for a variant")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.functions import casts
 from tagmill.functions.clock import DAY, HOUR, to_seconds
-from tagmill.operators.lateral import unnest
+from tagmill.operators.lateral import unnest, with_columns_once
 from tagmill.operators.timeline import lower_median
-from tagmill.plans.meter.measures import MEASURE_BOUND, STAGED_FIELDS, uncastable_values
+from tagmill.plans.meter.measures import MEASURE_BOUND, NUMBERS, staging_fault
 from tagmill.plans.meter.sets import (
     CHANNEL,
     DECLARED_COUNT,
@@ -71,37 +73,37 @@ def reconcile(files: DataFrame, below: float = MEASURE_BOUND) -> DataFrame:
     Every reading counts as one of `no_period`, `no_value`, `too_high` and `kept`. `stray_measures`
     are other attributes that the rule takes for measures. `rejected` files stage nothing.
     """
-    parsed = good(METER.parse(files, channels=METER.each_record(**STAGED_FIELDS)))
-    channels = unnest(parsed.select("file_id", "channels"), "channels", "channel_pos", "channel", True)
-    channels = channels.select(
-        "file_id",
-        "channel_pos",
-        (F.array_size(uncastable_values(F.col("channel"))) > 0).alias("uncastable"),
-        "channel.sets",
-    )
-    sets = unnest(channels, "sets", "set_pos", outer=True).withColumn(
-        "has_period", F.expr("exists(spans, span -> span.start_time IS NOT NULL)")
+    fields = channel_fields(numbers=NUMBERS)
+    parsed = good(METER.parse(files, channels=METER.each_record(**fields)))
+    with_period = F.expr("""
+        filter(flatten(channels.sets),
+               one -> exists(one.spans, span -> span.start_time IS NOT NULL))""")
+
+    def count(numbers: str, test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(numbers, test))
+
+    cast = with_columns_once(
+        parsed,
+        sets=F.flatten("channels.sets"),
+        values=F.transform(F.flatten(with_period["values"]), casts.to_number),
+        numbers=F.transform(F.flatten(with_period.numbers), casts.to_number),
     )
-    others = F.map_values(F.map_filter("reading", lambda name, _: name != "VALUE"))
-    readings = unnest(sets, "readings", "reading_pos", "reading", outer=True).withColumns(
-        {
-            "value": casts.to_number(F.col("reading")["VALUE"]),
-            "strays": F.array_size(F.filter(others, lambda text: casts.to_number(text) < below)),
-            "bound": F.lit(below),
-        }
+    readings, kept = F.size(F.flatten("sets.values")), count("values", lambda value: value < below)
+    counts = {
+        "channel_count": F.size("channels"),
+        "set_count": F.size("sets"),
+        "reading_count": readings,
+        "no_period": readings - F.size("values"),
+        "no_value": count("values", lambda value: value.isNull()),
+        "too_high": count("values", lambda value: value >= below),
+        "kept": kept,
+        "stray_measures": count("numbers", lambda number: number < below) - kept,
+    }
+    return cast.select(
+        "file_id",
+        *[column.cast("long").alias(name) for name, column in counts.items()],
+        staging_fault(F.col("channels")).isNotNull().alias("rejected"),
     )
-    totals = [
-        "coalesce(max(channel_pos) + 1L, 0) AS channel_count",
-        "count_if(set_pos IS NOT NULL AND coalesce(reading_pos, 0) = 0) AS set_count",
-        "count(reading_pos) AS reading_count",
-        "count(reading_pos) FILTER (WHERE NOT has_period) AS no_period",
-        "count(reading_pos) FILTER (WHERE has_period AND value IS NULL) AS no_value",
-        "count_if(has_period AND value >= bound) AS too_high",
-        "count_if(has_period AND value < bound) AS kept",
-        "coalesce(sum(strays) FILTER (WHERE has_period), 0) AS stray_measures",
-        "coalesce(bool_or(uncastable), false) AS rejected",
-    ]
-    return readings.groupBy("file_id").agg(*map(F.expr, totals))
 
 
 def score_senders(files: DataFrame, late_after: int = DAY) -> DataFrame:
@@ -111,7 +113,10 @@ def score_senders(files: DataFrame, late_after: int = DAY) -> DataFrame:
     """
     parsed = METER.parse(files, channels=METER.each_record(**channel_fields()))
     parsed = parsed.selectExpr(
-        "sender_id", *DELIVERY_ORDER, f"IF({IS_GOOD}, sha2(xml_text, 256), NULL) AS digest", "channels"
+        "sender_id",
+        *DELIVERY_ORDER,
+        f"IF({IS_GOOD}, sha2(xml_text, 256), NULL) AS digest",
+        "channels",
     )
     channels = unnest(parsed, "channels", "channel_pos", outer=True)
     delay = F.when(F.expr(IS_TIMED), to_seconds(F.col("arrived_at")) - F.col("period_end"))

@@ -43,7 +43,7 @@ def coverage_gaps(files: DataFrame) -> DataFrame:
 
 
 def fill_gaps(files: DataFrame) -> DataFrame:
-    """Each interval reading without a value, with one interpolated between its nearest neighbours."""
+    """Each interval reading without a value, with one interpolated from its nearest neighbours."""
     order = ["slot_start", "period_start", "reading_pos"]
     missing = F.col("reading_value").isNull()
     known = F.when(~missing, F.struct(*order, "reading_value"))

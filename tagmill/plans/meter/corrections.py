@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.clock import as_times, to_day
+from tagmill.functions.clock import as_times
 from tagmill.operators.lateral import unnest
 from tagmill.operators.ranking import latest
 from tagmill.plans.meter.sets import (
@@ -20,89 +20,109 @@ from tagmill.plans.meter.sets import (
     sets_of,
 )
 from tagmill.sinks.scratch import cached
-from tagmill.sinks.store import PART, Store, parts_in
+from tagmill.sinks.store import Store
 from tagmill.sources.deliveries import DELIVERY_ORDER
 from tagmill.sources.documents import fault_reason
 from tagmill.sources.feeds import METER
 
-_READINGS_SCHEMA = (
-    f"{CHANNEL} string, period_start timestamp_ntz, period_end timestamp_ntz,"
-    " arrived_at timestamp_ntz, file_id bigint, channel_pos int, set_pos int,"
+_PLACE_SCHEMA = "file_id bigint, channel_pos int, set_pos int"
+_SET_SCHEMA = (
+    f"{CHANNEL} string, period_start timestamp_ntz, arrived_at timestamp_ntz, {_PLACE_SCHEMA}"
+)
+_READING_SCHEMA = (
+    f"{CHANNEL} string, period_start timestamp_ntz, period_end timestamp_ntz, {_PLACE_SCHEMA},"
     " reading_pos int, reading_value double, status_ref string"
 )
 
 
-def part_of_set(buckets: int) -> Column:
-    """Where a set and all its corrections are stored: the period's UTC day and a channel bucket."""
-    bucket = F.pmod(F.xxhash64(CHANNEL), F.lit(buckets))
-    return F.concat_ws("_", to_day(F.col("period_start")), bucket).alias(PART)
+def _sets_and_faults(files: DataFrame) -> DataFrame:
+    """One row per set or bad file. All but the timed sets have a `reason`."""
+    parsed = METER.parse(files, channels=METER.each_record(**channel_fields(statuses=STATUSES)))
+    parsed = parsed.select(*DELIVERY_ORDER, fault_reason().alias("fault"), "channels")
+    untimed = f"IF({IS_TIMED}, NULL, 'untimed: it lacks a channel id, a reading or a sound period')"
+    return (
+        sets_of(unnest(parsed, "channels", "channel_pos", outer=True), outer=True)
+        .where("fault IS NOT NULL OR set_pos IS NOT NULL")
+        .select(
+            F.expr(f"coalesce(fault, {untimed}) AS reason"),
+            CHANNEL,
+            *as_times("period_start", "period_end"),
+            *SET_ORDER,
+            "values",
+            "statuses",
+        )
+    )
 
 
 class CorrectedReadings(Store):
     """One row per reading of the current sets. Batches may come in any order, or twice.
 
-    The table is stored in parts of one day and one of `buckets` groups of channels, and a batch
-    rewrites only the parts in which it has sets. Open a table with the same `buckets` every time.
+    Corrections scatter over all days and channels, so rewriting the partitions that a batch touches
+    would rewrite nearly all. A batch only appends: the readings of its winning sets, and an index
+    row for each that names the set it replaces. Readers leave the replaced sets out.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 1) -> None:
-        super().__init__(spark, location)
-        self.buckets = buckets
+    def _index(self) -> DataFrame:
+        return self.appended("sets", f"{_SET_SCHEMA}, replaces struct<{_PLACE_SCHEMA}>")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        replaced = self._index().where("replaces IS NOT NULL").select("replaces.*")
+        return rows.join(replaced, list(SET_PLACE), "left_anti").select(rows.columns)
 
     def readings(self) -> DataFrame:
-        """The table, with the delivery that each reading came from."""
-        return self.parts("readings", _READINGS_SCHEMA)
+        """The table, with the place in a file that each reading came from."""
+        return self._current(self.appended("readings", _READING_SCHEMA))
 
     def set_aside(self) -> DataFrame:
         """The bad files and the sets that are not timed, of all batches."""
-        schema = "file_id bigint, channel_pos int, set_pos int, reason string"
-        return self.appended("set_aside", schema).distinct()
+        return self.appended("set_aside", f"{_PLACE_SCHEMA}, reason string").distinct()
 
     def set_totals(self) -> DataFrame:
-        """One row per stored set, with the number and the sum of its readings."""
+        """One row per current set, with the number and the sum of its readings."""
         return (
             self.readings()
             .groupBy(*SET_KEY, "period_end", "file_id")
             .agg(F.count("*").alias("reading_count"), F.sum("reading_value").alias("value_sum"))
         )
 
-    def _batch(self, files: DataFrame) -> DataFrame:
-        """One row per set or bad file. Timed sets have a part, and the others a `reason`."""
-        fields = channel_fields(statuses=STATUSES)
-        parsed = METER.parse(files, channels=METER.each_record(**fields))
-        parsed = parsed.select(*DELIVERY_ORDER, fault_reason().alias("fault"), "channels")
-        timed = F.expr(f"({IS_TIMED}) IS TRUE")
-        untimed = ~timed & F.col("set_pos").isNotNull()
-        reason = F.when(untimed, "untimed: the set lacks a channel id, a reading or a sound period")
-        return sets_of(unnest(parsed, "channels", "channel_pos", outer=True), outer=True).select(
-            F.when(timed, part_of_set(self.buckets)).alias(PART),
-            F.coalesce("fault", reason).alias("reason"),
-            CHANNEL,
-            *as_times("period_start", "period_end"),
-            *SET_ORDER,
-            "values",
-            "statuses",
+    def _winners(self, timed: DataFrame) -> DataFrame:
+        """The sets of a batch that are later than all others of their key, stored ones included."""
+        # Only the stored keys that the batch has are shuffled, if it is small enough to broadcast.
+        stored = self._index().join(timed, list(SET_KEY), "left_semi")
+        delivery = F.struct(*SET_ORDER)
+        holders = stored.groupBy(*SET_KEY).agg(F.max(delivery).alias("held"))
+        return (
+            latest(timed, SET_KEY, SET_ORDER)
+            .join(holders, list(SET_KEY), "left")
+            .where(F.col("held").isNull() | (delivery > F.col("held")))
+            .withColumn("replaces", F.col("held").dropFields("arrived_at"))
         )
 
     def merge(self, files: DataFrame) -> None:
         """Add the timed sets of `files`. Each replaces a stored set whole, unless that is later."""
-        key = [PART, *SET_KEY]
-        with cached(self._batch(files)) as batch, self.commit("merge") as commit:
-            timed = batch.where(F.col(PART).isNotNull()).drop("reason")
-            stored = self.parts("readings", _READINGS_SCHEMA, only=parts_in(timed))
-
-            # Stored sets compete without their readings, and win or lose by their delivery alone.
-            holders = stored.where("reading_pos = 0").select(*key, *SET_ORDER)
-            winners = latest(timed.unionByName(holders, allowMissingColumns=True), key, SET_ORDER)
-            with cached(winners.where("values IS NOT NULL")) as newer:
-                added = newer.select(
-                    "*", F.posexplode("values").alias("reading_pos", "reading_value")
-                ).withColumn("status_ref", F.expr("statuses[reading_pos]"))
-                kept = stored.join(newer, list(SET_KEY), "left_anti")
-                commit.write(
-                    readings=kept.unionByName(added.select(kept.columns)),
-                    set_aside=batch.where("reason IS NOT NULL").select(*SET_PLACE, "reason"),
-                )
+        with (
+            cached(_sets_and_faults(files)) as batch,
+            cached(self._winners(batch.where("reason IS NULL"))) as winners,
+            self.commit("merge") as commit,
+        ):
+            readings = unnest(winners, "values", "reading_pos", "reading_value").selectExpr(
+                *SET_KEY,
+                "period_end",
+                *SET_PLACE,
+                "reading_pos",
+                "reading_value",
+                "statuses[reading_pos] AS status_ref",
+            )
+            commit.write(
+                readings=readings,
+                sets=winners.select(*SET_KEY, *SET_ORDER, "replaces"),
+                set_aside=batch.where("reason IS NOT NULL").select(*SET_PLACE, "reason"),
+            )
+
+    def compact(self) -> None:
+        """Rewrite the table without the replaced sets, so that readers have none to leave out."""
+        index = self._current(self._index()).drop("replaces")
+        self.restate(readings=self.readings(), sets=index)
 
 
 def restatements(files: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def reading_quantiles(files: DataFrame, bound: float = MEASURE_BOUND) -> DataFra
 
 
 def daily_channel_sketches(files: DataFrame) -> DataFrame:
-    """One row per wall date of StartDate: the number of records and a sketch of their channel ids."""
+    """One row per wall date of StartDate: the number of records and a sketch of their ids."""
     channels = METER.records(files, **{name: HEADER[name] for name in (CHANNEL, "start_date")})
     return (
         channels.withColumn("report_day", wall_time(F.col("start_date")).cast("date"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmill.functions import trees
+from tagmill.functions.arrays import let
 from tagmill.functions.casts import wall_time
-from tagmill.operators.lateral import flatten, unnest
+from tagmill.operators.lateral import flatten, unnest, with_columns_once
 from tagmill.plans.landing import Load
 from tagmill.plans.meter.layers import (
     RAW_CHANNEL,
@@ -18,7 +19,7 @@ from tagmill.plans.meter.layers import (
     staged_fields,
 )
 from tagmill.plans.meter.load import PREVIEW_SIZE
-from tagmill.plans.meter.measures import MEASURE_COLUMNS, cast_refusal
+from tagmill.plans.meter.measures import MEASURE_COLUMNS, staging_fault
 from tagmill.plans.meter.sets import CHANNEL
 from tagmill.sinks.tables import FLAT, REJECTED, STAGE, Run, safe_name
 from tagmill.sources.deliveries import spread
@@ -27,9 +28,10 @@ LANDED_SCHEMA = "run_id bigint, run_table string, channels_channel string"
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """A landed table as a raw layer: `run_id` and the tree, which is null for text that is no JSON."""
+    """A landed table as a raw layer: `run_id` and the tree, null for text that is no JSON."""
     landed = spread(spark.read.schema(LANDED_SCHEMA).parquet(path))
-    return landed.select("run_id", trees.from_json(F.col("channels_channel")).alias(RAW_CHANNEL))
+    parsed = with_columns_once(landed, tree=trees.from_json(F.col("channels_channel")))
+    return parsed.selectExpr("run_id", f"tree AS {RAW_CHANNEL}")
 
 
 def expose(raw: DataFrame, name: str) -> DataFrame:
@@ -46,9 +48,9 @@ def stage_landed(raw: DataFrame, run: Run, with_subtrees: bool = True) -> Load:
 
     A `run_id` with an uncastable value stages nothing and is listed in the rejected table.
     """
-    reason = cast_refusal(F.array(staged_fields(F.col(RAW_CHANNEL))))
-    reasons = raw.groupBy("run_id").agg(F.min(reason).alias("reason"))
-    run.write({REJECTED: reasons.where("reason IS NOT NULL")})
+    reason = let(F.array(staged_fields(F.col(RAW_CHANNEL))), staging_fault)
+    faults = with_columns_once(raw, reason=reason).where("reason IS NOT NULL")
+    run.write({REJECTED: faults.groupBy("run_id").agg(F.min("reason").alias("reason"))})
     run.write({FLAT: flat_layer(raw.join(run.read(REJECTED), "run_id", "left_anti"))})
     run.write({STAGE: stage_layer(run.read(FLAT), with_subtrees)})
     run.drop(FLAT)
@@ -78,9 +80,7 @@ def deep_paths(raw: DataFrame) -> DataFrame:
 def set_members(raw: DataFrame) -> DataFrame:
     """One row per attribute or child of each set, marking the children that have a StartTime."""
     channel, member = F.col(RAW_CHANNEL), F.col("member_value")
-    channels = raw.select(
-        "run_id", channel_id(channel).alias(CHANNEL), set_trees(channel).alias("sets")
-    )
+    channels = with_columns_once(raw, sets=set_trees(channel), **{CHANNEL: channel_id(channel)})
     members = flatten(unnest(channels, "sets", "set_pos", "tree"), F.col("tree"), "member")
     kind, start = trees.kind(member), trees.attribute(member, "StartTime")
     return members.select(

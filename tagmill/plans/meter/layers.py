@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagmill.functions import trees
 from tagmill.functions.casts import wall_time
-from tagmill.operators.lateral import unnest
+from tagmill.operators.lateral import unnest, with_columns_once
 from tagmill.plans.landing import raw_column
 from tagmill.plans.meter.measures import MEASURE_BOUND, stage_measures
 from tagmill.plans.meter.sets import CHANNEL
@@ -15,6 +15,7 @@ from tagmill.sources.feeds import METER
 
 RAW_CHANNEL = raw_column(METER)
 SET_SUBTREES = ("contig_interval_sets", "contig_interval_set")
+READING_SUBTREES = ("readings", "reading")
 
 _SPAN = "struct<`@StartTime`: string, `@EndTime`: string>"
 
@@ -29,7 +30,7 @@ def _sets_subtree(channel: Column) -> Column:
 
 
 def _sets_in(sets_subtree: Column) -> Column:
-    return trees.items(trees.at(sets_subtree, "ContiguousIntervalSet"))
+    return trees.items(sets_subtree, "ContiguousIntervalSet")
 
 
 def set_trees(channel: Column) -> Column:
@@ -45,22 +46,22 @@ def _spans(interval_set: Column) -> Column:
     return spans.cast("array<struct<start_time: string, end_time: string>>")
 
 
-def _attributes(reading: Column) -> Column:
-    """The attributes of each Reading in a `reading` subtree, by their names without `@`."""
+def _numbers(reading: Column) -> Column:
+    """The texts of all attributes of the readings in a `reading` subtree."""
 
-    def of_one(members: Column) -> Column:
-        found = F.map_filter(F.coalesce(members, F.create_map()), lambda key, _: key.startswith("@"))
-        return F.transform_keys(found, lambda key, _: F.substr(key, F.lit(2)))
+    def attributes(members: Column) -> Column:
+        return F.map_values(F.map_filter(members, lambda key, _: key.startswith("@")))
 
-    return F.transform(trees.items(reading, "map<string, string>"), of_one)
+    readings = F.array_compact(trees.items(reading, as_type="map<string, string>"))
+    return F.flatten(F.transform(readings, attributes))
 
 
 def staged_fields(channel: Column) -> Column:
-    """What the casts look at in a channel's tree, in the form that `uncastable_values` takes."""
+    """What the casts look at in a channel's tree, in the form that `staging_fault` takes."""
 
     def of_set(interval_set: Column) -> Column:
         reading = trees.at(trees.child(interval_set, "Readings"), "Reading")
-        return F.struct(_spans(interval_set).alias("spans"), _attributes(reading).alias("readings"))
+        return F.struct(_spans(interval_set).alias("spans"), _numbers(reading).alias("numbers"))
 
     return F.struct(
         trees.attribute(channel, "StartDate").alias("start_date"),
@@ -95,10 +96,11 @@ def flat_layer(raw: DataFrame) -> DataFrame:
 
 def subtree_sizes(flat: DataFrame) -> DataFrame:
     """The flat layer with `set_count` and `reading_count` in place of its subtrees."""
-    sets = trees.at(F.col("contig_interval_sets"), "ContiguousIntervalSet")
-    return flat.withColumns(
-        {"set_count": trees.item_count(sets), "reading_count": trees.item_count(F.col("reading"))}
-    ).drop(*SET_SUBTREES, "readings", "reading")
+    sizes = {
+        "set_count": trees.item_count(F.col("contig_interval_sets"), "ContiguousIntervalSet"),
+        "reading_count": trees.item_count(F.col("reading")),
+    }
+    return flat.withColumns(sizes).drop(*SET_SUBTREES, *READING_SUBTREES)
 
 
 def stage_layer(
@@ -108,7 +110,7 @@ def stage_layer(
 
     `with_subtrees` repeats the channel's sets and the measure's own set on every row.
     """
-    sets = flat.withColumns(
-        {"spans": _spans(F.col("contig_interval_set")), "readings": _attributes(F.col("reading"))}
-    )
+    sets = with_columns_once(
+        flat, spans=_spans(F.col("contig_interval_set")), numbers=_numbers(F.col("reading"))
+    ).drop(*READING_SUBTREES)
     return stage_measures(sets if with_subtrees else sets.drop(*SET_SUBTREES), below)

@@ -10,11 +10,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmill.functions.casts import is_uncastable, to_number
-from tagmill.functions.fields import each
+from tagmill.functions.arrays import sum_of
+from tagmill.functions.casts import to_number
 from tagmill.plans.landing import Landing, Load
 from tagmill.plans.meter.layers import flat_layer, stage_layer
-from tagmill.plans.meter.measures import MEASURE_BOUND, MEASURE_COLUMNS, STAGED_FIELDS, cast_refusal
+from tagmill.plans.meter.measures import (
+    CHECKED_FIELDS,
+    MEASURE_BOUND,
+    MEASURE_COLUMNS,
+    date_fault,
+    staging_fault,
+)
 from tagmill.plans.meter.sets import (
     CHANNEL,
     DECLARED_COUNT,
@@ -25,7 +31,6 @@ from tagmill.plans.meter.sets import (
     channel_fields,
     each_set,
     sets_of,
-    sum_of,
 )
 from tagmill.sinks.scratch import cached
 from tagmill.sinks.tables import FLAT, RAW, REJECTED, STAGE, Run
@@ -50,8 +55,8 @@ def write_flat_layer(run: Run, source: DataFrame | str) -> None:
         Landing(
             METER,
             open_files(run.spark, source),
-            refusals=[cast_refusal(F.col("channels"))],
-            channels=METER.each_record(**STAGED_FIELDS),
+            refusals=[staging_fault(F.col("channels"))],
+            channels=METER.each_record(**CHECKED_FIELDS),
         ).write(run)
     run.write({FLAT: flat_layer(run.read(RAW))})
 
@@ -94,15 +99,8 @@ def load_channel_table(files: DataFrame, run: Run) -> DataFrame:
 
     Only a channel's dates are cast at this layer, so only they can reject a well-formed file.
     """
-    dates = F.concat("start_dates", "end_dates")
-    bad_date = F.get(F.filter(dates, lambda date: is_uncastable(date, "timestamp_ntz")), 0)
-    raw = Landing(
-        METER,
-        files,
-        refusals=[F.concat(F.lit("uncastable: a channel's date is no timestamp: "), bad_date)],
-        start_dates=each(METER.record, HEADER["start_date"]),
-        end_dates=each(METER.record, HEADER["end_date"]),
-    ).write(run)
+    refusals = [date_fault(F.col("channels"))]
+    raw = Landing(METER, files, refusals, channels=METER.each_record(**HEADER)).write(run)
     run.write({FLAT: flat_layer(raw)})
     return run.read(FLAT)
 

@@ -1,7 +1,7 @@
 """The staging rule, and the casts that a file must pass before the rule is applied to it.
 
-Both work on sets that have `spans`, the StartTime and EndTime of each child, and `readings`, the
-attributes of each Reading.
+Both work on sets that have `spans`, the StartTime and EndTime of each child, and `numbers`, the
+texts of all attributes of all their readings.
 """
 
 from __future__ import annotations
@@ -9,63 +9,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.casts import is_uncastable, to_number, wall_time
-from tagmill.functions.fields import ATTRIBUTES, attribute
+from tagmill.functions.casts import cast_fault, wall_time
+from tagmill.functions.fields import ATTRIBUTE_VALUES, attribute, distinct, joined
 from tagmill.plans.meter.sets import CHANNEL, HEADER, SPANS, each_reading, each_set, sets_of
 from tagmill.sources.feeds import METER
 
 MEASURE_BOUND = 2.0
 MEASURE_COLUMNS = ("ch_timezone", CHANNEL, "the_measure", "mon_start", "mon_end")
-STAGED_FIELDS = {**HEADER, "sets": each_set(spans=SPANS, readings=each_reading(ATTRIBUTES))}
-
-
-def _rejects(values: Column, target_type: str, set_pos: Column, reading_pos: Column) -> Column:
-    """A struct for each entry of the map `values` that is present but no `target_type`."""
-    cast_as = "timestamp_ntz" if target_type == "timestamp" else target_type
-    return F.transform(
-        F.filter(F.map_entries(values), lambda entry: is_uncastable(entry.value, cast_as)),
-        lambda entry: F.struct(
-            set_pos.alias("set_pos"),
-            reading_pos.alias("reading_pos"),
-            entry.key.alias("field_name"),
-            entry.value.alias("raw_value"),
-            F.lit(target_type).alias("target_type"),
-        ),
-    )
-
-
-def uncastable_values(channel: Column) -> Column:
-    """The times and Reading attributes of a channel struct that would fail their casts.
-
-    Each is a `struct<set_pos, reading_pos, field_name, raw_value, target_type>`.
-    """
-    nowhere = F.lit(None).cast("int")
-
-    def in_set(interval_set: Column, set_pos: Column) -> Column:
-        def in_span(span: Column) -> Column:
-            times = F.create_map(F.lit("StartTime"), span.start_time, F.lit("EndTime"), span.end_time)
-            return _rejects(times, "timestamp", set_pos, nowhere)
+NUMBERS = joined(each_reading(ATTRIBUTE_VALUES))
+STAGED_FIELDS = {**HEADER, "sets": each_set(spans=SPANS, numbers=NUMBERS)}
+# Enough to check the casts: most values, and nearly all statuses, repeat within a set.
+CHECKED_FIELDS = {**HEADER, "sets": each_set(spans=SPANS, numbers=distinct(NUMBERS))}
 
-        def in_reading(reading: Column, reading_pos: Column) -> Column:
-            return _rejects(reading, "double", set_pos, reading_pos)
 
-        spans = F.transform(interval_set.spans, in_span)
-        return F.flatten(F.concat(spans, F.transform(interval_set.readings, in_reading)))
+def date_fault(channels: Column) -> Column:
+    """What is wrong with the dates of an array of channels; null if nothing is."""
+    return cast_fault(F.concat(channels.start_date, channels.end_date), "timestamp_ntz")
 
-    dates = F.create_map(F.lit("StartDate"), channel.start_date, F.lit("EndDate"), channel.end_date)
-    in_header = _rejects(dates, "timestamp", nowhere, nowhere)
-    return F.concat(in_header, F.flatten(F.transform(channel.sets, in_set)))
 
-
-def cast_refusal(channels: Column) -> Column:
-    """The first uncastable value in an array of channels, in words; null if there is none."""
-    reasons = F.transform(
-        F.flatten(F.transform(channels, uncastable_values)),
-        lambda reject: F.format_string(
-            "uncastable: %s is no %s: %s", reject.field_name, reject.target_type, reject.raw_value
-        ),
+def staging_fault(channels: Column) -> Column:
+    """The same for all that staging casts in channels with `CHECKED_FIELDS`."""
+    sets = F.flatten(channels.sets)
+    spans = F.flatten(sets.spans)
+    return F.coalesce(
+        date_fault(channels),
+        cast_fault(F.concat(spans.start_time, spans.end_time), "timestamp_ntz"),
+        cast_fault(F.flatten(sets.numbers), "double"),
     )
-    return F.get(reasons, 0)
 
 
 def _with_period(sets: DataFrame) -> DataFrame:
@@ -83,15 +53,11 @@ def stage_measures(sets: DataFrame, below: float | None = MEASURE_BOUND) -> Data
     """One row per child with a StartTime, Reading, and attribute whose number is below the bound.
 
     The rule does not ask which attribute it is, so a status code below the bound becomes a measure.
-    `low_values` stages true measurements only.
+    `low_values` stages true measurements only. The sets must be free of a `staging_fault`.
     """
-    periods = _with_period(sets.withColumn("period", F.explode("spans")))
-    measures = (
-        periods.withColumn("reading", F.explode("readings"))
-        .withColumn("the_measure", F.explode(F.map_values("reading")))
-        .withColumn("the_measure", to_number(F.col("the_measure")))
-    )
-    return _below(measures, below).drop("spans", "readings", "reading")
+    periods = _with_period(sets.selectExpr("* EXCEPT (spans)", "explode(spans) AS period"))
+    texts = periods.selectExpr("* EXCEPT (numbers)", "explode(numbers) AS the_measure")
+    return _below(texts.withColumn("the_measure", F.col("the_measure").cast("double")), below)
 
 
 def low_values(

@@ -34,10 +34,12 @@ def daily_shapes(files: DataFrame) -> DataFrame:
         .groupBy(CHANNEL, F.expr(f"pmod(slot_start + offset * 60, {DAY}) div {HOUR} AS hour"))
         .agg(F.sum("reading_value").alias("kwh"))
         .groupBy(CHANNEL)
-        .agg(F.sum("kwh").alias("total_kwh"), F.collect_list(F.struct("hour", "kwh")).alias("hours"))
+        .agg(F.sum("kwh").alias("total_kwh"), F.expr("collect_list(struct(hour, kwh)) AS hours"))
         .where(f"size(hours) = {_HOURS} AND total_kwh > 0 AND total_kwh < double('Infinity')")
         .selectExpr(
-            CHANNEL, "total_kwh", "transform(sort_array(hours).kwh, kwh -> kwh / total_kwh) AS shape"
+            CHANNEL,
+            "total_kwh",
+            "transform(sort_array(hours).kwh, kwh -> kwh / total_kwh) AS shape",
         )
     )
 
@@ -74,7 +76,9 @@ def _is_weekend(day: str) -> Column:
     return F.weekday(day) >= 5
 
 
-def forecast_usage(files: DataFrame, first_day: date, days: int = 7, min_days: int = 7) -> DataFrame:
+def forecast_usage(
+    files: DataFrame, first_day: date, days: int = 7, min_days: int = 7
+) -> DataFrame:
     """Each channel's predicted usage from `first_day` on, beside the actual one and its past mean.
 
     The model learns from the full days before `first_day`, of which a channel needs `min_days`.
@@ -103,7 +107,8 @@ def forecast_usage(files: DataFrame, first_day: date, days: int = 7, min_days: i
         )
         .where(F.col("past_days") >= min_days)
     )
-    predicted = F.when(_is_weekend("usage_day"), F.col("weekend_kwh")).otherwise(F.col("workday_kwh"))
+    weekend = F.when(_is_weekend("usage_day"), F.col("weekend_kwh"))
+    predicted = weekend.otherwise(F.col("workday_kwh"))
     horizon = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     return channels.withColumn("usage_day", horizon).select(
         CHANNEL,

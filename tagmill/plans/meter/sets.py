@@ -11,12 +11,12 @@ sets, which then moves one row per set instead of one per reading.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.functions.casts import to_number, utc_seconds
 from tagmill.functions.fields import Field, attribute, each, first, group
-from tagmill.operators.lateral import unnest
+from tagmill.operators.lateral import unnest, with_columns_once
 from tagmill.operators.ranking import latest
 from tagmill.sources.deliveries import DELIVERY_ORDER
 from tagmill.sources.feeds import METER
@@ -67,17 +67,16 @@ def sets_of(channels: DataFrame, outer: bool = False) -> DataFrame:
 
     The struct `period` keeps the two times as they were written. `outer` keeps rows without sets.
     """
-    return (
-        unnest(channels, "sets", "set_pos", outer=outer)
-        .withColumn("period", F.expr("get(filter(spans, span -> span.start_time IS NOT NULL), 0)"))
-        .withColumns(
-            {
-                "period_start": utc_seconds(F.col("period.start_time")),
-                "period_end": utc_seconds(F.col("period.end_time")),
-                "reading_count": F.expr("CAST(size(values) AS bigint)"),
-                "values": F.transform("values", to_number),
-            }
-        )
+    sets = unnest(channels, "sets", "set_pos", outer=outer).selectExpr(
+        "* EXCEPT (spans)",
+        "get(filter(spans, span -> span.start_time IS NOT NULL), 0) AS period",
+        "CAST(size(values) AS bigint) AS reading_count",
+    )
+    return with_columns_once(
+        sets,
+        period_start=utc_seconds(F.col("period.start_time")),
+        period_end=utc_seconds(F.col("period.end_time")),
+        values=F.transform("values", to_number),
     )
 
 
@@ -93,12 +92,6 @@ def current_sets(files: DataFrame, *columns: str, **set_fields: Field) -> DataFr
     return latest(timed.select(*kept, *SET_ORDER), SET_KEY, SET_ORDER).select(kept)
 
 
-def sum_of(values: Column) -> Column:
-    """The sum of the numbers in an array; null if there are none."""
-    nothing = F.lit(None).cast("double")
-    return F.aggregate(values, nothing, lambda total, value: F.coalesce(total + value, total, value))
-
-
 def slot_boundary(position: str) -> str:
     """SQL for the start of a set's slot at `position`. Its readings share its period evenly."""
     return f"period_start + (({position}) * (period_end - period_start)) div size(values)"

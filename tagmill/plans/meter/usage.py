@@ -37,7 +37,7 @@ def full_days(readings: DataFrame) -> DataFrame:
     """`usage_kwh` per channel and day, for the days whose slots add up to exactly 24 hours."""
     return (
         readings.groupBy(CHANNEL, usage_day())
-        .agg(F.expr("sum(reading_value) AS usage_kwh"), F.expr("sum(slot_end - slot_start) AS span"))
+        .agg(F.sum("reading_value").alias("usage_kwh"), F.expr("sum(slot_end - slot_start) span"))
         .where(F.col("span") == DAY)
         .drop("span")
     )
@@ -133,7 +133,8 @@ def net_usage(files: DataFrame) -> DataFrame:
     return (
         valued_readings(files)
         .where(channel.endswith(DRAWN) | channel.endswith(FED_IN))
-        .groupBy(F.left(channel, F.length(channel) - len(DRAWN)).alias("service_point"), usage_day())
+        .withColumn("service_point", F.left(channel, F.length(channel) - len(DRAWN)))
+        .groupBy("service_point", usage_day())
         .agg(
             F.round(drawn, KWH_DECIMALS).alias("drawn_kwh"),
             F.round(fed, KWH_DECIMALS).alias("fed_kwh"),
@@ -143,7 +144,7 @@ def net_usage(files: DataFrame) -> DataFrame:
 
 
 def usage_outliers(files: DataFrame, deviations: float = 5.0, min_days: int = 7) -> DataFrame:
-    """The full days that lie more than `deviations` median distances from their channel's median."""
+    """The full days that lie over `deviations` median distances from their channel's median."""
     # These windows see one row of a channel per day.
     channel = Window.partitionBy(CHANNEL)
     distance = F.expr("abs(usage_kwh - median_kwh)")

@@ -23,7 +23,8 @@ def holding_changes(files: DataFrame) -> DataFrame:
     parsed = PORTFOLIO.parse(
         files.where("sender_id IS NOT NULL"), stocks=PORTFOLIO.each_record(**LISTING_FIELDS)
     )
-    held = F.array_compact(F.transform("stocks", lambda stock: listing(stock.exchange, stock.symbol)))
+    listings = F.transform("stocks", lambda stock: listing(stock.exchange, stock.symbol))
+    held = F.array_compact(listings)
     snapshots = good(parsed).select("sender_id", *DELIVERY_ORDER, held.alias("held"))
     timeline = Timeline(["sender_id"], DELIVERY_ORDER, arrival_hour())
     pairs = timeline.with_previous(snapshots, "previous", F.struct("file_id", "held"))

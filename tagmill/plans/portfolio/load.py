@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmill.functions.casts import is_uncastable
+from tagmill.functions.casts import cast_fault
 from tagmill.functions.fields import attribute, each
 from tagmill.operators.project import Projection, project
 from tagmill.operators.reshape import flatten_structs, rename_paths, to_records
@@ -55,11 +55,10 @@ def load_portfolios(
     rejected whole. The load's rows are `exchange`, `name` and `price`, read from the flat table.
     """
     run = Run.stamped(spark, base, run_time)
-    bad_price = F.get(F.filter("prices", lambda price: is_uncastable(price, "double")), 0)
     raw = Landing(
         PORTFOLIO,
         open_files(spark, source),
-        refusals=[F.concat(F.lit("uncastable: price is no double: "), bad_price)],
+        refusals=[cast_fault(F.col("prices"), "double")],
         repeated=list(NAMESPACE),
         prices=each(PORTFOLIO.record, PRICE_TEXT),
         **NAMESPACE,

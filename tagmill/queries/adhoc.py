@@ -85,5 +85,6 @@ def any_xml_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = EvolvingTables(spark, scratch_name(spark, "linked"))
     load.load_linked(_files(spark, data_dir), tables, "everything")
     return load.read_back(tables, load.LINKED_KEYS).selectExpr(
-        "* EXCEPT (values)", "to_json(map_from_entries(sort_array(map_entries(values)))) AS row_json"
+        "* EXCEPT (values)",
+        "to_json(map_from_entries(sort_array(map_entries(values)))) AS row_json",
     )

@@ -117,6 +117,8 @@ def catalog_same_book_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.same_book_groups(CATALOG.read(spark, data_dir))
 
 
-def catalog_genre_fill(spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM) -> DataFrame:
+def catalog_genre_fill(
+    spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM
+) -> DataFrame:
     """Predicted genres of the books that lack one or arrived from `split` on."""
     return genres.fill_genres(CATALOG.read(spark, data_dir), split)

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +21,9 @@ from tagmill.sinks.tables import publish, safe_name
 # The subject of the table that takes the rows of all subjects without a table of their own.
 OTHERS = ""
 
-_LAYOUT_SCHEMA = "subject string, table_name string, columns map<string, string>"
+_LAYOUT_SCHEMA = pa.schema(
+    {"subject": pa.string(), "name": pa.string(), "columns": pa.map_(pa.string(), pa.string())}
+)
 _LONGEST_NAME = 80
 
 
@@ -32,9 +35,10 @@ class TableLayout:
     columns: dict[str, str] = field(default_factory=dict)
 
     def values(self) -> Column:
-        """The non-null values in a row of the table, as the map from path to text that was loaded."""
+        """The values in a row of the table, as the map from path to text that was loaded."""
         pairs = ", ".join(f"'{path}', `{column}`" for path, column in self.columns.items())
-        return F.expr(f"map_filter(map_concat(map({pairs}), other_values), (_, v) -> v IS NOT NULL)")
+        cells = F.expr(f"map_concat(map({pairs}), other_values)")
+        return F.map_filter(cells, lambda _, value: value.isNotNull())
 
 
 def _short_name(text: str) -> Column:
@@ -66,11 +70,11 @@ class EvolvingTables:
         """The tables so far, by subject. There are at most `max_tables`, and that of the others."""
         name = f"{safe_name(self.base)}_layout"
         rows = self.spark.table(name).collect() if self.spark.catalog.tableExists(name) else []
-        return {row.subject: TableLayout(row.table_name, row.columns) for row in rows}
+        return {row.subject: TableLayout(row.name, row.columns) for row in rows}
 
     def _save(self, layout: dict[str, TableLayout]) -> None:
-        entries = [(subject, table.name, table.columns) for subject, table in layout.items()]
-        rows = self.spark.createDataFrame(entries, _LAYOUT_SCHEMA)
+        entries = [{"subject": subject, **vars(table)} for subject, table in layout.items()]
+        rows = self.spark.createDataFrame(pa.Table.from_pylist(entries, _LAYOUT_SCHEMA))
         publish(self.spark, {f"{self.base}_layout": rows})
 
     def _add_tables(self, layout: dict[str, TableLayout], rows: DataFrame) -> list[str]:

@@ -1,7 +1,7 @@
 """Parquet tables that are kept between batches and change all at once or not at all.
 
 Each batch writes its tables into a new folder and then adds a marker file. Readers ignore folders
-without the marker, so a stopped batch leaves the tables as they were, and a repeated batch is
+without the marker, so a stopped batch leaves the tables as they were, and a repeated batch can be
 recognised by its label. Nothing is overwritten or deleted. A store has one writer at a time.
 """
 
@@ -9,33 +9,27 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagmill.session import side_by_side
+from tagmill.session import no_rows, side_by_side
 from tagmill.sinks.tables import whole_variants
 
-# Rows that have this column are stored in one folder per value, and replaced part by part.
-PART = "part"
-
 _MARKER = "_COMMITTED"
+_COMPACTION = "compaction"
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
 
 
 def _scan(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], schema).where(F.lit(False))
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
 
-def parts_in(rows: DataFrame) -> set[str]:
-    """The names of the parts that `rows` belong to. There is one folder to list for each."""
-    return set(rows.agg(F.collect_set(PART)).first()[0])
+def _label_of(commit_name: str) -> str:
+    return commit_name.split(".")[1]
 
 
 class Commit:
@@ -45,15 +39,13 @@ class Commit:
         self._spark = spark
         self._folder = folder
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        by_part = PART in rows.columns
-        writer = rows.hint("rebalance", PART).write.partitionBy(PART) if by_part else rows.write
-        writer.parquet(f"{self._folder}/{table}")
-
     def write(self, **tables: DataFrame) -> None:
         """Add tables to the commit."""
+        writes = [
+            partial(rows.write.parquet, f"{self._folder}/{table}") for table, rows in tables.items()
+        ]
         with whole_variants(self._spark):
-            side_by_side(self._spark, [partial(self._write, *item) for item in tables.items()])
+            side_by_side(self._spark, writes)
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         """What this commit has written to `table`."""
@@ -66,61 +58,53 @@ class Store:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
+        self._root = f"{self.location}/commits"
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._tables_by_commit: dict[str, list[str]] = {}
+        self._tables_by_commit: dict[str, set[str]] = {}
 
-    def _names_in(self, folder: str) -> list[str]:
+    def _names_in(self, folder: str) -> set[str]:
         path = self._path(folder)
         if not self._files.exists(path):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(path)]
+            return set()
+        return {status.getPath().getName() for status in self._files.listStatus(path)}
 
-    def _commits(self) -> list[str]:
-        for name in self._names_in(f"{self.location}/commits") - self._tables_by_commit.keys():
-            content = self._names_in(f"{self.location}/commits/{name}")
+    def _commits(self, table: str = _MARKER) -> list[str]:
+        """The names of the complete commits, oldest first; with `table`, of those that wrote it."""
+        for name in self._names_in(self._root) - self._tables_by_commit.keys():
+            content = self._names_in(f"{self._root}/{name}")
             if _MARKER in content:
                 self._tables_by_commit[name] = content
-        return sorted(self._tables_by_commit)
-
-    def _folders(self, table: str) -> list[str]:
-        commits = [name for name in self._commits() if table in self._tables_by_commit[name]]
-        return [f"{self.location}/commits/{name}/{table}" for name in commits]
+        return sorted(name for name, tables in self._tables_by_commit.items() if table in tables)
 
     def labels(self) -> list[str]:
         """The labels of the complete commits, oldest first."""
-        return [name.split(".")[1] for name in self._commits()]
+        return [_label_of(name) for name in self._commits()]
 
     @contextmanager
     def commit(self, label: str) -> Iterator[Commit]:
         """Publish the tables written within the block, unless the block fails."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, _ and -: {label!r}")
-        folder = f"{self.location}/commits/{len(self._commits()):010d}.{label}.{uuid.uuid4().hex}"
+        folder = f"{self._root}/{len(self._commits()):010d}.{label}.{uuid.uuid4().hex}"
         yield Commit(self.spark, folder)
         self._files.create(self._path(f"{folder}/{_MARKER}")).close()
 
+    def restate(self, **tables: DataFrame) -> None:
+        """Replace appended tables whole, so that readers can pass over all earlier commits."""
+        with self.commit(_COMPACTION) as commit:
+            commit.write(**tables)
+
     def snapshot(self, table: str, schema: StructType | str) -> DataFrame:
         """A table that each commit replaces whole."""
-        return _scan(self.spark, self._folders(table)[-1:], schema)
+        folders = [f"{self._root}/{name}/{table}" for name in self._commits(table)[-1:]]
+        return _scan(self.spark, folders, schema)
 
     def appended(self, table: str, schema: StructType | str) -> DataFrame:
         """A table to which each commit adds rows."""
-        return _scan(self.spark, self._folders(table), schema)
-
-    def parts(
-        self, table: str, schema: StructType | str, only: Collection[str] | None = None
-    ) -> DataFrame:
-        """A table of which each commit replaces some parts; with `only`, just those parts.
-
-        The rows have the column `part` besides those of `schema`.
-        """
-        newest = {}
-        for folder in self._folders(table):
-            for name in self._names_in(folder):
-                column, _, part = name.partition("=")
-                if column == PART and (only is None or part in only):
-                    newest[part] = f"{folder}/{name}"
-        rows = _scan(self.spark, sorted(newest.values()), schema)
-        path = F.col("_metadata.file_path") if newest else F.lit("")
-        return rows.withColumn(PART, F.regexp_extract(path, f"/{PART}=([^/]*)/[^/]*$", 1))
+        folders: list[str] = []
+        for name in self._commits(table):
+            if _label_of(name) == _COMPACTION:
+                folders.clear()
+            folders.append(f"{self._root}/{name}/{table}")
+        return _scan(self.spark, folders, schema)

@@ -51,8 +51,7 @@ def parse_files(
     """
     parsed = parse_xml(F.col(document_column(files)), group(**fields), root, salvage)
     # Behind a generator, the call is not copied into every filter that looks at its result.
-    expanded = files.select("*", F.inline(F.array(parsed)))
-    return expanded.select(*files.columns, *_OUTCOME, "root_name", "value.*")
+    return files.select("*", F.inline(F.array(parsed))).selectExpr("* EXCEPT (value)", "value.*")
 
 
 def good(parsed: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ class DistinctCatalogs(Store):
     def books(self) -> DataFrame:
         """One row per document and book record, with the `file_id` of one of the copies."""
         return self.appended(
-            "books", "content_hash string, book_pos int, book_id string, title string, file_id bigint"
+            "books",
+            "content_hash string, book_pos int, book_id string, title string, file_id bigint",
         )
 
     def set_aside(self) -> DataFrame:

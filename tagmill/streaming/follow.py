@@ -43,6 +43,11 @@ def follow(
     )
 
 
+def follow_totals(totals: DataFrame, store: Store, table: str, every: str | None) -> StreamingQuery:
+    """`follow` for a streaming aggregate, whose rows replace `table` after each batch."""
+    return follow(totals, store, lambda rows, to: to.write(**{table: rows}), every, "complete")
+
+
 def _is_first_in_batch(keys: pd.Series) -> pd.Series:
     return ~keys.duplicated()
 

@@ -13,7 +13,7 @@ from tagmill.sinks.store import Store
 from tagmill.sources.deliveries import arrival_hour
 from tagmill.sources.documents import FILE_KEY, parse_files
 from tagmill.sources.feeds import Feed, across_feeds
-from tagmill.streaming.follow import follow, thin_copies
+from tagmill.streaming.follow import follow_totals, thin_copies
 
 
 def _file_sizes(feed: Feed, files: DataFrame) -> DataFrame:
@@ -51,4 +51,4 @@ class FeedHealth(Store):
                 F.sum(F.zeroifnull("bytes")).alias("byte_count"),
             )
         )
-        return follow(hours, self, lambda rows, commit: commit.write(hours=rows), every, "complete")
+        return follow_totals(hours, self, "hours", every)

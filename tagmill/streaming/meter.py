@@ -1,4 +1,4 @@
-"""Continuous meter jobs: staging, corrected usage totals, and the senders' stretches of delivery."""
+"""Continuous meter jobs: staging, corrected usage totals, and the senders' sessions."""
 
 from __future__ import annotations
 
@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagmill.functions.arrays import sum_of
 from tagmill.functions.casts import wall_time
-from tagmill.functions.clock import floor_to, to_seconds
+from tagmill.functions.clock import floor_to, to_day, to_seconds
 from tagmill.operators.lateral import unnest
 from tagmill.operators.ranking import latest
 from tagmill.plans.landing import rejected_files, with_reason
-from tagmill.plans.meter.corrections import part_of_set
 from tagmill.plans.meter.measures import (
     MEASURE_COLUMNS,
     STAGED_FIELDS,
-    cast_refusal,
     stage_measures,
+    staging_fault,
 )
 from tagmill.plans.meter.sets import (
     CHANNEL,
@@ -28,10 +28,9 @@ from tagmill.plans.meter.sets import (
     SET_KEY,
     SET_ORDER,
     interval_sets,
-    sum_of,
 )
 from tagmill.sinks.scratch import cached
-from tagmill.sinks.store import PART, Commit, Store, parts_in
+from tagmill.sinks.store import Commit, Store
 from tagmill.sources.feeds import METER
 from tagmill.streaming.follow import follow
 
@@ -56,7 +55,7 @@ class MeterStage(Store):
     @staticmethod
     def _stage(files: DataFrame, commit: Commit) -> None:
         parsed = METER.parse(files, channels=METER.each_record(**STAGED_FIELDS))
-        with cached(with_reason(parsed, cast_refusal(F.col("channels")))) as judged:
+        with cached(with_reason(parsed, staging_fault(F.col("channels")))) as judged:
             accepted = judged.where("reason IS NULL").select("file_id", "channels")
             sets = unnest(unnest(accepted, "channels", "channel_pos"), "sets", "set_pos")
             commit.write(
@@ -72,18 +71,14 @@ class MeterStage(Store):
 class CorrectedUsage(Store):
     """Daily totals of drawn energy per time zone label, in which a correction replaces its set.
 
-    A summary of each current set is kept in parts, as in `CorrectedReadings`. A batch totals the
-    parts that it touches afresh, so taking a set back leaves no rounding error behind.
+    A batch appends a summary of each of its sets. It then totals afresh the UTC days on which they
+    start, so taking a set back leaves no error behind, as subtracting its doubles would.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 1) -> None:
-        super().__init__(spark, location)
-        self.buckets = buckets
-
     def _subtotals(self) -> DataFrame:
         return self.snapshot(
             "subtotals",
-            "source_part string, ch_timezone string, period_day date,"
+            "utc_day date, ch_timezone string, period_day date,"
             " set_count bigint, reading_count bigint, usage_kwh double",
         )
 
@@ -95,6 +90,7 @@ class CorrectedUsage(Store):
     def _correct(self, files: DataFrame, commit: Commit) -> None:
         timed = interval_sets(files).where(IS_TIMED)
         summaries = timed.select(
+            to_day(F.col("period_start")).alias("utc_day"),
             *SET_KEY,
             *SET_ORDER,
             "ch_timezone",
@@ -103,22 +99,23 @@ class CorrectedUsage(Store):
             "reading_count",
             sum_of(F.col("values")).alias("usage_kwh"),
         )
-        with cached(summaries.select("*", part_of_set(self.buckets))) as batch:
-            touched = parts_in(batch)
-            stored = self.parts("sets", summaries.schema, only=touched)
-            commit.write(sets=latest(stored.unionByName(batch), SET_KEY, SET_ORDER))
+        # Sorted by day, the row groups of other days are skipped when a later batch looks back.
+        commit.write(sets=summaries.sortWithinPartitions("utc_day"))
+        batch = commit.read("sets", summaries.schema)
+        touched = F.col("utc_day").isin(batch.agg(F.collect_set("utc_day")).first()[0])
+
+        sets = self.appended("sets", summaries.schema).unionByName(batch).where(touched)
         renewed = (
-            commit.read("sets", summaries.schema)
+            latest(sets, SET_KEY, SET_ORDER)
             .where("is_usage")
-            .groupBy(part_of_set(self.buckets).alias("source_part"), "ch_timezone", "period_day")
+            .groupBy("utc_day", "ch_timezone", "period_day")
             .agg(
                 F.count("*").alias("set_count"),
                 F.sum("reading_count").alias("reading_count"),
                 F.sum("usage_kwh").alias("usage_kwh"),
             )
         )
-        untouched = self._subtotals().where(~F.col("source_part").isin(touched))
-        commit.write(subtotals=untouched.unionByName(renewed))
+        commit.write(subtotals=self._subtotals().where(~touched).unionByName(renewed))
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of meter files; see `follow`."""

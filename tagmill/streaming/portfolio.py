@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagmill.plans.portfolio.prices import latest_prices
 from tagmill.sinks.store import Store
-from tagmill.streaming.follow import follow, thin_copies
+from tagmill.streaming.follow import follow_totals, thin_copies
 
 
 class LatestPrices(Store):
@@ -24,4 +24,4 @@ class LatestPrices(Store):
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of portfolio files; see `follow`."""
         prices = latest_prices(thin_copies(files, "file_id"))
-        return follow(prices, self, lambda rows, commit: commit.write(prices=rows), every, "complete")
+        return follow_totals(prices, self, "prices", every)

@@ -114,7 +114,8 @@ def path_column_names(data_dir):
     counts = Counter()
     for file in good_files(data_dir, "adhoc"):
         counts.update({path for path, value in file.root.occurrences() if value is not None})
-    bases = grouped(sorted(counts), lambda p: RENAMES.get(p, re.sub("[^A-Za-z0-9]+", "_", p).upper()))
+    names = {path: re.sub("[^A-Za-z0-9]+", "_", path).upper() for path in counts} | RENAMES
+    bases = grouped(sorted(counts), names.get)
     for base, paths in bases.items():
         for rank, path in enumerate(paths, 1):
             yield path, base if rank == 1 else f"{base}__{rank}", counts[path]

@@ -145,7 +145,8 @@ def catalog_top_authors(data_dir):
 
 def catalog_series_chains(data_dir):
     books = current(data_dir)
-    named = grouped(books, lambda i: (books[i].one("author").text, squeezed(books[i].one("title").text)))
+    titles = {book_id: squeezed(book.one("title").text) for book_id, book in books.items()}
+    named = grouped(books, lambda book_id: (books[book_id].one("author").text, titles[book_id]))
     predecessor = {}
     for book_id, book in books.items():
         author, note = book.one("author").text, squeezed(book.one("description").text) or ""
@@ -158,7 +159,8 @@ def catalog_series_chains(data_dir):
         while at in predecessor and at not in passed:
             passed.add(at)
             at = predecessor[at]
-        yield book_id, predecessor.get(book_id), *((None, None) if at in passed else (at, len(passed)))
+        first = (None, None) if at in passed else (at, len(passed))
+        yield book_id, predecessor.get(book_id), *first
 
 
 def catalog_same_book_groups(data_dir):

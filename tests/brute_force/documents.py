@@ -114,7 +114,8 @@ def decode(content):
 class File:
     def __init__(self, row, expected_root):
         self.id, self.sender = row.get("file_id"), row.get("sender_id")
-        self.path, self.arrived, self.content = row["file_path"], row["arrived_at"], row.get("content")
+        self.path, self.arrived = row["file_path"], row["arrived_at"]
+        self.content = row.get("content")
         self.text = row["xml_text"] if "xml_text" in row else decode(self.content)
         self.root, self.well_formed = parse(self.text)
         self.good = self.well_formed and expected_root in (None, self.root.name)

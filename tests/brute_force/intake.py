@@ -85,7 +85,8 @@ def feed_health(data_dir):
     for feed in ROOTS:
         for hour, files in grouped(all_files(data_dir, feed), lambda f: hour_of(f.arrived)).items():
             bad, count = sum(not file.good for file in files), sum(len(f.records) for f in files)
-            yield feed, hour, len(files), bad, count, sum(len((f.text or "").encode()) for f in files)
+            size = sum(len((file.text or "").encode()) for file in files)
+            yield feed, hour, len(files), bad, count, size
 
 
 def routes(data_dir):

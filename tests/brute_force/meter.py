@@ -83,7 +83,8 @@ def interval_readings(data_dir):
         count, seconds = len(s.readings), (s.end - s.start) // SECOND
         bounds = [s.start + pos * seconds // count * SECOND for pos in range(count + 1)]
         for pos, node in enumerate([] if s.register else s.readings):
-            readings.append(Reading(s, pos, *bounds[pos : pos + 2], s.values[pos], node.get("STATUSREF")))
+            slot = bounds[pos : pos + 2]
+            readings.append(Reading(s, pos, *slot, s.values[pos], node.get("STATUSREF")))
     return readings
 
 
@@ -219,7 +220,8 @@ def meter_set_audit(data_dir):
             "no_readings": not s.readings,
             "no_channel_id": not s.id,
             "bad_period": not s.sound_period,
-            "outside_channel": s.sound_period and (first and s.start < first or last and s.end > last),
+            "outside_channel": s.sound_period
+            and (first and s.start < first or last and s.end > last),
         }
         for finding in filter(findings.get, findings):
             yield *s.place, finding, s.id, declared, len(s.readings)
@@ -233,8 +235,10 @@ def meter_load_reconciliation(data_dir):
             if not periods_in(s.node):
                 fates["no_period"] += len(s.values)
                 continue
-            fates.update("no_value" if v is None else "kept" if v < 2 else "too_high" for v in s.values)
-            others = [number(t) for r in s.readings for n, t in r.attributes.items() if n != "VALUE"]
+            for value in s.values:
+                fates["no_value" if value is None else "kept" if value < 2 else "too_high"] += 1
+            attributes = [item for reading in s.readings for item in reading.attributes.items()]
+            others = [number(text) for name, text in attributes if name != "VALUE"]
             strays += sum(other is not None and other < 2 for other in others)
         sizes = len(file.records), len(by_file[file.id]), fates.total()
         counts = [fates[name] for name in ("no_period", "no_value", "too_high", "kept")]
@@ -298,7 +302,8 @@ def meter_peak_share(data_dir):
         system = rounded(usage(hours[peak]))
         sums = {c: rounded(usage(rs)) for c, rs in grouped(hours[peak], lambda r: r.set.id).items()}
         for rank, channel in enumerate(sorted(sums, key=lambda c: (-sums[c], c))[:10], 1):
-            yield peak, rank, channel, sums[channel], system, sums[channel] / system if system else None
+            share = sums[channel] / system if system else None
+            yield peak, rank, channel, sums[channel], system, share
 
 
 def service_point_net_usage(data_dir):
@@ -378,7 +383,8 @@ def shapes(data_dir):
     """`(total, shape)` by channel."""
     found = {}
     for channel, readings in grouped(valued(data_dir, ":1"), lambda r: r.set.id).items():
-        offsets = {s: time(s.period.get("StartTime")).utcoffset() for s in {r.set for r in readings}}
+        sets = {reading.set for reading in readings}
+        offsets = {s: time(s.period.get("StartTime")).utcoffset() for s in sets}
         hours = grouped(readings, lambda r: (r.start + offsets[r.set]).hour)
         whole = usage(readings)
         if len(hours) == 24 and 0 < whole < math.inf:
@@ -388,7 +394,8 @@ def shapes(data_dir):
 
 def corrected_usage(data_dir):
     drawn = [s for s in current_sets(data_dir) if s.id.endswith(":1") and not s.register]
-    for key, sets in grouped(drawn, lambda s: (s.zone, wall(s.period.get("StartTime")).date())).items():
+    days = grouped(drawn, lambda s: (s.zone, wall(s.period.get("StartTime")).date()))
+    for key, sets in days.items():
         values = [value for s in sets for value in s.values]
         yield *key, len(sets), len(values), total(values)
 
@@ -462,6 +469,7 @@ def landed_set_members(data_dir):
         channel = as_node(tree)
         for set_pos, node in enumerate(sets_in(channel)):
             for key, member in node.data.items() if isinstance(node.data, dict) else ():
-                start, text = follow(member, "@StartTime"), member if kind(member) == "scalar" else None
+                start = follow(member, "@StartTime")
+                text = member if kind(member) == "scalar" else None
                 place = run_id, channel_id(channel), set_pos, key
                 yield *place, kind(member) or "empty", text, start is not None, wall(start)

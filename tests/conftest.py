@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            # A zone with clock changes and a half-hour offset exposes any result that depends on it.
+            # Clock changes and a half-hour offset expose any result that depends on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )

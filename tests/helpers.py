@@ -75,10 +75,15 @@ def table_names(spark: SparkSession, database: str) -> set[str]:
     return {row.tableName for row in listed}
 
 
+def planned(result: DataFrame) -> str:
+    """The physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution has had its say."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(result).split("== Initial Plan ==")[0]
 
 
 def stopping(store: Store, moment: str) -> Store:

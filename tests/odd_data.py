@@ -29,14 +29,17 @@ DELIVERIES = pa.schema(
 )
 SCHEMAS = {
     **{f"{feed}_files": DELIVERIES for feed in ("meter", "catalog", "portfolio", "adhoc")},
-    "stage_files": pa.schema({"file_path": pa.string(), "arrived_at": TIME, "content": pa.binary()}),
+    "stage_files": pa.schema(
+        {"file_path": pa.string(), "arrived_at": TIME, "content": pa.binary()}
+    ),
     "landed_channels": pa.schema(
         {"run_id": pa.int64(), "run_table": pa.string(), "channels_channel": pa.string()}
     ),
 }
 
 FIRST_DAY = datetime(2024, 10, 28)
-NUMBERS = ["0", "-0.0", "0.5", "0.500", ".25", "1.", "+1.75", " 1.5\t", "-3", "2.000", "25e-1", "007"]
+NUMBERS = ["0", "-0.0", "0.5", "0.500", ".25", "1.", "+1.75", " 1.5\t", "-3", "2.000"]
+NUMBERS += ["25e-1", "007"]
 NO_NUMBERS = ["", "N/A", "1,5", "NaN", "Infinity", "1e999", "1d", "0x1p0", "١", "1 2", "\u00a01"]
 NO_TIMES = ["", "soon", "2024-11-01", "2024-11-01T00:00:00", "2024-02-30T00:00:00Z"]
 NO_TIMES += ["2024-11-01T24:00:00Z", "2024-11-01T00:00:00.5Z", " 2024-11-01T00:00:00Z"]
@@ -107,7 +110,9 @@ class Maker(random.Random):
         is_register = "true" if name in ("01:3", "01:4", "a:b:3", ":3", "bare") else "false"
         content = self.several(lambda: element("ChannelID", ServicePointChannelID=name))
         content += self.several(
-            lambda: element("ContiguousIntervalSets", self.several(self.interval_set, (0, 1, 1, 2, 3)))
+            lambda: element(
+                "ContiguousIntervalSets", self.several(self.interval_set, (0, 1, 1, 2, 3))
+            )
         )
         whole = element(
             "Channel",
@@ -164,8 +169,10 @@ class Maker(random.Random):
             self.children("tags", ["<tag>t</tag>", "<tag/><tag>u</tag>"]),
             self.rarely(["<shelf_code>007</shelf_code>", "<Title>x</Title>", "<book/>"], "", 0.3),
         ]
-        book_id = self.rarely([None, "", " 7", "\uff5e", "\U0001f600"], f"{self.randrange(90):02}", 0.1)
-        return self.rarely(["<book/>", "<book>x</book>"], element("book", "".join(content), id=book_id))
+        odd_ids = [None, "", " 7", "～", "\U0001f600"]
+        book_id = self.rarely(odd_ids, f"{self.randrange(90):02}", 0.1)
+        whole = element("book", "".join(content), id=book_id)
+        return self.rarely(["<book/>", "<book>x</book>"], whole)
 
     def catalog(self):
         return element("catalog", self.several(self.book, (0, 1, 1, 2, 3)))
@@ -186,13 +193,15 @@ class Maker(random.Random):
         values = [*TEXTS, *NUMBERS, *DATES, "true", "2024-11-01T00:00:00Z", "9" * 19]
         counts = [(1, 2, 3, 5), (0, 1, 2, 4), (0, 0, 1, 2), (0, 1), (0,)][depth]
         content = self.several(lambda: self.adhoc(depth + 1), counts) + self.rarely(values, "", 0.6)
-        attributes = {key: self.rarely(["", "01", " x"], None, 0.2) for key in ("label", "id", "a.b")}
+        keys = ("label", "id", "a.b")
+        attributes = {key: self.rarely(["", "01", " x"], None, 0.2) for key in keys}
         name = self.choice(NAMES[: self.choice([3, 4, 12])] if depth else ["a", "A", "a.b", "book"])
         return element(name, content, **attributes)
 
     def damaged(self, text):
         cut = self.randrange(len(text))
-        faults = [None, "", " \n", "no xml", "<html><p>busy</p></html>", text + "junk", text + "<x/>"]
+        faults = [None, "", " \n", "no xml", "<html><p>busy</p></html>"]
+        faults += [text + "junk", text + "<x/>"]
         faults += [text[:cut], text[:cut], f"{text[:cut]} & {text[cut:]}", text[: text.rindex("<")]]
         faults += ['<!DOCTYPE x [<!ENTITY e SYSTEM "file:///nowhere">]>' + text]
         return self.rarely(faults, self.choice(PROLOGS) + text, 0.15)
@@ -211,17 +220,21 @@ class Maker(random.Random):
 
     def stage_files(self):
         def content():
-            text = self.choice([self.meter, self.catalog, self.portfolio, self.portfolio, self.adhoc])()
+            makers = [self.meter, self.catalog, self.portfolio, self.portfolio, self.adhoc]
+            text = self.choice(makers)()
             latin = PROLOGS[1] + text
             good = [text.encode(), text.encode("utf-8-sig"), text.encode("utf-16")]
-            good += [b"\xfe\xff" + text.encode("utf-16-be"), latin.encode("latin-1", "xmlcharrefreplace")]
+            good += [b"\xfe\xff" + text.encode("utf-16-be")]
+            good += [latin.encode("latin-1", "xmlcharrefreplace")]
             bad = [b"", b"<catalog>\xe9</catalog>", text.encode()[:-2], text.encode("utf-16")[:-1]]
             bad += [b'<?xml version="1.0" encoding="no-such"?><a/>']
             return self.rarely(bad, self.choice(good), 0.2)
 
         contents = [content() for _ in range(70)]
-        folders = ["portfolio/2024-11-01/"] * 4 + ["portfolio/2024-11-02/retry/", "meter/", "_in/", ""]
-        names = ["{}.xml", "{}.xml", "{}.XML", "{}.xml.tmp", "_{}.xml", ".{}.xml", "é [{}] %41:+.xml"]
+        folders = ["portfolio/2024-11-01/"] * 4
+        folders += ["portfolio/2024-11-02/retry/", "meter/", "_in/", ""]
+        names = ["{}.xml", "{}.xml", "{}.XML", "{}.xml.tmp"]
+        names += ["_{}.xml", ".{}.xml", "é [{}] %41:+.xml"]
         return [
             (self.choice(folders) + self.choice(names).format(number), self.arrival(), data)
             for number, data in enumerate(contents + self.choices(contents, k=20))

@@ -40,7 +40,7 @@ def test_later_loads_add_columns_and_rename_none(spark, database):
     assert_rows(wide, [(0, "1", None, None), (1, None, "2", '["3",null]')])
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_tables": 3, "max_columns": 2}], ids=["roomy", "tight"])
+@pytest.mark.parametrize("limits", [{}, {"max_tables": 3, "max_columns": 2}], ids=["wide", "tight"])
 def test_linked_tables_rebuild_every_value(spark, data_dir, database, limits):
     tables = EvolvingTables(spark, f"{database}.linked", **limits)
     load.load_linked(read_deliveries(spark, f"{data_dir}/adhoc_files.parquet"), tables, "all")

@@ -56,7 +56,8 @@ def test_entities_are_neither_expanded_nor_fetched(tmp_path):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_casts_accept_one_spelling(spark, ansi):
     times = ["2024-03-10T02:30:00-00:30", "2024-11-03T01:30:00Z", "1582-10-10T23:59:59+23:59"]
-    texts = [*NUMBERS, *NO_NUMBERS, *DATES, *NO_TIMES, *times, f"{times[1]}\n", "9" * 5000 + "x", None]
+    texts = [*NUMBERS, *NO_NUMBERS, *DATES, *NO_TIMES, *times]
+    texts += [f"{times[1]}\n", "9" * 5000 + "x", None]
     text = F.col("text")
     functions = (casts.to_number, casts.to_date, casts.wall_time, casts.instant)
     plain = (documents.number, documents.day, documents.wall, documents.time)

@@ -33,7 +33,8 @@ def test_catalog_load_keeps_raw_and_flat_tables(spark, database):
     text = catalog(book("007", author="O'Hara, A.", title=" Two  words ", shelf="1.50"))
     load = load_catalog(spark, deliveries(spark, text, text[:-3]), f"{database}.books", RUN_TIME)
 
-    assert table_names(spark, database) == {f"books_{STAMP}{end}" for end in ("", "_flat", "_rejected")}
+    layers = ("", "_flat", "_rejected")
+    assert table_names(spark, database) == {f"books_{STAMP}{layer}" for layer in layers}
     assert_rows(load.rows, [("007", "O'Hara, A.", "Two  words", None)])
     assert_rows(spark.sql(f"SELECT CATALOG_BOOK:shelf::string FROM {load.run.name}"), [("1.50",)])
     [rejected] = load.rejected().collect()
@@ -130,7 +131,8 @@ def test_linked_tables_keep_childless_parents(spark, database):
     text = channels(channel("a"), channel("b", interval_set(1), interval_set(2, 9)))
     readings = load_linked_tables(deliveries(spark, text), run)
 
-    joined = run.read(meter_load.CHANNELS).join(run.read(meter_load.SETS), ["file_id", "channel_pos"], "left")
+    sets = run.read(meter_load.SETS)
+    joined = run.read(meter_load.CHANNELS).join(sets, ["file_id", "channel_pos"], "left")
     joined = joined.join(readings, ["file_id", "channel_pos", "set_pos"], "left")
     expected = [(0, None, None), (1, 0, None), (1, 1, 9.0)]
     assert_rows(joined.select("channel_pos", "set_pos", "reading_value"), expected)
@@ -148,7 +150,7 @@ def test_landed_runs_stage_with_their_subtrees(spark, database, tmp_path):
         "run_id", "to_json(contig_interval_sets)", "to_json(contig_interval_set)"
     )
     assert_rows(staged, [(1, as_json(sets), as_json(sets["ContiguousIntervalSet"]))])
-    assert_rows(load.rejected(), [(2, "uncastable: VALUE is no double: bad")])
+    assert_rows(load.rejected(), [(2, "uncastable: no double: bad")])
     assert table_names(spark, database) == {"m_stage", "m_rejected"}
     query = "SELECT CHANNELS_CHANNEL:ChannelID['@ServicePointChannelID']::string FROM stopped"
     assert_rows(spark.sql(query), [("1:1",)] * 3)
@@ -156,7 +158,11 @@ def test_landed_runs_stage_with_their_subtrees(spark, database, tmp_path):
 
 @pytest.mark.parametrize(
     "options, expected",
-    [({}, [0.5, 0.5]), ({"below": None}, [0.5, 0.5, 2, 3]), ({"measure_attribute": "STATUSREF"}, [1])],
+    [
+        ({}, [0.5, 0.5]),
+        ({"below": None}, [0.5, 0.5, 2, 3]),
+        ({"measure_attribute": "STATUSREF"}, [1]),
+    ],
 )
 def test_low_values_take_attribute_and_bound(spark, options, expected):
     measures = low_values(deliveries(spark, METERS), **options).select("the_measure")

@@ -11,7 +11,8 @@ from tests.samples import book, catalog, channel, channels, interval_set
 
 
 def test_older_and_repeated_batches_change_no_book(spark, tmp_path):
-    older = deliveries(spark, catalog(book("a", title="old", genre="Sea"), book(None), book("")), None)
+    first = catalog(book("a", title="old", genre="Sea"), book(None), book(""))
+    older = deliveries(spark, first, None)
     newer = deliveries(spark, catalog(book("a", title="new"), book("b")), first_id=5)
     table = LatestBooks(spark, str(tmp_path))
     for batch in (newer, older, older):
@@ -50,29 +51,39 @@ def test_history_closes_open_versions_and_refuses_late_files(spark, tmp_path):
     assert_rows(versions, [*of_a, ("b", 1, None, 0, None)])
 
 
-def test_correction_replaces_its_set_and_rewrites_only_its_part(spark, tmp_path):
-    def open_table():
-        return CorrectedReadings(spark, str(tmp_path), buckets=4)
+def test_correction_replaces_its_set_and_rewrites_nothing(spark, tmp_path):
+    def rows_written():
+        return spark.read.parquet(*map(str, tmp_path.glob("commits/*/readings"))).count()
 
     days = [interval_set(day, 1, 2, 3) for day in (1, 2)]
     original = deliveries(spark, channels(*[channel(f"{n}:1", *days) for n in range(12)]))
     shorter = channels(channel("0:1", interval_set(2, 9)), channel("", interval_set(2, 9)))
     correction = deliveries(spark, shorter, "no xml", first_id=1)
-    open_table().merge(original)
-    files_before = set(open_table().readings().inputFiles())
+    table = CorrectedReadings(spark, str(tmp_path))
+    for batch in (original, correction, original, correction):
+        table.merge(batch)
+    assert rows_written() == 12 * 6 + 1
 
+    expected = [(datetime(2024, 11, 1, 4), 3, 6.0), (datetime(2024, 11, 2, 4), 1, 9.0)]
+    for step in (lambda: None, table.compact, lambda: table.merge(original)):
+        step()
+        totals = table.set_totals().where("servicepointchannelid = '0:1'")
+        assert_rows(totals.select("period_start", "reading_count", "value_sum"), expected)
+        assert table.readings().count() == 12 * 6 - 2
+        assert_rows(table.set_aside().drop("reason"), [(1, 1, 0), (2, None, None)])
+
+
+def test_stopped_merge_leaves_the_previous_readings(spark, tmp_path):
+    first, second = (
+        deliveries(spark, channels(channel("0:1", interval_set(1, value))), first_id=value)
+        for value in (1, 2)
+    )
+    table = CorrectedReadings(spark, str(tmp_path))
+    table.merge(first)
     with pytest.raises(InterruptedError):
-        stopping(open_table(), "before").merge(correction)
-    assert set(open_table().readings().inputFiles()) == files_before
+        stopping(CorrectedReadings(spark, str(tmp_path)), "before").merge(second)
+    assert_rows(table.readings().select("reading_value"), [(1.0,)])
 
-    table = open_table()
-    table.merge(correction)
-    assert (len(files_before), len(files_before - set(table.readings().inputFiles()))) == (8, 1)
-
-    table.merge(original)
-    table.merge(correction)
-    totals = table.set_totals().where("servicepointchannelid = '0:1'")
-    expected = [(datetime(2024, 11, 1, 4), 3, 6.0), (datetime(2024, 11, 2, 4), 1, 9.0)]
-    assert_rows(totals.select("period_start", "reading_count", "value_sum"), expected)
-    assert table.readings().count() == 12 * 6 - 2
-    assert_rows(table.set_aside().drop("reason"), [(1, 1, 0), (2, None, None)])
+    table.compact()
+    table.merge(second)
+    assert_rows(table.readings().select("reading_value"), [(2.0,)])

@@ -62,7 +62,8 @@ def test_components_of_long_paths_and_stars_over_several_passes(spark):
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
         labels = connected_components(spark.createDataFrame(edges, "left string, right string"))
 
-    found = [sorted(node for node, _ in rows) for rows in grouped(rows_of(labels), lambda r: r[1]).values()]
+    components = grouped(rows_of(labels), lambda row: row[1]).values()
+    found = [sorted(node for node, _ in rows) for rows in components]
     nodes = sorted({node for edge in edges for node in edge})
     assert sorted(found) == sorted(grouped(nodes, lambda node: node[:4]).values())
 
@@ -77,7 +78,7 @@ def test_chain_roots_of_a_long_chain_and_of_loops(spark):
 
 def test_unnest_keeps_childless_rows_only_if_outer(spark):
     rows = spark.createDataFrame([(1, [7, 7]), (2, []), (3, None)], "id int, items array<int>")
-    assert_rows(unnest(rows, "items", "pos"), [(1, 0, 7), (1, 1, 7)])
+    assert_rows(unnest(rows, "items", "pos", "item"), [(1, 0, 7), (1, 1, 7)])
     outer = unnest(rows, "items", "pos", "item", outer=True)
     assert_rows(outer, [(1, 0, 7), (1, 1, 7), (2, None, None), (3, None, None)])
 
@@ -118,7 +119,8 @@ def test_projection_of_paths_and_types(spark):
 def test_reshape_aligns_lists_and_repeats_scalars(spark):
     schema = "r struct<`@ns`: string, a: array<string>, deep: struct<b: array<string>>>"
     documents = spark.createDataFrame([(("n", ["1", "2"], (["x", "y"],)),)], schema)
-    records = rename_paths(to_records(flatten_structs(documents)), {"r.@ns": "NS", "R.A": "ignored"})
+    names = {"r.@ns": "NS", "R.A": "ignored"}
+    records = rename_paths(to_records(flatten_structs(documents)), names)
     assert records.columns == ["NS", "r.a", "r.deep.b", "row_pos"]
     assert_rows(records, [("n", "1", "x", 0), ("n", "2", "y", 1)])
 

@@ -50,7 +50,8 @@ def replay(spark, data_dir, tmp_path):
 def test_meter_stage(replay, data_dir):
     job = replay(MeterStage, METER)
     assert_rows(job.measures(), meter.staged_by_file(data_dir))
-    rejected = [f for f in all_files(data_dir, "meter") if not f.good or meter.is_rejected(f.records)]
+    files = all_files(data_dir, "meter")
+    rejected = [file for file in files if not file.good or meter.is_rejected(file.records)]
     assert_rows(job.quarantine().select("file_id", "xml_text"), [(f.id, f.text) for f in rejected])
 
 
