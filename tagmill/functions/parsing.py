@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import gc
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +26,16 @@ _OUTCOME = [
 _CHUNK_ROWS = 16
 
 
+@contextmanager
+def _collector_paused() -> Iterator[None]:
+    """Element trees have no cycles, yet searching them for some takes a tenth of the parse."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def parse_xml(
     document: Column, field: Field, root: str | None = None, salvage: bool = False
 ) -> Column:
@@ -53,9 +67,10 @@ def parse_xml(
         encoding = "utf-8" if documents.type in (pa.string(), pa.large_string()) else None
         contents = documents.cast(pa.large_binary())
         chunks = [pa.array([], arrow_type)]
-        for start in range(0, len(contents), _CHUNK_ROWS):
-            chunk = contents.slice(start, _CHUNK_ROWS).to_pylist()
-            chunks.append(pa.array([outcome(data, encoding) for data in chunk], arrow_type))
+        with _collector_paused():
+            for start in range(0, len(contents), _CHUNK_ROWS):
+                chunk = contents.slice(start, _CHUNK_ROWS).to_pylist()
+                chunks.append(pa.array([outcome(data, encoding) for data in chunk], arrow_type))
         return pa.concat_arrays(chunks)
 
     return F.arrow_udf(parse_batch, result_type)(document)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.casts import to_date, to_number, wall_time
 from tagmill.functions.outlines import paths
-from tagmill.functions.strings import sql_name
-from tagmill.sinks.scratch import materialize
+from tagmill.functions.strings import ascii_upper, sql_name
+from tagmill.sinks.scratch import materialize_measured
 from tagmill.sources.documents import good, parse_files
 
 # Two underscores are kept for the rank that tells equal names apart.
@@ -57,14 +57,17 @@ def discover_schema(files: DataFrame) -> DataFrame:
 def sample_schema(files: DataFrame, one_in: int = 5, seed: int = 0) -> DataFrame:
     """The share of files that have each path, estimated by parsing only a sample of them.
 
-    A hash of its id decides whether a file is drawn, so the sample is the same on every run,
-    however the table is split.
+    A hash of its id puts each file into one of `one_in` lots, so the sample is the same on every
+    run, however the table is split. The sample is the first lot that holds a good file.
     """
-    sample = files.where(F.pmod(F.xxhash64("file_id", F.lit(seed)), F.lit(one_in)) == 0)
+    lot = F.pmod(F.xxhash64("file_id", F.lit(seed)), F.lit(one_in))
     # Every file also counts under a null path, so the same aggregate gives the sample's size.
-    names = F.array_append("paths.path", F.lit(None).cast("string"))
-    counts = _with_paths(sample, with_values=False).select(F.explode(names).alias("path"))
-    counts = materialize(counts.groupBy("path").count(), "sampled-paths")
+    path = F.explode(F.array_append("paths.path", F.lit(None).cast("string"))).alias("path")
+    for number in range(one_in):
+        found = _with_paths(files.where(lot == number), with_values=False).select(path)
+        counts, rows = materialize_measured(found.groupBy("path").count(), "sample", F.count("*"))
+        if rows:
+            break
     size = counts.where("path IS NULL").select("count").scalar()
     return counts.where("path IS NOT NULL").select(
         "path", (F.col("count") / size).alias("file_share"), size.alias("sample_files")
@@ -99,7 +102,7 @@ def column_names(files: DataFrame, renames: Mapping[str, str] | None = None) ->
             raise ValueError(f"not safe as column names: {unsafe}")
         chosen = F.map_from_arrays(F.lit(list(renames)), F.lit(list(renames.values())))
         base = F.coalesce(chosen[F.col("path")], base)
-    rank = F.row_number().over(Window.partitionBy(F.upper("base")).orderBy("path"))
+    rank = F.row_number().over(Window.partitionBy(ascii_upper("base")).orderBy("path"))
     return (
         _with_paths(files, with_values=True)
         .select(F.inline("paths"))

@@ -72,16 +72,19 @@ def load_aligned_rows(files: DataFrame, run: Run) -> DataFrame:
     those whose lists differ in length, go to the run's rejected table.
     """
 
-    def member(leaf: Column) -> Column:
-        value = F.coalesce(F.get(leaf["items"], "row_pos"), json_string(leaf.text))
-        return F.concat(json_string(leaf.path), F.lit(":"), value)
+    def row(position: Column) -> Column:
+        def member(leaf: Column) -> Column:
+            value = F.coalesce(F.get(leaf["items"], position), json_string(leaf.text))
+            return F.concat(json_string(leaf.path), F.lit(":"), value)
+
+        return F.concat(F.lit("{"), F.array_join(F.transform("leaves", member), ","), F.lit("}"))
 
     lengths = F.expr("array_distinct(transform(array_compact(leaves.items), list -> size(list)))")
     uneven = F.expr("IF(size(lengths) > 1, 'uneven: lists of lengths ' || string(lengths), NULL)")
+    # Rows are built before they are unnested, or each would be handed a copy of all the lists.
+    aligned = F.transform(F.expr("sequence(0, coalesce(get(lengths, 0), 1) - 1)"), row)
     with cached(with_reason(with_leaves(files).withColumn("lengths", lengths), uneven)) as judged:
-        positions = F.expr("explode(sequence(0, coalesce(get(lengths, 0), 1) - 1))")
-        row = F.concat(F.lit("{"), F.array_join(F.transform("leaves", member), ","), F.lit("}"))
-        rows = judged.where("reason IS NULL").withColumn("row_pos", positions)
-        rows = rows.select("file_id", "row_pos", row.alias("row_json"))
+        accepted = judged.where("reason IS NULL")
+        rows = accepted.select("file_id", F.posexplode(aligned).alias("row_pos", "row_json"))
         run.write({FLAT: rows, REJECTED: rejected_files(judged)})
     return run.read(FLAT)

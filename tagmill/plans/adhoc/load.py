@@ -52,6 +52,53 @@ def _repeated_subjects(documents: DataFrame, tables: EvolvingTables) -> list[str
     return [*tables.layout(), *[row.subject for row in commonest.take(tables.max_tables)]]
 
 
+def _place(node: Column) -> Column:
+    """The number of the nearest row above a node, and the names on the way down from there."""
+
+    def below_holder(line: Column) -> Column:
+        above = F.slice(line, 1, node.depth)
+        rows = F.filter(above, lambda ancestor: F.col("is_row")[ancestor.node_no])
+        holder = F.try_element_at(rows, F.lit(-1))
+        names = F.slice(line.node_name, holder.depth + 2, node.depth)
+        return F.struct(holder.node_no.alias("holder_no"), F.array_join(names, "/").alias("path"))
+
+    return let(lineage(F.col("nodes"), node), below_holder)
+
+
+def _entries(node: Column, path: Column) -> Column:
+    """A node's text and attributes as map entries under its `path`, which is null for a row."""
+    text = F.create_map(F.coalesce(path, F.lit("#text")), node.node_text)
+    attributes = F.transform_keys(
+        node.attributes, lambda name, _: F.concat_ws("/", path, F.concat(F.lit("@"), name))
+    )
+    return F.map_entries(F.map_concat(text, attributes))
+
+
+def _linked_row(node: Column) -> Column:
+    """The row of a node, with its own values and those of all elements that it holds."""
+    nodes, places, is_row = F.col("nodes"), F.col("places"), F.col("is_row")
+    place = places[node.node_no]
+    held = F.filter(
+        F.sequence(node.node_no, node.node_no + node.descendant_count),
+        lambda number: ~is_row[number] & (places[number].holder_no == node.node_no),
+    )
+    entries = F.concat(
+        _entries(node, F.lit(None).cast("string")),
+        F.flatten(F.transform(held, lambda number: _entries(nodes[number], places[number].path))),
+    )
+    values = F.map_from_entries(F.filter(entries, lambda entry: entry.value.isNotNull()))
+    return F.struct(
+        _subject(node).alias("subject"),
+        "file_id",
+        node.node_no.alias("row_no"),
+        F.when(node.depth > 0, _subject(nodes[place.holder_no])).alias("parent_subject"),
+        place.holder_no.alias("parent_row_no"),
+        place.path.alias("parent_path"),
+        node.sibling_pos.alias("item_pos"),
+        values.alias("values"),
+    )
+
+
 def _linked_rows(documents: DataFrame, subjects: Sequence[str]) -> DataFrame:
     """A row for the root and for each element that repeats or is one of `subjects`.
 
@@ -62,47 +109,11 @@ def _linked_rows(documents: DataFrame, subjects: Sequence[str]) -> DataFrame:
     def is_row(node: Column) -> Column:
         return (node.depth == 0) | (node.sibling_count > 1) | _subject(node).isin(subjects)
 
-    def locate(node: Column) -> Column:
-        """The nearest row above the node, and the names on the way down from it."""
-
-        def below_holder(line: Column) -> Column:
-            holder = F.try_element_at(F.filter(F.slice(line, 1, node.depth), is_row), F.lit(-1))
-            names = F.slice(line.node_name, holder.depth + 2, node.depth)
-            return F.struct(holder.node_no.alias("holder_no"), names.alias("names"))
-
-        return let(lineage(F.col("nodes"), node), below_holder)
-
-    def values_of(node: Column, names: Column) -> Column:
-        text = F.create_map(F.coalesce(F.array_join(names, "/"), F.lit("#text")), node.node_text)
-        attributes = F.transform_keys(
-            node.attributes, lambda name, _: F.concat_ws("/", names, F.concat(F.lit("@"), name))
-        )
-        return F.map_entries(F.map_concat(text, attributes))
-
-    row, nodes, places = F.col("row"), F.col("nodes"), F.col("places")
-    place = F.get(places, row.node_no)
-    members = F.filter(
-        F.sequence(row.node_no, row.node_no + row.descendant_count),
-        lambda number: (F.get(places, number).holder_no == row.node_no)
-        & ~is_row(F.get(nodes, number)),
-    )
-    entries = F.concat(
-        values_of(row, F.lit(None).cast("array<string>")),
-        F.flatten(F.transform(members, lambda n: values_of(nodes[n], places[n].names))),
-    )
+    rows = F.filter("nodes", lambda node: F.col("is_row")[node.node_no])
     return (
-        documents.withColumn("places", F.transform(nodes, locate))
-        .withColumn("row", F.explode(F.filter(nodes, is_row)))
-        .select(
-            _subject(row).alias("subject"),
-            "file_id",
-            row.node_no.alias("row_no"),
-            F.when(row.depth > 0, _subject(F.get(nodes, place.holder_no))).alias("parent_subject"),
-            place.holder_no.alias("parent_row_no"),
-            F.array_join(place.names, "/").alias("parent_path"),
-            row.sibling_pos.alias("item_pos"),
-            F.map_from_entries(F.filter(entries, lambda e: e.value.isNotNull())).alias("values"),
-        )
+        documents.withColumn("is_row", F.transform("nodes", is_row))
+        .withColumn("places", F.transform("nodes", _place))
+        .select(F.inline(F.transform(rows, _linked_row)))
     )
 
 

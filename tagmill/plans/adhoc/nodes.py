@@ -51,16 +51,17 @@ def find_records(files: DataFrame, name: str, **fields: Field) -> DataFrame:
     `ancestors` holds the same fields of the elements around it, nearest first.
     """
     found = F.filter("nodes", lambda node: node.node_name == name)
+    # Lineages are built before they are unnested, or each would be handed a copy of all the nodes.
+    lineages = F.transform(found, lambda node: lineage(F.col("nodes"), node))
     return (
         with_nodes(files, **fields)
-        .select("file_id", "nodes", F.posexplode(found).alias("record_no", "record"))
-        .withColumn("lineage", lineage(F.col("nodes"), F.col("record")))
+        .select("file_id", F.posexplode(lineages).alias("record_no", "lineage"))
         .selectExpr(
             "file_id",
             "record_no",
             "array_join(lineage.node_name, '.') AS path",
-            *[f"record.{field}" for field in fields],
-            "reverse(slice(lineage, 1, record.depth)) AS ancestors",
+            *[f"element_at(lineage, -1).{field} AS {field}" for field in fields],
+            "slice(reverse(lineage), 2, size(lineage)) AS ancestors",
         )
     )
 

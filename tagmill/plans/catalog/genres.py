@@ -1,6 +1,6 @@
 """Learns genres from titles and descriptions with a multinomial naive Bayes model.
 
-The model is a pair of DataFrames, so neither the vocabulary nor the number of genres has to fit
+The model is a table of counts, so neither the vocabulary nor the number of genres has to fit
 in one process.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagmill.functions.clock import time_literal
@@ -20,7 +20,7 @@ _SMOOTHING = 1.0
 
 
 def _words(books: DataFrame, key: str) -> DataFrame:
-    text = ascii_lower(F.concat_ws(" ", "title", "description"))
+    text = F.lower(F.concat_ws(" ", "title", "description"))
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
     return books.select(key, F.explode(words).alias("word"))
 
@@ -29,26 +29,24 @@ def _likeliest_genres(training: DataFrame, books: DataFrame) -> DataFrame:
     """`(book_id, predicted_genre)` for the books that share a word with the training books.
 
     A genre's score is split into a base, as if it had seen none of the book's words, and a bonus
-    for those that it has seen. Only the bonus needs a join, and it is sparse.
+    for those that it has seen. Only the bonus needs a join with the words, and it is sparse.
     """
-    counts = materialize(_words(training, "genre").groupBy("word", "genre").count(), "word-counts")
-    vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    totals = counts.groupBy("genre").agg(F.sum("count").alias("words"))
+    # Rows without a genre list the vocabulary, and rows without a word total each genre.
+    counts = materialize(_words(training, "genre").cube("word", "genre").count(), "word-counts")
+    vocabulary = counts.where("genre IS NULL").agg(F.count("word")).scalar()
+    unseen = F.log(_SMOOTHING / (F.col("count") + _SMOOTHING * vocabulary)).alias("unseen")
     priors = training.groupBy("genre").agg(F.log(F.count("*")).alias("prior"))
-    unseen = F.log(_SMOOTHING / (F.col("words") + _SMOOTHING * vocabulary))
-    bases = totals.join(priors, "genre").withColumn("unseen", unseen)
+    bases = counts.where("word IS NULL").join(priors, "genre").select("genre", "prior", unseen)
 
-    known = _words(books, "book_id").join(counts, "word", "left_semi")
-    lengths = known.groupBy("book_id").agg(F.count("*").alias("length"))
-    bonuses = (
+    matches = (
         _words(books, "book_id")
         .join(counts, "word")
         .groupBy("book_id", "genre")
-        .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("bonus"))
+        .agg(F.count("*").alias("hits"), F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("bonus"))
+        .withColumn("known_words", F.max("hits").over(Window.partitionBy("book_id")))
     )
-    best = F.expr("max_by(genre, struct(prior + length * unseen + bonus, genre))")
-    scored = bonuses.join(bases, "genre").join(lengths, "book_id")
-    return scored.groupBy("book_id").agg(best.alias("predicted_genre"))
+    best = F.expr("max_by(genre, struct(prior + known_words * unseen + bonus, genre))")
+    return matches.join(bases, "genre").groupBy("book_id").agg(best.alias("predicted_genre"))
 
 
 def fill_genres(files: DataFrame, train_before: date) -> DataFrame:

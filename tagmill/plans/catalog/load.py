@@ -16,7 +16,7 @@ from tagmill.plans.catalog.books import book_records
 from tagmill.plans.landing import Landing, Load, raw_column
 from tagmill.sinks.scratch import materialize
 from tagmill.sinks.tables import FLAT, Run, publish
-from tagmill.sources.builtin import read_elements, to_raw
+from tagmill.sources.builtin import TEXT_PIECES, own_text, read_elements
 from tagmill.sources.documents import FILE_KEY, fault_reason, open_files
 from tagmill.sources.feeds import CATALOG
 from tagmill.sources.folder import read_folder
@@ -75,9 +75,11 @@ def scan_books(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
     Spark's own reader streams through each file record by record, and a bad file fails the job.
     """
-    children = ", ".join(f"{name} array<struct<`#text`: string>>" for name in FLAT_CHILDREN)
+    children = ", ".join(f"{name} array<struct<{TEXT_PIECES}>>" for name in FLAT_CHILDREN)
     books = read_elements(spark, paths, CATALOG.record, f"`@id` string, {children}")
-    return flat_books(to_raw(books, CATALOG.record, _BOOK))
+    texts = [_one_or_list(F.transform(f"book.{name}", own_text)) for name in FLAT_CHILDREN]
+    flat = books.select("file_name", "book.`@id`", *texts)
+    return flat.toDF("file_name", "book_id", *FLAT_CHILDREN)
 
 
 def project_books(

@@ -9,6 +9,7 @@ from tagmill.functions.casts import to_number
 from tagmill.operators.lateral import unnest
 from tagmill.operators.timeline import Timeline, min_after, sum_before
 from tagmill.plans.catalog.books import BOOK_ORDER, HAS_ID, book_fields, book_records
+from tagmill.plans.landing import refused
 from tagmill.sinks.scratch import cached
 from tagmill.sinks.store import Store
 from tagmill.sources.deliveries import DELIVERY_ORDER, arrival_hour
@@ -57,8 +58,7 @@ class LatestBooks(Store):
                 )
                 .select("book_id", "book.*", "first_arrived_at")
             )
-            set_aside = records.where("reason IS NOT NULL").select("file_id", "book_pos", "reason")
-            commit.write(books=merged, set_aside=set_aside)
+            commit.write(books=merged, set_aside=refused(records, "file_id", "book_pos"))
 
 
 def _continue_versions(open_versions: DataFrame, records: DataFrame) -> DataFrame:

@@ -68,8 +68,7 @@ class IncrementalLoad(Store):
             names=each(None, NAME),
             records=each(None, TREE),
         )
-        with whole_variants(self.spark):
-            files = materialize(with_trees(parsed).drop("content"), "new-files")
+        files = materialize(with_trees(parsed).drop("content"), "new-files")
         outcome = F.expr("""
             CASE WHEN reason IS NOT NULL THEN 'rejected'
                  WHEN original != file_path THEN 'duplicate' ELSE 'loaded' END""")
@@ -98,6 +97,6 @@ class IncrementalLoad(Store):
         listing = arrived(list_files(self.spark, folder, pattern), before=before)
         new = pin(listing.join(self.ledger(), "file_path", "left_anti"))
         run_no = len(self.labels()) + 1
-        with self.commit(f"run{run_no}") as commit:
+        with whole_variants(self.spark), self.commit(f"run{run_no}") as commit:
             if not new.isEmpty():
                 commit.write(**self._handle(with_content(new, folder), run_no))

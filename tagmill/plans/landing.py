@@ -47,9 +47,14 @@ def with_reason(parsed: DataFrame, *refusals: Column) -> DataFrame:
     return judged.withColumn(document, F.when(F.col("reason").isNotNull(), F.col(document)))
 
 
+def refused(judged: DataFrame, *columns: str) -> DataFrame:
+    """The few rows that have a `reason`, gathered so that not every task writes a tiny file."""
+    return judged.where("reason IS NOT NULL").select(*columns, "reason").hint("rebalance")
+
+
 def rejected_files(judged: DataFrame) -> DataFrame:
     """The files that `with_reason` rejected, with their documents unchanged."""
-    return judged.where("reason IS NOT NULL").select(*FILE_KEY, "reason", document_column(judged))
+    return refused(judged, *FILE_KEY, document_column(judged))
 
 
 def with_trees(parsed: DataFrame, *refusals: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagmill.functions.clock import as_times
 from tagmill.operators.lateral import unnest
 from tagmill.operators.ranking import latest
+from tagmill.plans.landing import refused
 from tagmill.plans.meter.sets import (
     CHANNEL,
     IS_TIMED,
@@ -116,7 +117,7 @@ class CorrectedReadings(Store):
             commit.write(
                 readings=readings,
                 sets=winners.select(*SET_KEY, *SET_ORDER, "replaces"),
-                set_aside=batch.where("reason IS NOT NULL").select(*SET_PLACE, "reason"),
+                set_aside=refused(batch, *SET_PLACE),
             )
 
     def compact(self) -> None:

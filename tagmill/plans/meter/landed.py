@@ -51,7 +51,8 @@ def stage_landed(raw: DataFrame, run: Run, with_subtrees: bool = True) -> Load:
     reason = let(F.array(staged_fields(F.col(RAW_CHANNEL))), staging_fault)
     faults = with_columns_once(raw, reason=reason).where("reason IS NOT NULL")
     run.write({REJECTED: faults.groupBy("run_id").agg(F.min("reason").alias("reason"))})
-    run.write({FLAT: flat_layer(raw.join(run.read(REJECTED), "run_id", "left_anti"))})
+    accepted = raw.join(run.read(REJECTED), "run_id", "left_anti")
+    run.write({FLAT: flat_layer(accepted, with_subtrees)})
     run.write({STAGE: stage_layer(run.read(FLAT), with_subtrees)})
     run.drop(FLAT)
     columns = ["run_id", "reading_startdate", "reading_enddate", *MEASURE_COLUMNS]

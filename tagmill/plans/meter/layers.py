@@ -70,10 +70,12 @@ def staged_fields(channel: Column) -> Column:
     )
 
 
-def flat_layer(raw: DataFrame) -> DataFrame:
+def flat_layer(raw: DataFrame, with_subtrees: bool = False) -> DataFrame:
     """One row per set: the channel's typed header beside four subtrees, from all sets inwards.
 
-    A channel without sets keeps one row, with `set_pos` 0. Other raw columns are carried along.
+    A channel without sets keeps one row, with `set_pos` 0. The subtree of all sets stands in that
+    first row only, since repeating it grows with the square of their number. `with_subtrees`
+    repeats it anyway, for a staging layer that is to carry it.
     """
     channel = F.col(RAW_CHANNEL)
     headers = raw.withColumns(
@@ -82,25 +84,29 @@ def flat_layer(raw: DataFrame) -> DataFrame:
             "reading_enddate": wall_time(trees.attribute(channel, "EndDate")),
             "ch_timezone": trees.attribute(channel, "TimeZone"),
             CHANNEL: channel_id(channel),
-            "contig_interval_sets": _sets_subtree(channel),
+            "all_sets": _sets_subtree(channel),
         }
     ).drop(RAW_CHANNEL)
-    sets = headers.withColumn("sets", _sets_in(F.col("contig_interval_sets")))
+
+    def subtrees(interval_set: Column, set_pos: Column) -> Column:
+        all_sets = F.when((set_pos == 0) | with_subtrees, F.col("all_sets"))
+        return F.struct(all_sets.alias(SET_SUBTREES[0]), interval_set.alias(SET_SUBTREES[1]))
+
+    at_least_one = F.expr("IF(size(sets) > 0, sets, array(NULL))")
+    sets = headers.withColumn("sets", _sets_in(F.col("all_sets"))).withColumns(
+        {"set_count": F.size("sets").cast("long"), "sets": F.transform(at_least_one, subtrees)}
+    )
     return (
-        unnest(sets, "sets", "set_pos", "contig_interval_set", outer=True)
-        .fillna(0, ["set_pos"])
+        unnest(sets.drop("all_sets"), "sets", "set_pos", outer=True)
         .withColumn("readings", trees.child(F.col("contig_interval_set"), "Readings"))
         .withColumn("reading", trees.at(F.col("readings"), "Reading"))
     )
 
 
 def subtree_sizes(flat: DataFrame) -> DataFrame:
-    """The flat layer with `set_count` and `reading_count` in place of its subtrees."""
-    sizes = {
-        "set_count": trees.item_count(F.col("contig_interval_sets"), "ContiguousIntervalSet"),
-        "reading_count": trees.item_count(F.col("reading")),
-    }
-    return flat.withColumns(sizes).drop(*SET_SUBTREES, *READING_SUBTREES)
+    """The flat layer with each set's `reading_count` in place of the subtrees."""
+    counted = flat.withColumn("reading_count", trees.item_count(F.col("reading")))
+    return counted.drop(*SET_SUBTREES, *READING_SUBTREES)
 
 
 def stage_layer(

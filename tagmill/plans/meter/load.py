@@ -1,6 +1,6 @@
 """Loads meter files through raw and flat tables into a staging table of measures.
 
-Files are judged while each is still one row, so no step of the load joins or shuffles.
+Files are judged while each is still one row, so no record is joined or shuffled on its way.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ SETS = "_sets"
 READINGS = "_readings"
 
 
-def write_flat_layer(run: Run, source: DataFrame | str) -> None:
+def write_flat_layer(run: Run, source: DataFrame | str, with_subtrees: bool = False) -> None:
     """Bring a run as far as its flat table, doing only what earlier attempts left undone."""
     if run.has(FLAT):
         return
@@ -58,7 +58,7 @@ def write_flat_layer(run: Run, source: DataFrame | str) -> None:
             refusals=[staging_fault(F.col("channels"))],
             channels=METER.each_record(**CHECKED_FIELDS),
         ).write(run)
-    run.write({FLAT: flat_layer(run.read(RAW))})
+    run.write({FLAT: flat_layer(run.read(RAW), with_subtrees)})
 
 
 def load_meters(
@@ -81,7 +81,7 @@ def load_meters(
     if not resume:
         run.drop(STAGE, FLAT, RAW)
     if not run.has(STAGE):
-        write_flat_layer(run, source)
+        write_flat_layer(run, source, with_subtrees)
         run.write({STAGE: stage_layer(run.read(FLAT), with_subtrees, below)})
     run.drop(RAW, FLAT)
     return Load(run, run.read(STAGE).select(*MEASURE_COLUMNS), PREVIEW_SIZE)

@@ -11,10 +11,24 @@ from tagmill.sources.deliveries import DELIVERY_ORDER, arrival_hour
 from tagmill.sources.documents import good
 from tagmill.sources.feeds import PORTFOLIO
 
+# `array_except` hashes strings but compares structs pair by pair, so a listing is held as one
+# string. XML cannot contain this character.
+_SEPARATOR = "\x1f"
+
+
+def _holding(stock: Column) -> Column:
+    key = listing(stock.exchange, stock.symbol)
+    return F.concat(key.exchange, F.lit(_SEPARATOR), key.symbol)
+
 
 def _only_in(these: str, those: str, kind: str) -> Column:
     return F.transform(
-        F.array_except(these, those), lambda held: held.withField("change_kind", F.lit(kind))
+        F.array_except(these, those),
+        lambda holding: F.struct(
+            F.substring_index(holding, _SEPARATOR, 1).alias("exchange"),
+            F.substring_index(holding, _SEPARATOR, -1).alias("symbol"),
+            F.lit(kind).alias("change_kind"),
+        ),
     )
 
 
@@ -23,19 +37,14 @@ def holding_changes(files: DataFrame) -> DataFrame:
     parsed = PORTFOLIO.parse(
         files.where("sender_id IS NOT NULL"), stocks=PORTFOLIO.each_record(**LISTING_FIELDS)
     )
-    listings = F.transform("stocks", lambda stock: listing(stock.exchange, stock.symbol))
-    held = F.array_compact(listings)
+    held = F.array_compact(F.transform("stocks", _holding))
     snapshots = good(parsed).select("sender_id", *DELIVERY_ORDER, held.alias("held"))
     timeline = Timeline(["sender_id"], DELIVERY_ORDER, arrival_hour())
     pairs = timeline.with_previous(snapshots, "previous", F.struct("file_id", "held"))
     changes = F.concat(
         _only_in("held", "previous.held", "added"), _only_in("previous.held", "held", "removed")
     )
-    return pairs.select("*", F.inline(changes)).selectExpr(
-        "file_id",
-        "exchange",
-        "symbol",
-        "sender_id",
-        "previous.file_id AS previous_file_id",
-        "change_kind",
+    pairs = pairs.withColumn("previous_file_id", F.col("previous.file_id"))
+    return pairs.select("*", F.inline(changes)).select(
+        "file_id", "exchange", "symbol", "sender_id", "previous_file_id", "change_kind"
     )

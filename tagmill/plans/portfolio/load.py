@@ -14,7 +14,7 @@ from tagmill.operators.reshape import flatten_structs, rename_paths, to_records
 from tagmill.plans.landing import Landing, Load, raw_column
 from tagmill.plans.portfolio.stocks import LISTING_FIELDS, PRICE_TEXT
 from tagmill.sinks.tables import FLAT, Run
-from tagmill.sources.builtin import parse_column
+from tagmill.sources.builtin import TEXT_PIECES, own_text, parse_column
 from tagmill.sources.documents import IS_GOOD, open_files
 from tagmill.sources.feeds import PORTFOLIO
 from tagmill.sources.folder import read_folder
@@ -27,17 +27,18 @@ _FLAT_COLUMNS = (
     Projection("name", ["name"]),
     Projection("price", ["price"], "double"),
 )
-_DECLARED_SCHEMA = """
+_DECLARED_SCHEMA = f"""
     `@xmlns:dt` string,
-    stock array<struct<`@exchange`: string, name: string, symbol: string,
-                       price: struct<`@dt:dt`: string, `#text`: string>>>"""
+    stock array<struct<`@exchange`: string,
+                       name: array<struct<{TEXT_PIECES}>>,
+                       symbol: array<struct<{TEXT_PIECES}>>,
+                       price: array<struct<`@dt:dt`: string, {TEXT_PIECES}>>>>"""
 _DECLARED_NAMES = {
     "portfolio.@xmlns:dt": "portfolio_namespace",
     "portfolio.stock.@exchange": "exchange",
-    "portfolio.stock.name": "name",
-    "portfolio.stock.symbol": "symbol",
-    "portfolio.stock.price.@dt:dt": "price_type",
-    "portfolio.stock.price.#text": "price_text",
+    "portfolio.stock.name": "names",
+    "portfolio.stock.symbol": "symbols",
+    "portfolio.stock.price": "prices",
 }
 
 
@@ -82,13 +83,20 @@ def scan_stocks(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def declared_stocks(files: DataFrame) -> DataFrame:
     """The stocks of a delivery table's good files, read by Spark's parser with the declared schema.
 
-    This is what a fixed-schema consumer sees: undeclared names are gone, nothing is cast, and an
-    empty child is an empty string.
+    This is what a consumer with a fixed schema sees: undeclared names are gone. Nothing is cast.
     """
     texts = PORTFOLIO.parse(files, records=PORTFOLIO.record_count()).where(IS_GOOD)
     documents = parse_column(
         texts.select("file_id", "xml_text"), "xml_text", PORTFOLIO.root, _DECLARED_SCHEMA
     )
     stocks = to_records(flatten_structs(documents), PORTFOLIO.position)
-    renamed = rename_paths(flatten_structs(stocks), _DECLARED_NAMES)
-    return renamed.select("file_id", PORTFOLIO.position, *_DECLARED_NAMES.values())
+    return rename_paths(flatten_structs(stocks), _DECLARED_NAMES).select(
+        "file_id",
+        PORTFOLIO.position,
+        "portfolio_namespace",
+        "exchange",
+        own_text(F.get("names", 0)).alias("name"),
+        own_text(F.get("symbols", 0)).alias("symbol"),
+        F.get("prices", 0)["@dt:dt"].alias("price_type"),
+        own_text(F.get("prices", 0)).alias("price_text"),
+    )

@@ -27,7 +27,7 @@ def portfolio_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_declared_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stock as the declared schema sees it, with a column for each of its dotted paths."""
+    """Every stock as Spark's own parser sees it through the declared schema."""
     return load.declared_stocks(PORTFOLIO.read(spark, data_dir))
 
 

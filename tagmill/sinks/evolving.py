@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagmill.functions.strings import sql_name
+from tagmill.functions.strings import ascii_lower, sql_name
 from tagmill.operators.ranking import top
 from tagmill.session import side_by_side
 from tagmill.sinks.scratch import cached, materialize
@@ -81,7 +81,7 @@ class EvolvingTables:
         """Name tables for new subjects while there is room. Returns the subjects to write."""
         known = F.col("subject").isin(list(layout))
         subjects = rows.groupBy("subject").count().orderBy(known.desc(), F.desc("count"), "subject")
-        named = subjects.select("subject", F.lower(_short_name("subject")))
+        named = subjects.select("subject", ascii_lower(_short_name("subject")))
         written = set()
         for subject, name in named.take(self.max_tables + 1):
             if subject not in layout and len(layout) < self.max_tables:

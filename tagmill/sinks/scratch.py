@@ -8,9 +8,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tagmill.session import setting
+
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -63,7 +66,9 @@ def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tupl
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while several tables are written from them. Lost parts are computed again."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    # Without this setting, small shuffle partitions are not merged and become as many small files.
+    with setting(rows.sparkSession, _ADAPT_CACHED_PLANS, "true"):
+        rows.persist()
     try:
         # Filled first, or writes that run side by side would each compute it.
         rows.select().write.format("noop").mode("append").save()

@@ -1,19 +1,32 @@
 """Reads XML of one known shape with Spark's own parser, without any Python in the tasks.
 
-Use it for trusted input whose schema is declared or can be inferred. Names outside the schema are
-lost, and text after the root goes unnoticed; `tagmill.sources.documents` has neither limit.
+Use it for trusted input whose schema is declared or can be inferred. That parser loses names
+outside the schema, overlooks what follows the root, and ignores the case of names unless
+`spark.sql.caseSensitive` is set. `tagmill.sources.documents` has none of these limits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Attributes become `@name` and text beside them `#text`. Every leaf stays a string.
-OPTIONS = {"attributePrefix": "@", "valueTag": "#text", "inferSchema": "false", "mode": "FAILFAST"}
+from tagmill.functions.dom import WHITE_SPACE
+
+# The schema of an element's text. As a plain string, a text that a comment splits would lose all
+# but its last piece.
+TEXT_PIECES = "`#text`: array<string>"
+
+# Attributes become `@name` and text `#text`. Every leaf stays a string.
+_OPTIONS = {"attributePrefix": "@", "valueTag": "#text", "inferSchema": "false", "mode": "FAILFAST"}
+_AS_WRITTEN = {**_OPTIONS, "ignoreSurroundingSpaces": "false"}
+
+
+def own_text(element: Column) -> Column:
+    """The text of an element declared with `TEXT_PIECES`, joined and trimmed; null if empty."""
+    return F.nullif(F.btrim(F.array_join(element["#text"], ""), F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def read_elements(
@@ -25,18 +38,21 @@ def read_elements(
     """`file_name` and a struct column `name` for each element of that name in the files or globs.
 
     Name the root for one row per document, or a record element to stream through files of any
-    size. Without `schema`, an extra pass finds the structure. Declare repeated children as arrays:
-    inference finds a list only if some element repeats it.
+    size. Declare as an array every child that may repeat, or only its last occurrence is kept.
+    Without `schema`, an extra pass finds the structure, and all values are trimmed.
     """
-    reader = spark.read.format("xml").options(rowTag=name, **OPTIONS)
-    elements = (reader if schema is None else reader.schema(schema)).load(paths)
+    reader = spark.read.format("xml").option("rowTag", name)
+    if schema is None:
+        elements = reader.options(**_OPTIONS).load(paths)
+    else:
+        elements = reader.options(**_AS_WRITTEN).schema(schema).load(paths)
     members = [f"`{member}`" for member in elements.columns]
     return elements.select("_metadata.file_name", F.struct(*members).alias(name))
 
 
 def parse_column(rows: DataFrame, column: str, root: str, schema: StructType | str) -> DataFrame:
     """Replace a column of XML texts by a struct column `root` with the content of their roots."""
-    return rows.withColumn(root, F.from_xml(column, schema, OPTIONS)).drop(column)
+    return rows.withColumn(root, F.from_xml(column, schema, _AS_WRITTEN)).drop(column)
 
 
 def to_raw(rows: DataFrame, column: str, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ class Feed:
     root: str
     record: str
     position: str
-    declared: tuple[str, ...]
+    declared: tuple[str, ...] = ()
     repeats_rows: bool = False
 
     def location(self, data_dir: str) -> str:

@@ -134,7 +134,7 @@ def pin(listing: DataFrame) -> DataFrame:
     weight = F.sum(F.col("length") + _BYTES_PER_OPEN)
     pinned, size = materialize_measured(listing, "listing", weight)
     tasks = max(size // _BYTES_PER_TASK, listing.sparkSession.sparkContext.defaultParallelism)
-    return pinned.repartition(tasks, *pinned.columns)
+    return pinned.repartition(tasks)
 
 
 def with_content(listing: DataFrame, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@ import pytest
 
 from tagmill.session import build_session
 from tagmill.sinks.scratch import scratch_database
-from tests.odd_data import write_odd_tables, write_tables
+from tests.odd_data import write_bulky_tables, write_odd_tables, write_tables
 
-# Folders below TEST_DATA_DIR, `seed<N>` for generated odd rows, or `empty`.
+# Folders below TEST_DATA_DIR, `seed<N>` for odd rows, `bulky<N>` for long lists, or `empty`.
 DATASETS = os.environ.get("TAGMILL_DATASETS", "sf0.01,seed1,empty").split(",")
 
 
@@ -43,6 +43,8 @@ def data_dir(request, tmp_path_factory):
         return write_tables(tmp_path_factory.mktemp(name))
     if name.startswith("seed"):
         return write_odd_tables(tmp_path_factory.mktemp(name), int(name.removeprefix("seed")))
+    if name.startswith("bulky"):
+        return write_bulky_tables(tmp_path_factory.mktemp(name), int(name.removeprefix("bulky")))
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

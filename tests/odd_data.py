@@ -269,3 +269,44 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         stage_files=make.stage_files(),
         landed_channels=make.landed_channels(),
     )
+
+
+def write_bulky_tables(folder: Path, size: int) -> str:
+    """A few documents with `size` items in one list, where work per pair of items would show."""
+
+    def period(hour, hours):
+        start, end = (f"{FIRST_DAY + timedelta(hours=h):%FT%T}Z" for h in (hour, hour + hours))
+        return element("TimePerod", StartTime=start, EndTime=end)
+
+    def channel(name, sets):
+        content = "".join(
+            element("ContiguousIntervalSet", span + element("Readings", "".join(readings)))
+            for span, readings in sets
+        )
+        identity = element("ChannelID", ServicePointChannelID=name)
+        return element("Channel", identity + element("ContiguousIntervalSets", content))
+
+    def delivered(*texts):
+        return [(n, 1, "big.xml", FIRST_DAY + timedelta(8 * n), t) for n, t in enumerate(texts)]
+
+    readings = [element("Reading", VALUE=str(n % 7 / 4), STATUSREF="2") for n in range(size)]
+    long_set = channel("long:1", [(period(0, 500), readings)])
+    many_sets = channel("many:1", [(period(n, 1), readings[:4]) for n in range(size // 4)])
+    books = "".join(
+        element("book", f"<author>A</author><title>T {n}</title><genre>G{n % 5}</genre>", id=str(n))
+        for n in range(size)
+    )
+    stocks = [
+        element("stock", f"<symbol>S{n}</symbol><price>{n}</price>", exchange="north")
+        for n in range(size)
+    ]
+    portfolios = [element("portfolio", "".join(held)) for held in (stocks[9:], stocks[:-9])]
+    return write_tables(
+        folder,
+        meter_files=delivered(element("Channels", long_set), element("Channels", many_sets)),
+        catalog_files=delivered(*[element("catalog", books)] * 2),
+        portfolio_files=delivered(*portfolios),
+        adhoc_files=delivered(element("shelf", books, label="long")),
+        stage_files=[("big.xml", FIRST_DAY, element("Channels", many_sets).encode())],
+        landed_channels=[(1, "RUN", json.dumps(parse(c)[0].tree())) for c in (long_set, many_sets)],
+    )

@@ -1,24 +1,35 @@
 """Reading with Spark's own XML parser."""
 
+import re
+
 import pytest
 
 from tagmill.plans.catalog.load import scan_books
 from tagmill.queries.portfolio import portfolio_declared_flatten
+from tagmill.session import setting
 from tagmill.sources.builtin import read_elements, to_raw
 from tests.brute_force import catalog, portfolio
 from tests.brute_force.documents import good_files
 from tests.helpers import assert_rows, write_files
 
 
-def test_declared_flatten(spark, supplied_dir):
-    result = portfolio_declared_flatten(spark, supplied_dir)
-    assert_rows(result, portfolio.portfolio_declared_flatten(supplied_dir))
+def test_declared_flatten(spark, data_dir):
+    result = portfolio_declared_flatten(spark, data_dir)
+    assert_rows(result, portfolio.portfolio_declared_flatten(data_dir))
+
+
+def test_scan_of_catalog_files(spark, data_dir, tmp_path):
+    # The files are written in UTF-8, whatever their texts declared.
+    files = good_files(data_dir, "catalog")
+    texts = {f"{file.id}.xml": re.sub(r"^<\?xml\s.*?\?>", "", file.text) for file in files}
+    with setting(spark, "spark.sql.caseSensitive", "true"):
+        books = scan_books(spark, write_files(tmp_path, texts))
+        assert_rows(books.drop("file_name"), catalog.catalog_load(data_dir))
 
 
-def test_scan_of_catalog_files(spark, supplied_dir, tmp_path):
-    files = {f"{file.id}.xml": file.text for file in good_files(supplied_dir, "catalog")}
-    books = scan_books(spark, write_files(tmp_path, files))
-    assert_rows(books.drop("file_name"), catalog.catalog_load(supplied_dir))
+def test_case_is_ignored_by_default(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.xml": "<catalog><book><Title>t</Title></book></catalog>"})
+    assert_rows(scan_books(spark, folder).select("title"), [("t",)])
 
 
 def test_inferred_schema_lands_values_unchanged(spark, tmp_path):

@@ -36,7 +36,8 @@ def test_catalog_load_keeps_raw_and_flat_tables(spark, database):
     layers = ("", "_flat", "_rejected")
     assert table_names(spark, database) == {f"books_{STAMP}{layer}" for layer in layers}
     assert_rows(load.rows, [("007", "O'Hara, A.", "Two  words", None)])
-    assert_rows(spark.sql(f"SELECT CATALOG_BOOK:shelf::string FROM {load.run.name}"), [("1.50",)])
+    paths = "CATALOG_BOOK:['@id']::string, CATALOG_BOOK:shelf::string"
+    assert_rows(spark.sql(f"SELECT {paths} FROM {load.run.name}"), [("007", "1.50")])
     [rejected] = load.rejected().collect()
     assert (rejected.file_id, rejected.xml_text) == (1, text[:-3])
     assert rejected.reason.startswith("malformed")
@@ -119,8 +120,8 @@ def test_flat_layer_holds_the_four_subtrees(spark, database):
 
     all_sets = parse(text)[0].tree()["ContiguousIntervalSets"]
     expected = [
-        tuple(map(as_json, (all_sets, one, one["Readings"], one["Readings"]["Reading"])))
-        for one in all_sets["ContiguousIntervalSet"]
+        tuple(map(as_json, (whole, one, one["Readings"], one["Readings"]["Reading"])))
+        for whole, one in zip([all_sets, None], all_sets["ContiguousIntervalSet"])
     ]
     subtrees = ("contig_interval_sets", "contig_interval_set", "readings", "reading")
     assert_rows(flat.select(*map(F.to_json, subtrees)), expected)
@@ -139,7 +140,8 @@ def test_linked_tables_keep_childless_parents(spark, database):
 
 
 def test_landed_runs_stage_with_their_subtrees(spark, database, tmp_path):
-    trees = [parse(channel("1:1", interval_set(1, value)))[0].tree() for value in (0.5, "bad")]
+    texts = [channel("1:1", interval_set(1, 1), interval_set(2, value)) for value in (0.5, "bad")]
+    trees = [parse(text)[0].tree() for text in texts]
     rows = [(1, "t", as_json(trees[0])), (2, "t", as_json(trees[0])), (2, "t", as_json(trees[1]))]
     folder = write_tables(tmp_path, landed_channels=rows)
     raw = landed.expose(landed.read_landed(spark, f"{folder}/landed_channels.parquet"), "stopped")
@@ -149,7 +151,7 @@ def test_landed_runs_stage_with_their_subtrees(spark, database, tmp_path):
     staged = load.run.read(STAGE).selectExpr(
         "run_id", "to_json(contig_interval_sets)", "to_json(contig_interval_set)"
     )
-    assert_rows(staged, [(1, as_json(sets), as_json(sets["ContiguousIntervalSet"]))])
+    assert_rows(staged, [(1, as_json(sets), as_json(one)) for one in sets["ContiguousIntervalSet"]])
     assert_rows(load.rejected(), [(2, "uncastable: no double: bad")])
     assert table_names(spark, database) == {"m_stage", "m_rejected"}
     query = "SELECT CHANNELS_CHANNEL:ChannelID['@ServicePointChannelID']::string FROM stopped"
@@ -185,3 +187,8 @@ def test_command_line_load_prints_a_preview(spark, database, tmp_path, capsys):
 
     assert "Tide" in capsys.readouterr().out
     assert spark.table(f"{database}.books_{STAMP}_flat").count() == 1
+
+
+def test_command_line_query_writes_its_result(spark, supplied_dir, tmp_path):
+    main(["query", "catalog_preview", supplied_dir, "--output", str(tmp_path / "preview")])
+    assert spark.read.parquet(str(tmp_path / "preview")).count() == 12
