@@ -18,6 +18,7 @@ from tagmill.plans.meter.sets import (
     HEADER,
     IS_TIMED,
     SET_PLACE,
+    VALUES,
     channel_fields,
     interval_sets,
     sets_of,
@@ -73,7 +74,7 @@ def reconcile(files: DataFrame, below: float = MEASURE_BOUND) -> DataFrame:
     Every reading counts as one of `no_period`, `no_value`, `too_high` and `kept`. `stray_measures`
     are other attributes that the rule takes for measures. `rejected` files stage nothing.
     """
-    fields = channel_fields(numbers=NUMBERS)
+    fields = channel_fields(values=VALUES, numbers=NUMBERS)
     parsed = good(METER.parse(files, channels=METER.each_record(**fields)))
     with_period = F.expr("""
         filter(flatten(channels.sets),

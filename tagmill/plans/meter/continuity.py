@@ -15,6 +15,7 @@ from tagmill.plans.meter.sets import (
     interval_readings,
     readings_of,
     slot_boundary,
+    valued_sets,
 )
 from tagmill.plans.meter.usage import KWH_DECIMALS
 from tagmill.sinks.scratch import materialize
@@ -132,7 +133,7 @@ def stuck_runs(files: DataFrame, min_seconds: int = 18 * HOUR) -> DataFrame:
     Runs are found within sets, then joined within days, then across days, so that no more than two
     rows per day of a channel ever meet in one task.
     """
-    sets = current_sets(files, "is_register", "values").where(f"NOT {IS_REGISTER}")
+    sets = valued_sets(files).where(f"NOT {IS_REGISTER}")
     within_days = _join_runs(_runs_within_sets(sets, min_seconds), _day_of("place.period_start"))
     runs = _join_runs(within_days, F.expr("IF(open_start OR open_end, NULL, block)"))
     return runs.where(f"reading_count >= 2 AND run_end - run_start >= {min_seconds:d}").select(
@@ -200,7 +201,7 @@ def check_registers(files: DataFrame, tolerance: float = 0.00055) -> DataFrame:
 
     The `verdict` is `reset`, `no_data`, `match` or `mismatch`.
     """
-    sets = materialize(current_sets(files, "is_register", "values"), "current-sets")
+    sets = materialize(valued_sets(files), "current-sets")
     advances = materialize(_register_advances(sets), "register-advances")
     verdict = (
         F.when(F.col("register_kwh") < 0, "reset")

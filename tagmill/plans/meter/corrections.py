@@ -16,6 +16,7 @@ from tagmill.plans.meter.sets import (
     SET_ORDER,
     SET_PLACE,
     STATUSES,
+    VALUES,
     channel_fields,
     interval_sets,
     sets_of,
@@ -38,7 +39,8 @@ _READING_SCHEMA = (
 
 def _sets_and_faults(files: DataFrame) -> DataFrame:
     """One row per set or bad file. All but the timed sets have a `reason`."""
-    parsed = METER.parse(files, channels=METER.each_record(**channel_fields(statuses=STATUSES)))
+    fields = channel_fields(values=VALUES, statuses=STATUSES)
+    parsed = METER.parse(files, channels=METER.each_record(**fields))
     parsed = parsed.select(*DELIVERY_ORDER, fault_reason().alias("fault"), "channels")
     untimed = f"IF({IS_TIMED}, NULL, 'untimed: it lacks a channel id, a reading or a sound period')"
     return (
@@ -130,7 +132,7 @@ def restatements(files: DataFrame) -> DataFrame:
     """The readings whose value differs between the first and the latest delivery of their set."""
     version, order = F.struct("file_id", "values"), F.struct(*SET_ORDER)
     return (
-        interval_sets(files)
+        interval_sets(files, values=VALUES)
         .where(IS_TIMED)
         .groupBy(*SET_KEY)
         .agg(F.min_by(version, order).alias("old"), F.max_by(version, order).alias("new"))

@@ -111,7 +111,7 @@ def load_linked_tables(files: DataFrame, run: Run) -> DataFrame:
     They join on `file_id` and the positions. Nothing is filtered, and a parent without children
     stays in its own table.
     """
-    fields = channel_fields(declared_count=DECLARED_COUNT, statuses=STATUSES)
+    fields = channel_fields(declared_count=DECLARED_COUNT, values=VALUES, statuses=STATUSES)
     with cached(METER.records(files, **fields)) as channels:
         sets = sets_of(channels)
         readings = sets.select("*", F.posexplode("values").alias("reading_pos", "reading_value"))

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.casts import cast_fault, wall_time
 from tagmill.functions.fields import ATTRIBUTE_VALUES, attribute, distinct, joined
-from tagmill.plans.meter.sets import CHANNEL, HEADER, SPANS, each_reading, each_set, sets_of
-from tagmill.sources.feeds import METER
+from tagmill.plans.meter.sets import CHANNEL, HEADER, SPANS, each_reading, each_set, interval_sets
 
 MEASURE_BOUND = 2.0
 MEASURE_COLUMNS = ("ch_timezone", CHANNEL, "the_measure", "mon_start", "mon_end")
@@ -67,7 +66,6 @@ def low_values(
 
     `below=None` lifts the bound. Uncastable values give no row, and reject nothing else.
     """
-    sets = each_set(spans=SPANS, values=each_reading(attribute(measure_attribute)))
-    periods = _with_period(sets_of(METER.records(files, **HEADER, sets=sets)))
+    periods = _with_period(interval_sets(files, values=each_reading(attribute(measure_attribute))))
     measures = periods.withColumn("the_measure", F.explode("values"))
     return _below(measures, below).select(*MEASURE_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.casts import offset_minutes
 from tagmill.functions.clock import DAY, HOUR
-from tagmill.plans.meter.sets import CHANNEL, DRAWN, current_sets, drawn_readings, readings_of
+from tagmill.plans.meter.sets import CHANNEL, DRAWN, drawn_readings, readings_of, valued_sets
 from tagmill.plans.meter.usage import full_days
 from tagmill.session import side_by_side
 from tagmill.sinks.scratch import materialize
@@ -26,8 +26,7 @@ _PRIOR_DAYS = 0.5
 
 def daily_shapes(files: DataFrame) -> DataFrame:
     """`total_kwh` and `shape`, the share of each local hour, of channels that cover all hours."""
-    sets = current_sets(files, "is_register", "values", "period")
-    sets = sets.where(F.col(CHANNEL).endswith(DRAWN))
+    sets = valued_sets(files, "period").where(F.col(CHANNEL).endswith(DRAWN))
     readings = readings_of(sets.withColumn("offset", offset_minutes(F.col("period.start_time"))))
     return (
         readings.where("reading_value IS NOT NULL")

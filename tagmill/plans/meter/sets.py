@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.functions.casts import to_number, utc_seconds
-from tagmill.functions.fields import Field, attribute, each, first, group
+from tagmill.functions.fields import Field, attribute, count, each, first, group
 from tagmill.operators.lateral import unnest, with_columns_once
 from tagmill.operators.ranking import latest
 from tagmill.sources.deliveries import DELIVERY_ORDER
@@ -55,29 +55,31 @@ def each_reading(field: Field) -> Field:
 VALUES = each_reading(attribute("VALUE"))
 STATUSES = each_reading(attribute("STATUSREF"))
 DECLARED_COUNT = attribute("NumberOfReadings")
+_READING_COUNT = first("Readings", count("Reading"))
 
 
 def channel_fields(**set_fields: Field) -> dict[str, Field]:
-    """A channel's header, and its `sets` with their `spans`, `values` and `set_fields`."""
-    return {**HEADER, "sets": each_set(spans=SPANS, values=VALUES, **set_fields)}
+    """A channel's header, and its `sets` with their `spans`, `reading_count` and `set_fields`."""
+    return {**HEADER, "sets": each_set(spans=SPANS, reading_count=_READING_COUNT, **set_fields)}
 
 
 def sets_of(channels: DataFrame, outer: bool = False) -> DataFrame:
-    """One row per set of rows with `channel_fields`, with its period and its values as numbers.
+    """One row per set of rows with `channel_fields`, with its period, and any `values` as numbers.
 
     The struct `period` keeps the two times as they were written. `outer` keeps rows without sets.
     """
     sets = unnest(channels, "sets", "set_pos", outer=outer).selectExpr(
-        "* EXCEPT (spans)",
+        "* EXCEPT (spans, reading_count)",
         "get(filter(spans, span -> span.start_time IS NOT NULL), 0) AS period",
-        "CAST(size(values) AS bigint) AS reading_count",
-    )
-    return with_columns_once(
-        sets,
-        period_start=utc_seconds(F.col("period.start_time")),
-        period_end=utc_seconds(F.col("period.end_time")),
-        values=F.transform("values", to_number),
+        "coalesce(reading_count, 0) AS reading_count",
     )
+    casts = {
+        "period_start": utc_seconds(F.col("period.start_time")),
+        "period_end": utc_seconds(F.col("period.end_time")),
+    }
+    if "values" in sets.columns:
+        casts["values"] = F.transform("values", to_number)
+    return with_columns_once(sets, **casts)
 
 
 def interval_sets(files: DataFrame, **set_fields: Field) -> DataFrame:
@@ -110,14 +112,17 @@ def readings_of(sets: DataFrame) -> DataFrame:
     )
 
 
+def valued_sets(files: DataFrame, *columns: str, **set_fields: Field) -> DataFrame:
+    """`current_sets` with what `readings_of` needs."""
+    return current_sets(files, "is_register", *columns, values=VALUES, **set_fields)
+
+
 def interval_readings(files: DataFrame, *columns: str, with_status: bool = False) -> DataFrame:
     """The interval readings, with `columns` of their sets and, if asked, their `status_ref`."""
     if not with_status:
-        return readings_of(current_sets(files, "is_register", "values", *columns))
-    sets = current_sets(files, "is_register", "values", *columns, statuses=STATUSES)
-    return readings_of(sets).selectExpr(
-        "* EXCEPT (statuses)", "statuses[reading_pos] AS status_ref"
-    )
+        return readings_of(valued_sets(files, *columns))
+    readings = readings_of(valued_sets(files, *columns, statuses=STATUSES))
+    return readings.selectExpr("* EXCEPT (statuses)", "statuses[reading_pos] AS status_ref")
 
 
 def valued_readings(files: DataFrame, *columns: str, with_status: bool = False) -> DataFrame:

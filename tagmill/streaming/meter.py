@@ -27,6 +27,7 @@ from tagmill.plans.meter.sets import (
     IS_TIMED,
     SET_KEY,
     SET_ORDER,
+    VALUES,
     interval_sets,
 )
 from tagmill.sinks.scratch import cached
@@ -88,7 +89,7 @@ class CorrectedUsage(Store):
         return self._subtotals().groupBy("ch_timezone", "period_day").agg(*sums)
 
     def _correct(self, files: DataFrame, commit: Commit) -> None:
-        timed = interval_sets(files).where(IS_TIMED)
+        timed = interval_sets(files, values=VALUES).where(IS_TIMED)
         summaries = timed.select(
             to_day(F.col("period_start")).alias("utc_day"),
             *SET_KEY,
