@@ -111,10 +111,12 @@ class BookHistory(Store):
         records = book_records(files, *_TRACKED).where(HAS_ID)
         records = records.withColumn("price", to_number(F.col("price")))
         with cached(records), self.commit("extend") as commit:
-            touched = records.select("book_id", F.lit(True).alias("touched")).distinct()
-            marked = stored.join(touched, "book_id", "left")
-            reopened = F.expr("touched IS NOT NULL AND valid_to IS NULL")
-            renewed = _continue_versions(marked.where(reopened).drop("touched"), records)
-            versions = marked.where(~reopened).drop("touched")
-            versions = versions.unionByName(renewed.select(stored.columns))
+            touched = records.select("book_id").distinct()
+            open_versions = stored.where("valid_to IS NULL")
+            reopened = open_versions.join(touched, "book_id", "left_semi")
+            versions = (
+                stored.where("valid_to IS NOT NULL")
+                .unionByName(open_versions.join(touched, "book_id", "left_anti"))
+                .unionByName(_continue_versions(reopened, records).select(stored.columns))
+            )
             commit.write(versions=versions, last_delivery=last_delivery)

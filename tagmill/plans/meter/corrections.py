@@ -90,8 +90,7 @@ class CorrectedReadings(Store):
 
     def _winners(self, timed: DataFrame) -> DataFrame:
         """The sets of a batch that are later than all others of their key, stored ones included."""
-        # Only the stored keys that the batch has are shuffled, if it is small enough to broadcast.
-        stored = self._index().join(timed, list(SET_KEY), "left_semi")
+        stored = self._index().join(timed.select(*SET_KEY).distinct(), list(SET_KEY), "left_semi")
         delivery = F.struct(*SET_ORDER)
         holders = stored.groupBy(*SET_KEY).agg(F.max(delivery).alias("held"))
         return (
