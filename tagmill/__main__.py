@@ -29,6 +29,8 @@ def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.resume and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        raise SystemExit("--resume needs a metastore that remembers the stopped run's tables")
     source = options.source
     if options.pattern:
         source = read_folder(spark, source, options.pattern)

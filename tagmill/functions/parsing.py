@@ -1,4 +1,4 @@
-"""The Arrow function that judges XML documents and reads fields from them."""
+"""The Arrow function that checks XML documents and reads fields from them."""
 
 from __future__ import annotations
 

@@ -83,8 +83,8 @@ def load_aligned_rows(files: DataFrame, run: Run) -> DataFrame:
     uneven = F.expr("IF(size(lengths) > 1, 'uneven: lists of lengths ' || string(lengths), NULL)")
     # Rows are built before they are unnested, or each would be handed a copy of all the lists.
     aligned = F.transform(F.expr("sequence(0, coalesce(get(lengths, 0), 1) - 1)"), row)
-    with cached(with_reason(with_leaves(files).withColumn("lengths", lengths), uneven)) as judged:
-        accepted = judged.where("reason IS NULL")
+    with cached(with_reason(with_leaves(files).withColumn("lengths", lengths), uneven)) as checked:
+        accepted = checked.where("reason IS NULL")
         rows = accepted.select("file_id", F.posexplode(aligned).alias("row_pos", "row_json"))
-        run.write({FLAT: rows, REJECTED: rejected_files(judged)})
+        run.write({FLAT: rows, REJECTED: rejected_files(checked)})
     return run.read(FLAT)

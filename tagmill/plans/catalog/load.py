@@ -58,7 +58,11 @@ def load_catalog(
 
 
 def load_descriptions(
-    spark: SparkSession, folder: str, pattern: str, base: str, run_time: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    base: str = "descriptions",
+    run_time: datetime | None = None,
 ) -> Load:
     """Land the matching catalog files of a folder raw, and return `author` and `description`.
 
@@ -110,23 +114,23 @@ def load_whole_batches(files: DataFrame, table: str) -> DataFrame:
     parsed = CATALOG.parse(files, books=CATALOG.each_record(book_id=attribute("id"), **texts))
     # As part of a struct, a null sender joins like any other.
     batch = F.expr("struct(sender_id, CAST(arrived_at AS date) AS arrival_day) AS batch")
-    judged = materialize(
+    checked = materialize(
         parsed.select(batch, *FILE_KEY, fault_reason().alias("reason"), "books"), "batch-files"
     )
-    counts = judged.groupBy("batch").agg(
+    counts = checked.groupBy("batch").agg(
         F.count("*").alias("file_count"), F.count("reason").alias("bad_files")
     )
     batches = materialize(counts.withColumn("published", F.col("bad_files") == 0), "batches")
 
     stopped = batches.where("NOT published").select("batch")
-    books = unnest(judged.join(stopped, "batch", "left_anti"), "books", CATALOG.position).select(
+    books = unnest(checked.join(stopped, "batch", "left_anti"), "books", CATALOG.position).select(
         "batch.*",
         "file_id",
         CATALOG.position,
         "book_id",
         *[_one_or_list(F.col(name)).alias(name) for name in FLAT_CHILDREN],
     )
-    stopped_files = judged.join(stopped, "batch", "left_semi").selectExpr(
+    stopped_files = checked.join(stopped, "batch", "left_semi").selectExpr(
         "batch.*", *FILE_KEY, "reason IS NOT NULL AS is_bad", "reason"
     )
     publish(spark, {table: books, f"{table}_stopped": stopped_files})

@@ -38,9 +38,9 @@ def route_folder(run: Run, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFr
     record = _by_root({feed.root: feed.record for feed in feeds})
     records = F.filter("children", lambda child: child.tag == record).tree
     feed_name = _by_root({feed.root: feed.name for feed in feeds})
-    judged = with_trees(parsed.withColumn("records", records).drop("children"))
+    checked = with_trees(parsed.withColumn("records", records).drop("children"))
 
-    with cached(judged.withColumn("feed", F.when(F.col("reason").isNull(), feed_name))) as files:
+    with cached(checked.withColumn("feed", F.when(F.col("reason").isNull(), feed_name))) as files:
         tables = {
             f"_{feed.name}": unnest(
                 files.where(F.col("feed") == feed.name).select("file_path", "trees"),

@@ -43,18 +43,18 @@ def with_reason(parsed: DataFrame, *refusals: Column) -> DataFrame:
     Only rejected files keep their document.
     """
     document = document_column(parsed)
-    judged = parsed.withColumn("reason", F.coalesce(fault_reason(), *refusals))
-    return judged.withColumn(document, F.when(F.col("reason").isNotNull(), F.col(document)))
+    checked = parsed.withColumn("reason", F.coalesce(fault_reason(), *refusals))
+    return checked.withColumn(document, F.when(F.col("reason").isNotNull(), F.col(document)))
 
 
-def refused(judged: DataFrame, *columns: str) -> DataFrame:
+def refused(checked: DataFrame, *columns: str) -> DataFrame:
     """The few rows that have a `reason`, gathered so that not every task writes a tiny file."""
-    return judged.where("reason IS NOT NULL").select(*columns, "reason").hint("rebalance")
+    return checked.where("reason IS NOT NULL").select(*columns, "reason").hint("rebalance")
 
 
-def rejected_files(judged: DataFrame) -> DataFrame:
+def rejected_files(checked: DataFrame) -> DataFrame:
     """The files that `with_reason` rejected, with their documents unchanged."""
-    return refused(judged, *FILE_KEY, document_column(judged))
+    return refused(checked, *FILE_KEY, document_column(checked))
 
 
 def with_trees(parsed: DataFrame, *refusals: Column) -> DataFrame:

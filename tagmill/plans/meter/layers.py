@@ -96,6 +96,7 @@ def flat_layer(raw: DataFrame, with_subtrees: bool = False) -> DataFrame:
     sets = headers.withColumn("sets", _sets_in(F.col("all_sets"))).withColumns(
         {"set_count": F.size("sets").cast("long"), "sets": F.transform(at_least_one, subtrees)}
     )
+    # No array is empty, but `outer` keeps Catalyst from computing each twice to make sure.
     return (
         unnest(sets.drop("all_sets"), "sets", "set_pos", outer=True)
         .withColumn("readings", trees.child(F.col("contig_interval_set"), "Readings"))

@@ -1,6 +1,6 @@
 """Loads meter files through raw and flat tables into a staging table of measures.
 
-Files are judged while each is still one row, so no record is joined or shuffled on its way.
+Files are checked while each is still one row, so no record is joined or shuffled on its way.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def load_meters(
 
     `source` is a delivery table, a folder or a file. A file that is bad or holds an uncastable
     value goes whole to the rejected table. A run with the same time is replaced, unless `resume`
-    asks to continue it after its last finished layer.
+    asks to continue it after its last finished layer. For the other options see `stage_layer`.
     """
     run = Run.stamped(spark, base, run_time)
     if not resume:
@@ -88,7 +88,11 @@ def load_meters(
 
 
 def load_meter_folder(
-    spark: SparkSession, folder: str, pattern: str, base: str, run_time: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    base: str = "meters",
+    run_time: datetime | None = None,
 ) -> Load:
     """`load_meters` for the files of a shared folder that match a name or pattern."""
     return load_meters(spark, read_folder(spark, folder, pattern), base, run_time)

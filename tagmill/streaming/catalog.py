@@ -45,6 +45,6 @@ class DistinctCatalogs(Store):
         parsed = CATALOG.parse(hashed, books=CATALOG.each_record(**book_fields("title")))
         # Every bad file is set aside, so only good ones count as copies of each other.
         identity = F.expr("IF(reason IS NULL, content_hash, string(file_id))")
-        judged = with_reason(parsed).withColumn("identity", identity)
-        distinct = thin_copies(judged, "identity").dropDuplicates(["identity"])
+        checked = with_reason(parsed).withColumn("identity", identity)
+        distinct = thin_copies(checked, "identity").dropDuplicates(["identity"])
         return follow(distinct, self, self._append, every)

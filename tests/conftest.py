@@ -18,7 +18,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, for which warming up is most of the cost.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
+            " -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
