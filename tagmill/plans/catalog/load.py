@@ -13,7 +13,7 @@ from tagmill.functions.fields import TEXT, attribute, each
 from tagmill.operators.lateral import unnest
 from tagmill.operators.project import Projection, project
 from tagmill.plans.catalog.books import book_records
-from tagmill.plans.landing import Landing, Load, raw_column
+from tagmill.plans.landing import Landing, Load
 from tagmill.sinks.scratch import materialize
 from tagmill.sinks.tables import FLAT, Run, publish
 from tagmill.sources.builtin import TEXT_PIECES, own_text, read_elements
@@ -24,7 +24,7 @@ from tagmill.sources.folder import read_folder
 PREVIEW_SIZE = 12
 FLAT_CHILDREN = ("author", "title", "genre")
 
-_BOOK = raw_column(CATALOG)
+_BOOK = CATALOG.raw_column
 
 
 def _one_or_list(texts: Column) -> Column:

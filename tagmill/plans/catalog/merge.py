@@ -20,6 +20,31 @@ _TRACKED = ("author", "title", "genre", "price")
 _TRACKED_SCHEMA = "author string, title string, genre string, price double"
 
 
+def _records_and_faults(files: DataFrame) -> DataFrame:
+    """One row per book record or file without any. Bad files and books without id have a reason."""
+    parsed = CATALOG.parse(files, books=CATALOG.each_record(**book_fields(*_TRACKED)))
+    parsed = parsed.select(*DELIVERY_ORDER, fault_reason().alias("reason"), "books")
+    lacks_id = F.expr("book_pos IS NOT NULL AND coalesce(book_id, '') = ''")
+    return unnest(parsed, "books", "book_pos", outer=True).withColumns(
+        {
+            "reason": F.when(lacks_id, "no_id: the book has no id").otherwise(F.col("reason")),
+            "price": to_number(F.col("price")),
+        }
+    )
+
+
+def _merged(books: DataFrame) -> DataFrame:
+    """The latest row of each id, with the earliest of their first arrivals."""
+    return (
+        books.groupBy("book_id")
+        .agg(
+            F.max_by(F.struct(*_TRACKED, *BOOK_ORDER), F.struct(*BOOK_ORDER)).alias("book"),
+            F.min("first_arrived_at").alias("first_arrived_at"),
+        )
+        .select("book_id", "book.*", "first_arrived_at")
+    )
+
+
 class LatestBooks(Store):
     """One row per book id, from its latest record. Batches may come in any order, or twice."""
 
@@ -37,28 +62,17 @@ class LatestBooks(Store):
 
     def merge(self, files: DataFrame) -> None:
         """Insert new ids, and update known ones unless their stored record is later."""
-        parsed = CATALOG.parse(files, books=CATALOG.each_record(**book_fields(*_TRACKED)))
-        parsed = parsed.select(*DELIVERY_ORDER, fault_reason().alias("reason"), "books")
-        lacks_id = F.expr("book_pos IS NOT NULL AND coalesce(book_id, '') = ''")
-        records = unnest(parsed, "books", "book_pos", outer=True).withColumns(
-            {
-                "reason": F.when(lacks_id, "no_id: the book has no id").otherwise(F.col("reason")),
-                "price": to_number(F.col("price")),
-                "first_arrived_at": F.col("arrived_at"),
-            }
-        )
         stored = self.books()
-        with cached(records), self.commit("merge") as commit:
-            merged = (
-                stored.unionByName(records.where(HAS_ID).select(stored.columns))
-                .groupBy("book_id")
-                .agg(
-                    F.max_by(F.struct(*_TRACKED, *BOOK_ORDER), F.struct(*BOOK_ORDER)).alias("book"),
-                    F.min("first_arrived_at").alias("first_arrived_at"),
-                )
-                .select("book_id", "book.*", "first_arrived_at")
+        with cached(_records_and_faults(files)) as records, self.commit("merge") as commit:
+            batch = records.where(HAS_ID).withColumn("first_arrived_at", F.col("arrived_at"))
+            # Spark broadcasts the ids of a small batch, and then copies the other books unshuffled.
+            touched = batch.select("book_id").distinct()
+            rivals = stored.join(touched, "book_id", "left_semi")
+            merged = _merged(rivals.unionByName(batch.select(stored.columns)))
+            commit.write(
+                books=stored.join(touched, "book_id", "left_anti").unionByName(merged),
+                set_aside=refused(records, "file_id", "book_pos"),
             )
-            commit.write(books=merged, set_aside=refused(records, "file_id", "book_pos"))
 
 
 def _continue_versions(open_versions: DataFrame, records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.fields import NAME, TREE, each, group
 from tagmill.operators.lateral import unnest
-from tagmill.plans.landing import raw_column, rejected_files, with_trees
+from tagmill.plans.landing import rejected_files, with_trees
 from tagmill.sinks.scratch import cached
 from tagmill.sinks.tables import Run
 from tagmill.sources.documents import parse_files
@@ -46,7 +46,7 @@ def route_folder(run: Run, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFr
                 files.where(F.col("feed") == feed.name).select("file_path", "trees"),
                 "trees",
                 feed.position,
-                raw_column(feed),
+                feed.raw_column,
             )
             for feed in feeds
         }

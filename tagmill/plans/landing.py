@@ -32,11 +32,6 @@ class Load(NamedTuple):
         return self.run.read(REJECTED)
 
 
-def raw_column(feed: Feed) -> str:
-    """The column of a feed's raw table that holds the records, such as `CATALOG_BOOK`."""
-    return f"{feed.root}_{feed.record}".upper()
-
-
 def with_reason(parsed: DataFrame, *refusals: Column) -> DataFrame:
     """Add why each file is rejected: its fault, or else the first refusal that is not null.
 
@@ -89,7 +84,7 @@ class Landing:
 
     def _records(self, files: DataFrame) -> DataFrame:
         accepted = files.where("reason IS NULL").select(self._kept)
-        return unnest(accepted, "trees", self._feed.position, raw_column(self._feed))
+        return unnest(accepted, "trees", self._feed.position, self._feed.raw_column)
 
     def records(self) -> DataFrame:
         """One row per record of the accepted files, unsaved."""

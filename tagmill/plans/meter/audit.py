@@ -25,7 +25,7 @@ from tagmill.plans.meter.sets import (
 )
 from tagmill.sinks.scratch import materialize
 from tagmill.sources.deliveries import DELIVERY_ORDER
-from tagmill.sources.documents import IS_GOOD, good
+from tagmill.sources.documents import IS_GOOD, document_column, good
 from tagmill.sources.feeds import METER
 
 _FINDINGS = {
@@ -107,29 +107,32 @@ def reconcile(files: DataFrame, below: float = MEASURE_BOUND) -> DataFrame:
     )
 
 
-def score_senders(files: DataFrame, late_after: int = DAY) -> DataFrame:
-    """Each sender's bad and resent files, and how long after their periods its timed sets came.
-
-    A good file is resent if any sender delivered the same text earlier.
-    """
+def _sender_facts(files: DataFrame) -> DataFrame:
+    """A row for each set with its `delay` if it is timed, and at least one row for each file."""
     parsed = METER.parse(files, channels=METER.each_record(**channel_fields()))
     parsed = parsed.selectExpr(
         "sender_id",
         *DELIVERY_ORDER,
-        f"IF({IS_GOOD}, sha2(xml_text, 256), NULL) AS digest",
+        f"IF({IS_GOOD}, sha2({document_column(files)}, 256), NULL) AS digest",
         "channels",
     )
     channels = unnest(parsed, "channels", "channel_pos", outer=True)
     delay = F.when(F.expr(IS_TIMED), to_seconds(F.col("arrived_at")) - F.col("period_end"))
-    facts = sets_of(channels, outer=True).select(
+    return sets_of(channels, outer=True).select(
         "sender_id",
         *DELIVERY_ORDER,
         "digest",
         F.expr("coalesce(channel_pos, 0) = 0 AND coalesce(set_pos, 0) = 0 AS opens_file"),
         delay.alias("delay"),
     )
-    facts = materialize(facts, "sender-facts")
 
+
+def score_senders(files: DataFrame, late_after: int = DAY) -> DataFrame:
+    """Each sender's bad and resent files, and how long after their periods its timed sets came.
+
+    A good file is resent if any sender delivered the same text earlier.
+    """
+    facts = materialize(_sender_facts(files), "sender-facts")
     totals = facts.groupBy("sender_id").agg(
         F.expr("count_if(opens_file) AS file_count"),
         F.expr("count_if(opens_file AND digest IS NULL) AS bad_files"),

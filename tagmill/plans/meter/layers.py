@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tagmill.functions import trees
 from tagmill.functions.casts import wall_time
 from tagmill.operators.lateral import unnest, with_columns_once
-from tagmill.plans.landing import raw_column
 from tagmill.plans.meter.measures import MEASURE_BOUND, stage_measures
 from tagmill.plans.meter.sets import CHANNEL
 from tagmill.sources.feeds import METER
 
-RAW_CHANNEL = raw_column(METER)
+RAW_CHANNEL = METER.raw_column
 SET_SUBTREES = ("contig_interval_sets", "contig_interval_set")
 READING_SUBTREES = ("readings", "reading")
 

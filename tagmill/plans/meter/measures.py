@@ -13,6 +13,7 @@ from tagmill.functions.casts import cast_fault, wall_time
 from tagmill.functions.fields import ATTRIBUTE_VALUES, attribute, distinct, joined
 from tagmill.plans.meter.sets import CHANNEL, HEADER, SPANS, each_reading, each_set, interval_sets
 
+# Staging keeps the numbers strictly below this bound, and the load returns these columns.
 MEASURE_BOUND = 2.0
 MEASURE_COLUMNS = ("ch_timezone", CHANNEL, "the_measure", "mon_start", "mon_end")
 NUMBERS = joined(each_reading(ATTRIBUTE_VALUES))

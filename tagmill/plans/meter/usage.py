@@ -33,13 +33,17 @@ def usage_day() -> Column:
     return to_day(F.col("slot_start")).alias("usage_day")
 
 
+def _covered_seconds() -> Column:
+    return F.expr("sum(slot_end - slot_start) AS covered_seconds")
+
+
 def full_days(readings: DataFrame) -> DataFrame:
     """`usage_kwh` per channel and day, for the days whose slots add up to exactly 24 hours."""
     return (
         readings.groupBy(CHANNEL, usage_day())
-        .agg(F.sum("reading_value").alias("usage_kwh"), F.expr("sum(slot_end - slot_start) span"))
-        .where(F.col("span") == DAY)
-        .drop("span")
+        .agg(F.sum("reading_value").alias("usage_kwh"), _covered_seconds())
+        .where(F.col("covered_seconds") == DAY)
+        .drop("covered_seconds")
     )
 
 
@@ -72,7 +76,7 @@ def daily_usage(files: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("reading_count"),
             F.sum("reading_value").alias("usage_kwh"),
-            F.expr("sum(slot_end - slot_start) AS covered_seconds"),
+            _covered_seconds(),
             F.expr(f"max(try_divide(reading_value * {HOUR}, slot_end - slot_start)) AS peak_kw"),
             F.count_if(~F.col("status_ref").eqNullSafe(NORMAL_STATUS)).alias("flagged_count"),
         )

@@ -11,7 +11,7 @@ from tagmill.functions.casts import cast_fault
 from tagmill.functions.fields import attribute, each
 from tagmill.operators.project import Projection, project
 from tagmill.operators.reshape import flatten_structs, rename_paths, to_records
-from tagmill.plans.landing import Landing, Load, raw_column
+from tagmill.plans.landing import Landing, Load
 from tagmill.plans.portfolio.stocks import LISTING_FIELDS, PRICE_TEXT
 from tagmill.sinks.tables import FLAT, Run
 from tagmill.sources.builtin import TEXT_PIECES, own_text, parse_column
@@ -64,7 +64,7 @@ def load_portfolios(
         prices=each(PORTFOLIO.record, PRICE_TEXT),
         **NAMESPACE,
     ).write(run)
-    run.write({FLAT: project(raw, raw_column(PORTFOLIO), _FLAT_COLUMNS).drop("cast_failures")})
+    run.write({FLAT: project(raw, PORTFOLIO.raw_column, _FLAT_COLUMNS).drop("cast_failures")})
     return Load(run, run.read(FLAT).select([column.name for column in _FLAT_COLUMNS]), PREVIEW_SIZE)
 
 

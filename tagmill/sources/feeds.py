@@ -19,6 +19,7 @@ from tagmill.sources.documents import FILE_KEY, good, parse_files
 class Feed:
     """Documents with the element `root`, whose children called `record` become rows.
 
+    A raw table has each record's index in the column `position` and its tree in `raw_column`.
     `declared` holds the dotted paths, below the root, that senders have agreed to. If a feed
     `repeats_rows`, its delivery table may list the same file several times.
     """
@@ -27,6 +28,7 @@ class Feed:
     root: str
     record: str
     position: str
+    raw_column: str = "RECORD"
     declared: tuple[str, ...] = ()
     repeats_rows: bool = False
 
@@ -76,6 +78,7 @@ METER = Feed(
     root="Channels",
     record="Channel",
     position="channel_pos",
+    raw_column="CHANNELS_CHANNEL",
     declared=(
         "Channel.@StartDate",
         "Channel.@EndDate",
@@ -94,6 +97,7 @@ CATALOG = Feed(
     root="catalog",
     record="book",
     position="book_pos",
+    raw_column="CATALOG_BOOK",
     declared=(
         "book.@id",
         "book.author",
@@ -109,6 +113,7 @@ PORTFOLIO = Feed(
     root="portfolio",
     record="stock",
     position="stock_pos",
+    raw_column="PORTFOLIO_STOCK",
     declared=("@xmlns:dt", "stock.@exchange", "stock.name", "stock.symbol", "stock.price.@dt:dt"),
     repeats_rows=True,
 )
