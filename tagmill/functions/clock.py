@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = 3600
+MINUTE = 60
+HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

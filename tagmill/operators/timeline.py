@@ -1,14 +1,15 @@
 """Window functions over the rows of a key, for keys too large for one task.
 
 A plain window sorts all rows of a key in one task. Here a key's rows are cut into blocks, such as
-the hours in which they arrived. Each block is handled on its own, and only one or two rows per
-block meet in one task to pass values from block to block. The results equal the plain window's.
+the minutes in which they arrived. Each block is handled on its own, and sends one or two of its
+rows as envoys to meet those of the other blocks and pass values between them. Blocks may be cut
+into smaller ones in the same way. The results equal the plain window's.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.arrays import add_present
 
-_BLOCK = "_block"
-_ENVOY = "_envoy"
+# One task sorts this many rows in well under a second.
+MAX_GROUP_ROWS = 50_000
 
 
 class Running(NamedTuple):
@@ -28,10 +29,10 @@ class Running(NamedTuple):
     combine: Callable[[Column, Column], Column]
     direction: Callable[[str], Column]
 
-    def frame(self, window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-        """The rows to aggregate. Later rows are reached by sorting backwards, in linear time."""
+    def over(self, window: WindowSpec, order: Sequence[str]) -> Column:
+        """The aggregate within a window. Sorting backwards reaches later rows in linear time."""
         ordered = window.orderBy(*map(self.direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(self.value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def max_before(value: Column) -> Running:
@@ -56,33 +57,75 @@ def sum_after(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in a total `order`. `block` is never null and grows with the order."""
+    """The rows of each key in a total `order`.
+
+    `blocks` go from coarse to fine. They are never null, and grow with the order.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
+    blocks: Sequence[Column]
+
+    def fitted_to(self, rows: DataFrame) -> Timeline:
+        """The timeline with just the levels of blocks that it takes to keep groups of `rows` small.
+
+        A level costs shuffles and this check a count, so use it on rows that are cheap to scan.
+        """
+        for depth in range(len(self.blocks)):
+            groups = rows.groupBy(*self.keys, *self.blocks[:depth]).count()
+            if groups.where(F.col("count") > MAX_GROUP_ROWS).isEmpty():
+                return replace(self, blocks=self.blocks[:depth])
+        return self
 
-    def _within_blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _BLOCK)
+    def _block_columns(self) -> dict[str, Column]:
+        return {f"_block{depth}": block for depth, block in enumerate(self.blocks)}
 
-    def _across_blocks(self) -> WindowSpec:
-        """Brings a key's envoys together while its other rows stay apart in their blocks."""
-        return Window.partitionBy(*self.keys, F.when(~F.col(_ENVOY), F.col(_BLOCK)))
+    def _meeting(self, depth: int, envoy: Column) -> WindowSpec:
+        """Brings envoys together within the first `depth` blocks. Other rows stay in their own."""
+        blocks = list(self._block_columns())
+        apart = [F.when(~envoy, F.col(block)) for block in blocks[depth:]]
+        return Window.partitionBy(*self.keys, *blocks[:depth], *apart)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add `value` of the key's previous row as `name`; null for its first row."""
-        within = self._within_blocks().orderBy(*self.order)
-        opens_block = F.lag(_BLOCK).over(within).isNull()
-        local = rows.withColumn(_BLOCK, self.block).withColumns(
-            {
-                name: F.lag(value).over(within),
-                "_opens_block": opens_block,
-                _ENVOY: opens_block | F.lead(_BLOCK).over(within).isNull(),
-            }
-        )
-        handed_over = F.lag(value).over(self._across_blocks().orderBy(*self.order))
-        previous = F.when(F.col("_opens_block"), handed_over).otherwise(F.col(name))
-        return local.withColumn(name, previous).drop(_BLOCK, _ENVOY, "_opens_block")
+        opens, closes = F.col("_opens"), F.col("_closes")
+        helpers = {**self._block_columns(), "_opens": F.lit(True), "_closes": F.lit(True)}
+        rows = rows.withColumns({**helpers, name: F.lit(None)})
+        for depth in reversed(range(len(self.blocks) + 1)):
+            window = self._meeting(depth, opens | closes).orderBy(*self.order)
+            rows = rows.withColumns(
+                {
+                    name: F.when(opens, F.lag(value).over(window)).otherwise(F.col(name)),
+                    "_opens": opens & F.lag(opens).over(window).isNull(),
+                    "_closes": closes & F.lead(closes).over(window).isNull(),
+                }
+            )
+        return rows.drop(*helpers)
+
+    def _scan(
+        self, rows: DataFrame, depth: int, present: Column, keep: Column, wanted: dict[str, Running]
+    ) -> DataFrame:
+        """Add the aggregates over the rows that are `present`, for those of them to `keep`."""
+        window = self._meeting(depth, present)
+        local = {name: each.over(window, self.order) for name, each in wanted.items()}
+        if depth == 0:
+            return rows.withColumns(local)
+
+        # A block's first row carries its total up, and brings back that of the other blocks.
+        flag, awaited, ordered = f"_envoy{depth}", f"_awaited{depth}", window.orderBy(*self.order)
+        whole_block = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        local[flag] = present & (F.row_number().over(ordered) == 1)
+        local[awaited] = F.bool_or(keep).over(whole_block)
+        envoy, carried, combined = F.col(flag), {}, {}
+        for name, each in wanted.items():
+            carry = f"_carry{depth}_{name}"
+            local[carry] = each.aggregate(each.value).over(whole_block)
+            carried[carry] = each._replace(value=F.col(carry))
+            from_outside = F.first(F.when(envoy, F.col(carry)), ignorenulls=True).over(window)
+            combined[name] = each.combine(F.col(name), from_outside)
+        rows = rows.withColumns(local).where(envoy | keep)
+        rows = self._scan(rows, depth - 1, envoy, F.col(awaited), carried)
+        return rows.withColumns(combined).drop(flag, awaited, *carried)
 
     def with_running(
         self, rows: DataFrame, keep: Column | None = None, **columns: Running
@@ -90,32 +133,12 @@ class Timeline:
         """Add running aggregates.
 
         With `keep`, all rows feed the aggregates but only those that meet it are returned, and the
-        others are shuffled only once. That makes an as-of join of two kinds of row.
+        others are dropped as early as possible. That makes an as-of join of two kinds of row.
         """
-        keep = F.lit(True) if keep is None else keep
-        within, across, envoy = self._within_blocks(), self._across_blocks(), F.col(_ENVOY)
-        ordered = within.orderBy(*self.order)
-        whole_block = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-        local = {_ENVOY: F.row_number().over(ordered) == 1}
-        exchanged, combined = {}, {}
-        for name, running in columns.items():
-            carry = f"_carry_{name}"
-            aggregate = running.aggregate(running.value)
-            local[name] = aggregate.over(running.frame(within, self.order))
-            local[carry] = F.when(envoy, aggregate.over(whole_block))
-            exchanged[carry] = running.aggregate(F.col(carry)).over(running.frame(across, [_BLOCK]))
-            combined[name] = running.combine(F.col(name), F.first(carry, True).over(within))
-
-        return (
-            rows.withColumn(_BLOCK, self.block)
-            .withColumns(local)
-            .where(envoy | keep)
-            .withColumns(exchanged)
-            .withColumns(combined)
-            .where(keep)
-            .drop(_BLOCK, _ENVOY, *exchanged)
-        )
+        blocks, everyone = self._block_columns(), F.lit(True)
+        keep = everyone if keep is None else keep
+        scanned = self._scan(rows.withColumns(blocks), len(blocks), everyone, keep, columns)
+        return scanned.where(keep).drop(*blocks)
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, block_width: int) -> DataFrame:
@@ -124,7 +147,7 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, block_width:
     Equal values are counted first, and a task sorts at most `block_width` distinct values of a key.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    timeline = Timeline(keys, [value], F.floor(F.col(value) / block_width))
+    timeline = Timeline(keys, [value], [F.floor(F.col(value) / block_width)])
     count = F.col("count")
     placed = timeline.with_running(counts, below=sum_before(count), above=sum_after(count))
     return (

@@ -12,7 +12,7 @@ from tagmill.plans.catalog.books import BOOK_ORDER, HAS_ID, book_fields, book_re
 from tagmill.plans.landing import refused
 from tagmill.sinks.scratch import cached
 from tagmill.sinks.store import Store
-from tagmill.sources.deliveries import DELIVERY_ORDER, arrival_hour
+from tagmill.sources.deliveries import DELIVERY_ORDER, delivery_blocks
 from tagmill.sources.documents import fault_reason
 from tagmill.sources.feeds import CATALOG
 
@@ -78,7 +78,7 @@ class LatestBooks(Store):
 def _continue_versions(open_versions: DataFrame, records: DataFrame) -> DataFrame:
     """The open versions, closed where a record changes them, and the versions that follow."""
     seeds = open_versions.withColumnRenamed("valid_from", "arrived_at").drop("valid_to")
-    timeline = Timeline(["book_id"], BOOK_ORDER, arrival_hour())
+    timeline = Timeline(["book_id"], BOOK_ORDER, delivery_blocks()).fitted_to(records)
     tracked = F.struct(*_TRACKED)
     # A seed has no file_id, so it sorts before the records that arrived at the same time.
     rows = seeds.unionByName(records, allowMissingColumns=True)

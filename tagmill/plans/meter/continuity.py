@@ -28,7 +28,7 @@ def _day_of(seconds: str) -> Column:
 
 def coverage_gaps(files: DataFrame) -> DataFrame:
     """The spans between a channel's current sets that none covers (`gap`) or two do (`overlap`)."""
-    timeline = Timeline([CHANNEL], ["period_start"], _day_of("period_start"))
+    timeline = Timeline([CHANNEL], ["period_start"], [_day_of("period_start")])
     spans = (
         timeline.with_running(current_sets(files), reach=max_before(F.col("period_end")))
         .where("period_start != reach")
@@ -48,7 +48,7 @@ def fill_gaps(files: DataFrame) -> DataFrame:
     order = ["slot_start", "period_start", "reading_pos"]
     missing = F.col("reading_value").isNull()
     known = F.when(~missing, F.struct(*order, "reading_value"))
-    gaps = Timeline([CHANNEL], order, _day_of("slot_start")).with_running(
+    gaps = Timeline([CHANNEL], order, [_day_of("slot_start")]).with_running(
         interval_readings(files), keep=missing, before=max_before(known), after=min_after(known)
     )
     filled = """
@@ -153,7 +153,7 @@ def _register_advances(sets: DataFrame) -> DataFrame:
         )
         .where("total IS NOT NULL")
     )
-    timeline = Timeline(["register_id"], ["to_time", "period_start"], _day_of("to_time"))
+    timeline = Timeline(["register_id"], ["to_time", "period_start"], [_day_of("to_time")])
     return (
         timeline.with_previous(reads, "previous", F.struct("to_time", "total"))
         .where("previous IS NOT NULL")
@@ -187,7 +187,7 @@ def _usage_in_spans(advances: DataFrame, sets: DataFrame) -> DataFrame:
         )
     )
     # A span has no value, so it sorts ahead of the readings that start with it.
-    timeline = Timeline(["register_id"], ["slot_start", "reading_value"], _day_of("slot_start"))
+    timeline = Timeline(["register_id"], ["slot_start", "reading_value"], [_day_of("slot_start")])
     return (
         timeline.with_running(events, span=max_before(F.col("opens")))
         .where("opens IS NULL AND slot_start < span.to_time")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagmill.operators.timeline import Timeline
 from tagmill.plans.portfolio.stocks import LISTING_FIELDS, listing
-from tagmill.sources.deliveries import DELIVERY_ORDER, arrival_hour
+from tagmill.sources.deliveries import DELIVERY_ORDER, delivery_blocks
 from tagmill.sources.documents import good
 from tagmill.sources.feeds import PORTFOLIO
 
@@ -39,7 +39,7 @@ def holding_changes(files: DataFrame) -> DataFrame:
     )
     held = F.array_compact(F.transform("stocks", _holding))
     snapshots = good(parsed).select("sender_id", *DELIVERY_ORDER, held.alias("held"))
-    timeline = Timeline(["sender_id"], DELIVERY_ORDER, arrival_hour())
+    timeline = Timeline(["sender_id"], DELIVERY_ORDER, delivery_blocks()).fitted_to(files)
     pairs = timeline.with_previous(snapshots, "previous", F.struct("file_id", "held"))
     changes = F.concat(
         _only_in("held", "previous.held", "added"), _only_in("previous.held", "held", "removed")

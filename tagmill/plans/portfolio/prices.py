@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tagmill.operators.timeline import Timeline, max_before
 from tagmill.plans.portfolio.stocks import LISTING, STOCK_ORDER, listed_stocks, quotes
-from tagmill.sources.deliveries import arrival_hour
+from tagmill.sinks.scratch import materialize
+from tagmill.sources.deliveries import delivery_blocks
 
 
 def daily_prices(files: DataFrame) -> DataFrame:
@@ -47,9 +48,11 @@ def latest_prices(files: DataFrame) -> DataFrame:
 
 def fill_prices(files: DataFrame) -> DataFrame:
     """Each listed stock without a price, with the latest quote that had arrived by then."""
-    stocks = listed_stocks(files).withColumn("unpriced", F.col("price").isNull())
+    stocks = materialize(listed_stocks(files), "stocks")
+    stocks = stocks.withColumn("unpriced", F.col("price").isNull())
     # Among records that arrived together, the quotes come first, so that they all can serve.
-    timeline = Timeline(LISTING, ["arrived_at", "unpriced", "file_id", "stock_pos"], arrival_hour())
+    order = ["arrived_at", "unpriced", "file_id", "stock_pos"]
+    timeline = Timeline(LISTING, order, delivery_blocks("unpriced")).fitted_to(stocks)
     quote = F.when(~F.col("unpriced"), F.struct(*STOCK_ORDER, "price"))
     filled = timeline.with_running(stocks, keep=F.col("unpriced"), source=max_before(quote))
     return filled.selectExpr(

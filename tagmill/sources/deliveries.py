@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmill.functions.clock import HOUR, floor_to, time_literal, to_seconds
+from tagmill.functions.clock import HOUR, MINUTE, floor_to, time_literal, to_seconds
 
 DELIVERY_SCHEMA = (
     "file_id bigint, sender_id bigint, file_path string, arrived_at timestamp_ntz, xml_text string"
@@ -15,6 +15,8 @@ DELIVERY_SCHEMA = (
 # Later deliveries come later in this order, and then by their place in the document.
 DELIVERY_ORDER = ("arrived_at", "file_id")
 
+_IDS_PER_BLOCK = 4096
+
 
 def spread(files: DataFrame) -> DataFrame:
     """Share out a scan that has too few splits to use the cluster. Large scans are not shuffled."""
@@ -49,3 +51,13 @@ def arrived(files: DataFrame, since: date | None = None, before: date | None = N
 def arrival_hour() -> Column:
     """The start, in seconds, of the hour in which a file arrived."""
     return floor_to(to_seconds(F.col("arrived_at")), HOUR)
+
+
+def delivery_blocks(*between: str) -> list[Column]:
+    """Blocks for a `Timeline` ordered by `arrived_at`, the columns `between`, and `file_id`.
+
+    Minutes spread a busy key, and ranges of ids spread files that all arrived at one instant.
+    """
+    ids = F.expr(f"file_id div {_IDS_PER_BLOCK}")
+    minute = floor_to(to_seconds(F.col("arrived_at")), MINUTE)
+    return [minute, F.struct("arrived_at", *between, ids)]

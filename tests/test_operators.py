@@ -28,8 +28,8 @@ def events(spark):
     return spark.createDataFrame(rows, "key string, time int, value int")
 
 
-@pytest.mark.parametrize("width", [1, 17, 10_000])
-def test_timeline_equals_a_plain_window(events, width):
+@pytest.mark.parametrize("widths", [[], [1], [17], [10_000], [100, 10], [400, 40, 4]], ids=str)
+def test_timeline_equals_a_plain_window(events, widths):
     value, window = F.col("value"), Window.partitionBy("key").orderBy("time")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = events.select(
@@ -39,7 +39,7 @@ def test_timeline_equals_a_plain_window(events, width):
         F.sum(value).over(before),
         F.min(value).over(window.rowsBetween(1, Window.unboundedFollowing)),
     )
-    timeline = Timeline(["key"], ["time"], F.floor(F.col("time") / width))
+    timeline = Timeline(["key"], ["time"], [F.floor(F.col("time") / width) for width in widths])
     lagged = timeline.with_previous(events, "previous", value)
     running = {"most": max_before(value), "total": sum_before(value), "least": min_after(value)}
 

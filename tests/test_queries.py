@@ -2,6 +2,7 @@
 
 import pytest
 
+from tagmill.operators import timeline
 from tagmill.queries import adhoc, catalog, intake, meter, portfolio
 from tests import brute_force
 from tests.helpers import assert_rows
@@ -61,9 +62,24 @@ EXACT = [
     portfolio.portfolio_price_fill,
     portfolio.portfolio_raw_landing,
 ]
+BLOCKED_IF_LARGE = [
+    catalog.catalog_history,
+    portfolio.portfolio_holding_changes,
+    portfolio.portfolio_price_fill,
+]
 
 
-@pytest.mark.parametrize("query", EXACT, ids=lambda query: query.__name__)
-def test_query_equals_brute_force(spark, data_dir, query):
+def assert_equals_brute_force(spark, data_dir, query):
     subject = getattr(brute_force, query.__module__.rpartition(".")[2])
     assert_rows(query(spark, data_dir), getattr(subject, query.__name__)(data_dir))
+
+
+@pytest.mark.parametrize("query", EXACT, ids=lambda query: query.__name__)
+def test_query_equals_brute_force(spark, data_dir, query):
+    assert_equals_brute_force(spark, data_dir, query)
+
+
+@pytest.mark.parametrize("query", BLOCKED_IF_LARGE, ids=lambda query: query.__name__)
+def test_query_is_the_same_with_keys_cut_into_blocks(spark, data_dir, monkeypatch, query):
+    monkeypatch.setattr(timeline, "MAX_GROUP_ROWS", 0)
+    assert_equals_brute_force(spark, data_dir, query)
