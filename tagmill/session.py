@@ -18,7 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # Smaller batches of documents take less memory, and let Spark work while Python parses.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Recording a call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.fields import Field
 from tagmill.operators.lateral import unnest
-from tagmill.sinks.scratch import materialize_measured
+from tagmill.session import setting
+from tagmill.sinks.scratch import materialize, materialize_measured
 from tagmill.sources.documents import fault_reason, parse_files
 from tagmill.sources.feeds import Feed
 from tagmill.sources.folder import EVERY_FILE, list_files, locate, pin, with_content
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 
 _PROBE_BYTES = 64 << 10
+# Spark closes an Arrow batch once it reaches this size, so large pieces go to the parser singly.
+_BATCH_BYTES = "1m"
 _DECLARATION = re.compile(rb"<\?xml\s[^>]*\?>")
 _PIECE = ("file_path", "file_length", "declaration", "offset", "length")
 
@@ -86,7 +89,7 @@ def _cut(listing: DataFrame, folder: str, feed: Feed, piece_bytes: int) -> DataF
 def _parse(
     pieces: DataFrame, folder: str, feed: Feed, fields: dict[str, Field]
 ) -> tuple[DataFrame, int]:
-    """The pieces with their `records` or a `reason`, and how many of them end `unfinished`."""
+    """A row for each `record` or piece without any, and the number of `unfinished` pieces."""
     opening = F.concat("declaration", F.lit(f"<{feed.root}>".encode()))
     opening = F.when(F.col("offset") > 0, opening).otherwise(F.lit(b""))
     has_more = F.expr("offset + length < file_length")
@@ -103,7 +106,13 @@ def _parse(
         F.array_size("records").alias("record_count"),
         "records",
     )
-    return materialize_measured(outcome, "export-pieces", F.count_if("unfinished"))
+    rows = unnest(outcome, "records", "piece_pos", "record", outer=True)
+    with setting(pieces.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        return materialize_measured(rows, "export-pieces", F.count_if("unfinished"))
+
+
+def _one_per_piece(parsed: DataFrame) -> DataFrame:
+    return parsed.where("piece_pos = 0 OR piece_pos IS NULL").drop("record")
 
 
 def _join_unfinished(parsed: DataFrame) -> DataFrame:
@@ -111,7 +120,8 @@ def _join_unfinished(parsed: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file_path").orderBy("offset")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        parsed.select(*_PIECE, F.count_if(~F.col("unfinished")).over(earlier).alias("run"))
+        _one_per_piece(parsed)
+        .select(*_PIECE, F.count_if(~F.col("unfinished")).over(earlier).alias("run"))
         .groupBy("file_path", "file_length", "run")
         .agg(
             F.min_by("declaration", "offset").alias("declaration"),
@@ -139,7 +149,7 @@ def read_exports(
     pieces = _cut(list_files(spark, folder, pattern), folder, feed, piece_bytes)
     parsed, unfinished = _parse(pieces, folder, feed, fields)
     while unfinished:
-        joined, _ = materialize_measured(_join_unfinished(parsed), "export-joins", F.count("*"))
+        joined = materialize(_join_unfinished(parsed), "export-joins")
         again, unfinished = _parse(joined.select(*_PIECE), folder, feed, fields)
         covered = joined.select("file_path", F.explode("covers").alias("offset"))
         parsed = parsed.join(covered, ["file_path", "offset"], "left_anti").unionByName(again)
@@ -147,15 +157,16 @@ def read_exports(
     # One narrow row per piece passes through these windows; the records do not.
     document = Window.partitionBy("file_path")
     count_so_far = F.sum("record_count").over(document.orderBy("offset"))
-    starts = parsed.select(
+    starts = _one_per_piece(parsed).select(
         "file_path",
         "offset",
         (count_so_far - F.col("record_count")).alias("first_pos"),
         F.count("reason").over(document).alias("faults"),
-    ).where("faults = 0")
-    placed = parsed.select("file_path", "offset", "records").join(starts, ["file_path", "offset"])
-    records = unnest(placed, "records", "piece_pos").select(
-        "file_path", F.expr("first_pos + piece_pos AS record_pos"), *fields
+    )
+    records = (
+        parsed.where("piece_pos IS NOT NULL")
+        .join(starts.where("faults = 0"), ["file_path", "offset"])
+        .selectExpr("file_path", "first_pos + piece_pos AS record_pos", "record.*")
     )
     faults = parsed.where("reason IS NOT NULL").groupBy("file_path")
     return Export(records, faults.agg(F.min_by("reason", "offset").alias("reason")))

@@ -34,7 +34,7 @@ _ENTRY_TYPE = pa.struct(
 )
 _FOLDERS_PER_CORE = 4
 _ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_BATCH = 4 << 20
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_OPEN = 32 << 10
 
