@@ -50,8 +50,10 @@ def shape_clusters(files: DataFrame, clusters: int = 4) -> DataFrame:
     points = shapes.withColumn("features", array_to_vector("shape"))
     assigned = points.withColumn("prediction", F.lit(0))
     if clusters > 1:
-        starts = [KMeans(k=clusters, seed=seed, tol=0, maxIter=50) for seed in range(_STARTS)]
-        models = side_by_side(files.sparkSession, [partial(start.fit, points) for start in starts])
+        # A seeding step may find just one new centre, and the fit fails with too few.
+        k_means = KMeans(k=clusters, initSteps=clusters, tol=0, maxIter=50)
+        starts = [partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(_STARTS)]
+        models = side_by_side(files.sparkSession, starts)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     # There is one row per cluster. Numbering them anew leaves no hole where a cluster ran empty.

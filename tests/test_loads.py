@@ -92,6 +92,17 @@ def test_meter_load_of_one_file_keeps_only_the_staging_table(spark, database, tm
     assert_rows(dates, [(NOV[1], NOV[9])] * 3)
 
 
+def test_measures_follow_the_readings_and_the_period_not_the_header(spark, database):
+    # Each set declares 96 readings and holds 99, most of them equal.
+    values = [0.07, 0.17, 1.17] * 33
+    text = channels(*[channel(f"0{day}:1", interval_set(day, *values)) for day in (1, 2)])
+    load = load_meters(spark, deliveries(spark, text), f"{database}.m")
+
+    expected = [("East", f"0{d}:1", value, NOV[d], NOV[d + 1]) for d in (1, 2) for value in values]
+    assert_rows(load.rows, expected)
+    assert load.preview().count() == 10
+
+
 def test_a_missing_location_is_an_error(spark, database, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_meters(spark, str(tmp_path / "nothing.xml"), f"{database}.m")
