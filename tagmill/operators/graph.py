@@ -43,19 +43,20 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`(node, label)` for the string nodes of the edges `(left, right)`; one label per component.
+    """`(node, label)` for the nodes of the edges `(left, right)`; one label per component.
 
     Each pass gives every node the name of a nearby node of least pseudo-random rank, and drops the
     edges that this turns into loops, so the graph shrinks by a constant factor whatever its shape
     (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
+    kind = edges.schema["left"].dataType.simpleString()
     passes: list[DataFrame] = []
     while True:
         seed = F.lit(len(passes))
         ranked = edges.withColumns(
             {f"{end}_rank": F.xxhash64(seed, end) for end in ("left", "right")}
         )
-        leaders = ranked.mapInPandas(_local_leaders, "node string, label string, rank long")
+        leaders = ranked.mapInPandas(_local_leaders, f"node {kind}, label {kind}, rank long")
         labels = leaders.groupBy("node").agg(F.min_by("label", "rank").alias("label"))
         passes.append(materialize(labels, "labels"))
         contracted = _relabel(_relabel(edges, "left", passes[-1]), "right", passes[-1])
