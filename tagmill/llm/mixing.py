@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagmill.llm.columns import let
+from tagmill.functions.arrays import let
 from tagmill.llm.skew import with_offsets
 from tagmill.llm.words import SPACE, WORD
 from tagmill.sinks.scratch import materialize
@@ -65,7 +65,7 @@ class Recipe:
             given = islice(cycle(self.weights), len(names))
         weights = {name: Fraction(weight) for name, weight in zip(names, given) if weight > 0}
         targets = dict.fromkeys(names, Fraction(0))
-        tokens, weight = Fraction(self.scale) * sum(sizes.values()), sum(weights.values())
+        tokens, weight = Fraction(str(self.scale)) * sum(sizes.values()), sum(weights.values())
         for name in sorted(weights, key=lambda name: sizes[name] / weights[name]):
             share = tokens * weights[name] / weight
             targets[name] = min(share, Fraction(self.max_epochs * sizes[name]))

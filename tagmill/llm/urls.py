@@ -11,15 +11,16 @@ import math
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 from urllib.parse import unquote
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagmill.functions.arrays import let
+from tagmill.functions.strings import ascii_lower
 from tagmill.llm.batches import map_texts
-from tagmill.llm.columns import let, with_fields
+from tagmill.llm.columns import with_fields
 from tagmill.llm.words import or_empty
 
 # Terms that by themselves mark adult, gambling, drug-selling, piracy or spam sites.
@@ -106,11 +107,11 @@ def judge_urls(
     URL, with percent escapes decoded. A null or empty URL has no terms and is allowed.
     """
     url, weights = or_empty(url_column), dict(vocabulary)
-    host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
+    hits = map_texts(url, lambda: TermFinder(weights), "terms array<string>, weight double")
     parsed = F.struct(
-        host.alias("host"),
+        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-        map_texts(url, lambda: TermFinder(weights), "terms array<string>, weight double").alias("hits"),
+        hits.alias("hits"),
     )
 
     def judge(found: Column) -> Column:
