@@ -1,6 +1,6 @@
 """Learns an ordered list of threshold rules by sequential covering (Fürnkranz and Widmer, 1994).
 
-A rule is grown on two thirds of the examples, one condition of greatest FOIL gain at a time, and
+A rule is grown on two thirds of the examples, one condition at a time by FOIL gain, and
 then pruned back on the other third. The examples that it covers are set aside, and the next rule is
 learned from the rest. Spark does all the counting: only histograms and totals are collected.
 """
@@ -65,8 +65,12 @@ def _round_number_between(low: float, high: float) -> float:
     return next(number for number in rounded if abs(number - middle) <= (high - low) / 4)
 
 
-def _candidates(statistic: str, bins: list[Row]) -> Iterator[tuple[float, float, Condition]]:
-    """Each cut between two bins, in both directions, with its gain and its relative margin."""
+def _candidates(statistic: str, bins: list[Row]) -> Iterator[tuple[float, Condition]]:
+    """Each cut between two bins, in both directions, with its worth.
+
+    That is its gain, up to doubled for a wide gap. Gain alone would move a threshold right up to
+    the negative examples to cover one more positive, and the rule would then misjudge unseen ones.
+    """
     positives, total = sum(one.positives for one in bins), sum(one.total for one in bins)
     positives_below = total_below = 0
     for lower, upper in pairwise(bins):
@@ -80,11 +84,11 @@ def _candidates(statistic: str, bins: list[Row]) -> Iterator[tuple[float, float,
         ):
             if hits * total > positives * covered:
                 gain = hits * math.log(hits * total / (positives * covered))
-                yield gain, margin, Condition(statistic, above, threshold)
+                yield gain * (1 + margin), Condition(statistic, above, threshold)
 
 
 def _best_condition(examples: DataFrame) -> Condition | None:
-    """The condition of greatest gain, if any makes the positive examples more common."""
+    """The condition of greatest worth, if any makes the positive examples more common."""
     values = examples.select("positive", "statistics.*").unpivot("positive", None, "name", "value")
     place = F.floor(F.asinh(F.col("value") / _FINEST_SCALE) * _BINS_PER_LOG_UNIT)
     histograms = values.groupBy("name", place.alias("bin")).agg(
@@ -95,7 +99,7 @@ def _best_condition(examples: DataFrame) -> Condition | None:
     )
     by_name = groupby(sorted(histograms.collect()), lambda one: one.name)
     found = [one for name, bins in by_name for one in _candidates(name, list(bins))]
-    return max(found, key=lambda one: one[:2])[2] if found else None
+    return max(found, key=lambda one: one[0])[1] if found else None
 
 
 def _grow(examples: DataFrame, max_conditions: int) -> Rule:
@@ -138,8 +142,8 @@ def learn_decision_list(
 
     `examples` has a struct `statistics` of finite doubles, a boolean `positive`, and a boolean
     `held_back` that marks the rows on which rules are pruned. Learning ends at the first rule that
-    covers fewer than `min_cover` positive examples or is less precise than `min_precision`. Equally
-    good conditions are decided by their margin, then by name. Examples of one class give no rule.
+    covers fewer than `min_cover` positive examples or is less precise than `min_precision`. Of
+    equally good conditions, the first by name is taken. Examples of one class give no rule.
     """
     rules: list[Rule] = []
     while len(rules) < max_rules:
