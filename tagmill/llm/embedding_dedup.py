@@ -30,6 +30,8 @@ from tagmill.sinks.scratch import materialize
 
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
 _WINDOW_DEVIATIONS = 1.5
+# How often such a pair collides on a line at least: 0.866 in many dimensions, and 0.855 in five.
+_COLLISION_CHANCE = 0.855
 _VALUES_VERIFIED_AT_ONCE = 1 << 18
 _CELL = ["group", "depth", "cut", "cell"]
 
@@ -66,7 +68,7 @@ class CollisionSearch:
 
     def least_collisions(self) -> int:
         """The highest count that a pair at the threshold is sure enough to reach."""
-        hit, lines, missed = math.erf(_WINDOW_DEVIATIONS / math.sqrt(2)), self.projections, 0.0
+        hit, lines, missed = _COLLISION_CHANCE, self.projections, 0.0
         for count in range(lines):
             missed += math.comb(lines, count) * hit**count * (1 - hit) ** (lines - count)
             if missed > self._allowed_miss:
@@ -86,8 +88,8 @@ class CollisionSearch:
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each query and other unit vector, on how many lines the query's window holds it."""
         shape = self.projections, queries.shape[1]
-        lines = np.random.default_rng([self.seed, 2]).standard_normal(shape)
-        reach = _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
+        lines = _unit(np.random.default_rng([self.seed, 2]).standard_normal(shape))
+        reach = _WINDOW_DEVIATIONS * math.sqrt((2 - 2 * self.threshold) / queries.shape[1])
         place_type = np.min_scalar_type(len(others))
         counts = np.zeros((len(queries), len(others)), np.uint8)
         for centres, points in zip(lines @ queries.T, lines @ others.T):
