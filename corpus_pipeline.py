@@ -40,7 +40,7 @@ def _unwrap(judged: DataFrame, keep: Column) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that the classifier does not find toxic, unchanged. A null text is judged as empty."""
+    """The rows that the classifier does not find toxic, unchanged. A null text counts as empty."""
     model = train_toxicity(*_labelled(spark, sf_dir))
     return _unwrap(score_toxicity(_wrap(docs), model, TOXICITY_THRESHOLD), F.col("predicted") == 0)
 

@@ -1,7 +1,7 @@
 """Scores texts with a stupid-backoff n-gram model (Brants et al., EMNLP 2007).
 
 A word scores `count(n-gram) / count(its context)` for the longest known n-gram that ends in it,
-times `backoff` for each longer one that is unknown. The model is never in one place. For each order:
+times `backoff` for each longer one that is unknown. No process holds the model. For each order:
 
 1. Blocks of documents are exploded to their n-grams, which are partitioned by hash.
 2. Grouping them by partition gives the count table.
@@ -9,9 +9,9 @@ times `backoff` for each longer one that is unknown. The model is never in one p
 
 The counts then go back to their blocks, where the scores are summed per document.
 
-Words and n-grams are 64-bit hashes. A block sends each n-gram once, with its count, so the commonest
-word is no hot key. All that it sends to one partition travels as one row of arrays, because a row
-for each n-gram would cost several times the shuffle and the time.
+Words and n-grams are 64-bit hashes. A block sends each n-gram once, with its count, so the
+commonest word is no hot key. All that it sends to one partition travels as one row of arrays,
+because a row for each n-gram would cost several times the shuffle and the time.
 """
 
 from __future__ import annotations
@@ -133,7 +133,7 @@ def _explode(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
 
 
 def _count_table(exploded: DataFrame, left_out: int) -> DataFrame:
-    """`(partition, gram, count)` for the n-grams still known once `left_out` is off their counts."""
+    """`(partition, gram, count)` for the n-grams that remain with `left_out` off their counts."""
 
     def count(partition: pa.Table) -> pa.Table:
         grams, index = np.unique(_flat(partition["grams"]), return_inverse=True)
@@ -141,7 +141,8 @@ def _count_table(exploded: DataFrame, left_out: int) -> DataFrame:
         number = pa.repeat(partition["partition"][0], len(grams))
         return pa.table({"partition": number, "gram": grams, "count": counts}).filter(counts > 0)
 
-    return exploded.groupBy("partition").applyInArrow(count, "partition long, gram long, count long")
+    schema = "partition long, gram long, count long"
+    return exploded.groupBy("partition").applyInArrow(count, schema)
 
 
 def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:

@@ -72,9 +72,11 @@ def _render(messages: Column, template: ChatTemplate) -> Column:
     ending = F.lit(template.end + template.separator)
     pieces = F.transform(messages, lambda one: F.concat(header(one), one["content"], ending))
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    walked = F.aggregate(messages, F.struct(F.lit(0).alias("length"), no_spans.alias("mask")), advance)
+    nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("mask"))
     return F.struct(
-        messages.alias("messages"), F.concat_ws("", pieces).alias("text"), walked["mask"].alias("mask")
+        messages.alias("messages"),
+        F.concat_ws("", pieces).alias("text"),
+        F.aggregate(messages, nothing, advance)["mask"].alias("mask"),
     )
 
 
@@ -110,7 +112,8 @@ def rotate_perspectives(
         or_empty(text_column).alias("text"),
     )
     # Structs are equal if their fields are both null, so a null id joins like any other.
-    keyed = turns.select(F.struct(F.col(id_column).alias("id")).alias("dialogue"), turn.alias("turn"))
+    dialogue = F.struct(F.col(id_column).alias("id"))
+    keyed = turns.select(dialogue.alias("dialogue"), turn.alias("turn"))
     parts = _with_parts(keyed, max_turns).groupBy("dialogue", "part")
     dialogues = parts.agg(F.sort_array(F.collect_set("turn")).alias("turns"))
 

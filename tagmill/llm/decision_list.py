@@ -122,9 +122,10 @@ def _prune(examples: DataFrame, grown: Rule, min_cover: int, min_precision: floa
         merit = F.count_if(covered & held_back & positive) * 2 - F.count_if(covered & held_back)
         return F.array(F.count_if(covered & positive), F.count_if(covered), merit)
 
+    totals = examples.agg(*map(counts, prefixes)).first()
     merits = {
         rule: merit
-        for rule, (hits, covered, merit) in zip(prefixes, examples.agg(*map(counts, prefixes)).first())
+        for rule, (hits, covered, merit) in zip(prefixes, totals)
         if hits >= max(min_cover, min_precision * covered) and merit >= 0
     }
     return max(merits, key=merits.get, default=None)

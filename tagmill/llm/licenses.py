@@ -112,7 +112,8 @@ class LicenseScanner:
         for span in spans:
             if not taken[span.start : span.end].any():
                 taken[span.start : span.end] = True
-                chosen.append(span._replace(start=bounds[span.start][0], end=bounds[span.end - 1][1]))
+                start, end = bounds[span.start][0], bounds[span.end - 1][1]
+                chosen.append(span._replace(start=start, end=end))
         return chosen
 
     def __call__(self, text: str) -> tuple[str | None, float | None, list[Match]]:
@@ -129,8 +130,8 @@ def scan_licenses(
 ) -> DataFrame:
     """`docs` plus `matches`, and the `license` and `similarity` of the best of them.
 
-    `templates` are pairs of a licence's name and a text of two words or more. A match has a licence,
-    a similarity of at least `threshold`, and `start` and `end` such that `text[start:end]` is the
+    `templates` pair a licence's name with a text of two words or more. A match has a licence, a
+    similarity of at least `threshold`, and `start` and `end` such that `text[start:end]` is the
     notice. Of overlapping matches, the one stays in which agreement most outweighs disagreement, so
     a whole licence beats a shorter one that it contains; ties go to the earlier, then by name. A
     text without a match, such as a null or empty one, has a null licence.
@@ -138,4 +139,5 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     known = default_templates() if templates is None else list(templates)
-    return with_fields(docs, map_texts(text_column, lambda: LicenseScanner(known, threshold), _RESULT))
+    found = map_texts(text_column, lambda: LicenseScanner(known, threshold), _RESULT)
+    return with_fields(docs, found)

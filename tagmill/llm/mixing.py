@@ -142,7 +142,8 @@ def _draw_slots(sources: DataFrame, slots: np.ndarray, recipe: Recipe) -> DataFr
             drawn = generator.multinomial(recipe.shard_blocks, slots / slots.sum())
             drawn = slots if shard == n_shards - 1 else drawn
             index = np.flatnonzero(drawn).astype(np.int32)
-            yield pa.record_batch({"shard": [shard] * len(index), "index": index, "n": drawn[index]})
+            columns = {"shard": [shard] * len(index), "index": index, "n": drawn[index]}
+            yield pa.record_batch(columns)
 
     draws = sources.sparkSession.range(n_shards).mapInArrow(draw, "shard long, index int, n long")
     granted = with_offsets(draws, "index", ["shard"], "n").join(sources, "index")
@@ -151,7 +152,7 @@ def _draw_slots(sources: DataFrame, slots: np.ndarray, recipe: Recipe) -> DataFr
 
 
 def _choose_blocks(slots: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each slot, its `position` in the shard, its `block`, and how many tokens it has `room` for.
+    """For each slot, its `position` in the shard, its `block`, and its `room` in tokens.
 
     A source's short last block is not permuted, but ends every epoch. The tokens before a slot then
     follow from its number alone, and the source's last slot can stop exactly at the quota.
@@ -175,9 +176,9 @@ def _choose_blocks(slots: DataFrame, recipe: Recipe) -> DataFrame:
 class Mix:
     """A planned mix.
 
-    `documents` has each input row as the struct `doc`, under a unique `row` number. A row of `spans`
-    says that `length` tokens of a document, from its token `start`, stand at token `at` of the block
-    at `position` in `shard`, in the source's pass `epoch`. All of these count from 0.
+    `documents` has each input row as the struct `doc`, under a unique `row` number. A row of
+    `spans` says that `length` tokens of a document, from its token `start`, stand at token `at` of
+    the block at `position` in `shard`, in the source's pass `epoch`. All of these count from 0.
     """
 
     documents: DataFrame
@@ -202,7 +203,8 @@ class Mix:
         )
         pieces = self.documents.join(wanted, "row").select("source", F.inline(cut))
         in_order = F.sort_array(F.collect_list(F.struct("at", "tokens")))["tokens"]
-        return pieces.groupBy("shard", "position", "source").agg(F.flatten(in_order).alias("tokens"))
+        slots = pieces.groupBy("shard", "position", "source")
+        return slots.agg(F.flatten(in_order).alias("tokens"))
 
     def excerpts(self, text_column: str = "text") -> DataFrame:
         """The mix as input rows, where tokens are words: one row for each epoch that takes from it.
@@ -251,7 +253,8 @@ def mix_sources(
     )
     numbered = materialize(numbered, "mix-documents")
     plan = _plan_sources(numbered, recipe)
-    sources = F.broadcast(docs.sparkSession.createDataFrame(plan).withColumnRenamed("source", "name"))
+    sources = docs.sparkSession.createDataFrame(plan)
+    sources = F.broadcast(sources.withColumnRenamed("source", "name"))
     documents = numbered.join(sources, F.col("source").eqNullSafe(F.col("name")))
 
     slots = _choose_blocks(_draw_slots(sources, plan["slots"].to_numpy(), recipe), recipe)

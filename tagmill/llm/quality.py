@@ -40,7 +40,7 @@ def _covered_by_repeats(windows: Column) -> Column:
 
     def covered(starts: Column) -> Column:
         # A window adds the words beyond the one before it. `least` skips the first one's null.
-        added = F.transform(starts, lambda s, at: F.least(s - F.get(starts, at - 1), F.lit(_WINDOW)))
+        added = F.transform(starts, lambda s, n: F.least(s - F.get(starts, n - 1), F.lit(_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     # The hash leads so that sorting seldom has to compare texts.

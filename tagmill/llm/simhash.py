@@ -84,7 +84,8 @@ def _buckets(nodes: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     entries = entries.select("node", F.explode(chosen).alias("mask")).withColumn("key", key)
     # Buckets are bounded by now and mostly single, so combining before the shuffle gains nothing.
     buckets = entries.repartition("mask", "key").groupBy("mask", "key")
-    return buckets.agg(F.collect_list("node").alias("nodes")).where("size(nodes) > 1").select("nodes")
+    members = buckets.agg(F.collect_list("node").alias("nodes"))
+    return members.where("size(nodes) > 1").select("nodes")
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
@@ -113,7 +114,7 @@ def _with_first_of_group(
     radius: int,
     bucket_rows: int,
 ) -> DataFrame:
-    """`(node, member, least, carried)` per row: its fingerprint, its rank, its group's best rank."""
+    """Per row: its fingerprint `node`, its rank `member`, its group's `least`, and `carried`."""
     if not 0 <= radius <= _MAX_RADIUS:
         raise ValueError(f"radius must be from 0 to {_MAX_RADIUS}: tables double with each bit")
     rank = F.struct(

@@ -104,7 +104,8 @@ def _fit_shard(optimiser: Ftrl, shard: pa.Table) -> pa.Table:
     labelled = zip(shard["text"], shard["positive"].to_pylist())
     weights = optimiser.fit([(features(text.as_py()), label) for text, label in labelled])
     kept = np.union1d(np.flatnonzero(weights), [_INTERCEPT])
-    return pa.table({"index": kept, "weight": weights[kept], "rows": np.full(len(kept), len(shard))})
+    rows = np.full(len(kept), len(shard))
+    return pa.table({"index": kept, "weight": weights[kept], "rows": rows})
 
 
 def train_toxicity(

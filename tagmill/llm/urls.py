@@ -25,7 +25,8 @@ from tagmill.llm.words import or_empty
 
 # Terms that by themselves mark adult, gambling, drug-selling, piracy or spam sites.
 STRICT_TERMS = """adult video, adult x, camgirl, camgirls, casino, casinos, cialis, hentai, keygen,
-link farm, milf, nsfw, porn, porno, pornography, spam farm, sportsbook, viagra, warez, x rated, xxx"""
+link farm, milf, nsfw, porn, porno, pornography, spam farm, sportsbook, viagra, warez, x rated,
+xxx"""
 # Terms that are common on such sites, but harmless alone.
 SOFT_TERMS = """ads, adult, affiliate, bet, bets, betting, bonus, cheap, click, crack, dating,
 erotic, escort, fetish, free, gamble, gambling, hookup, jackpot, loan, loans, lottery, naked, nude,
@@ -43,7 +44,7 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 @dataclass(frozen=True)
 class UrlRule:
-    """Allows or blocks the paths that start with `path`, on a lower-case host and its subdomains."""
+    """Allows or blocks paths that start with `path`, on a lower-case host and its subdomains."""
 
     verdict: str
     host: str
@@ -84,7 +85,7 @@ class TermFinder:
 
 def _longest_rule(rules: Iterable[UrlRule], host: Column, path: Column) -> Column:
     case = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
-    for rule in sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block", str(rule))):
+    for rule in sorted(rules, key=lambda one: (-len(str(one)), one.verdict != "block", str(one))):
         found = F.struct(F.lit(str(rule)).alias("name"), F.lit(rule.verdict).alias("verdict"))
         case = case.when(rule.fits(host, path), found)
     return case
