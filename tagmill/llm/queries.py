@@ -17,7 +17,7 @@ from tagmill.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from tagmill.llm.licenses import scan_licenses
 from tagmill.llm.mixing import Recipe, mix_sources
 from tagmill.llm.quality import apply_quality_rules, learn_quality_rules
-from tagmill.llm.sentence_pieces import decode_pieces, encode_pieces
+from tagmill.llm.sentence_pieces import encode_pieces
 from tagmill.llm.simhash import near_duplicate_groups
 from tagmill.llm.toxicity import score_toxicity, train_toxicity
 from tagmill.llm.urls import UrlRule, judge_urls
@@ -74,9 +74,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentencepiece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of pieces, with digests of their ids and of the text they decode to."""
+    """Each document's number of pieces, with digests of their ids and of their decoded text."""
     docs, model = spread(read_table(spark, data_dir, "documents")), piece_model_path()
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
