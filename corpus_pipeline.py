@@ -22,7 +22,7 @@ from tagmill.llm.queries import (
 from tagmill.llm.sentence_pieces import encode_pieces
 from tagmill.llm.simhash import drop_near_duplicates
 from tagmill.llm.toxicity import score_toxicity, train_toxicity
-from tagmill.llm.words import word_count
+from tagmill.llm.words import or_empty, word_count
 from tagmill.sinks.scratch import materialize
 
 
@@ -67,9 +67,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with `ids` and `n_tokens` in place of its text. A null or empty text has no ids."""
-    encoded = encode_pieces(docs, piece_model_path()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Every row with `ids` and `n_tokens` in place of its text. A null or empty text has no ids.
+
+    `is_lossless` says whether the ids decode to the text again.
+    """
+    encoded = encode_pieces(docs, piece_model_path(), round_trip=True)
+    return (
+        encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+        .withColumn("is_lossless", or_empty("text") == F.col("decoded"))
+        .drop("text", "decoded")
+    )
 
 
 STAGES = [

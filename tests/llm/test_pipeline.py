@@ -44,7 +44,7 @@ def test_the_result_is_the_clean_documents_mixed_and_encoded(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     for row in rows:
         text = library.decode(row.ids)
-        assert text in CLEAN[row.doc_id]
+        assert row.is_lossless and text in CLEAN[row.doc_id]
         assert (row.n_chars, row.n_tokens) == (len(text), len(row.ids))
         words[row.source] += len(text.split())
     assert words == {"a": 24_000, "b": 10_000, None: 20_000}
