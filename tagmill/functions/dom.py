@@ -8,9 +8,12 @@ faults, and wired straight to the C tree builder it runs no Python code per elem
 from __future__ import annotations
 
 import codecs
+import sys
+from json import JSONDecoder
 from json.encoder import encode_basestring as quoted
+from json.scanner import py_make_scanner
 from typing import NamedTuple
-from xml.etree.ElementTree import Element, TreeBuilder
+from xml.etree.ElementTree import Element, SubElement, TreeBuilder
 from xml.parsers import expat
 
 WHITE_SPACE = " \t\r\n"
@@ -112,3 +115,38 @@ def tree_json(element: Element) -> str | None:
         members.sort()
         written[node] = "{" + ",".join([f'"{key}":{value}' for key, value in members]) + "}"
     return written[element]
+
+
+def _load_json(text: str) -> object:
+    """Like `json.loads`, but to any depth, and with numbers left as text."""
+    decoder = JSONDecoder(parse_int=str, parse_float=str)
+    # Unlike the one written in C, this scanner recurses without using the machine's stack.
+    decoder.scan_once = py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(2**31 - 1)
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
+def element_from_json(text: str | None) -> Element | None:
+    """A nameless element that has the tree in a JSON text; None if the text is no JSON."""
+    if text is None:
+        return None
+    root = Element("")
+    try:
+        pending = [(root, _load_json(text))]
+    except ValueError:
+        return None
+    while pending:
+        node, tree = pending.pop()
+        for key, value in (tree if isinstance(tree, dict) else {"#text": tree}).items():
+            if not key.startswith(("#", "@")):
+                items = value if isinstance(value, list) else [value]
+                pending.extend((SubElement(node, key), item) for item in items)
+            elif isinstance(value, str) and key == "#text":
+                node.text = value
+            elif isinstance(value, str):
+                node.set(key[1:], value)
+    return root

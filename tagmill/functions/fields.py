@@ -8,35 +8,44 @@ other logic are Spark expressions over the result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import chain
 from operator import attrgetter, methodcaller
 from typing import Any, NamedTuple
 from xml.etree.ElementTree import Element
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagmill.functions import dom
+from tagmill.functions import dom, trees
+from tagmill.functions.arrays import let
 
 
 class Field(NamedTuple):
-    """A value read from an element. Parsing skips character data unless some field needs it."""
+    """A value read from an element. Parsing skips character data unless some field needs it.
+
+    `from_tree`, where a field has it, is the same value as an expression over a stored tree.
+    """
 
     data_type: T.DataType
     read: Callable[[Element], Any]
     needs_text: bool = False
+    from_tree: Callable[[Column], Column] | None = None
 
 
 NAME = Field(T.StringType(), attrgetter("tag"))
-TEXT = Field(T.StringType(), dom.own_text, needs_text=True)
-TREE = Field(T.StringType(), dom.tree_json, needs_text=True)
+TEXT = Field(T.StringType(), dom.own_text, needs_text=True, from_tree=trees.text)
+TREE = Field(T.StringType(), dom.tree_json, needs_text=True, from_tree=trees.to_json)
 ATTRIBUTES = Field(T.MapType(T.StringType(), T.StringType()), methodcaller("items"))
 ATTRIBUTE_VALUES = Field(T.ArrayType(T.StringType()), lambda element: [*element.attrib.values()])
 
 
 def attribute(name: str) -> Field:
     """An attribute's value, untrimmed; null if it is missing."""
-    return Field(T.StringType(), methodcaller("get", name))
+    from_tree = partial(trees.attribute, name=name)
+    return Field(T.StringType(), methodcaller("get", name), from_tree=from_tree)
 
 
 def first(name: str, field: Field) -> Field:
@@ -49,7 +58,37 @@ def first(name: str, field: Field) -> Field:
                 return read_child(child)
         return None
 
-    return field._replace(read=read)
+    def from_tree(tree: Column) -> Column:
+        return let(trees.child(tree, name), field.from_tree)
+
+    return field._replace(read=read, from_tree=from_tree)
+
+
+def below(names: Sequence[str], field: Field) -> Field:
+    """`field` of the element that is reached through the first child of each of the `names`."""
+    for name in reversed(names):
+        field = first(name, field)
+    return field
+
+
+def nth(name: str, position: int, field: Field) -> Field:
+    """`field` of the child at `position` among those called `name`; null if there is none."""
+    read_all = each(name, field).read
+    return field._replace(
+        read=lambda element: next(iter(read_all(element)[position:]), None),
+        from_tree=lambda tree: let(trees.child(tree, name, position), field.from_tree),
+    )
+
+
+def only(name: str, field: Field) -> Field:
+    """`field` of the child called `name`; null if there is none, or more than one."""
+    read_all = each(name, field).read
+
+    def read(element: Element) -> Any:
+        found = read_all(element)
+        return found[0] if len(found) == 1 else None
+
+    return field._replace(read=read, from_tree=lambda tree: field.from_tree(trees.at(tree, name)))
 
 
 def each(name: str | None, field: Field, under: str | None = None) -> Field:
@@ -62,7 +101,12 @@ def each(name: str | None, field: Field, under: str | None = None) -> Field:
     def read(element: Element) -> list:
         return [read_child(child) for child in element if name is None or child.tag == name]
 
-    items = Field(T.ArrayType(field.data_type), read, field.needs_text)
+    def from_tree(tree: Column) -> Column:
+        parent = tree if under is None else trees.child(tree, under)
+        children = let(parent, lambda bound: trees.items(bound, name))
+        return F.transform(children, lambda child: field.from_tree(child))
+
+    items = Field(T.ArrayType(field.data_type), read, field.needs_text, name and from_tree)
     if under is None:
         return items
     read_under = first(under, items).read
@@ -87,7 +131,11 @@ def distinct(array: Field) -> Field:
 
 def count(name: str) -> Field:
     """The number of children called `name`."""
-    return Field(T.LongType(), lambda element: sum([child.tag == name for child in element]))
+    return Field(
+        T.LongType(),
+        lambda element: sum([child.tag == name for child in element]),
+        from_tree=lambda tree: trees.item_count(tree, name),
+    )
 
 
 def group(**fields: Field) -> Field:
@@ -97,4 +145,5 @@ def group(**fields: Field) -> Field:
         T.StructType([T.StructField(name, field.data_type) for name, field in fields.items()]),
         lambda element: tuple([read(element) for read in readers]),
         any(field.needs_text for field in fields.values()),
+        lambda tree: F.struct([field.from_tree(tree).alias(n) for n, field in fields.items()]),
     )

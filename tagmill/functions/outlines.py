@@ -10,6 +10,7 @@ from xml.etree.ElementTree import Element
 
 from pyspark.sql import types as T
 
+from tagmill.functions import trees
 from tagmill.functions.dom import children_by_name, own_text, tree_json
 from tagmill.functions.fields import Field, group
 
@@ -122,3 +123,46 @@ def _read_leaves(root: Element) -> list[tuple]:
 LEAVES = Field(
     _array_of(path=_STRING, text=_STRING, items=T.ArrayType(_STRING)), _read_leaves, True
 )
+
+
+def _kind(siblings: list[Element]) -> str | None:
+    if len(siblings) != 1:
+        return "array" if siblings else None
+    [node] = siblings
+    return "object" if len(node) or node.keys() else own_text(node) and "scalar"
+
+
+def member_kind(name: str) -> Field:
+    """What the tree has under the key `name`: `object`, `array` or `scalar`; null for nothing."""
+    return Field(
+        _STRING,
+        lambda element: _kind(children_by_name(element).get(name, [])),
+        needs_text=True,
+        from_tree=lambda tree: trees.kind(trees.at(tree, name)),
+    )
+
+
+def member_json(name: str) -> Field:
+    """What the tree has under the key `name`, as JSON; null for nothing."""
+
+    def read(element: Element) -> str | None:
+        items = [tree_json(child) for child in element if child.tag == name] or [None]
+        return f"[{','.join(item or 'null' for item in items)}]" if len(items) > 1 else items[0]
+
+    return Field(_STRING, read, True, lambda tree: trees.to_json(trees.at(tree, name)))
+
+
+def members(attribute: str) -> Field:
+    """Each member of the tree: its `key` and `kind`, a scalar's `text`, an object's `attribute`."""
+
+    def read(element: Element) -> list[tuple]:
+        scalars = {f"@{name}": value for name, value in element.items()}
+        scalars["#text"] = own_text(element)
+        found = [(key, "scalar", text, None) for key, text in scalars.items() if text is not None]
+        for name, siblings in children_by_name(element).items():
+            kind, node = _kind(siblings), siblings[0]
+            text = own_text(node) if kind == "scalar" else None
+            found.append((name, kind, text, node.get(attribute) if kind == "object" else None))
+        return found
+
+    return Field(_array_of(key=_STRING, kind=_STRING, text=_STRING, attribute=_STRING), read, True)

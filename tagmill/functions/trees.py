@@ -7,6 +7,8 @@ an array if the name repeats. A path that does not resolve gives null, never an
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +29,16 @@ def at(tree: Column, *keys: str | int, as_type: str = "variant") -> Column:
 
 def from_json(json_text: Column) -> Column:
     """The tree in a JSON text; null if the text is not exactly one JSON value."""
-    # Spark stops reading after the first value, so the brackets make it look at the rest.
-    values = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit("]")))
-    return let(values, lambda parsed: F.when(at(parsed, 1).isNull(), at(parsed, 0)))
+    # Spark stops reading after the first value. Within brackets it must look at the rest, and only
+    # after exactly one value does it come to the last item, which no text can have foreseen.
+    last = uuid.uuid4().hex
+    values = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(f',"{last}"]')))
+    return let(values, lambda both: F.when(at(both, 1, as_type="string") == last, at(both, 0)))
+
+
+def to_json(tree: Column) -> Column:
+    """A tree as compact JSON with sorted keys; null for a missing or empty element."""
+    return F.nullif(F.to_json(tree), F.lit("null"))
 
 
 def child(tree: Column, name: str, position: int = 0) -> Column:

@@ -21,7 +21,7 @@ def unnest(
     return exploded if item else exploded.selectExpr(f"* EXCEPT ({array})", f"{array}.*")
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_columns_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace columns that are costly to compute, and that later steps filter on.
 
     Catalyst pushes a filter through a projection by copying the expressions it mentions, so that

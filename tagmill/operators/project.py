@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions import casts, trees
-from tagmill.functions.arrays import let
+from tagmill.functions import casts
+from tagmill.functions.fields import TEXT, TREE, Field, attribute, first, nth
+from tagmill.operators.records import read_trees, stored_columns
 
 
 class Projection(NamedTuple):
@@ -26,45 +26,53 @@ class Projection(NamedTuple):
     path: Sequence[str | int]
     data_type: str = "string"
 
+    def field(self) -> Field:
+        """The column's text, or the JSON of its subtree."""
+        field, position = TREE if self.data_type == "variant" else TEXT, 0
+        for key in reversed(self.path):
+            if isinstance(key, int):
+                position = key
+            elif key.startswith("@"):
+                field = attribute(key[1:])
+            elif key != "#text":
+                field, position = nth(key, position, field) if position else first(key, field), 0
+        return field
 
-def _resolve(tree: Column, projection: Projection) -> Column:
-    path = list(projection.path)
-    for depth, (key, following) in enumerate(zip(path, [*path[1:], None])):
-        if isinstance(key, int) or key == "#text":
-            continue
-        if key.startswith("@"):
-            return trees.attribute(tree, key[1:])
-        position = following if isinstance(following, int) else 0
-        step = partial(trees.child, name=key, position=position)
-        # A step mentions its input twice, which would double a deep path at every level.
-        tree = let(tree, step) if depth else step(tree)
-    return tree if projection.data_type == "variant" else trees.text(tree)
+
+def text_fields(projections: Sequence[Projection]) -> dict[str, Field]:
+    """The fields that hold the texts of the projected columns."""
+    unknown = {column.data_type for column in projections} - {"variant", *casts.BY_TYPE}
+    if unknown:
+        raise ValueError(f"unknown column types: {sorted(unknown)}")
+    return {column.name: column.field() for column in projections}
+
+
+def cast_texts(
+    rows: DataFrame, projections: Sequence[Projection], strict: bool = False
+) -> DataFrame:
+    """Give the columns of `text_fields` their types, and add `cast_failures`; see `project`."""
+    typed, failures = {}, F.lit(0)
+    for name, _, data_type in projections:
+        text = F.col(f"`{name}`")
+        if data_type == "variant":
+            typed[name] = F.parse_json(text)
+        elif data_type != "string":
+            failed = casts.is_uncastable(text, data_type)
+            typed[name] = casts.BY_TYPE[data_type](text)
+            failures += failed.cast("int")
+            if strict:
+                error = F.raise_error(F.concat(F.lit(f"{name} is no {data_type}: "), text))
+                typed[name] = F.when(failed, error).otherwise(typed[name])
+    return rows.withColumns({**typed, "cast_failures": failures})
 
 
 def project(
     records: DataFrame, tree: str, projections: Sequence[Projection], strict: bool = False
 ) -> DataFrame:
-    """Replace the variant column `tree` by the projected columns and `cast_failures`.
+    """Replace the stored trees in the column `tree` by the projected columns and `cast_failures`.
 
     A path that does not resolve gives null. So does a text that is no value of its type, which
     `cast_failures` counts; with `strict`, such a text fails the job instead.
     """
-    unknown = {column.data_type for column in projections} - {"variant", *casts.BY_TYPE}
-    if unknown:
-        raise ValueError(f"unknown column types: {sorted(unknown)}")
-
-    typed, failures = {}, F.lit(0)
-    for name, _, data_type in projections:
-        if data_type in ("string", "variant"):
-            continue
-        text = F.col(f"`{name}`")
-        failed = casts.is_uncastable(text, data_type)
-        typed[name] = casts.BY_TYPE[data_type](text)
-        failures += failed.cast("int")
-        if strict:
-            error = F.raise_error(F.concat(F.lit(f"{name} is no {data_type}: "), text))
-            typed[name] = F.when(failed, error).otherwise(typed[name])
-
-    others = [f"`{name}`" for name in records.columns if name != tree]
-    texts = [_resolve(F.col(tree), column).alias(column.name) for column in projections]
-    return records.select(*others, *texts).withColumns({**typed, "cast_failures": failures})
+    texts = read_trees(records, tree, **text_fields(projections)).drop(*stored_columns(tree))
+    return cast_texts(texts, projections, strict)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tagmill.functions.fields import TREE
 from tagmill.functions.outlines import LEAVES
 from tagmill.functions.strings import json_string
-from tagmill.plans.landing import rejected_files, with_reason
-from tagmill.sinks.scratch import cached
+from tagmill.operators.lateral import unnest
+from tagmill.plans.landing import with_reason
 from tagmill.sinks.tables import FLAT, REJECTED, Run
-from tagmill.sources.documents import good, parse_files
+from tagmill.sources.documents import FILE_KEY, document_column, good, parse_files
+
+# Stands for a list's item in a row's JSON, which never holds this character unescaped.
+_GAP = "\0"
 
 # Sorting by path, and then by the order of the elements, puts leaves that share a path side by
 # side with the winner last.
@@ -72,19 +75,30 @@ def load_aligned_rows(files: DataFrame, run: Run) -> DataFrame:
     those whose lists differ in length, go to the run's rejected table.
     """
 
-    def row(position: Column) -> Column:
-        def member(leaf: Column) -> Column:
-            value = F.coalesce(F.get(leaf["items"], position), json_string(leaf.text))
-            return F.concat(json_string(leaf.path), F.lit(":"), value)
-
-        return F.concat(F.lit("{"), F.array_join(F.transform("leaves", member), ","), F.lit("}"))
+    def member(leaf: Column) -> Column:
+        value = F.when(leaf["items"].isNull(), json_string(leaf.text)).otherwise(_GAP)
+        return F.concat(json_string(leaf.path), F.lit(":"), value)
 
-    lengths = F.expr("array_distinct(transform(array_compact(leaves.items), list -> size(list)))")
+    template = F.concat(F.lit("{"), F.array_join(F.transform("leaves", member), ","), F.lit("}"))
+    lists = with_leaves(files).withColumn("lists", F.array_compact("leaves.items"))
+    lists = lists.withColumn("lengths", F.expr("array_distinct(transform(lists, l -> size(l)))"))
     uneven = F.expr("IF(size(lengths) > 1, 'uneven: lists of lengths ' || string(lengths), NULL)")
-    # Rows are built before they are unnested, or each would be handed a copy of all the lists.
-    aligned = F.transform(F.expr("sequence(0, coalesce(get(lengths, 0), 1) - 1)"), row)
-    with cached(with_reason(with_leaves(files).withColumn("lengths", lengths), uneven)) as checked:
-        accepted = checked.where("reason IS NULL")
-        rows = accepted.select("file_id", F.posexplode(aligned).alias("row_pos", "row_json"))
-        run.write({FLAT: rows, REJECTED: rejected_files(checked)})
+    # Only the lists' items are zipped. The other values join each row after it is unnested, so no
+    # cell grows beyond its document. A rejected file keeps one row.
+    zipped = F.expr("""IF(reason IS NULL,
+        transform(sequence(0, coalesce(get(lengths, 0), 1) - 1), n -> transform(lists, l -> l[n])),
+        NULL)""")
+    checked = with_reason(lists, uneven).withColumns(
+        {"fragments": F.split(template, _GAP), "lists": zipped}
+    )
+    row_json = F.expr("concat_ws('', zip_with(fragments, row_items, (f, i) -> f || nvl(i, '')))")
+    rows = unnest(checked, "lists", "row_pos", "row_items", True).withColumn("row_json", row_json)
+    run.write_split(
+        rows,
+        F.when(F.col("reason").isNull(), FLAT).otherwise(REJECTED),
+        {
+            FLAT: ["file_id", "row_pos", "row_json"],
+            REJECTED: [*FILE_KEY, document_column(files), "reason"],
+        },
+    )
     return run.read(FLAT)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagmill.functions.arrays import let
 from tagmill.functions.fields import ATTRIBUTES, TEXT
+from tagmill.functions.outlines import elements
 from tagmill.plans.adhoc.flatten import leaf_value, with_leaves
-from tagmill.plans.adhoc.nodes import lineage, with_nodes
+from tagmill.plans.adhoc.nodes import lineage
+from tagmill.plans.landing import refused
 from tagmill.session import no_rows
 from tagmill.sinks.evolving import EvolvingTables
-from tagmill.sinks.scratch import cached
-from tagmill.sources.documents import good
+from tagmill.sinks.scratch import materialize
+from tagmill.sinks.tables import REJECTED
+from tagmill.sources.documents import FILE_KEY, fault_reason, parse_files
 
 WIDE_KEYS = "subject string, file_id bigint"
 LINKED_KEYS = (
@@ -24,18 +26,22 @@ LINKED_KEYS = (
 )
 
 
+def _checked(parsed: DataFrame, content: Column) -> DataFrame:
+    return parsed.select(*FILE_KEY, fault_reason().alias("reason"), "root_name", content)
+
+
 def load_wide(files: DataFrame, tables: EvolvingTables, load_name: str) -> None:
     """Add each good file as one row to the table of its root, with a column per dotted path.
 
     A list stays whole, as JSON. Paths that are new to a table become new columns, which are null in
-    the rows of earlier loads.
+    the rows of earlier loads. Bad files are listed in `<base>_rejected`. A load of the same name is
+    replaced in all tables.
     """
     values = F.map_from_arrays("leaves.path", F.transform("leaves", leaf_value))
-    rows = good(with_leaves(files)).select(
-        F.col("root_name").alias("subject"),
-        "file_id",
-        F.map_filter(values, lambda _, value: value.isNotNull()).alias("values"),
-    )
+    filled = F.map_filter(values, lambda _, value: value.isNotNull())
+    checked = materialize(_checked(with_leaves(files), filled.alias("values")), "wide-rows")
+    tables.keep(REJECTED, refused(checked, *FILE_KEY), load_name)
+    rows = checked.where("reason IS NULL").selectExpr("root_name AS subject", "file_id", "values")
     tables.load(rows, load_name)
 
 
@@ -44,12 +50,22 @@ def _subject(node: Column) -> Column:
     return F.concat_ws("/", "root_name", F.when(node.depth > 0, node.node_name))
 
 
-def _repeated_subjects(documents: DataFrame, tables: EvolvingTables) -> list[str]:
-    """The subjects that have a table, and as many of those that repeat as could still get one."""
-    repeated = F.filter("nodes", lambda node: node.sibling_pos == 1)
-    subjects = documents.select(F.explode(F.transform(repeated, _subject)).alias("subject"))
-    commonest = subjects.groupBy("subject").count().orderBy(F.desc("count"), "subject")
-    return [*tables.layout(), *[row.subject for row in commonest.take(tables.max_tables)]]
+def _file_subjects(documents: DataFrame) -> DataFrame:
+    """`(file_id, subject, repeats)` for each group of like-named siblings below a root."""
+
+    def use(node: Column) -> Column:
+        return F.struct(_subject(node).alias("subject"), (node.sibling_count > 1).alias("repeats"))
+
+    firsts = F.filter("nodes", lambda node: (node.depth > 0) & (node.sibling_pos == 0))
+    return documents.select("file_id", F.inline(F.transform(firsts, use)))
+
+
+def _with_promoted(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add `promoted`: the subjects that occur singly in a file, though they repeat somewhere."""
+    singles = _file_subjects(documents).where("NOT repeats").distinct()
+    promoted = singles.join(repeated, "subject", "left_semi").groupBy("file_id")
+    promoted = materialize(promoted.agg(F.collect_set("subject").alias("promoted")), "promoted")
+    return documents.join(promoted, "file_id", "left")
 
 
 def _place(node: Column) -> Column:
@@ -99,15 +115,16 @@ def _linked_row(node: Column) -> Column:
     )
 
 
-def _linked_rows(documents: DataFrame, subjects: Sequence[str]) -> DataFrame:
-    """A row for the root and for each element that repeats or is one of `subjects`.
+def _linked_rows(documents: DataFrame) -> DataFrame:
+    """A row for the root and for each element that repeats or is `promoted`.
 
     All other elements put their values into the nearest row around them, under paths joined with
     slashes, which no XML name contains.
     """
 
     def is_row(node: Column) -> Column:
-        return (node.depth == 0) | (node.sibling_count > 1) | _subject(node).isin(subjects)
+        promoted = F.array_contains("promoted", _subject(node)).eqNullSafe(True)
+        return (node.depth == 0) | (node.sibling_count > 1) | promoted
 
     rows = F.filter("nodes", lambda node: F.col("is_row")[node.node_no])
     return (
@@ -122,10 +139,33 @@ def load_linked(files: DataFrame, tables: EvolvingTables, load_name: str) -> Non
 
     A row is identified by `file_id` and `row_no`, and joins its parent's on `parent_row_no`. An
     element that repeats in any file gets rows in all, also where it occurs once, so lists of any
-    length and nesting load.
+    length and nesting load. Bad files are listed in `<base>_rejected`.
+
+    That holds across loads, in whatever order they come. `<base>_parsed` keeps all their elements,
+    and an earlier load is split again if it holds one that has since begun or ceased to repeat.
     """
-    with cached(with_nodes(files, node_text=TEXT, attributes=ATTRIBUTES)) as documents:
-        tables.load(_linked_rows(documents, _repeated_subjects(documents, tables)), load_name)
+    parsed = parse_files(files, nodes=elements(node_text=TEXT, attributes=ATTRIBUTES))
+    stored = tables.keep("_parsed", _checked(parsed, F.col("nodes")), load_name)
+
+    def of_load(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col("load_name") == name).drop("load_name")
+
+    tables.keep(REJECTED, refused(of_load(stored, load_name), *FILE_KEY), load_name)
+    own = _file_subjects(of_load(stored, load_name)).groupBy("subject")
+    seen = tables.keep("_subjects", own.agg(F.bool_or("repeats").alias("repeats")), load_name)
+    anywhere = F.bool_or("repeats").over(Window.partitionBy("subject"))
+    wanted = materialize(seen.withColumn("repeats", anywhere), "subjects")
+
+    def split(name: str) -> DataFrame:
+        """Write a load's rows, and only then note which subjects they treat as repeated."""
+        subjects = of_load(wanted, name)
+        documents = of_load(stored, name).where("reason IS NULL")
+        tables.load(_linked_rows(_with_promoted(documents, subjects.where("repeats"))), name)
+        return tables.keep("_split_by", subjects, name)
+
+    outdated = wanted.subtract(split(load_name)).select("load_name").distinct()
+    for earlier in outdated.collect():
+        split(earlier.load_name)
 
 
 def read_back(tables: EvolvingTables, keys: str) -> DataFrame:

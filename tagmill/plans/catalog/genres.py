@@ -38,11 +38,15 @@ def _likeliest_genres(training: DataFrame, books: DataFrame) -> DataFrame:
     priors = training.groupBy("genre").agg(F.log(F.count("*")).alias("prior"))
     bases = counts.where("word IS NULL").join(priors, "genre").select("genre", "prior", unseen)
 
+    # The join has one row per word on one side, and at most one per book on the other.
+    by_word = counts.groupBy("word").agg(F.collect_list(F.struct("genre", "count")).alias("genres"))
+    uses = _words(books, "book_id").groupBy("book_id", "word").agg(F.count("*").alias("times"))
+    bonus = F.col("times") * F.log1p(F.col("count") / _SMOOTHING)
     matches = (
-        _words(books, "book_id")
-        .join(counts, "word")
+        uses.join(materialize(by_word, "word-genres"), "word")
+        .select("book_id", "times", F.inline("genres"))
         .groupBy("book_id", "genre")
-        .agg(F.count("*").alias("hits"), F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("bonus"))
+        .agg(F.sum("times").alias("hits"), F.sum(bonus).alias("bonus"))
         .withColumn("known_words", F.max("hits").over(Window.partitionBy("book_id")))
     )
     best = F.expr("max_by(genre, struct(prior + known_words * unseen + bonus, genre))")

@@ -8,14 +8,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmill.functions import trees
 from tagmill.functions.fields import TEXT, attribute, each
 from tagmill.operators.lateral import unnest
-from tagmill.operators.project import Projection, project
+from tagmill.operators.project import Projection, cast_texts, text_fields
+from tagmill.operators.records import read_trees, stored_columns
 from tagmill.plans.catalog.books import book_records
 from tagmill.plans.landing import Landing, Load
+from tagmill.session import setting
 from tagmill.sinks.scratch import materialize
-from tagmill.sinks.tables import FLAT, Run, publish
+from tagmill.sinks.tables import FLAT, RAW, Run
 from tagmill.sources.builtin import TEXT_PIECES, own_text, read_elements
 from tagmill.sources.documents import FILE_KEY, fault_reason, open_files
 from tagmill.sources.feeds import CATALOG
@@ -34,12 +35,11 @@ def _one_or_list(texts: Column) -> Column:
 
 def flat_books(raw: DataFrame, children: Sequence[str] = FLAT_CHILDREN) -> DataFrame:
     """The id and `children` of each book in a raw table, beside its file and position."""
-    book = F.col(_BOOK)
-    texts = {name: F.transform(trees.items(book, name), trees.text) for name in children}
+    texts = {name: each(name, TEXT) for name in children}
     return (
-        raw.withColumns({"book_id": trees.attribute(book, "id"), **texts})
+        read_trees(raw, _BOOK, book_id=attribute("id"), **texts)
         .withColumns({name: _one_or_list(F.col(name)) for name in children})
-        .drop(_BOOK)
+        .drop(*stored_columns(_BOOK))
     )
 
 
@@ -75,22 +75,29 @@ def load_descriptions(
 
 
 def scan_books(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """`file_name` and the flat columns of the books in trusted XML files of any size, unsaved.
+    """`file_name` and the flat columns of the books in catalog files, by Spark's own XML reader.
 
-    Spark's own reader streams through each file record by record, and a bad file fails the job.
+    Only the root's children are books, and names count in exact case. A file that is malformed or
+    cut off, even between two books, fails the job.
     """
-    children = ", ".join(f"{name} array<struct<{TEXT_PIECES}>>" for name in FLAT_CHILDREN)
-    books = read_elements(spark, paths, CATALOG.record, f"`@id` string, {children}")
+    children = ", ".join(f"{name}: array<struct<{TEXT_PIECES}>>" for name in FLAT_CHILDREN)
+    schema = f"{CATALOG.record} array<struct<`@id`: string, {children}>>"
+    catalogs = read_elements(spark, paths, CATALOG.root, schema)
+    books = catalogs.select("file_name", F.explode("catalog.book").alias("book"))
     texts = [_one_or_list(F.transform(f"book.{name}", own_text)) for name in FLAT_CHILDREN]
     flat = books.select("file_name", "book.`@id`", *texts)
-    return flat.toDF("file_name", "book_id", *FLAT_CHILDREN)
+    # The reader looks at this setting when it runs, so the scan must happen within the block.
+    with setting(spark, "spark.sql.caseSensitive", "true"):
+        return materialize(flat.toDF("file_name", "book_id", *FLAT_CHILDREN), "scanned-books")
 
 
 def project_books(
     files: DataFrame, projections: Sequence[Projection], strict: bool = False
 ) -> DataFrame:
     """Typed columns of every book record, by `file_id` and `book_pos`; see `project`."""
-    return project(Landing(CATALOG, files).records().drop("file_path"), _BOOK, projections, strict)
+    fields = text_fields(projections)
+    texts = CATALOG.records(files, **fields).select("file_id", CATALOG.position, *fields)
+    return cast_texts(texts, projections, strict)
 
 
 def first_books(files: DataFrame, count: int = PREVIEW_SIZE) -> DataFrame:
@@ -133,7 +140,7 @@ def load_whole_batches(files: DataFrame, table: str) -> DataFrame:
     stopped_files = checked.join(stopped, "batch", "left_semi").selectExpr(
         "batch.*", *FILE_KEY, "reason IS NOT NULL AS is_bad", "reason"
     )
-    publish(spark, {table: books, f"{table}_stopped": stopped_files})
+    Run(spark, table).write({RAW: books, "_stopped": stopped_files})
 
     loaded = spark.table(table).groupBy(F.expr("struct(sender_id, arrival_day) AS batch")).count()
     return batches.join(loaded, "batch", "left").selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.casts import to_number
 from tagmill.operators.lateral import unnest
+from tagmill.operators.ranking import latest
 from tagmill.operators.timeline import Timeline, min_after, sum_before
 from tagmill.plans.catalog.books import BOOK_ORDER, HAS_ID, book_fields, book_records
 from tagmill.plans.landing import refused
@@ -18,6 +19,10 @@ from tagmill.sources.feeds import CATALOG
 
 _TRACKED = ("author", "title", "genre", "price")
 _TRACKED_SCHEMA = "author string, title string, genre string, price double"
+_VERSION_SCHEMA = (
+    f"book_id string, version_no int, {_TRACKED_SCHEMA},"
+    " valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
 
 
 def _records_and_faults(files: DataFrame) -> DataFrame:
@@ -46,11 +51,17 @@ def _merged(books: DataFrame) -> DataFrame:
 
 
 class LatestBooks(Store):
-    """One row per book id, from its latest record. Batches may come in any order, or twice."""
+    """One row per book id, from its latest record. Batches may come in any order, or twice.
+
+    A batch appends one row for each of its ids and reads nothing. Readers let the latest row win.
+    """
+
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        return _merged(rows) if table == "books" else rows.distinct()
 
     def books(self) -> DataFrame:
         """The table, with the delivery that each row came from and the id's first arrival."""
-        return self.snapshot(
+        return self.current(
             "books",
             f"book_id string, {_TRACKED_SCHEMA}, arrived_at timestamp_ntz, file_id bigint,"
             " book_pos int, first_arrived_at timestamp_ntz",
@@ -58,21 +69,13 @@ class LatestBooks(Store):
 
     def set_aside(self) -> DataFrame:
         """The bad files and the books without id of all batches."""
-        return self.appended("set_aside", "file_id bigint, book_pos int, reason string").distinct()
+        return self.current("set_aside", "file_id bigint, book_pos int, reason string")
 
     def merge(self, files: DataFrame) -> None:
         """Insert new ids, and update known ones unless their stored record is later."""
-        stored = self.books()
         with cached(_records_and_faults(files)) as records, self.commit("merge") as commit:
             batch = records.where(HAS_ID).withColumn("first_arrived_at", F.col("arrived_at"))
-            # Spark broadcasts the ids of a small batch, and then copies the other books unshuffled.
-            touched = batch.select("book_id").distinct()
-            rivals = stored.join(touched, "book_id", "left_semi")
-            merged = _merged(rivals.unionByName(batch.select(stored.columns)))
-            commit.write(
-                books=stored.join(touched, "book_id", "left_anti").unionByName(merged),
-                set_aside=refused(records, "file_id", "book_pos"),
-            )
+            commit.write(books=_merged(batch), set_aside=refused(records, "file_id", "book_pos"))
 
 
 def _continue_versions(open_versions: DataFrame, records: DataFrame) -> DataFrame:
@@ -96,22 +99,24 @@ def _continue_versions(open_versions: DataFrame, records: DataFrame) -> DataFram
 
 
 class BookHistory(Store):
-    """Every version of each book, with the span of time in which it held."""
+    """Every version of each book, with the span of time in which it held.
+
+    A batch appends only the versions that it opens or closes. A closed row replaces the open one.
+    """
+
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        return latest(rows, ["book_id", "version_no"], ["valid_to"])
 
     def versions(self) -> DataFrame:
         """The table. A book's last version is open: its `valid_to` is null."""
-        return self.snapshot(
-            "versions",
-            f"book_id string, version_no int, {_TRACKED_SCHEMA},"
-            " valid_from timestamp_ntz, valid_to timestamp_ntz",
-        )
+        return self.current("versions", _VERSION_SCHEMA)
 
     def _last_delivery_with(self, files: DataFrame) -> DataFrame:
         """The latest delivery once `files` are in. Raises unless all follow the present one."""
         delivery = F.struct(*DELIVERY_ORDER).alias("delivery")
         new = files.select(delivery)
-        last = self.snapshot("last_delivery", new.schema)
-        if self.labels() and not new.where(F.col("delivery") <= last.scalar()).isEmpty():
+        last = self.appended("last_delivery", new.schema)
+        if self.last_commit()[0] and not new.where(F.col("delivery") <= last.scalar()).isEmpty():
             raise ValueError("the history already reaches past some of these files; rebuild it")
         return last.unionByName(new).agg(F.max("delivery").alias("delivery"))
 
@@ -121,16 +126,14 @@ class BookHistory(Store):
         Only the open versions of the books in `files` are looked at again.
         """
         last_delivery = self._last_delivery_with(files)
-        stored = self.versions()
+        stored = self.appended("versions", _VERSION_SCHEMA)
         records = book_records(files, *_TRACKED).where(HAS_ID)
         records = records.withColumn("price", to_number(F.col("price")))
         with cached(records), self.commit("extend") as commit:
             touched = records.select("book_id").distinct()
-            open_versions = stored.where("valid_to IS NULL")
-            reopened = open_versions.join(touched, "book_id", "left_semi")
-            versions = (
-                stored.where("valid_to IS NOT NULL")
-                .unionByName(open_versions.join(touched, "book_id", "left_anti"))
-                .unionByName(_continue_versions(reopened, records).select(stored.columns))
-            )
-            commit.write(versions=versions, last_delivery=last_delivery)
+            known = self.condense("versions", stored.join(touched, "book_id", "left_semi"))
+            versions = _continue_versions(known.where("valid_to IS NULL"), records)
+            # Only a record has a file, so this leaves out the stored versions that stay open.
+            changed = versions.where("file_id IS NOT NULL OR valid_to IS NOT NULL")
+            commit.write(versions=changed.select(stored.columns))
+            commit.replace(last_delivery=last_delivery)

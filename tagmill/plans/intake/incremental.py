@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.fields import NAME, TREE, each
 from tagmill.operators.lateral import unnest
-from tagmill.plans.landing import with_trees
+from tagmill.operators.records import store_trees
+from tagmill.plans.landing import with_reason
 from tagmill.sinks.scratch import materialize
 from tagmill.sinks.store import Store
 from tagmill.sinks.tables import whole_variants
@@ -22,7 +23,8 @@ _LEDGER_SCHEMA = (
     " digest string"
 )
 _RAW_SCHEMA = (
-    "file_path string, root_name string, element_pos int, element variant, element_name string"
+    "file_path string, root_name string, element_pos int, element variant, element_name string,"
+    " element_json string"
 )
 
 
@@ -34,7 +36,7 @@ class IncrementalLoad(Store):
         return self.appended("ledger", _LEDGER_SCHEMA)
 
     def raw(self) -> DataFrame:
-        """Each child element of the loaded files' roots, whole."""
+        """Each child element of the loaded files' roots, as a stored tree."""
         return self.appended("raw", _RAW_SCHEMA)
 
     def report(self) -> DataFrame:
@@ -68,13 +70,13 @@ class IncrementalLoad(Store):
             names=each(None, NAME),
             records=each(None, TREE),
         )
-        files = materialize(with_trees(parsed).drop("content"), "new-files")
+        files = materialize(with_reason(parsed).drop("content"), "new-files")
         outcome = F.expr("""
             CASE WHEN reason IS NOT NULL THEN 'rejected'
                  WHEN original != file_path THEN 'duplicate' ELSE 'loaded' END""")
         files = self._with_originals(files).withColumn("outcome", outcome)
 
-        elements = unnest(files.where("outcome = 'loaded'"), "trees", "element_pos", "element")
+        elements = unnest(files.where("outcome = 'loaded'"), "records", "element_pos", "element")
         raw = elements.selectExpr(
             "file_path", "root_name", "element_pos", "element", "names[element_pos] AS element_name"
         )
@@ -86,17 +88,30 @@ class IncrementalLoad(Store):
             "reason",
             "digest",
         )
-        return {"raw": raw, "ledger": ledger}
+        return {"raw": store_trees(raw, "element"), "ledger": ledger}
 
-    def run(self, folder: str, pattern: str = EVERY_FILE, before: date | None = None) -> None:
+    def run(
+        self,
+        folder: str,
+        pattern: str = EVERY_FILE,
+        before: date | None = None,
+        arrivals: DataFrame | None = None,
+    ) -> None:
         """Handle the matching files that are not in the ledger. The others are not opened.
 
-        With `before`, files modified at or after that time wait for a later run, which keeps files
-        that are still being written out of the ledger.
+        With `before`, files that arrived at or after that time wait for a later run, which keeps
+        files that are still being written out of the ledger. A file arrived when it was last
+        modified, unless `arrivals` has an `arrived_at` for its `file_path`.
         """
-        listing = arrived(list_files(self.spark, folder, pattern), before=before)
+        listing = list_files(self.spark, folder, pattern)
+        if arrivals is not None:
+            logged = arrivals.groupBy("file_path").agg(F.min("arrived_at").alias("logged_at"))
+            listing = listing.join(logged, "file_path", "left").selectExpr(
+                "file_path", "length", "coalesce(logged_at, arrived_at) AS arrived_at"
+            )
+        listing = arrived(listing, before=before)
         new = pin(listing.join(self.ledger(), "file_path", "left_anti"))
-        run_no = len(self.labels()) + 1
+        run_no = self.last_commit()[0] + 1
         with whole_variants(self.spark), self.commit(f"run{run_no}") as commit:
             if not new.isEmpty():
                 commit.write(**self._handle(with_content(new, folder), run_no))

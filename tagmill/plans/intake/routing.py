@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.fields import NAME, TREE, each, group
 from tagmill.operators.lateral import unnest
-from tagmill.plans.landing import rejected_files, with_trees
-from tagmill.sinks.scratch import cached
+from tagmill.operators.records import store_trees, stored_columns
+from tagmill.plans.landing import with_reason
 from tagmill.sinks.tables import Run
-from tagmill.sources.documents import parse_files
+from tagmill.sources.documents import FILE_KEY, parse_files
 from tagmill.sources.feeds import FEEDS, Feed
 from tagmill.sources.folder import read_folder
 
@@ -38,23 +38,27 @@ def route_folder(run: Run, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFr
     record = _by_root({feed.root: feed.record for feed in feeds})
     records = F.filter("children", lambda child: child.tag == record).tree
     feed_name = _by_root({feed.root: feed.name for feed in feeds})
-    checked = with_trees(parsed.withColumn("records", records).drop("children"))
-
-    with cached(checked.withColumn("feed", F.when(F.col("reason").isNull(), feed_name))) as files:
-        tables = {
-            f"_{feed.name}": unnest(
-                files.where(F.col("feed") == feed.name).select("file_path", "trees"),
-                "trees",
-                feed.position,
-                feed.raw_column,
-            )
-            for feed in feeds
-        }
-        routes = files.selectExpr(
-            "file_path",
-            "coalesce(feed, IF(reason IS NULL, 'other', 'quarantine')) AS route",
-            "IF(feed IS NULL, 0L, size(trees)) AS record_count",
-            "startswith(file_path, feed || '/') IS FALSE AS misfiled",
-        )
-        run.write({**tables, QUARANTINE: rejected_files(files), ROUTES: routes})
+    checked = with_reason(parsed.withColumn("records", records).drop("children"))
+    files = checked.withColumn("feed", F.when(F.col("reason").isNull(), feed_name)).selectExpr(
+        "*",
+        "coalesce(feed, IF(reason IS NULL, 'other', 'quarantine')) AS route",
+        "IF(feed IS NULL, 0L, size(records)) AS record_count",
+        "startswith(file_path, feed || '/') IS FALSE AS misfiled",
+    )
+    # A file gives a row for its route, and then one for each record or one for the quarantine.
+    items = F.expr("IF(reason IS NULL, array_prepend(records, NULL), array(NULL, NULL))")
+    rows = unnest(files.withColumn("records", items), "records", "item", "tree")
+    rows = store_trees(rows, "tree")
+    layer = F.when(F.col("item") == 0, ROUTES).otherwise(F.concat(F.lit("_"), "route"))
+
+    columns = {
+        ROUTES: ["file_path", "route", "record_count", "misfiled"],
+        QUARANTINE: [*FILE_KEY, "content", "reason"],
+    }
+    for feed in feeds:
+        own = [feed.position, *stored_columns(feed.raw_column)]
+        values = [F.col("item") - 1, *map(F.col, stored_columns("tree"))]
+        rows = rows.withColumns(dict(zip(own, values)))
+        columns[f"_{feed.name}"] = ["file_path", *own]
+    run.write_split(rows, layer, columns)
     return run.read(ROUTES)

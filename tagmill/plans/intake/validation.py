@@ -39,7 +39,7 @@ def validate(deliveries: Mapping[Feed, DataFrame], quarantine: str) -> DataFrame
     """
     verdicts = materialize(across_feeds(deliveries, _verdicts), "verdicts")
     bad = verdicts.where("record_count IS NULL").drop("record_count")
-    publish(verdicts.sparkSession, {quarantine: bad})
+    publish(quarantine, bad)
     return verdicts.select("feed", "file_id", "verdict", "root_name", "record_count", "detail")
 
 
@@ -113,5 +113,5 @@ def _closed_records(feed: Feed, files: DataFrame) -> DataFrame:
 def salvage(deliveries: Mapping[Feed, DataFrame], table: str) -> DataFrame:
     """Replace and return `table` with the records that malformed files close before their fault."""
     records = across_feeds(deliveries, _closed_records)
-    publish(records.sparkSession, {table: records})
+    publish(table, records)
     return records.sparkSession.table(table)

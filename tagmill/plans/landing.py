@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.fields import TREE, Field, each
+from tagmill.functions.fields import TREE, Field
 from tagmill.operators.lateral import unnest
-from tagmill.sinks.scratch import cached
+from tagmill.operators.records import store_trees, stored_columns
 from tagmill.sinks.tables import RAW, REJECTED, Run
 from tagmill.sources.documents import FILE_KEY, document_column, fault_reason, parse_files
 from tagmill.sources.feeds import Feed
@@ -52,16 +52,8 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     return refused(checked, *FILE_KEY, document_column(checked))
 
 
-def with_trees(parsed: DataFrame, *refusals: Column) -> DataFrame:
-    """Turn the JSON in the array `records` into the variants `trees`; see `with_reason`."""
-    trees = parsed.withColumn("trees", F.transform("records", lambda json: F.try_parse_json(json)))
-    lost = F.expr("size(array_compact(trees)) < size(array_compact(records))")
-    unfit = F.when(lost, "oversized: a record is too large or too deep for a variant")
-    return with_reason(trees, *refusals, unfit).drop("records")
-
-
 class Landing:
-    """The raw records of a feed's files.
+    """The raw records of a feed's files; see `tagmill.operators.records` for how they are stored.
 
     `fields` of the root are there for `refusals`, each a reason to reject a well-formed file or
     null. Those named in `repeated` are also copied onto every record.
@@ -73,25 +65,22 @@ class Landing:
         files: DataFrame,
         refusals: Sequence[Column] = (),
         repeated: Sequence[str] = (),
-        **fields: Field,
+        fields: Mapping[str, Field] | None = None,
     ) -> None:
-        parsed = parse_files(files, feed.root, records=each(feed.record, TREE), **fields)
+        parsed = parse_files(files, feed.root, records=feed.for_records(TREE), **(fields or {}))
         self._feed = feed
-        self._kept = [*FILE_KEY, *repeated, "trees"]
-        self._files = feed.once_per_file(
-            with_trees(parsed, *refusals).select(*self._kept, "reason", document_column(files))
+        self._raw = [*FILE_KEY, *repeated, feed.position, *stored_columns(feed.raw_column)]
+        self._rejected = [*FILE_KEY, document_column(files), "reason"]
+        checked = with_reason(parsed, *refusals).select(
+            *self._rejected, *repeated, F.expr("IF(reason IS NULL, records, NULL) AS records")
         )
-
-    def _records(self, files: DataFrame) -> DataFrame:
-        accepted = files.where("reason IS NULL").select(self._kept)
-        return unnest(accepted, "trees", self._feed.position, self._feed.raw_column)
-
-    def records(self) -> DataFrame:
-        """One row per record of the accepted files, unsaved."""
-        return self._records(self._files)
+        # A rejected file keeps one row, without a record.
+        rows = unnest(feed.once_per_file(checked), "records", feed.position, feed.raw_column, True)
+        rows = rows.where(f"reason IS NOT NULL OR {feed.position} IS NOT NULL")
+        self._rows = store_trees(rows, feed.raw_column)
 
     def write(self, run: Run) -> DataFrame:
-        """Write the run's raw and rejected tables from one parse, and return the raw table."""
-        with cached(self._files) as files:
-            run.write({RAW: self._records(files), REJECTED: rejected_files(files)})
+        """Write the run's raw and rejected tables in one pass, and return the raw table."""
+        layer = F.when(F.col("reason").isNull(), RAW).otherwise(REJECTED)
+        run.write_split(self._rows, layer, {RAW: self._raw, REJECTED: self._rejected})
         return run.read(RAW)

@@ -124,7 +124,8 @@ class CorrectedReadings(Store):
     def compact(self) -> None:
         """Rewrite the table without the replaced sets, so that readers have none to leave out."""
         index = self._current(self._index()).drop("replaces")
-        self.restate(readings=self.readings(), sets=index)
+        with self.commit("compaction") as commit:
+            commit.replace(readings=self.readings(), sets=index)
 
 
 def restatements(files: DataFrame) -> DataFrame:

@@ -6,32 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmill.functions import trees
-from tagmill.functions.arrays import let
 from tagmill.functions.casts import wall_time
+from tagmill.functions.fields import Field, attribute, group, only
+from tagmill.functions.outlines import member_json, member_kind, members
 from tagmill.operators.lateral import flatten, unnest, with_columns_once
+from tagmill.operators.records import field_from_json, has_unfit_trees, json_column, read_trees
 from tagmill.plans.landing import Load
-from tagmill.plans.meter.layers import (
-    RAW_CHANNEL,
-    channel_id,
-    flat_layer,
-    set_trees,
-    stage_layer,
-    staged_fields,
-)
+from tagmill.plans.meter.layers import RAW_CHANNEL, STORED_SET, flat_layer, set_trees, stage_layer
 from tagmill.plans.meter.load import PREVIEW_SIZE
 from tagmill.plans.meter.measures import MEASURE_COLUMNS, staging_fault
-from tagmill.plans.meter.sets import CHANNEL
+from tagmill.plans.meter.sets import CHANNEL, DECLARED_COUNT, HEADER, each_set
 from tagmill.sinks.tables import FLAT, REJECTED, STAGE, Run, safe_name
 from tagmill.sources.deliveries import spread
 
 LANDED_SCHEMA = "run_id bigint, run_table string, channels_channel string"
 
+_RAW_JSON = json_column(RAW_CHANNEL)
+# JSON within both bounds always fits a variant: no key is too long, and no value too deep.
+_SAFE_BYTES, _SAFE_BRACKETS = 50_000, 990
+
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """A landed table as a raw layer: `run_id` and the tree, null for text that is no JSON."""
+    """A landed table as a raw layer: `run_id` and the stored tree, if the text is JSON."""
+    text = F.col("channels_channel")
+    size = F.octet_length(text)
+    brackets = size - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
+    # Testing the bounds first lets a search for unfit trees pass over most texts unparsed.
+    unfit = ((size > _SAFE_BYTES) | (brackets > _SAFE_BRACKETS)) & trees.from_json(text).isNull()
     landed = spread(spark.read.schema(LANDED_SCHEMA).parquet(path))
-    parsed = with_columns_once(landed, tree=trees.from_json(F.col("channels_channel")))
-    return parsed.selectExpr("run_id", f"tree AS {RAW_CHANNEL}")
+    landed = landed.withColumn(_RAW_JSON, F.when(unfit, text))
+    parsed = with_columns_once(landed, tree=trees.from_json(text))
+    return parsed.selectExpr("run_id", f"tree AS {RAW_CHANNEL}", _RAW_JSON)
 
 
 def expose(raw: DataFrame, name: str) -> DataFrame:
@@ -48,11 +53,12 @@ def stage_landed(raw: DataFrame, run: Run, with_subtrees: bool = True) -> Load:
 
     A `run_id` with an uncastable value stages nothing and is listed in the rejected table.
     """
-    reason = let(F.array(staged_fields(F.col(RAW_CHANNEL))), staging_fault)
-    faults = with_columns_once(raw, reason=reason).where("reason IS NOT NULL")
+    checked = read_trees(raw, RAW_CHANNEL, channel=group(**HEADER, sets=each_set(**STORED_SET)))
+    faults = with_columns_once(checked, reason=staging_fault(F.array("channel")))
+    faults = faults.where("reason IS NOT NULL")
     run.write({REJECTED: faults.groupBy("run_id").agg(F.min("reason").alias("reason"))})
     accepted = raw.join(run.read(REJECTED), "run_id", "left_anti")
-    run.write({FLAT: flat_layer(accepted, with_subtrees)})
+    run.write({FLAT: flat_layer(accepted, lean=not with_subtrees)})
     run.write({STAGE: stage_layer(run.read(FLAT), with_subtrees)})
     run.drop(FLAT)
     columns = ["run_id", "reading_startdate", "reading_enddate", *MEASURE_COLUMNS]
@@ -64,33 +70,55 @@ def deep_paths(raw: DataFrame) -> DataFrame:
 
     A key does not apply to an array, so a channel with several sets shows only its `set_kind`.
     """
-    channel = F.col(RAW_CHANNEL)
-    to_set = ("ContiguousIntervalSets", "ContiguousIntervalSet")
-    found = raw.select(
+
+    def of_set(field: Field) -> Field:
+        return only("ContiguousIntervalSets", only("ContiguousIntervalSet", field))
+
+    fields = {
+        CHANNEL: only("ChannelID", attribute("ServicePointChannelID")),
+        "set_kind": only("ContiguousIntervalSets", member_kind("ContiguousIntervalSet")),
+        "declared_count": of_set(DECLARED_COUNT),
+        "reading_kind": of_set(only("Readings", member_kind("Reading"))),
+        "reading_json": of_set(only("Readings", member_json("Reading"))),
+    }
+    return read_trees(raw, RAW_CHANNEL, **fields).select("run_id", *fields)
+
+
+def _members_from_variants(raw: DataFrame) -> DataFrame:
+    channel, member = F.col(RAW_CHANNEL), F.col("member_value")
+    channel_id = {CHANNEL: HEADER[CHANNEL].from_tree(channel)}
+    channels = with_columns_once(raw, sets=set_trees(channel), **channel_id)
+    kind = trees.kind(member)
+    return flatten(unnest(channels, "sets", "set_pos", "tree"), F.col("tree"), "member").select(
         "run_id",
-        trees.at(channel, "ChannelID", "@ServicePointChannelID", as_type="string").alias(CHANNEL),
-        trees.kind(trees.at(channel, *to_set)).alias("set_kind"),
-        trees.at(channel, *to_set, "@NumberOfReadings", as_type="string").alias("declared_count"),
-        trees.at(channel, *to_set, "Readings", "Reading").alias("reading"),
-    )
-    return found.withColumn("reading_kind", trees.kind(F.col("reading"))).selectExpr(
-        "* EXCEPT (reading)", "IF(reading_kind IS NULL, NULL, to_json(reading)) AS reading_json"
+        CHANNEL,
+        "set_pos",
+        F.col("member_key").alias("key"),
+        kind.alias("kind"),
+        F.when(kind == "scalar", trees.text(member)).alias("text"),
+        trees.attribute(member, "StartTime").alias("attribute"),
     )
 
 
+def _members_from_json(raw: DataFrame) -> DataFrame:
+    fields = group(**{CHANNEL: HEADER[CHANNEL]}, sets=each_set(members=members("StartTime")))
+    unfit = raw.where(F.isnotnull(_RAW_JSON)).withColumn("read", field_from_json(_RAW_JSON, fields))
+    sets = unnest(unfit.select("run_id", "read.*"), "sets", "set_pos")
+    return sets.select("run_id", CHANNEL, "set_pos", F.inline("members"))
+
+
 def set_members(raw: DataFrame) -> DataFrame:
     """One row per attribute or child of each set, marking the children that have a StartTime."""
-    channel, member = F.col(RAW_CHANNEL), F.col("member_value")
-    channels = with_columns_once(raw, sets=set_trees(channel), **{CHANNEL: channel_id(channel)})
-    members = flatten(unnest(channels, "sets", "set_pos", "tree"), F.col("tree"), "member")
-    kind, start = trees.kind(member), trees.attribute(member, "StartTime")
-    return members.select(
+    found = _members_from_variants(raw)
+    if has_unfit_trees(raw, RAW_CHANNEL):
+        found = found.unionByName(_members_from_json(raw))
+    return found.select(
         "run_id",
         CHANNEL,
         "set_pos",
-        "member_key",
-        F.coalesce(kind, F.lit("empty")).alias("member_kind"),
-        F.when(kind == "scalar", trees.text(member)).alias("member_text"),
-        start.isNotNull().alias("has_start"),
-        wall_time(start).alias("mon_start"),
+        F.col("key").alias("member_key"),
+        F.coalesce("kind", F.lit("empty")).alias("member_kind"),
+        F.col("text").alias("member_text"),
+        F.isnotnull("attribute").alias("has_start"),
+        wall_time(F.col("attribute")).alias("mon_start"),
     )

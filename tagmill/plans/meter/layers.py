@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.functions import trees
+from tagmill.functions.arrays import let
 from tagmill.functions.casts import wall_time
-from tagmill.operators.lateral import unnest, with_columns_once
-from tagmill.plans.meter.measures import MEASURE_BOUND, stage_measures
-from tagmill.plans.meter.sets import CHANNEL
+from tagmill.functions.fields import TREE, count, first, group
+from tagmill.functions.outlines import member_json
+from tagmill.operators.lateral import unnest
+from tagmill.operators.records import (
+    field_from_json,
+    has_unfit_trees,
+    json_column,
+    read_trees,
+    store_trees,
+    stored_columns,
+)
+from tagmill.plans.meter.measures import MEASURE_BOUND, NUMBERS, stage_measures
+from tagmill.plans.meter.sets import CHANNEL, HEADER, SPANS, each_set
 from tagmill.sources.feeds import METER
 
 RAW_CHANNEL = METER.raw_column
-SET_SUBTREES = ("contig_interval_sets", "contig_interval_set")
-READING_SUBTREES = ("readings", "reading")
+ALL_SETS = "contig_interval_sets"
+OWN_SET = "contig_interval_set"
+SUBTREES = (ALL_SETS, OWN_SET, "readings", "reading")
 
 _SPAN = "struct<`@StartTime`: string, `@EndTime`: string>"
 
 
-def channel_id(channel: Column) -> Column:
-    """The id in a channel's tree."""
-    return trees.attribute(trees.child(channel, "ChannelID"), "ServicePointChannelID")
-
-
 def _sets_subtree(channel: Column) -> Column:
     return trees.child(channel, "ContiguousIntervalSets")
 
@@ -55,58 +64,87 @@ def _numbers(reading: Column) -> Column:
     return F.flatten(F.transform(readings, attributes))
 
 
-def staged_fields(channel: Column) -> Column:
-    """What the casts look at in a channel's tree, in the form that `staging_fault` takes."""
+def _set_numbers(interval_set: Column) -> Column:
+    return let(trees.at(trees.child(interval_set, "Readings"), "Reading"), _numbers)
 
-    def of_set(interval_set: Column) -> Column:
-        reading = trees.at(trees.child(interval_set, "Readings"), "Reading")
-        return F.struct(_spans(interval_set).alias("spans"), _numbers(reading).alias("numbers"))
 
-    return F.struct(
-        trees.attribute(channel, "StartDate").alias("start_date"),
-        trees.attribute(channel, "EndDate").alias("end_date"),
-        F.transform(set_trees(channel), of_set).alias("sets"),
-    )
+# What staging reads from a set, in a form that applies to stored trees too.
+STORED_SET = {
+    "spans": SPANS._replace(from_tree=_spans),
+    "numbers": NUMBERS._replace(from_tree=_set_numbers),
+}
 
 
-def flat_layer(raw: DataFrame, with_subtrees: bool = False) -> DataFrame:
-    """One row per set: the channel's typed header beside four subtrees, from all sets inwards.
+def _typed_header(header: Mapping[str, Column] | Column) -> dict[str, Column]:
+    return {
+        "reading_startdate": wall_time(header["start_date"]),
+        "reading_enddate": wall_time(header["end_date"]),
+        "ch_timezone": header["ch_timezone"],
+        CHANNEL: header[CHANNEL],
+    }
 
-    A channel without sets keeps one row, with `set_pos` 0. The subtree of all sets stands in that
-    first row only, since repeating it grows with the square of their number. `with_subtrees`
-    repeats it anyway, for a staging layer that is to carry it.
-    """
-    channel = F.col(RAW_CHANNEL)
-    headers = raw.withColumns(
-        {
-            "reading_startdate": wall_time(trees.attribute(channel, "StartDate")),
-            "reading_enddate": wall_time(trees.attribute(channel, "EndDate")),
-            "ch_timezone": trees.attribute(channel, "TimeZone"),
-            CHANNEL: channel_id(channel),
-            "all_sets": _sets_subtree(channel),
-        }
-    ).drop(RAW_CHANNEL)
-
-    def subtrees(interval_set: Column, set_pos: Column) -> Column:
-        all_sets = F.when((set_pos == 0) | with_subtrees, F.col("all_sets"))
-        return F.struct(all_sets.alias(SET_SUBTREES[0]), interval_set.alias(SET_SUBTREES[1]))
+
+def _row_per_set(channels: DataFrame, lean: bool) -> DataFrame:
+    """Unnest `sets`, with `all_sets` beside each or, if `lean`, only beside the first."""
+
+    def subtrees(one_set: Column, set_pos: Column) -> Column:
+        all_sets = F.when((set_pos == 0) | (not lean), F.col("all_sets"))
+        return F.struct(all_sets.alias(ALL_SETS), one_set.alias(OWN_SET))
 
     at_least_one = F.expr("IF(size(sets) > 0, sets, array(NULL))")
-    sets = headers.withColumn("sets", _sets_in(F.col("all_sets"))).withColumns(
+    sets = channels.withColumns(
         {"set_count": F.size("sets").cast("long"), "sets": F.transform(at_least_one, subtrees)}
     )
     # No array is empty, but `outer` keeps Catalyst from computing each twice to make sure.
+    return unnest(sets.drop("all_sets"), "sets", "set_pos", outer=True)
+
+
+def _flat_from_variants(raw: DataFrame, lean: bool) -> DataFrame:
+    channel = F.col(RAW_CHANNEL)
+    header = _typed_header({name: field.from_tree(channel) for name, field in HEADER.items()})
+    channels = raw.withColumns({**header, "all_sets": _sets_subtree(channel)})
+    channels = channels.withColumn("sets", _sets_in(F.col("all_sets")))
     return (
-        unnest(sets.drop("all_sets"), "sets", "set_pos", outer=True)
-        .withColumn("readings", trees.child(F.col("contig_interval_set"), "Readings"))
+        _row_per_set(channels.drop(*stored_columns(RAW_CHANNEL)), lean)
+        .withColumn("readings", trees.child(F.col(OWN_SET), "Readings"))
         .withColumn("reading", trees.at(F.col("readings"), "Reading"))
+        .withColumns({json_column(name): F.lit(None).cast("string") for name in SUBTREES})
+    )
+
+
+def _flat_from_json(raw: DataFrame, lean: bool) -> DataFrame:
+    reading = first("Readings", member_json("Reading"))
+    sets = each_set(whole=TREE, readings=first("Readings", TREE), reading=reading)
+    fields = group(**HEADER, all_sets=first("ContiguousIntervalSets", TREE), sets=sets)
+    channel = F.col(RAW_CHANNEL)
+    channels = raw.withColumn(RAW_CHANNEL, field_from_json(json_column(RAW_CHANNEL), fields))
+    channels = channels.withColumns(
+        {**_typed_header(channel), "all_sets": channel["all_sets"], "sets": channel["sets"]}
+    )
+    own = F.col(OWN_SET)
+    texts = _row_per_set(channels.drop(*stored_columns(RAW_CHANNEL)), lean).withColumns(
+        {OWN_SET: own["whole"], "readings": own["readings"], "reading": own["reading"]}
     )
+    return store_trees(texts, *SUBTREES)
+
+
+def flat_layer(raw: DataFrame, lean: bool = False) -> DataFrame:
+    """One row per set: the channel's typed header beside four subtrees, from all sets inwards.
+
+    A channel without sets keeps one row, with `set_pos` 0. Repeating the subtree of all sets on
+    every row grows with the square of their number, so the `lean` form has it in the first only.
+    """
+    if not has_unfit_trees(raw, RAW_CHANNEL):
+        return _flat_from_variants(raw, lean)
+    fits = F.isnull(json_column(RAW_CHANNEL))
+    unfit = _flat_from_json(raw.where(~fits), lean)
+    return _flat_from_variants(raw.where(fits), lean).unionByName(unfit)
 
 
 def subtree_sizes(flat: DataFrame) -> DataFrame:
     """The flat layer with each set's `reading_count` in place of the subtrees."""
-    counted = flat.withColumn("reading_count", trees.item_count(F.col("reading")))
-    return counted.drop(*SET_SUBTREES, *READING_SUBTREES)
+    counted = read_trees(flat, "readings", reading_count=count("Reading"))
+    return counted.drop(*stored_columns(*SUBTREES))
 
 
 def stage_layer(
@@ -114,9 +152,9 @@ def stage_layer(
 ) -> DataFrame:
     """The measures of the flat layer beside its header; see `stage_measures`.
 
-    `with_subtrees` repeats the channel's sets and the measure's own set on every row.
+    `with_subtrees` repeats the channel's sets and the measure's own set on every row. The flat
+    layer must not be lean for that.
     """
-    sets = with_columns_once(
-        flat, spans=_spans(F.col("contig_interval_set")), numbers=_numbers(F.col("reading"))
-    ).drop(*READING_SUBTREES)
-    return stage_measures(sets if with_subtrees else sets.drop(*SET_SUBTREES), below)
+    unwanted = ("readings", "reading") if with_subtrees else SUBTREES
+    sets = read_trees(flat, OWN_SET, **STORED_SET).drop(*stored_columns(*unwanted))
+    return stage_measures(sets, below)

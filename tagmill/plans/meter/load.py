@@ -33,7 +33,7 @@ from tagmill.plans.meter.sets import (
     sets_of,
 )
 from tagmill.sinks.scratch import cached
-from tagmill.sinks.tables import FLAT, RAW, REJECTED, STAGE, Run
+from tagmill.sinks.tables import FLAT, RAW, STAGE, Run
 from tagmill.sources.documents import open_files
 from tagmill.sources.exports import PIECE_BYTES, Export, read_exports
 from tagmill.sources.feeds import METER
@@ -48,17 +48,20 @@ READINGS = "_readings"
 
 
 def write_flat_layer(run: Run, source: DataFrame | str, with_subtrees: bool = False) -> None:
-    """Bring a run as far as its flat table, doing only what earlier attempts left undone."""
-    if run.has(FLAT):
-        return
-    if not (run.has(RAW) and run.has(REJECTED)):
+    """Bring a run as far as its flat table, doing only what its attempt has left undone.
+
+    The flat table is lean, unless the staging table is to carry the subtrees. A stopped attempt's
+    flat table may be lean, so in that case it is built again from the raw one.
+    """
+    if not run.finished(RAW):
         Landing(
             METER,
             open_files(run.spark, source),
             refusals=[staging_fault(F.col("channels"))],
-            channels=METER.each_record(**CHECKED_FIELDS),
+            fields={"channels": METER.each_record(**CHECKED_FIELDS)},
         ).write(run)
-    run.write({FLAT: flat_layer(run.read(RAW), with_subtrees)})
+    if with_subtrees or not run.finished(FLAT):
+        run.write({FLAT: flat_layer(run.read(RAW), not with_subtrees)})
 
 
 def load_meters(
@@ -74,13 +77,14 @@ def load_meters(
     """Write a run's staging table, and drop its raw and flat tables once that is done.
 
     `source` is a delivery table, a folder or a file. A file that is bad or holds an uncastable
-    value goes whole to the rejected table. A run with the same time is replaced, unless `resume`
-    asks to continue it after its last finished layer. For the other options see `stage_layer`.
+    value goes whole to the rejected table. A run with the same time is replaced, and its staging
+    table stays readable until then. `resume` instead continues the run's latest attempt after its
+    last finished layer, in this or any later session. For the other options see `stage_layer`.
     """
     run = Run.stamped(spark, base, run_time)
-    if not resume:
-        run.drop(STAGE, FLAT, RAW)
-    if not run.has(STAGE):
+    if resume:
+        run.reopen()
+    if not run.finished(STAGE):
         write_flat_layer(run, source, with_subtrees)
         run.write({STAGE: stage_layer(run.read(FLAT), with_subtrees, below)})
     run.drop(RAW, FLAT)
@@ -93,19 +97,24 @@ def load_meter_folder(
     pattern: str,
     base: str = "meters",
     run_time: datetime | None = None,
+    *,
+    with_subtrees: bool = False,
+    below: float | None = MEASURE_BOUND,
 ) -> Load:
     """`load_meters` for the files of a shared folder that match a name or pattern."""
-    return load_meters(spark, read_folder(spark, folder, pattern), base, run_time)
+    files = read_folder(spark, folder, pattern)
+    return load_meters(spark, files, base, run_time, with_subtrees=with_subtrees, below=below)
 
 
-def load_channel_table(files: DataFrame, run: Run) -> DataFrame:
-    """Write a run's raw and flat tables, and return the flat one.
+def load_channel_table(files: DataFrame, run: Run, lean: bool = False) -> DataFrame:
+    """Write a run's raw and flat tables, and return the flat one; see `flat_layer`.
 
     Only a channel's dates are cast at this layer, so only they can reject a well-formed file.
     """
     refusals = [date_fault(F.col("channels"))]
-    raw = Landing(METER, files, refusals, channels=METER.each_record(**HEADER)).write(run)
-    run.write({FLAT: flat_layer(raw)})
+    fields = {"channels": METER.each_record(**HEADER)}
+    raw = Landing(METER, files, refusals, fields=fields).write(run)
+    run.write({FLAT: flat_layer(raw, lean)})
     return run.read(FLAT)
 
 

@@ -15,7 +15,7 @@ from tagmill.plans.landing import Landing, Load
 from tagmill.plans.portfolio.stocks import LISTING_FIELDS, PRICE_TEXT
 from tagmill.sinks.tables import FLAT, Run
 from tagmill.sources.builtin import TEXT_PIECES, own_text, parse_column
-from tagmill.sources.documents import IS_GOOD, open_files
+from tagmill.sources.documents import IS_GOOD, open_files, parse_files
 from tagmill.sources.feeds import PORTFOLIO
 from tagmill.sources.folder import read_folder
 
@@ -44,7 +44,7 @@ _DECLARED_NAMES = {
 
 def land_portfolios(files: DataFrame, run: Run) -> DataFrame:
     """Write and return the raw table of all good files. Nothing is cast, so any price lands."""
-    return Landing(PORTFOLIO, files, repeated=list(NAMESPACE), **NAMESPACE).write(run)
+    return Landing(PORTFOLIO, files, repeated=list(NAMESPACE), fields=NAMESPACE).write(run)
 
 
 def load_portfolios(
@@ -61,8 +61,7 @@ def load_portfolios(
         open_files(spark, source),
         refusals=[cast_fault(F.col("prices"), "double")],
         repeated=list(NAMESPACE),
-        prices=each(PORTFOLIO.record, PRICE_TEXT),
-        **NAMESPACE,
+        fields={"prices": each(PORTFOLIO.record, PRICE_TEXT), **NAMESPACE},
     ).write(run)
     run.write({FLAT: project(raw, PORTFOLIO.raw_column, _FLAT_COLUMNS).drop("cast_failures")})
     return Load(run, run.read(FLAT).select([column.name for column in _FLAT_COLUMNS]), PREVIEW_SIZE)
@@ -85,12 +84,12 @@ def declared_stocks(files: DataFrame) -> DataFrame:
 
     This is what a consumer with a fixed schema sees: undeclared names are gone. Nothing is cast.
     """
-    texts = PORTFOLIO.parse(files, records=PORTFOLIO.record_count()).where(IS_GOOD)
+    texts = parse_files(files, PORTFOLIO.root, records=PORTFOLIO.record_count()).where(IS_GOOD)
     documents = parse_column(
         texts.select("file_id", "xml_text"), "xml_text", PORTFOLIO.root, _DECLARED_SCHEMA
     )
     stocks = to_records(flatten_structs(documents), PORTFOLIO.position)
-    return rename_paths(flatten_structs(stocks), _DECLARED_NAMES).select(
+    flat = rename_paths(flatten_structs(stocks), _DECLARED_NAMES).select(
         "file_id",
         PORTFOLIO.position,
         "portfolio_namespace",
@@ -100,3 +99,5 @@ def declared_stocks(files: DataFrame) -> DataFrame:
         F.get("prices", 0)["@dt:dt"].alias("price_type"),
         own_text(F.get("prices", 0)).alias("price_text"),
     )
+    # Files that the table repeats are dropped only now, so that no document is shuffled.
+    return flat.distinct()

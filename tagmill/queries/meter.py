@@ -187,7 +187,7 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day, and estimate from those how many channels report daily and weekly."""
     table = scratch_name(spark, "channel_sketches")
-    publish(spark, {table: estimates.daily_channel_sketches(METER.read(spark, data_dir))})
+    publish(table, estimates.daily_channel_sketches(METER.read(spark, data_dir)))
     return estimates.active_channels(spark.table(table))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagmill.operators.records import tree_json
 from tagmill.plans.portfolio import holdings, load, prices
 from tagmill.queries.defaults import scratch_name, scratch_run
 from tagmill.sources.feeds import PORTFOLIO
@@ -18,11 +19,11 @@ def portfolio_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every stock whole, and return it as JSON beside its document's namespace."""
     raw = load.land_portfolios(PORTFOLIO.read(spark, data_dir), scratch_run(spark, "stocks"))
-    return raw.selectExpr(
+    return raw.select(
         "file_id",
         "stock_pos",
-        "PORTFOLIO_NAMESPACE AS portfolio_namespace",
-        "to_json(PORTFOLIO_STOCK) AS portfolio_stock",
+        raw["PORTFOLIO_NAMESPACE"].alias("portfolio_namespace"),
+        tree_json(PORTFOLIO.raw_column).alias("portfolio_stock"),
     )
 
 

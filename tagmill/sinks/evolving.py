@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,23 +16,31 @@ from tagmill.functions.strings import ascii_lower, sql_name
 from tagmill.operators.ranking import top
 from tagmill.session import side_by_side
 from tagmill.sinks.scratch import cached, materialize
-from tagmill.sinks.tables import publish, safe_name
+from tagmill.sinks.tables import RAW, Run, safe_name, sql_text, table_folder
 
 # The subject of the table that takes the rows of all subjects without a table of their own.
 OTHERS = ""
+# No catalog copes with more tables, or more columns in all. A load that needs them is refused.
+MOST_NAMES = 1_000_000
 
 _LAYOUT_SCHEMA = pa.schema(
-    {"subject": pa.string(), "name": pa.string(), "columns": pa.map_(pa.string(), pa.string())}
+    {
+        "subject": pa.string(),
+        "name": pa.string(),
+        "columns": pa.map_(pa.string(), pa.string()),
+        "loads": pa.list_(pa.string()),
+    }
 )
 _LONGEST_NAME = 80
 
 
 @dataclass
 class TableLayout:
-    """A table's name, and the name of its column for each path."""
+    """A table's name, the name of its column for each path, and the loads that wrote to it."""
 
     name: str
     columns: dict[str, str] = field(default_factory=dict)
+    loads: list[str] = field(default_factory=list)
 
     def values(self) -> Column:
         """The values in a row of the table, as the map from path to text that was loaded."""
@@ -45,10 +53,19 @@ def _short_name(text: str) -> Column:
     return F.right(sql_name(text), F.lit(_LONGEST_NAME))
 
 
-def _free_name(wanted: str, taken: Iterable[str]) -> str:
-    used = {name.lower() for name in taken}
+def _claim_name(wanted: str, taken: set[str]) -> str:
+    """A name like `wanted` that is not yet among the lower-case names `taken`, which it joins."""
     candidates = (wanted if rank == 1 else f"{wanted}__{rank}" for rank in count(1))
-    return next(name for name in candidates if name.lower() not in used)
+    name = next(name for name in candidates if name.lower() not in taken)
+    taken.add(name.lower())
+    return name
+
+
+def _all_names(named: DataFrame) -> list[Row]:
+    rows = named.take(MOST_NAMES + 1)
+    if len(rows) > MOST_NAMES:
+        raise ValueError(f"over {MOST_NAMES} tables or columns; set max_tables and max_columns")
+    return rows
 
 
 @dataclass(frozen=True)
@@ -56,57 +73,90 @@ class EvolvingTables:
     """One table `<base>__<subject>` per subject, with a string column per XML path.
 
     Rows come with a `subject`, a map `values` from path to text, and key columns. Names, once
-    given, never change; `<base>_layout` records them. A catalog cannot hold any number of tables
-    and columns, so only the commonest get their own. Nothing is lost: further paths stay in the map
-    `other_values`, and further subjects share the table `<base>_others`.
+    given, never change; `<base>_layout` records them.
+
+    Every subject and path gets its own, unless the caller asks for overflow. Beyond the commonest
+    `max_columns`, paths then stay in the map `other_values`, and beyond the commonest `max_tables`,
+    subjects share the table `<base>_others`.
     """
 
     spark: SparkSession
     base: str
-    max_tables: int = 200
-    max_columns: int = 1000
+    max_tables: int | None = None
+    max_columns: int | None = None
 
     def layout(self) -> dict[str, TableLayout]:
-        """The tables so far, by subject. There are at most `max_tables`, and that of the others."""
-        name = f"{safe_name(self.base)}_layout"
-        rows = self.spark.table(name).collect() if self.spark.catalog.tableExists(name) else []
-        return {row.subject: TableLayout(row.name, row.columns) for row in rows}
+        """The tables so far, by subject."""
+        stored = Run(self.spark, f"{self.base}_layout")
+        rows = stored.read(RAW).collect() if stored.has(RAW) else []
+        return {subject: TableLayout(*table) for subject, *table in rows}
 
     def _save(self, layout: dict[str, TableLayout]) -> None:
         entries = [{"subject": subject, **vars(table)} for subject, table in layout.items()]
         rows = self.spark.createDataFrame(pa.Table.from_pylist(entries, _LAYOUT_SCHEMA))
-        publish(self.spark, {f"{self.base}_layout": rows})
+        Run(self.spark, f"{self.base}_layout").write({RAW: rows})
 
     def _add_tables(self, layout: dict[str, TableLayout], rows: DataFrame) -> list[str]:
-        """Name tables for new subjects while there is room. Returns the subjects to write."""
-        known = F.col("subject").isin(list(layout))
-        subjects = rows.groupBy("subject").count().orderBy(known.desc(), F.desc("count"), "subject")
-        named = subjects.select("subject", ascii_lower(_short_name("subject")))
-        written = set()
-        for subject, name in named.take(self.max_tables + 1):
-            if subject not in layout and len(layout) < self.max_tables:
-                taken = [table.name for table in layout.values()]
-                layout[subject] = TableLayout(_free_name(f"{self.base}__{name}", taken))
+        """Name tables for new subjects. Returns the subjects to write."""
+        subjects = rows.groupBy("subject").count()
+        if self.max_tables is not None:
+            known = F.col("subject").isin(list(layout))
+            commonest_first = subjects.orderBy(known.desc(), F.desc("count"), "subject")
+            subjects = commonest_first.limit(max(self.max_tables, len(layout)) + 1)
+        named = subjects.select(-F.col("count"), "subject", ascii_lower(_short_name("subject")))
+        written, taken = set(), {table.name.lower() for table in layout.values()}
+        for _, subject, name in sorted(_all_names(named)):
+            if subject not in layout and (self.max_tables is None or len(layout) < self.max_tables):
+                layout[subject] = TableLayout(_claim_name(f"{self.base}__{name}", taken))
             written.add(subject if subject in layout else OTHERS)
         if OTHERS in written:
             layout.setdefault(OTHERS, TableLayout(f"{self.base}_others"))
         return sorted(written)
 
     def _add_columns(self, layout: dict[str, TableLayout], rows: DataFrame) -> None:
-        """Name columns for the commonest new paths while their tables have room."""
+        """Name columns for new paths, the commonest first."""
         paths = (
             rows.where(F.col("subject").isin(list(layout)))
             .select("subject", F.explode(F.map_keys("values")).alias("path"))
             .groupBy("subject", "path")
             .count()
         )
-        commonest = top(paths, ["subject"], [F.desc("count"), "path"], self.max_columns, "rank")
-        named = commonest.select("rank", "subject", "path", _short_name("path"))
-        reserved = [*rows.columns, "other_values", "load_name"]
-        for _, subject, path, name in sorted(named.collect()):
+        if self.max_columns is not None:
+            paths = top(paths, ["subject"], [F.desc("count"), "path"], self.max_columns, "rank")
+        named = paths.select(-F.col("count"), "subject", "path", _short_name("path"))
+        taken = defaultdict(lambda: {*map(str.lower, rows.columns), "other_values", "load_name"})
+        for subject, table in layout.items():
+            taken[subject].update(map(str.lower, table.columns.values()))
+        for _, subject, path, name in sorted(_all_names(named)):
             columns = layout[subject].columns
-            if path not in columns and len(columns) < self.max_columns:
-                columns[path] = _free_name(name, [*reserved, *columns.values()])
+            has_room = self.max_columns is None or len(columns) < self.max_columns
+            if path not in columns and has_room:
+                columns[path] = _claim_name(name, taken[subject])
+
+    def _replace_load(self, name: str, rows: DataFrame, load_name: str) -> None:
+        """Make `rows` the partition `load_name` of a table, which is created or widened to fit."""
+        schema = rows.schema.toNullable()
+        if not self.spark.catalog.tableExists(name):
+            folder = table_folder(self.spark, name)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
+                f" PARTITIONED BY (load_name string) LOCATION {sql_text(folder.uri)}"
+            )
+            if folder.has(""):
+                self.spark.catalog.recoverPartitions(name)
+        present = set(self.spark.table(name).columns)
+        if added := [column for column in schema if column.name not in present]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
+        self.spark.sql(
+            f"INSERT OVERWRITE {name} PARTITION (load_name = '{safe_name(load_name)}')"
+            " BY NAME SELECT * FROM {rows}",
+            rows=rows,
+        )
+
+    def keep(self, suffix: str, rows: DataFrame, load_name: str) -> DataFrame:
+        """Make `rows` a load's part of the side table `<base><suffix>`, and return that table."""
+        self._replace_load(self.base + suffix, rows, load_name)
+        return self.spark.table(self.base + suffix)
 
     def _write(self, table: TableLayout, rows: DataFrame, load_name: str) -> None:
         paths = ", ".join(f"'{path}'" for path in table.columns) or "''"
@@ -115,37 +165,25 @@ class EvolvingTables:
             f"map_filter(values, (path, _) -> path NOT IN ({paths})) AS other_values",
             *[f"values['{path}'] AS `{column}`" for path, column in table.columns.items()],
         )
-        schema = wide.schema.toNullable()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table.name} ({schema.toDDL()})"
-            " USING parquet PARTITIONED BY (load_name string)"
-        )
-        present = [name for name in self.spark.table(table.name).columns if name != "load_name"]
-        if added := [name for name in schema.names if name not in present]:
-            additions = StructType([schema[name] for name in added]).toDDL()
-            self.spark.sql(f"ALTER TABLE {table.name} ADD COLUMNS ({additions})")
-        in_table_order = ", ".join(f"`{name}`" for name in present + added)
-        self.spark.sql(
-            f"INSERT OVERWRITE {table.name} PARTITION (load_name = '{safe_name(load_name)}')"
-            f" SELECT {in_table_order} FROM {{wide}}",
-            wide=wide,
-        )
+        self._replace_load(table.name, wide, load_name)
 
     def load(self, rows: DataFrame, load_name: str) -> None:
-        """Add `rows` as the partition `load_name` of their tables, so a repeat doubles nothing."""
+        """Make `rows` the partition `load_name` of their tables, and clear it from all others."""
         layout = self.layout()
         with cached(rows):
             subjects = self._add_tables(layout, rows)
-            if not subjects:
-                return
             self._add_columns(layout, rows)
             # Sorted into a folder per table once, the rows are not scanned again for every table.
             subject = F.when(F.col("subject").isin(subjects), F.col("subject")).otherwise(OTHERS)
-            numbered = rows.withColumn("table_no", F.array_position(F.lit(subjects), subject))
-            by_table = materialize(numbered.hint("rebalance", "table_no"), "by-table", "table_no")
+            number = F.array_position(F.lit(list(layout)).cast("array<string>"), subject)
+            numbered = rows.withColumn("table_no", number).hint("rebalance", "table_no")
+            by_table = materialize(numbered, "by-table", "table_no")
+        for subject in subjects:
+            layout[subject].loads = sorted({*layout[subject].loads, load_name})
         self._save(layout)
         writes = [
-            partial(self._write, layout[subject], by_table.where(f"table_no = {number}"), load_name)
-            for number, subject in enumerate(subjects, 1)
+            partial(self._write, table, by_table.where(f"table_no = {number}"), load_name)
+            for number, table in enumerate(layout.values(), 1)
+            if load_name in table.loads
         ]
         side_by_side(self.spark, writes)

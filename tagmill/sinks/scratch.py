@@ -7,10 +7,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tagmill.session import setting
+from tagmill.sinks.tables import sql_text
 
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -39,8 +41,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def scratch_database(spark: SparkSession) -> str:
     """Create an empty database in the shared folder, and return its name."""
     name = f"scratch_{uuid.uuid4().hex}"
-    location = scratch_path(spark, "database").replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_text(scratch_path(spark, 'database'))}")
     return name
 
 
@@ -56,8 +57,8 @@ def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, int]:
-    """`materialize`, plus a count or sum taken while writing."""
+def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, plus an aggregate taken while writing. The sum of no rows is 0."""
     observation = Observation()
     written = materialize(rows.observe(observation, measure.alias("measure")), purpose)
     return written, observation.get["measure"] or 0

@@ -1,13 +1,15 @@
 """Parquet tables that are kept between batches and change all at once or not at all.
 
-Each batch writes its tables into a new folder and then adds a marker file. Readers ignore folders
-without the marker, so a stopped batch leaves the tables as they were, and a repeated batch can be
+A batch writes only its own rows, into a new folder, and a journal entry then lists the folders that
+make up each table. So a stopped batch leaves the tables as they were, and a repeated one can be
 recognised by its label. Nothing is overwritten or deleted. A store has one writer at a time.
+
+Once a table has `MERGE_AT` folders of one generation, they are merged into one of the next. After n
+batches a reader thus opens O(log n) folders, and a row has been rewritten O(log n) times.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,18 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagmill.session import no_rows, side_by_side
+from tagmill.storage import Journal
 
-_MARKER = "_COMMITTED"
-_COMPACTION = "compaction"
-_LABEL = re.compile(r"[\w-]+", re.ASCII)
-
-
-def _scan(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
-
-
-def _label_of(commit_name: str) -> str:
-    return commit_name.split(".")[1]
+MERGE_AT = 8
 
 
 class Commit:
@@ -37,72 +30,76 @@ class Commit:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self.schemas: dict[str, StructType] = {}
+        self.replaced: set[str] = set()
 
     def write(self, **tables: DataFrame) -> None:
-        """Add tables to the commit."""
+        """Add rows to tables."""
         writes = [
             partial(rows.write.parquet, f"{self._folder}/{table}") for table, rows in tables.items()
         ]
         side_by_side(self._spark, writes)
+        self.schemas |= {table: rows.schema for table, rows in tables.items()}
+
+    def replace(self, **tables: DataFrame) -> None:
+        """Replace tables whole."""
+        self.write(**tables)
+        self.replaced |= tables.keys()
 
-    def read(self, table: str, schema: StructType | str) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """What this commit has written to `table`."""
-        return _scan(self._spark, [f"{self._folder}/{table}"], schema)
+        return self._spark.read.schema(self.schemas[table]).parquet(f"{self._folder}/{table}")
 
 
 class Store:
-    """A folder of commits. How a table's commits combine depends on the method that reads it."""
+    """A folder of commits."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self._root = f"{self.location}/commits"
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._tables_by_commit: dict[str, set[str]] = {}
-
-    def _names_in(self, folder: str) -> set[str]:
-        path = self._path(folder)
-        if not self._files.exists(path):
-            return set()
-        return {status.getPath().getName() for status in self._files.listStatus(path)}
-
-    def _commits(self, table: str = _MARKER) -> list[str]:
-        """The names of the complete commits, oldest first; with `table`, of those that wrote it."""
-        for name in self._names_in(self._root) - self._tables_by_commit.keys():
-            content = self._names_in(f"{self._root}/{name}")
-            if _MARKER in content:
-                self._tables_by_commit[name] = content
-        return sorted(name for name, tables in self._tables_by_commit.items() if table in tables)
-
-    def labels(self) -> list[str]:
-        """The labels of the complete commits, oldest first."""
-        return [_label_of(name) for name in self._commits()]
+        self._journal = Journal(spark, f"{self.location}/journal")
+
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows that several batches added to a table, as one. A table with keys overrides this."""
+        return rows
+
+    def last_commit(self) -> tuple[int, str | None]:
+        """The number of complete commits, and the label of the last."""
+        entry = self._journal.latest()
+        return entry.get("number", 0), entry.get("label")
+
+    def _scan(self, parts: list[dict], schema: StructType | str) -> DataFrame:
+        paths = [f"{self.location}/{part['folder']}" for part in parts]
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def appended(self, table: str, schema: StructType | str) -> DataFrame:
+        """The rows that a table's folders hold."""
+        return self._scan(self._journal.latest().get("tables", {}).get(table, []), schema)
+
+    def current(self, table: str, schema: StructType | str) -> DataFrame:
+        """A table with the rows of its batches condensed."""
+        return self.condense(table, self.appended(table, schema))
+
+    def _merged(self, table: str, parts: list[dict], schema: StructType) -> list[dict]:
+        while len(parts) >= MERGE_AT and parts[-MERGE_AT]["generation"] == parts[-1]["generation"]:
+            folder = f"commits/{uuid.uuid4().hex}/{table}"
+            rows = self.condense(table, self._scan(parts[-MERGE_AT:], schema))
+            rows.write.parquet(f"{self.location}/{folder}")
+            parts[-MERGE_AT:] = [{"folder": folder, "generation": parts[-1]["generation"] + 1}]
+        return parts
 
     @contextmanager
     def commit(self, label: str) -> Iterator[Commit]:
         """Publish the tables written within the block, unless the block fails."""
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label may hold only letters, digits, _ and -: {label!r}")
-        folder = f"{self._root}/{len(self._commits()):010d}.{label}.{uuid.uuid4().hex}"
-        yield Commit(self.spark, folder)
-        self._files.create(self._path(f"{folder}/{_MARKER}")).close()
-
-    def restate(self, **tables: DataFrame) -> None:
-        """Replace appended tables whole, so that readers can pass over all earlier commits."""
-        with self.commit(_COMPACTION) as commit:
-            commit.write(**tables)
-
-    def snapshot(self, table: str, schema: StructType | str) -> DataFrame:
-        """A table that each commit replaces whole."""
-        folders = [f"{self._root}/{name}/{table}" for name in self._commits(table)[-1:]]
-        return _scan(self.spark, folders, schema)
-
-    def appended(self, table: str, schema: StructType | str) -> DataFrame:
-        """A table to which each commit adds rows."""
-        folders: list[str] = []
-        for name in self._commits(table):
-            if _label_of(name) == _COMPACTION:
-                folders.clear()
-            folders.append(f"{self._root}/{name}/{table}")
-        return _scan(self.spark, folders, schema)
+        folder = f"commits/{uuid.uuid4().hex}"
+        commit = Commit(self.spark, f"{self.location}/{folder}")
+        yield commit
+        before = self._journal.latest()
+        tables = before.get("tables", {})
+        for table, schema in commit.schemas.items():
+            kept = [] if table in commit.replaced else tables.get(table, [])
+            added = {"folder": f"{folder}/{table}", "generation": 0}
+            tables[table] = self._merged(table, [*kept, added], schema)
+        number = before.get("number", 0) + 1
+        self._journal.append({"number": number, "label": label, "tables": tables})

@@ -1,16 +1,25 @@
-"""Named tables: safe names, run stamps, and replacing a table only once its successor is whole."""
+"""Named tables that outlive their session, and are replaced only once their successor is whole.
+
+A run owns the folder of its name in its database's location. Each layer is written once, to a new
+subfolder, and the run's journal then says that this is the layer. The table in the catalog merely
+points there, so any later session can offer it again, with or without a metastore.
+"""
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagmill.session import setting, side_by_side
+from tagmill.storage import Folder, Journal
 
 # The stamp that follows the base name, and the suffixes of a run's tables.
 STAMP_FORMAT = "%m%d%Y_%H_%M_%S"
@@ -19,7 +28,7 @@ FLAT = "_flat"
 STAGE = "_stage"
 REJECTED = "_rejected"
 
-_PENDING = "_pending"
+_JOURNAL = "_journal"
 _SAFE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", re.ASCII)
 
 
@@ -30,6 +39,18 @@ def safe_name(name: str) -> str:
     return name
 
 
+def sql_text(text: str) -> str:
+    """`text` as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def table_folder(spark: SparkSession, name: str) -> Folder:
+    """The folder of that name in the location of the table's database."""
+    database, _, table = safe_name(name).rpartition(".")
+    about = spark.sql(f"DESCRIBE DATABASE `{database or spark.catalog.currentDatabase()}`")
+    return Folder(spark, f"{dict(about.collect())['Location']}/{table.lower()}")
+
+
 def whole_variants(spark: SparkSession) -> AbstractContextManager[None]:
     """Write variants as they are within the block.
 
@@ -39,34 +60,16 @@ def whole_variants(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.variant.inferShreddingSchema", "false")
 
 
-def drop(spark: SparkSession, name: str) -> None:
-    """Drop a table if it exists."""
-    spark.sql(f"DROP TABLE IF EXISTS {safe_name(name)}")
-
-
-def _replace(name: str, rows: DataFrame) -> None:
-    spark = rows.sparkSession
-    pending = safe_name(name) + _PENDING
-    # The pending table is registered before it is filled, so a later attempt can find and drop it.
-    drop(spark, pending)
-    spark.catalog.createTable(pending, source="parquet", schema=rows.schema)
-    rows.write.insertInto(pending)
-    drop(spark, name)
-    spark.sql(f"ALTER TABLE {pending} RENAME TO {name}")
-
-
-def publish(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Create or replace tables. A write that fails leaves the previous table as it was."""
-    with whole_variants(spark):
-        side_by_side(spark, [partial(_replace, name, rows) for name, rows in tables.items()])
-
-
-@dataclass(frozen=True)
 class Run:
-    """The tables of one load. They share a stamp, so other runs never touch them."""
+    """One attempt at the tables of a load. They share a stamp, so other runs never touch them."""
 
-    spark: SparkSession
-    name: str
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.name = name
+        self._folder = table_folder(spark, name)
+        self._journal = Journal(spark, f"{self._folder.uri}/{_JOURNAL}")
+        self._attempt = uuid.uuid4().hex
+        self._own_folders: set[str] = set()
 
     @classmethod
     def stamped(cls, spark: SparkSession, base: str, run_time: datetime | None = None) -> Run:
@@ -78,19 +81,108 @@ class Run:
         """The name of a layer's table."""
         return self.name + layer
 
+    def _layers(self) -> dict[str, dict]:
+        return self._journal.latest().get("layers", {})
+
     def has(self, layer: str) -> bool:
-        """Whether a layer is finished."""
-        return self.spark.catalog.tableExists(self.table(layer))
+        """Whether a layer is published, by whichever attempt."""
+        return layer in self._layers()
 
-    def read(self, layer: str) -> DataFrame:
-        """A finished layer."""
-        return self.spark.table(self.table(layer))
+    def finished(self, layer: str) -> bool:
+        """Whether this attempt has published a layer."""
+        return self._layers().get(layer, {}).get("attempt") == self._attempt
 
-    def write(self, layers: dict[str, DataFrame]) -> None:
-        """Create or replace layers."""
-        publish(self.spark, {self.table(layer): rows for layer, rows in layers.items()})
+    def reopen(self) -> Run:
+        """Offer the published layers by name in this session, and carry on the latest attempt."""
+        self._attempt = self._journal.latest().get("attempt", self._attempt)
+        for layer, stored in self._layers().items():
+            self._register(layer, stored)
+        return self
+
+    def read(self, layer: str) -> DataFrame:
+        """A published layer."""
+        stored = self._layers()[layer]
+        reader = self.spark.read.schema(StructType.fromJson(stored["schema"]))
+        return reader.parquet(f"{self._folder.uri}/{stored['folder']}")
+
+    def _register(self, layer: str, stored: dict) -> None:
+        name, columns = self.table(layer), StructType.fromJson(stored["schema"]).toDDL()
+        location = sql_text(f"{self._folder.uri}/{stored['folder']}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+
+    def _publish(self, written: Mapping[str, tuple[str, StructType]]) -> None:
+        layers = {
+            layer: {"folder": at, "schema": of.toNullable().jsonValue(), "attempt": self._attempt}
+            for layer, (at, of) in written.items()
+        }
+        self._journal.append({"attempt": self._attempt, "layers": self._layers() | layers})
+        for layer, stored in layers.items():
+            self._own_folders.add(stored["folder"])
+            self._register(layer, stored)
+
+    def write(self, layers: Mapping[str, DataFrame]) -> None:
+        """Create or replace layers, all or none."""
+        written = {layer: (uuid.uuid4().hex + layer, rows.schema) for layer, rows in layers.items()}
+        writes = [
+            partial(layers[layer].write.parquet, f"{self._folder.uri}/{folder}")
+            for layer, (folder, _) in written.items()
+        ]
+        with whole_variants(self.spark):
+            side_by_side(self.spark, writes)
+        self._publish(written)
+
+    def write_split(
+        self, rows: DataFrame, layer: Column, columns: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Create or replace layers in one pass: each row goes to the `layer` that it names.
+
+        `columns` lists the columns of each layer. Unlike several writes, this needs no cached copy.
+        """
+        folder, suffixes = uuid.uuid4().hex, list(columns)
+        owners = {name: [own for own in columns if name in columns[own]] for name in rows.columns}
+        cells = [F.when(layer.isin(own), F.col(n)).alias(n) for n, own in owners.items() if own]
+        numbered = rows.select(*cells, F.array_position(F.lit(suffixes), layer).alias("layer_no"))
+        # With a file open for each layer, a task need not sort its rows by layer first.
+        at_once = setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "64")
+        with whole_variants(self.spark), at_once:
+            numbered.write.partitionBy("layer_no").parquet(f"{self._folder.uri}/{folder}")
+        written = {
+            suffix: (f"{folder}/layer_no={number}", rows.select(*columns[suffix]).schema)
+            for number, suffix in enumerate(suffixes, 1)
+        }
+        for subfolder, _ in written.values():
+            self._folder.make(subfolder)
+        self._publish(written)
 
     def drop(self, *layers: str) -> None:
-        """Drop layers of this run that it no longer needs."""
+        """Withdraw layers. Their files are removed only if this very object wrote them."""
+        remaining = self._layers()
+        folders = {remaining.pop(layer)["folder"] for layer in layers if layer in remaining}
+        if folders:
+            self._journal.append({"attempt": self._attempt, "layers": remaining})
         for layer in layers:
-            drop(self.spark, self.table(layer))
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table(layer)}")
+        for folder in folders & self._own_folders:
+            self._folder.remove(folder)
+
+
+def publish(name: str, rows: DataFrame) -> None:
+    """Create or replace one table. A write that fails leaves the previous table as it was."""
+    Run(rows.sparkSession, name).write({RAW: rows})
+
+
+def attach(spark: SparkSession, database: str, location: str | None = None) -> list[Run]:
+    """Offer all tables stored at `location` in `database`, and return their runs.
+
+    The database is created if the session does not know it, by default in the warehouse folder.
+    Later loads into it are stored at the same location.
+    """
+    at = f"LOCATION {sql_text(Folder(spark, location).uri)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {safe_name(database)} {at}")
+    home = Folder(spark, table_folder(spark, f"{database}.any").uri.removesuffix("/any"))
+    if location and home.uri != Folder(spark, location).uri:
+        raise ValueError(f"the database {database} already exists at {home.uri}")
+    names = filter(_SAFE_NAME.fullmatch, home.names())
+    stored = [name for name in names if home.has(f"{name}/{_JOURNAL}")]
+    return [Run(spark, f"{database}.{name}").reopen() for name in stored]

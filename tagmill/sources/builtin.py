@@ -53,8 +53,3 @@ def read_elements(
 def parse_column(rows: DataFrame, column: str, root: str, schema: StructType | str) -> DataFrame:
     """Replace a column of XML texts by a struct column `root` with the content of their roots."""
     return rows.withColumn(root, F.from_xml(column, schema, _AS_WRITTEN)).drop(column)
-
-
-def to_raw(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Turn a struct column into the variant column `name`, with leading zeros and all else kept."""
-    return rows.withColumn(column, F.to_variant_object(column)).withColumnRenamed(column, name)

@@ -27,7 +27,7 @@ def open_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
         return source
     if source.rstrip("/").endswith(".parquet"):
         return read_deliveries(spark, source)
-    system, path = locate(source)
+    system, path = locate(spark, source)
     kind = system.get_file_info(path).type
     if kind == fs.FileType.NotFound:
         raise FileNotFoundError(source)

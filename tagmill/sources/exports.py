@@ -1,24 +1,26 @@
 """Reads single XML documents of any size in parallel, in pieces of bounded size.
 
-A document is cut wherever a record's start tag first appears in each stretch of bytes, and each
-piece is parsed between the root's tags. A cut can be false, inside a comment for example, but then
-the piece before it ends unfinished. Such pieces are joined to the next and parsed again. Once all
-pieces are well-formed, all cuts are true and the document is well-formed from end to end.
-
-Cuts are found in encodings that extend ASCII. A UTF-16 document is read as one piece.
+A document is cut wherever a record's start tag first appears in each stretch of bytes. Each piece
+is parsed after the document's whole prolog and between the root's tags. If all pieces are then
+well-formed, all cuts are true and the document is well-formed from end to end.
+
+Otherwise a cut may be false: within a comment, say, or a record. Each piece of such a document is
+skimmed for how it would end, however it begins, and chaining these summaries tells where every cut
+really lies. A piece that begins or ends within a comment is parsed as such, and only the pieces of
+one child of the root are joined. So no piece is parsed more than twice.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tagmill.functions.fields import Field
 from tagmill.operators.lateral import unnest
@@ -26,15 +28,18 @@ from tagmill.session import setting
 from tagmill.sinks.scratch import materialize, materialize_measured
 from tagmill.sources.documents import fault_reason, parse_files
 from tagmill.sources.feeds import Feed
-from tagmill.sources.folder import EVERY_FILE, list_files, locate, pin, with_content
+from tagmill.sources.folder import EVERY_FILE, list_files, locate, pin
+from tagmill.sources.markup import SECTIONS, MarkupFile, start_tag
 
 PIECE_BYTES = 2 << 20
 
-_PROBE_BYTES = 64 << 10
 # Spark closes an Arrow batch once it reaches this size, so large pieces go to the parser singly.
 _BATCH_BYTES = "1m"
-_DECLARATION = re.compile(rb"<\?xml\s[^>]*\?>")
-_PIECE = ("file_path", "file_length", "declaration", "offset", "length")
+# A place in a document is a section and a depth. A piece knows the place of `entry` and `exit`,
+# except at the two ends of the file. It has a `flaw` if its document is known to be bad unparsed.
+_BETWEEN_RECORDS = "named_struct('section', '', 'depth', 1L)"
+_PIECE = ["file_path", "root", "offset", "length", "entry", "exit", "flaw"]
+_MAY_BE_MISCUT = "reason IS NOT NULL AND exit IS NOT NULL"
 
 
 class Export(NamedTuple):
@@ -44,93 +49,142 @@ class Export(NamedTuple):
     refused: DataFrame
 
 
-def _find_cuts(
-    system: fs.FileSystem, base: str, record: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Move each `offset` but 0 to the first start tag of a record within its stretch, if any."""
-    name = record.encode()
-    start_tag = re.compile(b"<" + re.escape(name) + rb"[\s/>]")
+def _with_lookup(
+    rows: DataFrame, folder: str, name: str, kind: str, look: Callable[[MarkupFile, dict], object]
+) -> DataFrame:
+    """Add a column with what `look` finds in each row's file."""
+    system, base = locate(rows.sparkSession, folder)
+    added = StructField(name, DataType.fromDDL(kind))
+    arrow_type = to_arrow_type(added.dataType)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, row in enumerate(batch.to_pylist()):
+                with system.open_input_file(f"{base}/{row['file_path']}") as file:
+                    found = pa.array([look(MarkupFile(file), row)], arrow_type)
+                yield batch.slice(number, 1).append_column(name, found)
+
+    return rows.mapInArrow(look_up, StructType([*rows.schema, added]))
+
+
+def _find_root(name: str, file: MarkupFile, _row: dict) -> tuple[int | None, bytes | None]:
+    """The root's offset and, if it has the expected name, that name as the file spells it."""
+    offset = file.root_offset()
+    found = offset is not None and file.find(start_tag(name), offset, offset + file.width)
+    if not found:
+        return offset, None
+    return offset, file.read(*(offset + unit * file.width for unit in found[1].span(1)))
 
-    def first_cut(file: pa.NativeFile, start: int, end: int) -> int | None:
-        for probe in range(start, end, _PROBE_BYTES):
-            reach = min(_PROBE_BYTES, end - probe) + len(name) + 1
-            if match := start_tag.search(file.read_at(reach, probe)):
-                return probe + match.start()
-        return None
 
-    for batch in batches:
-        stretches = batch.to_pylist()
-        for row in stretches:
-            with system.open_input_file(f"{base}/{row['file_path']}") as file:
-                if start := row["offset"]:
-                    row["offset"] = first_cut(file, start, start + row["length"])
-                    declaration = _DECLARATION.match(file.read_at(256, 0))
-                    row["declaration"] = declaration[0] if declaration else b""
-        yield pa.RecordBatch.from_pylist(stretches, batch.schema)
+def _find_cut(record: str, file: MarkupFile, stretch: dict) -> int | None:
+    if not stretch["start"]:
+        return 0
+    start = max(stretch["start"], stretch["root"]["start"] + file.width)
+    found = file.find(start_tag(record), start, stretch["end"])
+    return found and found[0]
 
 
 def _cut(listing: DataFrame, folder: str, feed: Feed, piece_bytes: int) -> DataFrame:
     """Pieces that cover each listed file, and probably start at records."""
-    stretches = listing.selectExpr(
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    root = "root", "start long, name binary", partial(_find_root, feed.root)
+    files = _with_lookup(listing.repartition(cores), folder, *root)
+    # Stretches of even length do not begin in the middle of a UTF-16 code unit.
+    step = piece_bytes + piece_bytes % 2
+    stretches = files.selectExpr(
         "file_path",
+        "root",
         "length AS file_length",
-        "X'' AS declaration",
-        f"explode(sequence(0L, greatest(length - 1, 0L), {piece_bytes:d}L)) AS offset",
-    ).withColumn("length", F.expr(f"least({piece_bytes:d}L, file_length - offset)"))
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    cuts = stretches.repartition(cores, "file_path", "offset").mapInArrow(
-        partial(_find_cuts, *locate(folder), feed.record), stretches.schema.toNullable()
+        f"explode(sequence(0L, IF(root.name IS NULL, 0L, length - 1), {step:d}L)) AS start",
+    ).withColumn("end", F.least(F.col("start") + step, "file_length"))
+    cuts = _with_lookup(
+        stretches.repartition(cores), folder, "offset", "long", partial(_find_cut, feed.record)
     )
     next_cut = F.lead("offset").over(Window.partitionBy("file_path").orderBy("offset"))
-    length = F.coalesce(next_cut, "file_length") - F.col("offset")
-    return cuts.where("offset IS NOT NULL").withColumn("length", length)
+    return (
+        cuts.where("offset IS NOT NULL")
+        .withColumn("next_cut", next_cut)
+        .selectExpr(
+            "file_path",
+            "root",
+            "offset",
+            "coalesce(next_cut, file_length) - offset AS length",
+            f"IF(offset = 0, NULL, {_BETWEEN_RECORDS}) AS entry",
+            f"IF(next_cut IS NULL, NULL, {_BETWEEN_RECORDS}) AS exit",
+            "CASE WHEN root.start IS NULL THEN 'malformed: no element found'"
+            f" WHEN root.name IS NULL THEN 'wrong_root: the root is not {feed.root}' END AS flaw",
+        )
+    )
+
+
+def _as_document(file: MarkupFile, piece: dict) -> bytes | None:
+    """A piece, with what it takes to lead up to its entry and away from its exit."""
+    if piece["flaw"]:
+        return None
+    root, entry, leaving = piece["root"], piece["entry"], piece["exit"]
+    opening, closing = (file.encode(tag) + root["name"] + file.encode(">") for tag in ("<", "</"))
+    parts = [file.read(piece["offset"], piece["offset"] + piece["length"])]
+    if entry:
+        section = file.encode(entry["section"] and entry["section"] + "continued ")
+        tags = opening if entry["depth"] else opening + closing
+        parts[:0] = file.read(0, root["start"]), tags, section
+    if leaving:
+        section = file.encode(" " + SECTIONS[leaving["section"]])
+        parts += section, closing if leaving["depth"] else b""
+    return b"".join(parts)
 
 
 def _parse(
     pieces: DataFrame, folder: str, feed: Feed, fields: dict[str, Field]
 ) -> tuple[DataFrame, int]:
-    """A row for each `record` or piece without any, and the number of `unfinished` pieces."""
-    opening = F.concat("declaration", F.lit(f"<{feed.root}>".encode()))
-    opening = F.when(F.col("offset") > 0, opening).otherwise(F.lit(b""))
-    has_more = F.expr("offset + length < file_length")
-    closing = F.when(has_more, F.lit(f"</{feed.root}>".encode())).otherwise(F.lit(b""))
-    documents = with_content(pin(pieces), folder).withColumn(
-        "content", F.concat(opening, "content", closing)
-    )
-    parsed = parse_files(documents, feed.root, records=feed.each_record(**fields))
-    fails_at_end = F.col("fault_offset") >= F.length(opening) + F.col("length")
-    outcome = parsed.select(
+    """A row for each `record` or piece without any, and how many pieces fail before a cut."""
+    documents = _with_lookup(pin(pieces), folder, "content", "binary", _as_document)
+    outcome = parse_files(documents, feed.root, records=feed.each_record(**fields)).select(
         *_PIECE,
-        fault_reason().alias("reason"),
-        F.coalesce(has_more & fails_at_end, F.lit(False)).alias("unfinished"),
+        F.coalesce("flaw", fault_reason()).alias("reason"),
         F.array_size("records").alias("record_count"),
         "records",
     )
     rows = unnest(outcome, "records", "piece_pos", "record", outer=True)
     with setting(pieces.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
-        return materialize_measured(rows, "export-pieces", F.count_if("unfinished"))
+        return materialize_measured(rows, "export-pieces", F.count_if(F.expr(_MAY_BE_MISCUT)))
 
 
 def _one_per_piece(parsed: DataFrame) -> DataFrame:
     return parsed.where("piece_pos = 0 OR piece_pos IS NULL").drop("record")
 
 
-def _join_unfinished(parsed: DataFrame) -> DataFrame:
-    """Each run of unfinished pieces joined to the piece after it, with the offsets it `covers`."""
-    earlier = Window.partitionBy("file_path").orderBy("offset")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        _one_per_piece(parsed)
-        .select(*_PIECE, F.count_if(~F.col("unfinished")).over(earlier).alias("run"))
-        .groupBy("file_path", "file_length", "run")
-        .agg(
-            F.min_by("declaration", "offset").alias("declaration"),
-            F.min("offset").alias("offset"),
-            F.sum("length").alias("length"),
-            F.collect_list("offset").alias("covers"),
-        )
-        .where("size(covers) > 1")
-    )
+def _skim(file: MarkupFile, piece: dict) -> list[tuple]:
+    start, end = max(piece["offset"], piece["root"]["start"]), piece["offset"] + piece["length"]
+    return [(section, file.skim(start, end, section)) for section in SECTIONS]
+
+
+def _chain(skimmed: pa.Table) -> pa.Table:
+    """One document's pieces with their true places, joined where a cut lies within an element."""
+    settled, section, depth = [], "", 0
+    for piece in skimmed.sort_by("offset").to_pylist():
+        if depth > 1:
+            settled[-1]["length"] += piece["length"]
+        else:
+            settled.append(piece | {"entry": settled[-1]["exit"] if settled else None})
+        section, deeper = dict(piece["endings"])[section].values()
+        depth += deeper
+        settled[-1]["exit"] = piece["exit"] and {"section": section, "depth": depth}
+    if section or depth:
+        settled = [settled[0] | {"flaw": f"malformed: {section or 'a tag'} has no counterpart"}]
+    return pa.Table.from_pylist(settled, skimmed.select(_PIECE).schema)
+
+
+def _mend_cuts(parsed: DataFrame, folder: str, feed: Feed, fields: dict[str, Field]) -> DataFrame:
+    """`parsed`, with those pieces parsed again whose cuts were not what they seemed."""
+    doubted = parsed.where(_MAY_BE_MISCUT).select("file_path").distinct()
+    pieces = pin(_one_per_piece(parsed).join(doubted, "file_path", "left_semi").select(_PIECE))
+    endings = "map<string, struct<section: string, deeper: long>>"
+    skimmed = _with_lookup(pieces, folder, "endings", endings, _skim)
+    settled = materialize(skimmed.groupBy("file_path").applyInArrow(_chain, pieces.schema), "cuts")
+    again, _ = _parse(settled.subtract(pieces), folder, feed, fields)
+    outdated = materialize(pieces.subtract(settled).select("file_path", "offset"), "false-cuts")
+    return parsed.join(outdated, ["file_path", "offset"], "left_anti").unionByName(again)
 
 
 def read_exports(
@@ -143,16 +197,16 @@ def read_exports(
 ) -> Export:
     """`file_path`, `record_pos` and `fields` for each record of the matching documents.
 
-    A document that is cut off or otherwise bad is refused whole. A task holds one piece at a time:
-    `piece_bytes`, plus the record or comment that crosses its end.
+    A document that is cut off or otherwise bad is refused whole. No row depends on `piece_bytes`.
+    A task holds that much at a time, plus the prolog and whatever lies between two records' start
+    tags. The records must be the root's children.
     """
+    if feed.under:
+        raise ValueError("an export's records must be the children of its root")
     pieces = _cut(list_files(spark, folder, pattern), folder, feed, piece_bytes)
-    parsed, unfinished = _parse(pieces, folder, feed, fields)
-    while unfinished:
-        joined = materialize(_join_unfinished(parsed), "export-joins")
-        again, unfinished = _parse(joined.select(*_PIECE), folder, feed, fields)
-        covered = joined.select("file_path", F.explode("covers").alias("offset"))
-        parsed = parsed.join(covered, ["file_path", "offset"], "left_anti").unionByName(again)
+    parsed, doubts = _parse(pieces, folder, feed, fields)
+    if doubts:
+        parsed = _mend_cuts(parsed, folder, feed, fields)
 
     # One narrow row per piece passes through these windows; the records do not.
     document = Window.partitionBy("file_path")

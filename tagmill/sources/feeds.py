@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmill.functions.fields import Field, count, each, group
+from tagmill.functions.fields import Field, below, count, each, group
 from tagmill.operators.lateral import unnest
 from tagmill.sources.deliveries import read_deliveries
 from tagmill.sources.documents import FILE_KEY, good, parse_files
@@ -21,7 +21,8 @@ class Feed:
 
     A raw table has each record's index in the column `position` and its tree in `raw_column`.
     `declared` holds the dotted paths, below the root, that senders have agreed to. If a feed
-    `repeats_rows`, its delivery table may list the same file several times.
+    `repeats_rows`, its delivery table may list the same file several times. Records that lie
+    deeper than the root's children are found by way of the elements named in `under`.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Feed:
     raw_column: str = "RECORD"
     declared: tuple[str, ...] = ()
     repeats_rows: bool = False
+    under: tuple[str, ...] = ()
 
     def location(self, data_dir: str) -> str:
         """Where the feed's delivery table lies within a data folder."""
@@ -51,13 +53,17 @@ class Feed:
         """
         return self.once_per_file(parse_files(files, self.root, **fields))
 
+    def for_records(self, field: Field) -> Field:
+        """The field of the root that lists `field` of every record."""
+        return below(self.under, each(self.record, field))
+
     def each_record(self, **fields: Field) -> Field:
         """The field of the root that lists `fields` of every record."""
-        return each(self.record, group(**fields))
+        return self.for_records(group(**fields))
 
     def record_count(self) -> Field:
         """The field of the root that counts its records."""
-        return count(self.record)
+        return below(self.under, count(self.record))
 
     def records(self, files: DataFrame, **fields: Field) -> DataFrame:
         """One row per record of the good files: the file's columns, the position and `fields`."""

@@ -9,41 +9,36 @@ from __future__ import annotations
 
 import os
 import re
-from collections import deque
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tagmill.sinks.scratch import materialize_measured
+from tagmill.storage import Folder
 
 EVERY_FILE = "**"
 
 _ENTRY_SCHEMA = "file_path string, is_folder boolean, length bigint, arrived_at timestamp_ntz"
-_ENTRY_TYPE = pa.struct(
-    {
-        "file_path": pa.string(),
-        "is_folder": pa.bool_(),
-        "length": pa.int64(),
-        "arrived_at": pa.timestamp("us"),
-    }
-)
-_FOLDERS_PER_CORE = 4
+_LEVELS_PER_JOB = 4
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 4 << 20
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_OPEN = 32 << 10
 
 
-def locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds a path or URI, and the path within it."""
-    if folder.startswith("file:") or "://" not in folder:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", folder))
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder).rstrip("/"))
+def locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system on which Spark would look for a path or URI, and the path within it."""
+    uri = Folder(spark, folder).uri
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 class NamePattern:
@@ -67,52 +62,66 @@ class NamePattern:
         return (self._folders if is_folder else self._files).fullmatch(path + "/") is not None
 
 
-def _walk(
-    system: fs.FileSystem,
-    base: str,
-    pattern: NamePattern,
-    enough_folders: int | None,
-    batches: Iterator[pa.RecordBatch],
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What a folder holds. PyArrow lists a folder only whole, so a mounted one is streamed."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as found:
+            yield from (system.get_file_info(entry.path) for entry in found)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder))
+
+
+def _open_folders(
+    system: fs.FileSystem, base: str, pattern: NamePattern, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace folders by their content, until there are `enough_folders` to share among tasks."""
+    def matches(folders: list[str]) -> Iterator[tuple]:
+        for folder in folders:
+            for info in _entries(system, f"{base}/{folder}"):
+                path = (folder and folder + "/") + info.base_name
+                if pattern.admits(path, is_folder := info.type == fs.FileType.Directory):
+                    yield path, is_folder, info.size, (info.mtime_ns or 0) // 1000
+
     for batch in batches:
-        found, pending = [], deque()
-        for entry in batch.to_pylist():
-            (pending if entry["is_folder"] else found).append(tuple(entry.values()))
-        while pending and (enough_folders is None or len(pending) < enough_folders):
-            folder = pending.popleft()[0]
-            prefix = folder and folder + "/"
-            for info in system.get_file_info(fs.FileSelector(f"{base}/{folder}")):
-                path, is_folder = prefix + info.base_name, info.type == fs.FileType.Directory
-                if pattern.admits(path, is_folder):
-                    entry = (path, is_folder, info.size, (info.mtime_ns or 0) // 1000)
-                    (pending if is_folder else found).append(entry)
-            if len(found) >= _ENTRIES_PER_BATCH:
-                yield pa.RecordBatch.from_struct_array(pa.array(found, _ENTRY_TYPE))
-                found = []
-        yield pa.RecordBatch.from_struct_array(pa.array([*found, *pending], _ENTRY_TYPE))
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        found = matches(batch["file_path"].filter(batch["is_folder"]).to_pylist())
+        while page := list(islice(found, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*page)), batch.schema)
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = EVERY_FILE) -> DataFrame:
-    """`(file_path, length, arrived_at)` of the files below `folder` that match `pattern`.
+def descend(entries: DataFrame, folder: str, pattern: str, tasks: int) -> DataFrame:
+    """Replace each folder among `entries` by what it holds, with the work shared among `tasks`."""
+    opener = partial(_open_folders, *locate(entries.sparkSession, folder), NamePattern(pattern))
+    return entries.repartition(tasks).mapInArrow(opener, _ENTRY_SCHEMA)
 
-    Paths are relative to the folder, and a file arrived when it was last modified. No file is
-    opened, and folders that cannot hold a match are not entered.
-    """
+
+def _list(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, int]:
+    """A fixed listing, and the work of reading its files."""
     cores = spark.sparkContext.defaultParallelism
-    walk = partial(_walk, *locate(folder), NamePattern(pattern))
-    top = spark.range(1, numPartitions=1).selectExpr(
+    pending = spark.range(1, numPartitions=1).selectExpr(
         "'' AS file_path",
         "true AS is_folder",
-        "0L AS length",
+        "CAST(NULL AS bigint) AS length",
         "CAST(NULL AS timestamp_ntz) AS arrived_at",
     )
-    return (
-        top.mapInArrow(partial(walk, cores * _FOLDERS_PER_CORE), _ENTRY_SCHEMA)
-        .repartition(cores, "file_path")
-        .mapInArrow(partial(walk, None), _ENTRY_SCHEMA)
-        .drop("is_folder")
-    )
+    totals = F.array(F.count_if("is_folder"), F.zeroifnull(_weight()))
+    files, weight, folders, tasks = [], 0, 1, 1
+    while folders:
+        for _ in range(_LEVELS_PER_JOB):
+            pending, tasks = descend(pending, folder, pattern, tasks), cores
+        entries, (folders, more) = materialize_measured(pending, "listing", totals)
+        files.append(entries.where("NOT is_folder").drop("is_folder"))
+        pending, weight = entries.where("is_folder"), weight + more
+    return reduce(DataFrame.union, files), weight
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = EVERY_FILE) -> DataFrame:
+    """`(file_path, length, arrived_at)` of the files below `folder` that match `pattern`.
+
+    Paths are relative to the folder, and a file arrived when it was last modified. No file is
+    opened, and folders that cannot hold a match are not entered. The tree is listed level by level,
+    and the folders of each level are shared out anew.
+    """
+    return _list(spark, folder, pattern)[0]
 
 
 def _read(
@@ -122,25 +131,31 @@ def _read(
         start, size, contents = 0, 0, []
         for end, row in enumerate(batch.to_pylist(), 1):
             with system.open_input_file(f"{base}/{row['file_path']}") as file:
-                contents.append(file.read_at(row["length"], row.get("offset", 0)))
+                contents.append(file.read(row["length"]))
             size += row["length"]
             if size >= _BYTES_PER_BATCH or end == len(batch):
                 yield batch[start:end].append_column("content", pa.array(contents, pa.binary()))
                 start, size, contents = end, 0, []
 
 
+def _weight() -> Column:
+    return F.sum(F.col("length") + _BYTES_PER_OPEN)
+
+
+def _share_out(listing: DataFrame, weight: int) -> DataFrame:
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(weight // _BYTES_PER_TASK, cores))
+
+
 def pin(listing: DataFrame) -> DataFrame:
     """Fix a listing, so that retried tasks see the same files, and share it out by size."""
-    weight = F.sum(F.col("length") + _BYTES_PER_OPEN)
-    pinned, size = materialize_measured(listing, "listing", weight)
-    tasks = max(size // _BYTES_PER_TASK, listing.sparkSession.sparkContext.defaultParallelism)
-    return pinned.repartition(tasks)
+    return _share_out(*materialize_measured(listing, "listing", _weight()))
 
 
 def with_content(listing: DataFrame, folder: str) -> DataFrame:
-    """Add `content`: `length` bytes of each listed file, from `offset` if there is that column."""
+    """Add `content`: the `length` bytes that each file had when it was listed."""
     schema = StructType([*listing.schema, StructField("content", BinaryType())])
-    return listing.mapInArrow(partial(_read, *locate(folder)), schema)
+    return listing.mapInArrow(partial(_read, *locate(listing.sparkSession, folder)), schema)
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = EVERY_FILE) -> DataFrame:
@@ -148,7 +163,7 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = EVERY_FILE) ->
 
     `file_id` is a hash of the path, and the sender is unknown.
     """
-    return with_content(pin(list_files(spark, folder, pattern)), folder).selectExpr(
+    return with_content(_share_out(*_list(spark, folder, pattern)), folder).selectExpr(
         "xxhash64(file_path) AS file_id",
         "CAST(NULL AS bigint) AS sender_id",
         "file_path",

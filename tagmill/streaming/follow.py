@@ -26,7 +26,7 @@ def follow(
 
     def once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        if label in store.labels():
+        if label == store.last_commit()[1]:
             # The batch was published just before a stop. It runs again only to advance the state.
             batch.write.format("noop").mode("append").save()
             return
@@ -44,8 +44,11 @@ def follow(
 
 
 def follow_totals(totals: DataFrame, store: Store, table: str, every: str | None) -> StreamingQuery:
-    """`follow` for a streaming aggregate, whose rows replace `table` after each batch."""
-    return follow(totals, store, lambda rows, to: to.write(**{table: rows}), every, "complete")
+    """`follow` for a streaming aggregate. Each batch adds to `table` just the rows that it changed.
+
+    The store's `condense` must let the last row of each key win.
+    """
+    return follow(totals, store, lambda rows, to: to.write(**{table: rows}), every, "update")
 
 
 def _is_first_in_batch(keys: pd.Series) -> pd.Series:

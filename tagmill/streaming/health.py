@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagmill.functions.clock import to_time
+from tagmill.operators.ranking import latest
 from tagmill.sinks.store import Store
 from tagmill.sources.deliveries import arrival_hour
 from tagmill.sources.documents import FILE_KEY, parse_files
@@ -31,9 +32,12 @@ def _file_sizes(feed: Feed, files: DataFrame) -> DataFrame:
 class FeedHealth(Store):
     """Files, bad files, records and bytes per feed and hour of arrival."""
 
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        return latest(rows, ["feed", "hour_start"], ["file_count"])
+
     def hours(self) -> DataFrame:
         """The counts so far."""
-        return self.snapshot(
+        return self.current(
             "hours",
             "feed string, hour_start timestamp_ntz, file_count bigint, bad_files bigint,"
             " record_count bigint, byte_count bigint",

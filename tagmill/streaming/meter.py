@@ -33,7 +33,7 @@ from tagmill.plans.meter.sets import (
 from tagmill.sinks.scratch import cached
 from tagmill.sinks.store import Commit, Store
 from tagmill.sources.feeds import METER
-from tagmill.streaming.follow import follow
+from tagmill.streaming.follow import follow, follow_totals
 
 
 class MeterStage(Store):
@@ -73,11 +73,15 @@ class CorrectedUsage(Store):
     """Daily totals of drawn energy per time zone label, in which a correction replaces its set.
 
     A batch appends a summary of each of its sets. It then totals afresh the UTC days on which they
-    start, so taking a set back leaves no error behind, as subtracting its doubles would.
+    start, so taking a set back leaves no error behind, as subtracting its doubles would. Merging
+    the summaries of many batches drops the replaced sets and gives each day files of its own.
     """
 
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        return latest(rows, SET_KEY, SET_ORDER).orderBy("utc_day", *SET_KEY)
+
     def _subtotals(self) -> DataFrame:
-        return self.snapshot(
+        return self.appended(
             "subtotals",
             "utc_day date, ch_timezone string, period_day date,"
             " set_count bigint, reading_count bigint, usage_kwh double",
@@ -102,7 +106,7 @@ class CorrectedUsage(Store):
         )
         # Sorted by day, the row groups of other days are skipped when a later batch looks back.
         commit.write(sets=summaries.sortWithinPartitions("utc_day"))
-        batch = commit.read("sets", summaries.schema)
+        batch = commit.read("sets")
         touched = F.col("utc_day").isin(batch.agg(F.collect_set("utc_day")).first()[0])
 
         sets = self.appended("sets", summaries.schema).unionByName(batch).where(touched)
@@ -116,7 +120,7 @@ class CorrectedUsage(Store):
                 F.sum("usage_kwh").alias("usage_kwh"),
             )
         )
-        commit.write(subtotals=self._subtotals().where(~touched).unionByName(renewed))
+        commit.replace(subtotals=self._subtotals().where(~touched).unionByName(renewed))
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of meter files; see `follow`."""
@@ -127,7 +131,8 @@ class SenderSessions(Store):
     """Each sender's stretches of delivery, which a silence longer than `gap` separates.
 
     The stream's state holds one summary per sender and slice of time as long as the gap, so a busy
-    sender costs no more than a quiet one. Files within a slice always belong to one session.
+    sender costs no more than a quiet one. Files within a slice always belong to one session. A
+    batch stores the slices that it changed, and readers string them into sessions.
     """
 
     def __init__(
@@ -136,15 +141,16 @@ class SenderSessions(Store):
         super().__init__(spark, location)
         self.gap = gap
 
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        return latest(rows, ["sender_id", "slice"], ["files"])
+
     def sessions(self) -> DataFrame:
         """The sessions so far, the open ones included."""
-        return self.snapshot(
-            "sessions",
-            "sender_id bigint, session_start timestamp_ntz, last_arrived_at timestamp_ntz,"
-            " file_count bigint, channel_count bigint",
+        slices = self.current(
+            "slices",
+            "sender_id bigint, slice bigint, first timestamp_ntz, last timestamp_ntz,"
+            " files bigint, channels bigint",
         )
-
-    def _publish(self, slices: DataFrame, commit: Commit) -> None:
         in_order = Window.partitionBy("sender_id").orderBy("first")
         silence = F.col("first") - F.lag("last").over(in_order)
         sessions = (
@@ -158,7 +164,7 @@ class SenderSessions(Store):
                 F.sum("channels").alias("channel_count"),
             )
         )
-        commit.write(sessions=sessions.drop("session_no"))
+        return sessions.drop("session_no")
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of meter files; see `follow`. Bad files are signs of life too."""
@@ -170,4 +176,4 @@ class SenderSessions(Store):
             F.count("*").alias("files"),
             F.sum(F.zeroifnull("records")).alias("channels"),
         )
-        return follow(slices, self, self._publish, every, "complete")
+        return follow_totals(slices, self, "slices", every)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tagmill.operators.ranking import latest
 from tagmill.plans.portfolio.prices import latest_prices
+from tagmill.plans.portfolio.stocks import LISTING
 from tagmill.sinks.store import Store
 from tagmill.streaming.follow import follow_totals, thin_copies
 
@@ -13,9 +15,12 @@ from tagmill.streaming.follow import follow_totals, thin_copies
 class LatestPrices(Store):
     """The price table. The stream's state holds the files seen and one row per listing."""
 
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        return latest(rows, LISTING, ["quote_count"])
+
     def prices(self) -> DataFrame:
         """Each listing's latest quote, with the range and the number of all its quotes."""
-        return self.snapshot(
+        return self.current(
             "prices",
             "exchange string, symbol string, price double, file_id bigint,"
             " arrived_at timestamp_ntz, low_price double, high_price double, quote_count bigint",
