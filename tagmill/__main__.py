@@ -1,22 +1,32 @@
-"""Command line: `python -m tagmill load ...` and `python -m tagmill query ...`."""
+"""Command line: `python -m tagmill load | tables | sql | query`."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagmill.plans.catalog.load import load_catalog
+from tagmill.plans.inventory import inventory
+from tagmill.plans.mapped import FeedMapping, load_mapped
 from tagmill.plans.meter.load import load_meters
 from tagmill.plans.portfolio.load import load_portfolios
 from tagmill.queries import adhoc, catalog, intake, meter, portfolio
 from tagmill.session import build_session
+from tagmill.sinks.tables import Run, attach
 from tagmill.sources.folder import read_folder
 
-_LOADS = {"catalog": load_catalog, "portfolio": load_portfolios, "meter": load_meters}
+_LOADS = {
+    "catalog": load_catalog,
+    "portfolio": load_portfolios,
+    "meter": load_meters,
+    "mapped": load_mapped,
+}
 
 
 def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -28,18 +38,40 @@ def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _open_database(spark: SparkSession, location: str | None, database: str = "") -> list[Run]:
+    """Make the tables at `location`, or else in the warehouse folder, those that names refer to."""
+    database = database or ("stored" if location else spark.catalog.currentDatabase())
+    runs = attach(spark, database, location)
+    spark.catalog.setCurrentDatabase(database)
+    return runs
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.resume and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        raise SystemExit("--resume needs a metastore that remembers the stopped run's tables")
+    database = options.base.rpartition(".")[0]
+    if options.location or database and not spark.catalog.databaseExists(database):
+        _open_database(spark, options.location, database)
     source = options.source
     if options.pattern:
         source = read_folder(spark, source, options.pattern)
-    resume = {"resume": True} if options.resume else {}
-    load = _LOADS[options.feed](spark, source, options.base, options.run_time, **resume)
+    extra = {name: True for name in ("resume", "with_subtrees") if getattr(options, name, False)}
+    if "mapping" in options:
+        extra["mapping"] = FeedMapping.from_dict(json.loads(options.mapping.read_text()))
+    load = options.load(spark, source, options.base, options.run_time, **extra)
     load.preview().show(truncate=False)
     print(f"loaded {load.run.name}; {load.rejected().count()} files set aside")
 
 
+def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    listed = inventory(spark, _open_database(spark, options.location))
+    for table in listed.orderBy("base_name", "run_time", "layer").toLocalIterator():
+        print(f"{table.table_name}\t{table.row_count}\t{'latest' if table.is_latest else ''}")
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    _open_database(spark, options.location)
+    spark.sql(options.text).show(truncate=False)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = _queries()[options.name](spark, options.data_dir)
     if options.output:
@@ -52,20 +84,37 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tagmill", description="Turns XML into tables on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="load a feed into run-stamped tables")
-    load.add_argument("feed", choices=_LOADS)
-    load.add_argument("source", help="an XML file, a folder, or a .parquet delivery table")
-    load.add_argument("base", help="base name of the tables, as table or database.table")
-    load.add_argument("--pattern", help="load only the folder's files that match, as in */*.xml")
-    load.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
-    load.add_argument("--resume", action="store_true", help="continue a stopped meter run")
-    load.set_defaults(run=_load)
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--location", help="folder of the tables; default: Spark's warehouse")
+
+    loads = commands.add_parser("load", help="load a feed into run-stamped tables")
+    feeds = loads.add_subparsers(required=True)
+    for feed, function in _LOADS.items():
+        load = feeds.add_parser(feed, parents=[stored])
+        load.add_argument("source", help="an XML file, a folder, or a .parquet delivery table")
+        load.add_argument("base", help="base name of the tables, as table or database.table")
+        load.add_argument("--pattern", help="load only the files that match, as in */*.xml")
+        load.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
+        if feed in ("meter", "mapped"):
+            load.add_argument("--resume", action="store_true", help="continue a stopped run")
+        if feed == "meter":
+            load.add_argument("--with-subtrees", action="store_true", help="stage the sets' trees")
+        if feed == "mapped":
+            load.add_argument("--mapping", type=Path, required=True, help="a JSON file")
+        load.set_defaults(run=_load, load=function)
+
+    tables = commands.add_parser("tables", parents=[stored], help="list the stored tables")
+    tables.set_defaults(run=_tables)
+
+    sql = commands.add_parser("sql", parents=[stored], help="query the stored tables by name")
+    sql.add_argument("text")
+    sql.set_defaults(run=_sql)
 
     query = commands.add_parser("query", help="run a ready-made query over a data folder")
     query.add_argument("name", choices=sorted(_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the result as Parquet to this new folder")
-    query.set_defaults(run=_query, resume=False)
+    query.set_defaults(run=_query)
     return parser
 
 
@@ -73,8 +122,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.resume and (options.feed != "meter" or not options.run_time):
-        parser.error("--resume needs the meter feed and the --run-time of the stopped run")
+    if getattr(options, "resume", False) and not options.run_time:
+        parser.error("--resume needs the --run-time of the stopped run")
     options.run(build_session(), options)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmill.plans.adhoc import discovery, flatten, load, nodes
+from tagmill.plans.mapped import FeedMapping, load_mapped
 from tagmill.queries.defaults import MIDPOINT, scratch_name, scratch_run
 from tagmill.sinks.evolving import EvolvingTables
 from tagmill.sources.deliveries import arrived, read_deliveries
@@ -18,6 +19,33 @@ RENAMES = {
     "quotes.@exchange": "EXCHANGE_NAME",
     "catalog.book": "CATALOG_BOOK",
 }
+# Book exports: a header, and books that may include further books.
+EXPORT_MAPPING = {
+    "root": "export",
+    "columns": [
+        {"name": "created_at", "path": ["header", "created"], "data_type": "timestamp_ntz"},
+        {"name": "office_code", "path": ["header", "origin", "office", "code"]},
+    ],
+    "levels": [
+        {
+            "path": ["body", "book"],
+            "position": "book_pos",
+            "columns": [
+                {"name": "book_id", "path": ["@id"]},
+                {"name": "title", "path": ["title"]},
+                {"name": "price", "path": ["price"], "data_type": "double"},
+            ],
+        },
+        {
+            "path": ["includes", "book"],
+            "position": "item_pos",
+            "columns": [
+                {"name": "item_id", "path": ["@id"]},
+                {"name": "item_price", "path": ["price"], "data_type": "double"},
+            ],
+        },
+    ],
+}
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +116,11 @@ def any_xml_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "* EXCEPT (values)",
         "to_json(map_from_entries(sort_array(map_entries(values)))) AS row_json",
     )
+
+
+def mapped_feed_load(
+    spark: SparkSession, data_dir: str, mapping: Mapping = EXPORT_MAPPING
+) -> DataFrame:
+    """Load the documents that a mapping describes, and return their staging table."""
+    files, base = _files(spark, data_dir), scratch_name(spark, "mapped")
+    return load_mapped(spark, files, base, mapping=FeedMapping.from_dict(mapping)).rows

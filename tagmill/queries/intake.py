@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date
+import uuid
+from collections.abc import Callable
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagmill.plans.catalog.load import load_catalog
 from tagmill.plans.intake import profiles, validation
+from tagmill.plans.inventory import inventory
+from tagmill.plans.meter.load import load_meters, write_flat_layer
+from tagmill.plans.portfolio.load import load_portfolios
 from tagmill.queries.defaults import MIDPOINT, scratch_name
-from tagmill.sources.feeds import METER, PORTFOLIO, read_feeds
+from tagmill.session import side_by_side
+from tagmill.sinks.scratch import scratch_path
+from tagmill.sinks.tables import Run, attach
+from tagmill.sources.deliveries import arrived
+from tagmill.sources.feeds import CATALOG, METER, PORTFOLIO, Feed, read_feeds
+
+FIRST_RUN = datetime(2024, 11, 4, 6, 5, 9)
+SECOND_RUN = datetime(2025, 1, 2, 18)
 
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +53,42 @@ def schema_drift(spark: SparkSession, data_dir: str, since: date = MIDPOINT) ->
 def approx_path_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different values each path holds, estimated."""
     return profiles.path_cardinalities(read_feeds(spark, data_dir))
+
+
+def _fresh_session(spark: SparkSession, location: str) -> tuple[SparkSession, list[Run]]:
+    """A session whose current database has never seen `location`, and the runs it finds there."""
+    session, database = spark.newSession(), f"stored_{uuid.uuid4().hex}"
+    runs = attach(session, database, location)
+    session.catalog.setCurrentDatabase(database)
+    return session, runs
+
+
+def stored_run_inventory(spark: SparkSession, data_dir: str, split: date = MIDPOINT) -> DataFrame:
+    """Load each feed twice into one location, and list what later sessions leave and find there.
+
+    The second meter run stops after its flat table. A fresh session finishes it, and replaces the
+    first catalog run by one of all files.
+    """
+    location = scratch_path(spark, "stored-runs")
+
+    def stop_after_flat(session: SparkSession, files: DataFrame, base: str, time: datetime) -> None:
+        write_flat_layer(Run.stamped(session, base, time), files)
+
+    def load_twice(session: SparkSession, feed: Feed, base: str, *loads: Callable) -> None:
+        files = feed.read(session, data_dir)
+        loads[0](session, arrived(files, before=split), base, FIRST_RUN)
+        loads[-1](session, arrived(files, since=split), base, SECOND_RUN)
+
+    feeds = [
+        (CATALOG, "books", load_catalog),
+        (PORTFOLIO, "stocks", load_portfolios),
+        (METER, "meter_in", load_meters, stop_after_flat),
+    ]
+    jobs = [partial(load_twice, _fresh_session(spark, location)[0], *feed) for feed in feeds]
+    side_by_side(spark, jobs)
+
+    later, _ = _fresh_session(spark, location)
+    meters = arrived(METER.read(later, data_dir), since=split)
+    load_meters(later, meters, "meter_in", SECOND_RUN, resume=True)
+    load_catalog(later, CATALOG.location(data_dir), "books", FIRST_RUN)
+    return inventory(*_fresh_session(spark, location))
