@@ -3,7 +3,17 @@
 import re
 from collections import Counter, defaultdict
 
-from tests.brute_force.documents import all_files, as_json, day, good_files, grouped, number, time
+from tests.brute_force.documents import (
+    Node,
+    all_files,
+    as_json,
+    day,
+    good_files,
+    grouped,
+    number,
+    time,
+    wall,
+)
 
 RENAMES = {
     "export.body.book.@id": "BOOK_ID",
@@ -119,3 +129,21 @@ def path_column_names(data_dir):
     for base, paths in bases.items():
         for rank, path in enumerate(paths, 1):
             yield path, base if rank == 1 else f"{base}__{rank}", counts[path]
+
+
+def mapped_feed_load(data_dir):
+    for file in good_files(data_dir, "adhoc"):
+        header, rows, prices = file.root.one("header"), [], []
+        created, office = header.one("created").text, header.one("origin").one("office").one("code")
+        for book_pos, book in enumerate(file.root.one("body").all("book")):
+            items = list(enumerate(book.one("includes").all("book")))
+            for item_pos, item in items or [(None, Node())]:
+                prices += book.one("price").text, item.one("price").text
+                rows.append(
+                    (file.id, book_pos, item_pos, wall(created), office.text)
+                    + (book.get("id"), book.one("title").text, number(prices[-2]))
+                    + (item.get("id"), number(prices[-1]))
+                )
+        uncastable = created and not time(created) or any(p and number(p) is None for p in prices)
+        if file.root.name == "export" and not uncastable:
+            yield from rows

@@ -18,6 +18,7 @@ from tests.brute_force.documents import (
 )
 
 MIDPOINT = datetime(2024, 11, 4)
+RUN_TIMES = datetime(2024, 11, 4, 6, 5, 9), datetime(2025, 1, 2, 18)
 
 
 def verdicts(data_dir):
@@ -112,3 +113,22 @@ def ledger(data_dir, horizons):
 def in_folder(data_dir, root):
     """The good files of the shared folder that have this root."""
     return [file for file in good_files(data_dir, "stage") if file.root.name == root]
+
+
+def stored_run_inventory(data_dir):
+    def stocks(file):
+        return [] if any(map(portfolio.has_bad_price, file.records)) else file.records
+
+    loads = [
+        ("books", "catalog", ["raw", "flat"], lambda file: file.records),
+        ("stocks", "portfolio", ["raw", "flat"], stocks),
+        ("meter_in", "meter", ["stage"], meter.staged),
+    ]
+    for base, feed, layers, rows in loads:
+        for latest, run in zip((False, True), RUN_TIMES):
+            files = good_files(data_dir, feed)
+            if latest or base != "books":
+                files = [file for file in files if (file.arrived >= MIDPOINT) == latest]
+            for layer in layers:
+                name = f"{base}_{run:%m%d%Y_%H_%M_%S}_{layer}".removesuffix("_raw")
+                yield name, base, run, layer, latest, sum(len(rows(file)) for file in files)

@@ -167,6 +167,24 @@ def meter_load_restart(data_dir):
             yield file.id, len(values), sum(values), min(values), max(values)
 
 
+def dropped_readings(files):
+    channels = {
+        (channel_id(channel), as_json(channel.one("ContiguousIntervalSets").tree())): channel
+        for file in files
+        if not is_rejected(file.records)
+        for channel in file.records
+        if any(measures(channel))
+    }
+    for channel in channels.values():
+        for set_pos, node in enumerate(sets_in(channel)):
+            start = min((wall(child.get("StartTime")) for child in periods_in(node)), default=None)
+            numbers = [number(text) for r in readings_in(node) for text in r.attributes.values()]
+            for pos, reading in enumerate(readings_in(node)):
+                if (value := number(reading.get("VALUE")) or 0) >= 2:
+                    is_staged = start is not None and min(numbers) < 2
+                    yield channel_id(channel), start, set_pos, pos, value, is_staged
+
+
 def channel_dates(channel):
     return wall(channel.get("StartDate")), wall(channel.get("EndDate"))
 

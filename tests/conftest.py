@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from tagmill.session import build_session
@@ -11,6 +12,12 @@ from tests.odd_data import write_bulky_tables, write_odd_tables, write_tables
 # Folders below TEST_DATA_DIR, `seed<N>` for odd rows, `bulky<N>` for long lists, or `empty`.
 DATASETS = os.environ.get("TAGMILL_DATASETS", "sf0.01,seed1,empty").split(",")
 
+# Generated examples share the machine with Spark, so their timing says nothing.
+hypothesis.settings.register_profile(
+    "beside Spark", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("beside Spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -45,6 +45,14 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
 
 
+def checked_result(query: Callable, spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ready-made run's result, once its column names and types are found to be as documented."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    result = query(spark, data_dir)
+    assert f"{query.__name__}: {', '.join(map(' '.join, result.dtypes))}" in lines, result.dtypes
+    return result
+
+
 def deliveries(spark: SparkSession, *texts: str | None, first_id: int = 0) -> DataFrame:
     """A delivery table of one sender, in which the file with id n arrives n hours after `START`."""
     rows = [
@@ -86,6 +94,11 @@ def final_plan(result: DataFrame) -> str:
     return planned(result).split("== Initial Plan ==")[0]
 
 
+def rows_written(store: Store, name: str) -> int:
+    """How many rows all commits together have written to one of a store's tables."""
+    return store.spark.read.parquet(f"{store.location}/commits/*/{name}").count()
+
+
 def stopping(store: Store, moment: str) -> Store:
     """Make a store's job stop just `before` or just `after` it publishes a commit."""
     commit = store.commit

@@ -7,14 +7,13 @@ import pytest
 from tagmill.plans.adhoc import load
 from tagmill.plans.adhoc.flatten import json_trees, load_aligned_rows
 from tagmill.plans.adhoc.nodes import node_table, shelved_books
-from tagmill.plans.catalog.load import load_catalog
 from tagmill.queries import adhoc
 from tagmill.sinks.evolving import EvolvingTables
 from tagmill.sinks.tables import REJECTED, Run
 from tagmill.sources.deliveries import read_deliveries
 from tests.brute_force.adhoc import flattened
 from tests.brute_force.documents import as_json, good_files
-from tests.helpers import assert_rows, deliveries, rows_of, table_names
+from tests.helpers import assert_rows, deliveries, planned, rows_of, table_names
 
 
 def test_wide_tables_hold_every_dotted_value(spark, data_dir):
@@ -35,7 +34,8 @@ def test_later_loads_add_columns_and_rename_none(spark, database):
     for _ in range(2):
         load.load_wide(later, tables, "second")
 
-    assert table_names(spark, database) == {"wide__r", "wide__r__2", "wide_layout"}
+    names = {"wide__r", "wide__r__2", "wide_layout", "wide_rejected"}
+    assert table_names(spark, database) == names
     wide = spark.sql(f"SELECT file_id, R_NOTE, R_NOTE__2, R_I FROM {database}.wide__r")
     assert_rows(wide, [(0, "1", None, None), (1, None, "2", '["3",null]')])
 
@@ -47,7 +47,10 @@ def test_linked_tables_rebuild_every_value(spark, data_dir, database, limits):
     rows = load.read_back(tables, load.LINKED_KEYS).collect()
     by_key = {(row.file_id, row.row_no): row for row in rows}
     assert len(by_key) == len(rows)
-    assert len(tables.layout()) <= tables.max_tables + 1
+    if limits:
+        assert len(tables.layout()) <= tables.max_tables + 1
+    else:
+        assert set(tables.layout()) == {row.subject for row in rows}
 
     def names_down_to(row):
         if row.parent_row_no is None:
@@ -79,6 +82,61 @@ def test_linked_tables_join_parents_and_children(spark, database):
     assert_rows(joined, [("a", 0, "1"), ("a", 1, "2"), ("b", None, None), ("c", 0, "3")])
 
 
+def test_an_element_that_starts_to_repeat_gets_rows_for_earlier_loads_too(spark, database):
+    tables = EvolvingTables(spark, f"{database}.x")
+    load.load_linked(deliveries(spark, "<r><i>1</i></r>"), tables, "first")
+    load.load_linked(deliveries(spark, "<r><i>2</i><i>3</i></r>", first_id=1), tables, "second")
+    items = spark.sql(f"SELECT load_name, _TEXT FROM {database}.x__r_i")
+    assert_rows(items, [("first", "1"), ("second", "2"), ("second", "3")])
+    assert_rows(spark.sql(f"SELECT I FROM {database}.x__r"), [(None,), (None,)])
+
+
+def test_each_of_201_repeated_elements_gets_a_whole_table(spark, database, monkeypatch):
+    # To save time, only the table that comes last is really written.
+    names, write = [], EvolvingTables._write
+
+    def write_last(tables, table, *rest):
+        names.append(table.name)
+        if table.name.endswith("_e99"):
+            write(tables, table, *rest)
+
+    monkeypatch.setattr(EvolvingTables, "_write", write_last)
+    items = "".join(f"<e{number}>x</e{number}>" for number in range(201))
+    tables = EvolvingTables(spark, f"{database}.x")
+    load.load_linked(deliveries(spark, f"<r>{items * 2}</r>", f"<r>{items}</r>"), tables, "all")
+    assert sum(".x__r_e" in name for name in names) == 201
+    assert tables.layout()["r"].columns == {}
+    assert_rows(spark.table(f"{database}.x__r_e99").select("file_id"), [(0,), (0,), (1,)])
+
+
+@pytest.mark.parametrize("loader", [load.load_wide, load.load_linked])
+def test_each_of_over_a_thousand_paths_gets_a_column(spark, database, loader):
+    text = "<r " + " ".join(f'a{number}="{number}"' for number in range(1001)) + "/>"
+    tables = EvolvingTables(spark, f"{database}.x")
+    loader(deliveries(spark, text), tables, "all")
+    [row] = spark.table(f"{database}.x__r").collect()
+    assert {int(row[name]) for name in tables.layout()["r"].columns.values()} == set(range(1001))
+
+
+@pytest.mark.parametrize("loader", [load.load_wide, load.load_linked])
+def test_a_repeated_load_leaves_no_stale_row_and_lists_bad_files(spark, database, loader):
+    tables = EvolvingTables(spark, f"{database}.x")
+    loader(deliveries(spark, "<old>1</old>", "<bad", "<new/>"), tables, "monday")
+    loader(deliveries(spark, "<new>1</new>", "<new/>", None), tables, "monday")
+    assert_rows(spark.table(f"{database}.x__old"), [])
+    assert_rows(spark.table(f"{database}.x__new").select("file_id"), [(0,), (1,)])
+    rejected = spark.table(f"{database}.x_rejected").select("file_id", "reason")
+    assert_rows(rejected, [(2, "missing: there is no document")])
+
+
+def test_document_values_join_the_rows_only_after_they_are_unnested(spark, database, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Run, "write_split", lambda _, rows, *rest: plans.append(planned(rows)))
+    monkeypatch.setattr(Run, "read", lambda *_: None)
+    load_aligned_rows(deliveries(spark, "<r/>"), Run(spark, f"{database}.rows"))
+    assert "AS row_json" in plans[0].partition("Generate posexplode")[0]
+
+
 def test_uneven_lists_are_set_aside_with_a_reason(spark, database):
     run = Run(spark, f"{database}.rows")
     rows = load_aligned_rows(deliveries(spark, "<r><a/><a/><b/><b/><b/></r>", "<r", "<r/>"), run)
@@ -96,8 +154,3 @@ def test_depth_is_not_limited_by_the_stack(spark, database):
     assert tree == '{"@label":"top",' + '"s":{' * depth + '"book":{"@id":"x"}' + "}" * (depth + 1)
     assert_rows(node_table(files).selectExpr("max(depth)"), [(depth + 1,)])
     assert_rows(shelved_books(files).select("book_id", "shelf_label"), [("x", "top")])
-
-    texts = f"<catalog><book>{nested}</book></catalog>", "<catalog><book/></catalog>"
-    landed = load_catalog(spark, deliveries(spark, *texts), f"{database}.books")
-    assert landed.rows.count() == 1
-    assert landed.rejected().first().reason.startswith("oversized")

@@ -7,10 +7,10 @@ import pytest
 from tagmill.plans.catalog.load import scan_books
 from tagmill.queries.portfolio import portfolio_declared_flatten
 from tagmill.session import setting
-from tagmill.sources.builtin import read_elements, to_raw
+from tagmill.sources.builtin import read_elements
 from tests.brute_force import catalog, portfolio
 from tests.brute_force.documents import good_files
-from tests.helpers import assert_rows, write_files
+from tests.helpers import assert_rows, planned, write_files
 
 
 def test_declared_flatten(spark, data_dir):
@@ -22,24 +22,30 @@ def test_scan_of_catalog_files(spark, data_dir, tmp_path):
     # The files are written in UTF-8, whatever their texts declared.
     files = good_files(data_dir, "catalog")
     texts = {f"{file.id}.xml": re.sub(r"^<\?xml\s.*?\?>", "", file.text) for file in files}
-    with setting(spark, "spark.sql.caseSensitive", "true"):
-        books = scan_books(spark, write_files(tmp_path, texts))
-        assert_rows(books.drop("file_name"), catalog.catalog_load(data_dir))
+    books = scan_books(spark, write_files(tmp_path, texts))
+    assert_rows(books.drop("file_name"), catalog.catalog_load(data_dir))
 
 
-def test_case_is_ignored_by_default(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.xml": "<catalog><book><Title>t</Title></book></catalog>"})
-    assert_rows(scan_books(spark, folder).select("title"), [("t",)])
+def test_only_the_roots_children_and_exact_names_count(spark, tmp_path):
+    text = "<catalog><book><title>a</title><Title>X</Title></book><old><book/></old></catalog>"
+    assert_rows(scan_books(spark, write_files(tmp_path, {"a.xml": text})).select("title"), [("a",)])
 
 
-def test_inferred_schema_lands_values_unchanged(spark, tmp_path):
+def test_inferred_schema_keeps_values_unchanged(spark, tmp_path):
     files = {"a.xml": '<r><item id="007"><p u="x">1.50</p></item></r>', "b.txt": "<r><item/></r>"}
     items = read_elements(spark, f"{write_files(tmp_path, files)}/*.xml", "item")
-    raw = to_raw(items, "item", "R_ITEM").selectExpr("file_name", "to_json(R_ITEM)")
-    assert_rows(raw, [("a.xml", '{"@id":"007","p":{"#text":"1.50","@u":"x"}}')])
+    expected = [("a.xml", '{"@id":"007","p":{"#text":"1.50","@u":"x"}}')]
+    assert_rows(items.selectExpr("file_name", "to_json(item)"), expected)
 
 
-def test_a_malformed_file_fails_the_scan(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.xml": "<catalog><book><title></book></catalog>"})
+# Damage made up for the test.
+@pytest.mark.parametrize("text", ["<catalog><book><title></book></catalog>", "<catalog><book/>"])
+def test_a_malformed_or_cut_off_file_fails_the_scan(spark, tmp_path, text):
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        scan_books(spark, folder).collect()
+        scan_books(spark, write_files(tmp_path, {"a.xml": text}))
+
+
+def test_declared_flatten_shuffles_no_document(spark, supplied_dir):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "128"):
+        above, below = planned(portfolio_declared_flatten(spark, supplied_dir)).split("Exchange")
+    assert "xml_text" not in above and "from_xml" in below

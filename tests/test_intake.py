@@ -5,7 +5,7 @@ from tagmill.queries import intake
 from tagmill.sources.feeds import read_feeds
 from tests.brute_force import intake as brute_force
 from tests.brute_force.documents import ROOTS, all_files
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, checked_result, rows_of
 
 SET = "Channels.Channel.ContiguousIntervalSets.ContiguousIntervalSet"
 DECLARED = {
@@ -38,7 +38,7 @@ def test_unmapped_fields(spark, data_dir):
         for key, seen in found.items()
         if key[1] not in declared
     ]
-    result = intake.unmapped_fields(spark, data_dir)
+    result = checked_result(intake.unmapped_fields, spark, data_dir)
     assert_rows(result.drop("example_value"), expected)
     for feed, path, example in rows_of(result.select("feed", "path", "example_value")):
         assert example in {value for _, value in found[feed, path]}

@@ -62,9 +62,9 @@ def test_unsafe_base_names_are_refused(spark, base):
 
 def test_failed_write_leaves_the_previous_table(spark, database):
     name, rows = f"{database}.t", deliveries(spark, "a", "b").select("file_id")
-    publish(spark, {name: rows})
+    publish(name, rows)
     with pytest.raises(Exception, match="stopped at"):
-        publish(spark, {name: failing(rows)})
+        publish(name, failing(rows))
     assert_rows(spark.table(name), [(0,), (1,)])
 
 
@@ -125,14 +125,43 @@ def test_meter_load_resumes_after_a_failed_layer(spark, database, monkeypatch, l
     assert load_meters(spark, deliveries(spark, channels()), base, RUN_TIME).rows.count() == 0
 
 
-def test_flat_layer_holds_the_four_subtrees(spark, database):
+def test_a_failed_rerun_leaves_the_staging_table_and_can_be_resumed(spark, database, monkeypatch):
+    base, stage = f"{database}.m", f"{database}.m_{STAMP}_stage"
+    load_meters(spark, deliveries(spark, METERS), base, RUN_TIME)
+    with pytest.raises(FileNotFoundError):
+        load_meters(spark, "mistyped.xml", base, RUN_TIME)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped at"):
+        patch.setattr(meter_load, "stage_layer", lambda flat, *_: failing(flat))
+        load_meters(spark, deliveries(spark, METERS, METERS), base, RUN_TIME)
+    assert spark.table(stage).count() == len(MEASURES)
+
+    load_meters(spark, "the files are gone", base, RUN_TIME, resume=True)
+    assert spark.table(stage).count() == 2 * len(MEASURES)
+
+
+def test_folder_and_command_line_loads_can_stage_the_subtrees(spark, database, tmp_path):
+    folder = write_files(tmp_path, {"a.xml": METERS})
+    meter_load.load_meter_folder(spark, folder, "*", f"{database}.a", RUN_TIME, with_subtrees=True)
+    main(["load", "meter", folder, f"{database}.b", "--with-subtrees", f"--run-time={RUN_TIME}"])
+
+    sets = parse(METERS)[0].tree()["Channel"]["ContiguousIntervalSets"]
+    expected = [(as_json(sets), as_json(sets["ContiguousIntervalSet"][n])) for n in (0, 0, 1)]
+    subtrees = "to_json(contig_interval_sets), to_json(contig_interval_set)"
+    for base in "ab":
+        assert_rows(spark.sql(f"SELECT {subtrees} FROM {database}.{base}_{STAMP}_stage"), expected)
+
+
+@pytest.mark.parametrize("options", [{}, {"lean": True}], ids=["whole", "lean"])
+def test_flat_layer_holds_the_four_subtrees(spark, database, options):
     text = channel("1:1", interval_set(1, "x"), interval_set(2, 1, 2))
-    flat = load_channel_table(deliveries(spark, channels(text)), Run(spark, f"{database}.m"))
+    run = Run(spark, f"{database}.m")
+    flat = load_channel_table(deliveries(spark, channels(text)), run, **options)
 
     all_sets = parse(text)[0].tree()["ContiguousIntervalSets"]
+    repeated = [all_sets, None if options else all_sets]
     expected = [
         tuple(map(as_json, (whole, one, one["Readings"], one["Readings"]["Reading"])))
-        for whole, one in zip([all_sets, None], all_sets["ContiguousIntervalSet"])
+        for whole, one in zip(repeated, all_sets["ContiguousIntervalSet"])
     ]
     subtrees = ("contig_interval_sets", "contig_interval_set", "readings", "reading")
     assert_rows(flat.select(*map(F.to_json, subtrees)), expected)

@@ -6,7 +6,8 @@ import pytest
 
 from tagmill.plans.catalog.merge import BookHistory, LatestBooks
 from tagmill.plans.meter.corrections import CorrectedReadings
-from tests.helpers import assert_rows, deliveries, stopping
+from tagmill.sinks import store
+from tests.helpers import assert_rows, deliveries, rows_written, stopping
 from tests.samples import book, catalog, channel, channels, interval_set
 
 
@@ -52,9 +53,6 @@ def test_history_closes_open_versions_and_refuses_late_files(spark, tmp_path):
 
 
 def test_correction_replaces_its_set_and_rewrites_nothing(spark, tmp_path):
-    def rows_written():
-        return spark.read.parquet(*map(str, tmp_path.glob("commits/*/readings"))).count()
-
     days = [interval_set(day, 1, 2, 3) for day in (1, 2)]
     original = deliveries(spark, channels(*[channel(f"{n}:1", *days) for n in range(12)]))
     shorter = channels(channel("0:1", interval_set(2, 9)), channel("", interval_set(2, 9)))
@@ -62,7 +60,7 @@ def test_correction_replaces_its_set_and_rewrites_nothing(spark, tmp_path):
     table = CorrectedReadings(spark, str(tmp_path))
     for batch in (original, correction, original, correction):
         table.merge(batch)
-    assert rows_written() == 12 * 6 + 1
+    assert rows_written(table, "readings") == 12 * 6 + 1
 
     expected = [(datetime(2024, 11, 1, 4), 3, 6.0), (datetime(2024, 11, 2, 4), 1, 9.0)]
     for step in (lambda: None, table.compact, lambda: table.merge(original)):
@@ -87,3 +85,29 @@ def test_stopped_merge_leaves_the_previous_readings(spark, tmp_path):
     table.compact()
     table.merge(second)
     assert_rows(table.readings().select("reading_value"), [(2.0,)])
+
+
+def test_a_batch_writes_only_the_books_and_versions_that_it_touches(spark, tmp_path):
+    books, history = LatestBooks(spark, f"{tmp_path}/a"), BookHistory(spark, f"{tmp_path}/b")
+    many = deliveries(spark, catalog(*[book(str(number)) for number in range(50)]))
+    for batch in (many, deliveries(spark, catalog(book("1"), book("2", title="new")), first_id=1)):
+        books.merge(batch)
+        history.extend(batch)
+    assert (rows_written(books, "books"), books.books().count()) == (52, 50)
+    assert (rows_written(history, "versions"), history.versions().count()) == (52, 51)
+
+
+def test_the_folders_that_a_reader_opens_stay_few(spark, tmp_path, monkeypatch):
+    class Sums(store.Store):
+        def condense(self, table, rows):
+            return rows.groupBy("key").sum("n").toDF("key", "n")
+
+    monkeypatch.setattr(store, "MERGE_AT", 3)
+    sums, opened = Sums(spark, str(tmp_path)), []
+    for number in range(10):
+        with sums.commit("batch") as commit:
+            commit.write(sums=spark.sql(f"SELECT {number % 2} AS key, 1L AS n"))
+        files = sums.appended("sums", "key int, n long").inputFiles()
+        opened.append(len({file.rpartition("/")[0] for file in files}))
+    assert opened == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(sums.current("sums", "key int, n long"), [(0, 5), (1, 5)])

@@ -5,12 +5,13 @@ import pytest
 from tagmill.operators import timeline
 from tagmill.queries import adhoc, catalog, intake, meter, portfolio
 from tests import brute_force
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, checked_result
 
 EXACT = [
     adhoc.document_layouts,
     adhoc.dotted_path_flatten,
     adhoc.lists_to_rows,
+    adhoc.mapped_feed_load,
     adhoc.path_column_names,
     adhoc.records_at_any_depth,
     adhoc.schema_discovery,
@@ -31,6 +32,7 @@ EXACT = [
     intake.cast_rejects,
     intake.damaged_file_salvage,
     intake.schema_drift,
+    intake.stored_run_inventory,
     meter.channel_time_casts,
     meter.landed_path_extract,
     meter.landed_set_members,
@@ -71,7 +73,7 @@ BLOCKED_IF_LARGE = [
 
 def assert_equals_brute_force(spark, data_dir, query):
     subject = getattr(brute_force, query.__module__.rpartition(".")[2])
-    assert_rows(query(spark, data_dir), getattr(subject, query.__name__)(data_dir))
+    assert_rows(checked_result(query, spark, data_dir), getattr(subject, query.__name__)(data_dir))
 
 
 @pytest.mark.parametrize("query", EXACT, ids=lambda query: query.__name__)

@@ -16,7 +16,7 @@ from tagmill.streaming.meter import CorrectedUsage, MeterStage, SenderSessions
 from tagmill.streaming.portfolio import LatestPrices
 from tests.brute_force import intake, meter, portfolio
 from tests.brute_force.documents import all_files, good_files, grouped, table
-from tests.helpers import assert_rows, rows_of, stopping
+from tests.helpers import assert_rows, deliveries, rows_of, rows_written, stopping
 from tests.odd_data import DELIVERIES
 
 
@@ -41,7 +41,7 @@ def replay(spark, data_dir, tmp_path):
                     start(stopping(job_type(spark, str(tmp_path / "store")), stop))
             job = job_type(spark, str(tmp_path / "store"))
             start(job)
-        assert job.labels() == ["batch0", "batch1", "batch2"]
+        assert job.last_commit() == (3, "batch2")
         return job
 
     return run
@@ -87,3 +87,14 @@ def test_resent_catalogs_load_once(replay, data_dir):
     assert all(file_id in {f.id for f in documents[digest]} for digest, file_id in sources)
     bad = [(file.id,) for file in all_files(data_dir, "catalog") if not file.good]
     assert_rows(job.set_aside().select("file_id"), bad)
+
+
+@pytest.mark.parametrize("job_type, stored", [(LatestPrices, "prices"), (SenderSessions, "slices")])
+def test_a_batch_stores_only_the_keys_that_it_changes(spark, tmp_path, job_type, stored):
+    stock = '<portfolio><stock exchange="x"><symbol>{}</symbol><price>1</price></stock></portfolio>'
+    inbox, job = str(tmp_path / "inbox"), job_type(spark, str(tmp_path / "store"))
+    for first_id, count in [(0, 20), (20, 1)]:
+        files = deliveries(spark, *map(stock.format, range(count)), first_id=first_id)
+        files.withColumn("sender_id", files.file_id % 20).write.mode("append").parquet(inbox)
+        job.start(follow_deliveries(spark, inbox)).awaitTermination()
+    assert rows_written(job, stored) == 21
