@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.llm.words import or_empty
+from tagmill.sinks.scratch import materialize_measured
 
 
 def labelled_sample(
@@ -25,5 +26,9 @@ def labelled_sample(
     known = labels.select(F.col(id_column).alias("id"), positive.alias("positive")).dropna()
     known = known.groupBy("id").agg(F.bool_or("positive").alias("positive"))
     texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
-    chosen = known.join(texts.select("id").distinct(), "id").orderBy(F.xxhash64("id"))
-    return texts.join(F.broadcast(chosen.limit(max_examples)), "id")
+    present = known.join(texts.select("id").distinct(), "id")
+    present, n_ids = materialize_measured(present, "labelled-ids", F.count("*"))
+    # Thinning comes first, or every partition would send its own `max_examples` to one task.
+    draw = F.xxhash64("id") / 2.0**64 + 0.5
+    thinned = present.where(draw * n_ids <= 1.1 * max_examples + 100)
+    return texts.join(F.broadcast(thinned.orderBy(draw, "id").limit(max_examples)), "id")
