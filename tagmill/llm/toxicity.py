@@ -38,13 +38,15 @@ _SHORT_TEXT_WORDS, _LENGTH_DAMPING = 100, 0.4
 _PRIOR_LOG_ODDS = -3.0
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-Features = tuple[np.ndarray, np.ndarray]
 
-
-def features(text: str) -> Features:
-    """The indexes and values of a text's features. Case and punctuation are ignored."""
+def hashed_words(text: str) -> np.ndarray:
+    """The hashes of a text's words. Case and punctuation are ignored."""
     terms = map(str.encode, TERM.findall(text.casefold()))
-    words = np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64)
+
+
+def features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes and values of the features of a text's `hashed_words`."""
     shift = 64 - _HASH_BITS
     found = [np.array([_INTERCEPT], np.uint64), words >> shift]
     for gap in range(1, _MOST_WORDS_SKIPPED + 2):
@@ -77,11 +79,15 @@ class Ftrl:
         excess = np.clip(pull, -self.l1, self.l1) - pull
         return excess / ((self.beta + norm) / self.alpha + self.l2)
 
-    def fit(self, examples: Sequence[tuple[Features, bool]]) -> np.ndarray:
-        """The weights of all features after `epochs` passes over the labelled examples."""
+    def fit(self, examples: Sequence[tuple[np.ndarray, bool]]) -> np.ndarray:
+        """The weights of all features after `epochs` passes over labelled `hashed_words`.
+
+        Features take four times the memory of their words, so each pass derives them afresh.
+        """
         pulls, norms = np.zeros((2, N_FEATURES), np.float32)
         for _ in range(self.epochs):
-            for (indexes, values), label in examples:
+            for words, label in examples:
+                indexes, values = features(words)
                 pull, norm = pulls[indexes], norms[indexes]
                 weights = self._weights(pull, norm)
                 gradient = (_probability(weights, values) - label) * values
@@ -100,9 +106,9 @@ class ToxicityModel:
 
 
 def _fit_shard(optimiser: Ftrl, shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("draw")
-    labelled = zip(shard["text"], shard["positive"].to_pylist())
-    weights = optimiser.fit([(features(text.as_py()), label) for text, label in labelled])
+    words = (hashed_words(text.as_py()) for text in shard["text"])
+    examples = list(zip(words, shard["positive"].to_pylist()))
+    weights = optimiser.fit([examples[row] for row in np.argsort(shard["draw"])])
     kept = np.union1d(np.flatnonzero(weights), [_INTERCEPT])
     rows = np.full(len(kept), len(shard))
     return pa.table({"index": kept, "weight": weights[kept], "rows": rows})
@@ -157,7 +163,7 @@ def score_toxicity(
         weights.put(*shared.value)
 
         def judge(text: str) -> tuple[float, int]:
-            indexes, values = features(text)
+            indexes, values = features(hashed_words(text))
             score = _probability(weights[indexes], values)
             return score, int(score >= threshold)
 

@@ -5,10 +5,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagmill.llm import queries
-from tagmill.llm.toxicity import Ftrl, features, score_toxicity, train_toxicity
-from tests.helpers import assert_rows, rows_of
+from tagmill.llm.examples import labelled_sample
+from tagmill.llm.toxicity import Ftrl, features, hashed_words, score_toxicity, train_toxicity
+from tests.helpers import assert_rows, columns_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 LABELS = "doc_id long, toxic int"
@@ -38,7 +40,7 @@ def model(training):
 
 
 def test_updates_follow_the_published_algorithm():
-    examples = [(features(text), toxic) for text, toxic in map(example, range(30))]
+    examples = [(hashed_words(text), toxic) for text, toxic in map(example, range(30))]
     alpha, beta, l1, l2 = 0.5, 1.0, 0.2, 0.1
     z, n = {}, {}
 
@@ -47,7 +49,8 @@ def test_updates_follow_the_published_algorithm():
         rate = (beta + math.sqrt(n.get(i, 0))) / alpha + l2
         return 0 if abs(pull) <= l1 else -(pull - math.copysign(l1, pull)) / rate
 
-    for (indexes, values), toxic in examples * 2:
+    for words, toxic in examples * 2:
+        indexes, values = features(words)
         p = 1 / (1 + math.exp(3 - sum(weight(i) * x for i, x in zip(indexes, values))))
         for i, x in zip(indexes, values.tolist()):
             g = (p - toxic) * x
@@ -70,6 +73,13 @@ def test_a_rerun_on_other_partitions_gives_the_same_model(training, model):
     assert np.array_equal(train_toxicity(docs, labels, shard_bytes=150_000).weights, model.weights)
 
 
+def test_the_sample_is_the_ids_of_least_hash(training):
+    docs, labels = training
+    sample = labelled_sample(docs, labels, F.col("toxic") == 1, 50, "doc_id", "text")
+    least = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(50)
+    assert_rows(sample.select("id"), rows_of(least))
+
+
 def test_odd_rows_are_each_scored(spark, model):
     texts = [*ODD_TEXTS, prose(1, 200_000)] * 2
     docs = with_clashes(documents(spark, texts, ids=[None] * len(texts)), "score", "Predicted")
@@ -92,7 +102,9 @@ def test_empty_tables_give_a_model_that_rejects_nothing(spark):
 
 def test_query_is_accurate_on_held_out_rows_without_their_labels(spark, supplied_dir, tmp_path):
     labels = queries.read_table(spark, supplied_dir, "labels")
-    scores = rows_of(queries.toxicity_scores(spark, supplied_dir))
+    result = queries.toxicity_scores(spark, supplied_dir)
+    assert columns_of(result) == "doc_id bigint, held_out boolean, score double, predicted int"
+    scores = rows_of(result)
     assert all(held == (zlib.crc32(str(i).encode()) % 4 == 2) for i, held, _, _ in scores)
     truth = dict(rows_of(labels.select("doc_id", "toxic")))
     outcomes = [(truth[i], guess) for i, held, _, guess in scores if held and i in truth]
