@@ -17,6 +17,7 @@ from tagmill.llm.queries import (
     SHINGLE_WORDS,
     TOXICITY_THRESHOLD,
     piece_model_path,
+    read_documents,
     read_table,
 )
 from tagmill.llm.sentence_pieces import encode_pieces
@@ -27,7 +28,7 @@ from tagmill.sinks.scratch import materialize
 
 
 def _labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    return read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels")
 
 
 def _wrap(docs: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

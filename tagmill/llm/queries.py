@@ -22,7 +22,6 @@ from tagmill.llm.simhash import near_duplicate_groups
 from tagmill.llm.toxicity import score_toxicity, train_toxicity
 from tagmill.llm.urls import UrlRule, judge_urls
 from tagmill.llm.words import word_count
-from tagmill.sources.deliveries import spread
 
 TOXICITY_THRESHOLD = 0.3
 SHINGLE_WORDS, BIT_RADIUS = 4, 4
@@ -41,6 +40,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, shared out only if their files have too few splits to use the cluster."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    splits = docs.select(F.spark_partition_id()).distinct()
+    too_few = len(docs.inputFiles()) < cores and splits.count() < cores
+    return docs.repartition(cores) if too_few else docs
+
+
 def piece_model_path(tokenizer_dir: str | None = None) -> str:
     """The 32,000-piece model in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -59,15 +66,15 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that has seen no label of the held-out quarter."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
-    scored = score_toxicity(spread(docs), model, TOXICITY_THRESHOLD)
+    scored = score_toxicity(docs, model, TOXICITY_THRESHOLD)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, whether it is kept, and the learned rule that rejects it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     rules = learn_quality_rules(docs, read_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return apply_quality_rules(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
@@ -75,7 +82,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces, with digests of their ids and of their decoded text."""
-    docs, model = spread(read_table(spark, data_dir, "documents")), piece_model_path()
+    docs, model = read_documents(spark, data_dir), piece_model_path()
     return encode_pieces(docs, model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -86,12 +93,12 @@ def sentencepiece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score under a stupid-backoff model of all the documents."""
-    return score_documents(read_table(spark, data_dir, "documents"))
+    return score_documents(read_documents(spark, data_dir))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices in each document."""
-    scanned = scan_licenses(spread(read_table(spark, data_dir, "documents")))
+    scanned = scan_licenses(read_documents(spark, data_dir))
     return scanned.select("doc_id", "license", "similarity", "matches")
 
 
@@ -103,7 +110,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     usage = mix_sources(sized, F.col("size"), RECIPE).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -111,7 +118,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and group of near-duplicates."""
-    docs = spread(read_table(spark, data_dir, "documents"))
+    docs = read_documents(spark, data_dir)
     return near_duplicate_groups(docs, SHINGLE_WORDS, BIT_RADIUS)
 
 
