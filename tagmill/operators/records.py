@@ -16,6 +16,8 @@ from tagmill.functions.dom import element_from_json
 from tagmill.functions.fields import Field, group
 from tagmill.operators.lateral import with_columns_once
 
+_ALL_FIT = {"all_fit": True}
+
 
 def json_column(name: str) -> str:
     """The column for those trees that do not fit the variant column `name`."""
@@ -43,7 +45,16 @@ def tree_json(name: str) -> Column:
 def has_unfit_trees(rows: DataFrame, name: str) -> bool:
     """Whether any tree is kept as JSON. In a Parquet table, the files' footers tell."""
     text = json_column(name)
-    return text in rows.columns and rows.where(F.isnotnull(text)).count() > 0
+    if text not in rows.columns or rows.schema[text].metadata == _ALL_FIT:
+        return False
+    return rows.where(F.isnotnull(text)).count() > 0
+
+
+def all_fit(rows: DataFrame, *names: str) -> DataFrame:
+    """Note in the schema that the variants `names` hold all their trees, so no one need look."""
+    nothing = F.lit(None).cast("string")
+    texts = [nothing.alias(json_column(name), metadata=_ALL_FIT) for name in names]
+    return rows.drop(*map(json_column, names)).select("*", *texts)
 
 
 def field_from_json(json_text: Column | str, field: Field) -> Column:

@@ -10,7 +10,13 @@ from tagmill.functions.casts import wall_time
 from tagmill.functions.fields import Field, attribute, group, only
 from tagmill.functions.outlines import member_json, member_kind, members
 from tagmill.operators.lateral import flatten, unnest, with_columns_once
-from tagmill.operators.records import field_from_json, has_unfit_trees, json_column, read_trees
+from tagmill.operators.records import (
+    all_fit,
+    field_from_json,
+    has_unfit_trees,
+    json_column,
+    read_trees,
+)
 from tagmill.plans.landing import Load
 from tagmill.plans.meter.layers import RAW_CHANNEL, STORED_SET, flat_layer, set_trees, stage_layer
 from tagmill.plans.meter.load import PREVIEW_SIZE
@@ -53,6 +59,8 @@ def stage_landed(raw: DataFrame, run: Run, with_subtrees: bool = True) -> Load:
 
     A `run_id` with an uncastable value stages nothing and is listed in the rejected table.
     """
+    if not has_unfit_trees(raw, RAW_CHANNEL):
+        raw = all_fit(raw, RAW_CHANNEL)
     checked = read_trees(raw, RAW_CHANNEL, channel=group(**HEADER, sets=each_set(**STORED_SET)))
     faults = with_columns_once(checked, reason=staging_fault(F.array("channel")))
     faults = faults.where("reason IS NOT NULL")

@@ -14,6 +14,7 @@ from tagmill.functions.fields import TREE, count, first, group
 from tagmill.functions.outlines import member_json
 from tagmill.operators.lateral import unnest
 from tagmill.operators.records import (
+    all_fit,
     field_from_json,
     has_unfit_trees,
     json_column,
@@ -104,12 +105,12 @@ def _flat_from_variants(raw: DataFrame, lean: bool) -> DataFrame:
     header = _typed_header({name: field.from_tree(channel) for name, field in HEADER.items()})
     channels = raw.withColumns({**header, "all_sets": _sets_subtree(channel)})
     channels = channels.withColumn("sets", _sets_in(F.col("all_sets")))
-    return (
+    sets = (
         _row_per_set(channels.drop(*stored_columns(RAW_CHANNEL)), lean)
         .withColumn("readings", trees.child(F.col(OWN_SET), "Readings"))
         .withColumn("reading", trees.at(F.col("readings"), "Reading"))
-        .withColumns({json_column(name): F.lit(None).cast("string") for name in SUBTREES})
     )
+    return all_fit(sets, *SUBTREES)
 
 
 def _flat_from_json(raw: DataFrame, lean: bool) -> DataFrame:
@@ -138,7 +139,8 @@ def flat_layer(raw: DataFrame, lean: bool = False) -> DataFrame:
         return _flat_from_variants(raw, lean)
     fits = F.isnull(json_column(RAW_CHANNEL))
     unfit = _flat_from_json(raw.where(~fits), lean)
-    return _flat_from_variants(raw.where(fits), lean).unionByName(unfit)
+    # A union takes its schema from the first side, which must not be the one where all trees fit.
+    return unfit.unionByName(_flat_from_variants(raw.where(fits), lean))
 
 
 def subtree_sizes(flat: DataFrame) -> DataFrame:
