@@ -60,6 +60,13 @@ def whole_variants(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.variant.inferShreddingSchema", "false")
 
 
+def _is_external_table_of(spark: SparkSession, name: str, schema: StructType) -> bool:
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return False
+    columns = [column[:2] for column in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+    return columns == [(column.name, column.dataType.simpleString()) for column in schema]
+
+
 class Run:
     """One attempt at the tables of a load. They share a stamp, so other runs never touch them."""
 
@@ -106,10 +113,14 @@ class Run:
         return reader.parquet(f"{self._folder.uri}/{stored['folder']}")
 
     def _register(self, layer: str, stored: dict) -> None:
-        name, columns = self.table(layer), StructType.fromJson(stored["schema"]).toDDL()
+        """Point the layer's name at its folder; in one step, unless its columns have changed."""
+        name, schema = self.table(layer), StructType.fromJson(stored["schema"])
         location = sql_text(f"{self._folder.uri}/{stored['folder']}")
+        if _is_external_table_of(self.spark, name, schema):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
 
     def _publish(self, written: Mapping[str, tuple[str, StructType]]) -> None:
         layers = {

@@ -68,6 +68,12 @@ def test_failed_write_leaves_the_previous_table(spark, database):
     assert_rows(spark.table(name), [(0,), (1,)])
 
 
+def test_a_name_follows_its_latest_table_even_to_other_columns(spark, database):
+    for query, row in [("SELECT 1 AS a", (1,)), ("SELECT 2 AS a", (2,)), ("SELECT 'x' b", ("x",))]:
+        publish(f"{database}.t", spark.sql(query))
+        assert_rows(spark.table(f"{database}.t"), [row])
+
+
 def test_portfolio_load_from_a_folder(spark, database, tmp_path):
     good = """<?xml:stylesheet href="x"?><portfolio xmlns:dt="urn:example">
         <stock exchange="north"><name>acme</name><price dt:dt="number">20.313</price></stock>
