@@ -45,11 +45,15 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
 
 
+def columns_of(result: DataFrame) -> str:
+    return ", ".join(map(" ".join, result.dtypes))
+
+
 def checked_result(query: Callable, spark: SparkSession, data_dir: str) -> DataFrame:
     """A ready-made run's result, once its column names and types are found to be as documented."""
     lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
     result = query(spark, data_dir)
-    assert f"{query.__name__}: {', '.join(map(' '.join, result.dtypes))}" in lines, result.dtypes
+    assert f"{query.__name__}: {columns_of(result)}" in lines, columns_of(result)
     return result
 
 

@@ -13,7 +13,7 @@ from tagmill.sinks.tables import REJECTED, Run
 from tagmill.sources.deliveries import read_deliveries
 from tests.brute_force.adhoc import flattened
 from tests.brute_force.documents import as_json, good_files
-from tests.helpers import assert_rows, deliveries, planned, rows_of, table_names
+from tests.helpers import assert_rows, checked_result, deliveries, planned, rows_of, table_names
 
 
 def test_wide_tables_hold_every_dotted_value(spark, data_dir):
@@ -23,7 +23,7 @@ def test_wide_tables_hold_every_dotted_value(spark, data_dir):
         for path, (value, _) in flattened(file.root).items()
         if value is not None
     ]
-    cells = adhoc.any_xml_wide_load(spark, data_dir)
+    cells = checked_result(adhoc.any_xml_wide_load, spark, data_dir)
     assert_rows(cells.select("file_id", "path", "path_value"), expected)
 
 
@@ -69,6 +69,12 @@ def test_linked_tables_rebuild_every_value(spark, data_dir, database, limits):
     assert rebuilt == Counter(found for found in values if found[2] is not None)
 
 
+def test_the_linked_run_returns_a_root_row_for_every_good_file(spark, supplied_dir):
+    roots = checked_result(adhoc.any_xml_linked_tables, spark, supplied_dir).where("row_no = 0")
+    expected = [(file.id, file.root.name) for file in good_files(supplied_dir, "adhoc")]
+    assert_rows(roots.select("file_id", "subject"), expected)
+
+
 def test_linked_tables_join_parents_and_children(spark, database):
     texts = (
         '<shop><shelf n="a"><in><item>1</item><item>2</item></in></shelf><shelf n="b"/></shop>',

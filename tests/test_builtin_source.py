@@ -10,11 +10,11 @@ from tagmill.session import setting
 from tagmill.sources.builtin import read_elements
 from tests.brute_force import catalog, portfolio
 from tests.brute_force.documents import good_files
-from tests.helpers import assert_rows, planned, write_files
+from tests.helpers import assert_rows, checked_result, planned, write_files
 
 
 def test_declared_flatten(spark, data_dir):
-    result = portfolio_declared_flatten(spark, data_dir)
+    result = checked_result(portfolio_declared_flatten, spark, data_dir)
     assert_rows(result, portfolio.portfolio_declared_flatten(data_dir))
 
 

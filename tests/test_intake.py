@@ -42,3 +42,7 @@ def test_unmapped_fields(spark, data_dir):
     assert_rows(result.drop("example_value"), expected)
     for feed, path, example in rows_of(result.select("feed", "path", "example_value")):
         assert example in {value for _, value in found[feed, path]}
+
+
+def test_the_validation_run_has_its_documented_columns(spark, supplied_dir):
+    assert not checked_result(intake.file_validation, spark, supplied_dir).isEmpty()
