@@ -8,7 +8,7 @@ import pytest
 
 from tagmill.llm import queries, queries_sql
 from tagmill.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, columns_of
 from tests.llm.corpus import with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -48,9 +48,7 @@ def test_query_equals_its_sql(spark, planted):
     folder, expected = planted
     assert max(row[1] for row in expected) > 80
     groups = queries.embedding_near_dedup(spark, folder)
-    assert groups.schema.simpleString() == (
-        "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
-    )
+    assert columns_of(groups) == "vec_id bigint, n_links bigint, component_id bigint, kept boolean"
     assert_rows(groups, expected)
 
 

@@ -12,7 +12,7 @@ from tagmill.llm import queries
 from tagmill.llm.decision_list import Condition, Rule, first_match, learn_decision_list
 from tagmill.llm.quality import COUNTS, apply_quality_rules, learn_quality_rules
 from tagmill.llm.words import WORD
-from tests.helpers import assert_rows, planned, rows_of
+from tests.helpers import assert_rows, columns_of, planned, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashes
 
 LABELS = "doc_id long, quality int"
@@ -105,5 +105,10 @@ def test_learned_rules_are_accurate_on_held_out_rows(spark, supplied_dir):
 def test_query_counts_equal_brute_force(spark, supplied_dir):
     docs = rows_of(queries.read_table(spark, supplied_dir, "documents").select("doc_id", "text"))
     counts = {doc_id: plain_counts(text) for doc_id, text in docs}
-    judged = queries.quality_rules(spark, supplied_dir).drop("kept", "rule")
-    assert_rows(judged, [(doc_id, *own[:5], own[-1]) for doc_id, own in counts.items()])
+    judged = queries.quality_rules(spark, supplied_dir)
+    assert columns_of(judged) == (
+        "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
+        " n_repeat_words bigint, base_failed boolean, kept boolean, rule string"
+    )
+    expected = [(doc_id, *own[:5], own[-1]) for doc_id, own in counts.items()]
+    assert_rows(judged.drop("kept", "rule"), expected)

@@ -17,7 +17,7 @@ from tagmill.llm.sentence_pieces import (
     decode_pieces,
     encode_pieces,
 )
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, columns_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 MODEL = queries.piece_model_path()
@@ -79,4 +79,8 @@ def test_query_digests_equal_the_librarys(spark, supplied_dir):
 
     docs = rows_of(queries.read_table(spark, supplied_dir, "documents").select("doc_id", "text"))
     expected = [(doc_id, *digests(text)) for doc_id, text in docs]
-    assert_rows(queries.sentencepiece_digests(spark, supplied_dir), expected)
+    result = queries.sentencepiece_digests(spark, supplied_dir)
+    assert columns_of(result) == (
+        "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    )
+    assert_rows(result, expected)

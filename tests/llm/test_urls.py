@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tagmill.llm import queries
 from tagmill.llm.urls import TermFinder, UrlRule, judge_urls
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, columns_of, rows_of
 from tests.llm.corpus import with_clashes
 
 LONG_PATH = "/a" * 200_000 + "/casino"
@@ -78,5 +78,10 @@ def test_query_applies_the_longest_rule(spark, supplied_dir):
         return host, slash + path, max(fitting, key=len, default=None)
 
     urls = rows_of(queries.read_table(spark, supplied_dir, "pages").select("page_id", "url"))
-    judged = queries.url_filter(spark, supplied_dir).select("page_id", "host", "path", "rule")
-    assert_rows(judged, [(page_id, *plain(url)) for page_id, url in urls])
+    judged = queries.url_filter(spark, supplied_dir)
+    assert columns_of(judged) == (
+        "page_id bigint, host string, path string, rule string, verdict string,"
+        " terms array<string>, term_weight double"
+    )
+    expected = [(page_id, *plain(url)) for page_id, url in urls]
+    assert_rows(judged.select("page_id", "host", "path", "rule"), expected)
