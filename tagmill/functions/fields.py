@@ -48,6 +48,11 @@ def attribute(name: str) -> Field:
     return Field(T.StringType(), methodcaller("get", name), from_tree=from_tree)
 
 
+def _step(tree: Column, name: str, position: int = 0) -> Column:
+    """A child's tree. `tree` stands once, outside the lambda, so deep paths are quick to plan."""
+    return let(tree, partial(trees.child, name=name, position=position))
+
+
 def first(name: str, field: Field) -> Field:
     """`field` of the first child called `name`; null if there is none."""
     read_child = field.read
@@ -58,10 +63,7 @@ def first(name: str, field: Field) -> Field:
                 return read_child(child)
         return None
 
-    def from_tree(tree: Column) -> Column:
-        return let(trees.child(tree, name), field.from_tree)
-
-    return field._replace(read=read, from_tree=from_tree)
+    return field._replace(read=read, from_tree=lambda tree: field.from_tree(_step(tree, name)))
 
 
 def below(names: Sequence[str], field: Field) -> Field:
@@ -76,7 +78,7 @@ def nth(name: str, position: int, field: Field) -> Field:
     read_all = each(name, field).read
     return field._replace(
         read=lambda element: next(iter(read_all(element)[position:]), None),
-        from_tree=lambda tree: let(trees.child(tree, name, position), field.from_tree),
+        from_tree=lambda tree: field.from_tree(_step(tree, name, position)),
     )
 
 
@@ -102,7 +104,7 @@ def each(name: str | None, field: Field, under: str | None = None) -> Field:
         return [read_child(child) for child in element if name is None or child.tag == name]
 
     def from_tree(tree: Column) -> Column:
-        parent = tree if under is None else trees.child(tree, under)
+        parent = tree if under is None else _step(tree, under)
         children = let(parent, lambda bound: trees.items(bound, name))
         return F.transform(children, lambda child: field.from_tree(child))
 
