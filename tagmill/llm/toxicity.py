@@ -3,6 +3,9 @@
 The features are a text's hashed words, bigrams and skip-grams. Each has a learning rate of its own,
 so a rare insult is learned from a few examples, and the L1 penalty keeps nearly all other weights
 at exactly zero. Only the weights that are not zero are collected and broadcast.
+
+A long word also counts as its *stems*, the shorter words that its first letters spell. What is
+learned from one form of an insult thus carries over to forms that no label shows, in any language.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +29,12 @@ from tagmill.sinks.scratch import materialize_measured
 
 # Words and word pairs are hashed into separate ranges, so that the many pairs blur no word.
 _HASH_BITS = 21
+_SPARE_BITS = 64 - _HASH_BITS
 _FIRST_PAIR = 1 << _HASH_BITS
 _INTERCEPT = 2 << _HASH_BITS
 N_FEATURES = _INTERCEPT + 1
 
+_STEM_LENGTHS = 5, 7
 _MOST_WORDS_SKIPPED = 2
 # Pairs outnumber words and are mostly seen once, so each counts for less.
 _PAIR_VALUE = 0.25
@@ -39,20 +45,32 @@ _PRIOR_LOG_ODDS = -3.0
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hashed_words(text: str) -> np.ndarray:
-    """The hashes of a text's words. Case and punctuation are ignored."""
-    terms = map(str.encode, TERM.findall(text.casefold()))
-    return np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64)
+class HashedWords(NamedTuple):
+    """The hashes of a text's words, in order, and the feature indexes of their stems."""
+
+    words: np.ndarray
+    stems: np.ndarray
+
+
+def _hashes(terms: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, terms)), np.uint64, len(terms))
+
+
+def hashed_words(text: str) -> HashedWords:
+    """A text's words and their stems. Case and punctuation are ignored."""
+    terms = TERM.findall(text.casefold())
+    stems = [term[:length] for length in _STEM_LENGTHS for term in terms if len(term) > length]
+    return HashedWords(_hashes(terms), (_hashes(stems) >> _SPARE_BITS).astype(np.uint32))
 
 
-def features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes and values of the features of a text's `hashed_words`."""
-    shift = 64 - _HASH_BITS
-    found = [np.array([_INTERCEPT], np.uint64), words >> shift]
+def features(text: HashedWords) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes and values of a text's features."""
+    words = text.words
+    found = [np.array([_INTERCEPT], np.uint64), words >> _SPARE_BITS, text.stems]
     for gap in range(1, _MOST_WORDS_SKIPPED + 2):
         # Skip-grams of all widths share their features, which differ from those of bigrams.
         first = (words[:-gap] + np.uint64(gap > 1)) * _MULTIPLIER
-        found.append(((first ^ words[gap:]) * _MULTIPLIER >> shift) + _FIRST_PAIR)
+        found.append(((first ^ words[gap:]) * _MULTIPLIER >> _SPARE_BITS) + _FIRST_PAIR)
     indexes, counts = np.unique(np.concatenate(found).astype(np.int32), return_counts=True)
     values = np.sqrt(counts, dtype=np.float32)
     values /= max(1, len(words) / _SHORT_TEXT_WORDS) ** _LENGTH_DAMPING
@@ -79,10 +97,10 @@ class Ftrl:
         excess = np.clip(pull, -self.l1, self.l1) - pull
         return excess / ((self.beta + norm) / self.alpha + self.l2)
 
-    def fit(self, examples: Sequence[tuple[np.ndarray, bool]]) -> np.ndarray:
+    def fit(self, examples: Sequence[tuple[HashedWords, bool]]) -> np.ndarray:
         """The weights of all features after `epochs` passes over labelled `hashed_words`.
 
-        Features take four times the memory of their words, so each pass derives them afresh.
+        Features take several times the memory of their words, so each pass derives them afresh.
         """
         pulls, norms = np.zeros((2, N_FEATURES), np.float32)
         for _ in range(self.epochs):

@@ -68,6 +68,27 @@ def test_words_and_skip_grams_are_learned_with_few_weights(spark, model):
     assert len(model.indexes) < 300
 
 
+def test_forms_of_an_insult_that_no_label_shows_are_found(spark):
+    # Inflected abuse made up for the test: no form comes twice.
+    def text(number):
+        word = f"grobnik{number}" if number % 3 == 0 else f"grobian{number}"
+        return f"{prose(number, 20)} {word} {prose(-number, 20)}"
+
+    labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(600)], LABELS)
+    inflected = train_toxicity(documents(spark, list(map(text, range(600)))), labels)
+    scored = score_toxicity(documents(spark, list(map(text, range(600, 690)))), inflected)
+    assert_rows(scored.select("doc_id", "predicted"), [(n, int(n % 3 == 0)) for n in range(90)])
+
+
+def test_a_stem_is_the_feature_of_the_word_that_it_spells():
+    def found(text):
+        return set(features(hashed_words(text))[0])
+
+    assert len(hashed_words("ééééé 𝒜𝒜𝒜𝒜 a").stems) == 0
+    assert found("") < found("écoli") < found("écolier") < found("ÉCOLIERS")
+    assert found("écoles") & found("écoliers") == found("")
+
+
 def test_a_rerun_on_other_partitions_gives_the_same_model(training, model):
     docs, labels = (table.repartition(5) for table in training)
     assert np.array_equal(train_toxicity(docs, labels, shard_bytes=150_000).weights, model.weights)
