@@ -21,6 +21,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -58,13 +60,30 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
-def _block_row(ids: list, id_type: pa.DataType, texts: list[np.ndarray]) -> pa.RecordBatch:
-    words = pa.array(np.concatenate(texts)).dictionary_encode()
+def _split(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[tuple[int, pa.Table]]:
+    """Runs of rows `(id, words, size)`, each beside the number of its block within the task."""
+    filled = 0
+    for batch in batches:
+        texts = pc.ascii_trim_whitespace(batch["text"])
+        # Splitting would give a blank text one empty word.
+        words = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
+        sizes = words.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        rows = pa.table({"id": batch["id"], "words": words, "size": sizes})
+        places = np.cumsum(np.append(filled, sizes + 1))
+        numbers, starts = np.unique(places[:-1] // block_words, return_index=True)
+        yield from zip(numbers, (rows[start:end] for start, end in pairwise([*starts, len(rows)])))
+        filled = places[-1]
+
+
+def _block_row(rows: pa.Table) -> pa.RecordBatch:
+    """Documents as one row. Arrow finds their distinct words, and only those are hashed."""
+    words = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
+    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return pa.record_batch(
         {
-            "ids": pa.array([ids], pa.list_(id_type)),
-            "sizes": [list(map(len, texts))],
-            "vocabulary": [words.dictionary.to_numpy().tobytes()],
+            "ids": pa.ListArray.from_arrays([0, len(rows)], rows["id"].combine_chunks()),
+            "sizes": [rows["size"].to_numpy()],
+            "vocabulary": [np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64).tobytes()],
             "codes": [words.indices.to_numpy().tobytes()],
             "n_words": [len(words)],
         }
@@ -72,22 +91,13 @@ def _block_row(ids: list, id_type: pa.DataType, texts: list[np.ndarray]) -> pa.R
 
 
 def _pack(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
-    ids, texts, filled = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-            ids.append(doc_id)
-            texts.append(np.fromiter(map(xxhash.xxh64_intdigest, text.as_py().split()), np.uint64))
-            filled += len(texts[-1]) + 1
-            if filled >= block_words:
-                yield _block_row(ids, batch["id"].type, texts)
-                ids, texts, filled = [], [], 0
-    if ids:
-        yield _block_row(ids, batch["id"].type, texts)
+    for _, runs in groupby(_split(batches, block_words), itemgetter(0)):
+        yield _block_row(pa.concat_tables(rows for _, rows in runs))
 
 
 def _blocks(docs: DataFrame, doc_id: Column, text: str, block_words: int) -> tuple[DataFrame, int]:
     """Whole documents as hashed words, in numbered blocks, and the number of all their words."""
-    texts = docs.select(doc_id.alias("id"), or_empty(text).cast("binary").alias("text"))
+    texts = docs.select(doc_id.alias("id"), or_empty(text).alias("text"))
     packed = texts.mapInArrow(
         partial(_pack, block_words=block_words),
         f"ids array<{texts.dtypes[0][1]}>, sizes array<long>, vocabulary binary, codes binary,"
@@ -97,10 +107,15 @@ def _blocks(docs: DataFrame, doc_id: Column, text: str, block_words: int) -> tup
     return materialize_measured(numbered, "word-blocks", F.sum("n_words"))
 
 
+def _coded_words(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A block's vocabulary, and for each position the index of its word in that."""
+    vocabulary = np.frombuffer(block["vocabulary"][0].as_buffer(), np.uint64)
+    return vocabulary, np.frombuffer(block["codes"][0].as_buffer(), np.int32)
+
+
 def _ngrams(block: pa.RecordBatch | pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions in a block at which an n-gram of one document ends, and those n-grams."""
-    vocabulary = np.frombuffer(block["vocabulary"][0].as_buffer(), np.uint64)
-    words = vocabulary[np.frombuffer(block["codes"][0].as_buffer(), np.int32)]
+    words = np.take(*_coded_words(block))
     grams = words
     for _ in range(1, order):
         context = np.roll(grams, 1) * _MULTIPLIER
@@ -162,18 +177,18 @@ def _sum_scores(blocks: DataFrame, found: DataFrame, model: StupidBackoff, total
     """`(id, n_words, log_score)`, from the counts `found` for every order in `total` words."""
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        def counts_by_position(order: int) -> tuple[np.ndarray, np.ndarray]:
-            ends, grams = _ngrams(block, order)
+        def counts_of(grams: np.ndarray, order: int) -> np.ndarray:
             # Partitions are ranges of hashes, so in their order they line up with sorted n-grams.
             own = answers.filter(pc.equal(answers["order"], order)).sort_by("partition")
-            counts = np.zeros(block["n_words"][0].as_py(), np.int64)
-            counts[ends] = _flat(own["counts"])[np.unique(grams, return_inverse=True)[1]]
-            return ends, counts
+            return _flat(own["counts"])[np.unique(grams, return_inverse=True)[1]]
 
-        _, counts = counts_by_position(1)
+        vocabulary, codes = _coded_words(block)
+        counts = counts_of(vocabulary, 1)[codes]
         scores = np.maximum(counts, 1) / max(total, 1)
         for order in range(2, model.order + 1):
-            contexts, (ends, counts) = counts, counts_by_position(order)
+            ends, grams = _ngrams(block, order)
+            contexts, counts = counts, np.zeros_like(counts)
+            counts[ends] = counts_of(grams, order)
             scores[ends] *= model.backoff
             known = np.flatnonzero(counts)
             scores[known] = counts[known] / np.maximum(contexts[known - 1], counts[known])
