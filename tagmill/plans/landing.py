@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tagmill.functions.fields import TREE, Field
 from tagmill.operators.lateral import unnest
-from tagmill.operators.records import store_trees, stored_columns
+from tagmill.operators.records import all_fit, json_column, store_trees, stored_columns
 from tagmill.sinks.tables import RAW, REJECTED, Run
 from tagmill.sources.documents import FILE_KEY, document_column, fault_reason, parse_files
 from tagmill.sources.feeds import Feed
@@ -80,7 +80,13 @@ class Landing:
         self._rows = store_trees(rows, feed.raw_column)
 
     def write(self, run: Run) -> DataFrame:
-        """Write the run's raw and rejected tables in one pass, and return the raw table."""
+        """Write the run's raw and rejected tables in one pass, and return the raw table.
+
+        The same pass counts the trees that fit no variant, so the next layer need not look for any.
+        """
+        tree, unfit = self._feed.raw_column, Observation()
+        rows = self._rows.observe(unfit, F.count(json_column(tree)).alias("trees"))
         layer = F.when(F.col("reason").isNull(), RAW).otherwise(REJECTED)
-        run.write_split(self._rows, layer, {RAW: self._raw, REJECTED: self._rejected})
-        return run.read(RAW)
+        run.write_split(rows, layer, {RAW: self._raw, REJECTED: self._rejected})
+        raw = run.read(RAW)
+        return raw if unfit.get["trees"] else all_fit(raw, tree)

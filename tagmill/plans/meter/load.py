@@ -53,15 +53,17 @@ def write_flat_layer(run: Run, source: DataFrame | str, with_subtrees: bool = Fa
     The flat table is lean, unless the staging table is to carry the subtrees. A stopped attempt's
     flat table may be lean, so in that case it is built again from the raw one.
     """
-    if not run.finished(RAW):
-        Landing(
+    if run.finished(RAW):
+        raw = run.read(RAW)
+    else:
+        raw = Landing(
             METER,
             open_files(run.spark, source),
             refusals=[staging_fault(F.col("channels"))],
             fields={"channels": METER.each_record(**CHECKED_FIELDS)},
         ).write(run)
     if with_subtrees or not run.finished(FLAT):
-        run.write({FLAT: flat_layer(run.read(RAW), not with_subtrees)})
+        run.write({FLAT: flat_layer(raw, not with_subtrees)})
 
 
 def load_meters(
