@@ -17,14 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.llm.batches import map_texts
 from tagmill.llm.columns import with_fields
 from tagmill.llm.examples import labelled_sample
-from tagmill.llm.words import TERM
+from tagmill.llm.terms import code_points, pair_hashes, span_hashes, term_spans
 from tagmill.sinks.scratch import materialize_measured
 
 # Words and word pairs are hashed into separate ranges, so that the many pairs blur no word.
@@ -42,7 +41,6 @@ _PAIR_VALUE = 0.25
 _SHORT_TEXT_WORDS, _LENGTH_DAMPING = 100, 0.4
 # Before any evidence, about one text in twenty is toxic.
 _PRIOR_LOG_ODDS = -3.0
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class HashedWords(NamedTuple):
@@ -52,15 +50,17 @@ class HashedWords(NamedTuple):
     stems: np.ndarray
 
 
-def _hashes(terms: list[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, terms)), np.uint64, len(terms))
-
-
 def hashed_words(text: str) -> HashedWords:
     """A text's words and their stems. Case and punctuation are ignored."""
-    terms = TERM.findall(text.casefold())
-    stems = [term[:length] for length in _STEM_LENGTHS for term in terms if len(term) > length]
-    return HashedWords(_hashes(terms), (_hashes(stems) >> _SPARE_BITS).astype(np.uint32))
+    points = code_points(text.casefold())
+    starts, ends = term_spans(points)
+    stem_starts = [starts[ends - starts > length] for length in _STEM_LENGTHS]
+    stem_ends = map(np.add, stem_starts, _STEM_LENGTHS)
+    hashes = span_hashes(
+        points, np.concatenate([starts, *stem_starts]), np.concatenate([ends, *stem_ends])
+    )
+    words, stems = hashes[: len(starts)].copy(), hashes[len(starts) :]
+    return HashedWords(words, (stems >> _SPARE_BITS).astype(np.uint32))
 
 
 def features(text: HashedWords) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +69,13 @@ def features(text: HashedWords) -> tuple[np.ndarray, np.ndarray]:
     found = [np.array([_INTERCEPT], np.uint64), words >> _SPARE_BITS, text.stems]
     for gap in range(1, _MOST_WORDS_SKIPPED + 2):
         # Skip-grams of all widths share their features, which differ from those of bigrams.
-        first = (words[:-gap] + np.uint64(gap > 1)) * _MULTIPLIER
-        found.append(((first ^ words[gap:]) * _MULTIPLIER >> _SPARE_BITS) + _FIRST_PAIR)
+        pairs = pair_hashes(words[:-gap] + np.uint64(gap > 1), words[gap:])
+        found.append((pairs >> _SPARE_BITS) + _FIRST_PAIR)
     indexes, counts = np.unique(np.concatenate(found).astype(np.int32), return_counts=True)
     values = np.sqrt(counts, dtype=np.float32)
     values /= max(1, len(words) / _SHORT_TEXT_WORDS) ** _LENGTH_DAMPING
-    values[np.searchsorted(indexes, _FIRST_PAIR) :] *= _PAIR_VALUE
+    indexes = indexes.astype(np.intp)
+    values[indexes.searchsorted(_FIRST_PAIR) :] *= _PAIR_VALUE
     values[-1] = 1
     return indexes, values
 
@@ -83,6 +84,11 @@ def _probability(weights: np.ndarray, values: np.ndarray) -> float:
     return (1 + math.tanh((_PRIOR_LOG_ODDS + float((weights * values).sum())) / 2)) / 2
 
 
+def _halves(packed: np.ndarray) -> np.ndarray:
+    """Writable views of the first and of the second float in each 64-bit item."""
+    return packed.view(np.float32).reshape(-1, 2).T
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """The optimiser. A feature's rate is `alpha / (beta + the norm of its gradients so far)`."""
@@ -102,17 +108,20 @@ class Ftrl:
 
         Features take several times the memory of their words, so each pass derives them afresh.
         """
-        pulls, norms = np.zeros((2, N_FEATURES), np.float32)
+        # A feature's pull and norm lie side by side, so that one access to memory reaches both.
+        state = np.zeros(N_FEATURES, np.uint64)
         for _ in range(self.epochs):
             for words, label in examples:
                 indexes, values = features(words)
-                pull, norm = pulls[indexes], norms[indexes]
+                touched = state.take(indexes)
+                pull, norm = _halves(touched)
                 weights = self._weights(pull, norm)
                 gradient = (_probability(weights, values) - label) * values
                 grown = np.sqrt(norm * norm + gradient * gradient)
-                pulls[indexes] = pull + gradient - (grown - norm) / self.alpha * weights
-                norms[indexes] = grown
-        return self._weights(pulls, norms)
+                pull += gradient - (grown - norm) / self.alpha * weights
+                norm[:] = grown
+                state[indexes] = touched
+        return self._weights(*_halves(state))
 
 
 @dataclass(frozen=True)
