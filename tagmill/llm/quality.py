@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from tagmill.sinks.scratch import materialize
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 5
+# A window is sorted as one long: part of its hash, above these bits for its start.
+_START_BITS = 31
 COUNTS = (
     "n_words",
     "word_chars",
@@ -28,38 +30,52 @@ COUNTS = (
 )
 
 
-def _covered_by_repeats(windows: Column) -> Column:
-    """The number of words in the windows that occur more than once."""
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items, sorted, that have the same `key` as a neighbour in that order."""
 
-    def repeated_starts(ordered: Column) -> Column:
+    def keep(ordered: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (one["text"] == before["text"]) | (one["text"] == after["text"])
+            return key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.filter(ordered, has_twin)
 
-    def covered(starts: Column) -> Column:
-        # A window adds the words beyond the one before it. `least` skips the first one's null.
-        added = F.transform(starts, lambda s, n: F.least(s - F.get(starts, n - 1), F.lit(_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+    return let(F.sort_array(items), keep)
 
-    # The hash leads so that sorting seldom has to compare texts.
-    placed = F.transform(
-        windows, lambda text, at: F.struct(F.hash(text), text.alias("text"), at.alias("start"))
-    )
-    return let(let(F.sort_array(placed), repeated_starts), covered)
+
+def _covered(starts: Column) -> Column:
+    """The number of words in the windows at the sorted `starts`."""
+    # A window adds the words beyond the one before it. `least` skips the first one's null.
+    added = F.transform(starts, lambda s, n: F.least(s - F.get(starts, n - 1), F.lit(_WINDOW)))
+    return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
 
 def _repeat_words(found: Column) -> Column:
-    def window(first: Column, at: Column) -> Column:
-        return F.concat_ws(" ", first, *(F.get(found, at + step) for step in range(1, _WINDOW)))
+    """The number of words in the windows that occur more than once.
+
+    Hashes rule out most windows. Only the rest are spelt out, and their texts decide.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(found, start + step) for step in range(_WINDOW)]
+
+    def hash_of(key: Column) -> Column:
+        return F.shiftright(key, _START_BITS)
+
+    def spelt(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        text = F.concat_ws(" ", *window(start))
+        # With the hash in the lead, these are in order already, but for collisions.
+        return F.struct(hash_of(key), text.alias("text"), start.alias("start"))
 
-    def count(windows: Column) -> Column:
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, _covered_by_repeats(windows)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS) + start)
+        suspects = F.transform(_with_twins(keys, hash_of), spelt)
+        starts = F.sort_array(_with_twins(suspects, lambda one: one["text"])["start"])
+        any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_repeat, let(starts, _covered)).otherwise(0)
 
     first_words = F.slice(found, 1, F.greatest(F.size(found) - _WINDOW + 1, F.lit(0)))
-    return let(F.transform(first_words, window), count)
+    return let(F.transform(first_words, lambda _, start: F.xxhash64(*window(start))), count)
 
 
 def text_counts(text: Column | str) -> Column:

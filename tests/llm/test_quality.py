@@ -47,6 +47,15 @@ def test_counts_equal_brute_force(spark):
     assert_rows(judged.select("doc_id", *COUNTS, "base_failed", "kept"), expected)
 
 
+def test_windows_whose_sort_keys_collide_are_no_repeats(spark):
+    window = F.xxhash64(*map(F.lit, "abcd"), F.col("id").cast("string"))
+    by_key = spark.range(500_000).groupBy(F.shiftleft(window, 31))
+    endings = by_key.agg(F.min("id").alias("one"), F.max("id").alias("other"))
+    twins = endings.where("one != other").first()
+    text = f"a b c d {twins.one} a b c d {twins.other} a b c d {twins.one}"
+    assert apply_quality_rules(documents(spark, [text]), []).first().n_repeat_words == 10
+
+
 def test_a_conjunction_and_a_second_rule_are_recovered_from_noisy_labels(spark):
     def examples(seed, noise):
         generator = random.Random(seed)
