@@ -7,6 +7,7 @@ count with their repeats. A span of a bigrams and a template of b that share s h
     s >= b * t / (2 - t)    and    a <= b * (2 - t) / t.
 
 These size bounds rule out nearly all templates for a text at a glance, and then nearly all spans.
+Words and bigrams are compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from tagmill.llm.batches import map_texts
 from tagmill.llm.columns import with_fields
 from tagmill.llm.license_templates import default_templates
-from tagmill.llm.words import TERM
+from tagmill.llm.terms import code_points, pair_hashes, span_hashes, term_spans
 
 _RESULT = (
     "license string, similarity double,"
@@ -33,8 +33,8 @@ _RESULT = (
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense"}
 # Keeps rounding from making the size bounds too strict.
 _SLACK = 1e-9
-
-Bigram = tuple[str, str]
+# A bigram is looked up only if some template has one whose hash starts with the same bits.
+_SIEVE_BITS = 20
 
 
 class Match(NamedTuple):
@@ -44,21 +44,42 @@ class Match(NamedTuple):
     end: int
 
 
-def normalized_words(text: str) -> list[str]:
-    """A text's words without case, punctuation, layout or British spelling."""
-    found = " ".join(TERM.findall(text)).casefold().split()
-    return found if _SPELLINGS.keys().isdisjoint(found) else list(map(_SPELLINGS.get, found, found))
+def _hashed_terms(text: str) -> np.ndarray:
+    points = code_points(text.casefold())
+    return span_hashes(points, *term_spans(points))
+
+
+_HASHED_SPELLINGS = [_hashed_terms(" ".join(both)) for both in _SPELLINGS.items()]
+
+
+def normalized_bigrams(text: str) -> np.ndarray:
+    """The hashes of a text's word bigrams, without case, punctuation or British spelling."""
+    words = _hashed_terms(text)
+    for british, american in _HASHED_SPELLINGS:
+        words[words == british] = american
+    return pair_hashes(words[:-1], words[1:])
+
+
+def _word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each normalised word starts and ends in the text itself."""
+    folded = text.casefold()
+    starts, ends = term_spans(code_points(folded))
+    if len(folded) == len(text):
+        return starts, ends
+    # Folding has made several characters of one, as it does of ß.
+    reached = np.fromiter(map(len, map(str.casefold, text)), np.intp, len(text)).cumsum()
+    return reached.searchsorted(starts, "right"), reached.searchsorted(ends) + 1
 
 
 class _Template:
     def __init__(self, license_id: str, text: str, threshold: float) -> None:
         self.license_id, self.threshold = license_id, threshold
-        self.bigrams = Counter(pairwise(normalized_words(text)))
+        self.bigrams = Counter(normalized_bigrams(text).tolist())
         self.size = self.bigrams.total()
         self.least_shared = math.ceil(self.size * threshold / (2 - threshold) - _SLACK)
         self.longest_span = math.floor(self.size * (2 - threshold) / threshold + _SLACK)
 
-    def spans(self, places: dict[Bigram, list[int]]) -> Iterator[Match]:
+    def spans(self, places: dict[int, list[int]]) -> Iterator[Match]:
         """From each word, the best span that is similar enough. `places` has a text's bigrams."""
         # An occurrence counts unless its span already has the bigram as often as the template has,
         # that is, unless the span also holds its rival, the occurrence that many places back.
@@ -82,18 +103,20 @@ class LicenseScanner:
     """Holds the templates, indexed by their bigrams."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], threshold: float) -> None:
-        self._holders: dict[Bigram, list[_Template]] = {}
+        self._holders: dict[int, list[_Template]] = {}
         for license_id, text in templates:
             template = _Template(license_id, text, threshold)
             for bigram in template.bigrams:
                 self._holders.setdefault(bigram, []).append(template)
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[np.fromiter(self._holders, np.uint64) >> (64 - _SIEVE_BITS)] = True
 
-    def candidates(self, words: list[str]) -> list[Match]:
+    def candidates(self, text: str) -> list[Match]:
         """The similar spans of all templates, counted in words. They may overlap."""
-        if self._holders.keys().isdisjoint(pairwise(words)):
-            return []
+        bigrams = normalized_bigrams(text)
+        sifted = np.flatnonzero(self._sieve[bigrams >> (64 - _SIEVE_BITS)])
         places, shared = defaultdict(list), Counter()
-        for place, bigram in enumerate(pairwise(words)):
+        for place, bigram in zip(sifted.tolist(), bigrams[sifted].tolist()):
             if bigram in self._holders:
                 places[bigram].append(place)
         for bigram, found in places.items():
@@ -104,15 +127,16 @@ class LicenseScanner:
 
     def scan(self, text: str) -> list[Match]:
         """The best matches that do not overlap, best first, counted in characters."""
-        words = normalized_words(text)
-        spans = self.candidates(words)
+        spans = self.candidates(text)
+        if not spans:
+            return []
         spans.sort(key=lambda s: ((s.similarity - 0.5) * (s.start - s.end), s.start, s.license))
-        bounds = [term.span() for term in TERM.finditer(text)] if spans else []
-        taken, chosen = np.zeros(len(words), bool), []
+        starts, ends = _word_spans(text)
+        taken, chosen = np.zeros(len(starts), bool), []
         for span in spans:
             if not taken[span.start : span.end].any():
                 taken[span.start : span.end] = True
-                start, end = bounds[span.start][0], bounds[span.end - 1][1]
+                start, end = int(starts[span.start]), int(ends[span.end - 1])
                 chosen.append(span._replace(start=start, end=end))
         return chosen
 

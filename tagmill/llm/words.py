@@ -1,17 +1,13 @@
-"""The two ways in which texts are cut into words."""
+"""The words of a text, as Spark expressions."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is whatever stands between ASCII white space, punctuation included.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
-# A term is a run of letters and digits, for matching that must not depend on punctuation.
-TERM = re.compile(r"[^\W_]+")
 
 
 def or_empty(text: Column | str) -> Column:

@@ -33,7 +33,7 @@ def dice(left, right):
 def test_size_bounds_never_lose_the_best_span(words, template, threshold):
     spans = [words[start:end] for end in range(len(words) + 1) for start in range(end)]
     best = max(dice(span, template) for span in spans)
-    found = LicenseScanner([("x", " ".join(template))], threshold).candidates(words)
+    found = LicenseScanner([("x", " ".join(template))], threshold).candidates(" ".join(words))
     assert max((one.similarity for one in found), default=0) == (best if best >= threshold else 0)
     assert all(one.similarity == dice(words[one.start : one.end], template) for one in found)
 
@@ -56,6 +56,16 @@ def test_several_notices_are_located_in_characters():
     assert quoted == ["under the\nMIT licence", "All Rights  Reserved"]
 
 
+def test_a_notice_may_begin_and_end_in_characters_that_fold_to_several():
+    text = "ßß ﬁne Maß, ßß"
+    [match] = LicenseScanner([("x", "FINE MASS")], 1).scan(text)
+    assert text[match.start : match.end] == "ﬁne Maß"
+
+
+def test_without_templates_nothing_matches():
+    assert LicenseScanner([], 0.85).scan("under the MIT License") == []
+
+
 @pytest.mark.parametrize("text", ["under the MIT campus", "all rights", "a driving license"])
 def test_mere_mentions_are_no_notices(text):
     assert SCANNER.scan(text) == []
