@@ -5,8 +5,8 @@ best score first and leftmost among equals. Each merge puts the two new pairs be
 agenda. Where no piece holds two adjacent characters, no merge can ever join them. Texts are cut
 there into *runs*, mostly words, and a worker merges each distinct run once.
 
-The sentencepiece library reads the model file and normalises text. It also checks the work in every
-Arrow batch: each run that the agenda merges, and some texts whole. A difference fails the job.
+The sentencepiece library reads the model file and normalises text. It also checks the work: the ids
+of every whole text, and every decoded text. A difference fails the job.
 That is how a model with features beyond plain merging, such as user-defined symbols, is refused.
 """
 
@@ -147,13 +147,14 @@ class Encoder:
                 raise LibraryMismatch(f"the library encodes {text[:80]!r} differently")
 
     def encode(self, texts: list[str], check_every: int = 1) -> pa.ListArray:
-        """The texts' ids. The library checks all new runs, and one text in `check_every`."""
+        """The texts' ids. The library checks all texts, or one in `check_every` and new runs."""
         while len(self._merged) > _MOST_RUNS_REMEMBERED:
             # Common runs were met early, so it is the latest that are forgotten.
             self._merged.popitem()
         ids, new = self._encode(texts)
-        lines = ["\n".join(["", *new[start : start + 32]]) for start in range(0, len(new) + 1, 32)]
-        self._check(lines, self._encode(lines)[0])
+        if check_every > 1:
+            lines = ["\n".join(["", *new[at : at + 32]]) for at in range(0, len(new) + 1, 32)]
+            self._check(lines, self._encode(lines)[0])
         self._check(texts[::check_every], ids[::check_every])
         return ids
 
@@ -231,14 +232,15 @@ def encode_pieces(
     model_path: str,
     *,
     round_trip: bool = False,
-    check_every: int = 64,
+    check_every: int = 1,
     text_column: str = "text",
 ) -> DataFrame:
     """`docs` plus `ids`, the pieces of the whole text without begin or end marks.
 
     A null or empty text has no ids. With `round_trip`, the same task also adds what `decode_pieces`
-    would. One text in `check_every` is checked whole against the library. The model file is read
-    where this is called and is broadcast, so executors need no copy.
+    would. Every text is checked whole against the library, unless the caller asks for only one in
+    `check_every`. The model file is read where this is called and is broadcast, so executors need
+    no copy.
     """
     # A Python worker keeps a broadcast between tasks, so its tasks share one memory of merged runs.
     shared = docs.sparkSession.sparkContext.broadcast((Path(model_path).read_bytes(), {}))
@@ -258,12 +260,12 @@ def encode_pieces(
 
 
 def decode_pieces(
-    docs: DataFrame, model_path: str, *, check_every: int = 64, ids_column: str = "ids"
+    docs: DataFrame, model_path: str, *, check_every: int = 1, ids_column: str = "ids"
 ) -> DataFrame:
     """`docs` plus `decoded`, the text of its ids. A null or empty list gives the empty text.
 
-    An id that is null or not in the vocabulary fails the job. One row in `check_every` is checked
-    against the library.
+    An id that is null or not in the vocabulary fails the job. Every row is checked against the
+    library, unless the caller asks for only one in `check_every`.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 

@@ -4,6 +4,7 @@ from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -55,6 +56,28 @@ def test_a_wrong_merge_is_caught_even_in_a_text_that_is_not_checked_whole(monkey
         Encoder(Path(MODEL).read_bytes()).encode(["", "the"], check_every=2)
 
 
+@pytest.mark.parametrize("step", ["encoding", "round trip", "decoding"])
+def test_a_fault_is_caught_in_any_row_of_a_batch(spark, monkeypatch, step):
+    def spoil(text):
+        # A fault made up for the test.
+        return text.replace("lazy", "busy")
+
+    cut, spell = Encoder._cut, Decoder._spell
+    if step == "encoding":
+        monkeypatch.setattr(Encoder, "_cut", lambda self, texts: cut(self, [*map(spoil, texts)]))
+    else:
+        monkeypatch.setattr(Decoder, "_spell", lambda self, ids: spoil(spell(self, ids)))
+    # A task's function runs in this process, where the fault is in place.
+    monkeypatch.setattr(sentence_pieces, "_add_columns", lambda *arguments: arguments[3]())
+    texts = ["a dog", "a lazy dog", "a cat"]
+    docs = documents(spark, texts)
+    with pytest.raises(LibraryMismatch):
+        if step == "decoding":
+            decode_pieces(docs, MODEL)(pa.array(LIBRARY.encode(texts)))
+        else:
+            encode_pieces(docs, MODEL, round_trip=step == "round trip")(pa.array(texts))
+
+
 def test_odd_rows_make_the_round_trip(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 100_000)]
     docs = with_clashes(documents(spark, texts, ids=[None] * len(texts)), "ids", "decoded")
