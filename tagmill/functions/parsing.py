@@ -5,8 +5,11 @@ from __future__ import annotations
 import gc
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +25,8 @@ _OUTCOME = [
     T.StructField("fault_offset", T.LongType()),
     T.StructField("root_name", T.StringType()),
 ]
-# Documents are converted to Arrow a few at a time, which keeps few Python objects alive.
-_CHUNK_ROWS = 16
+# Results go back to Spark after about this much XML, so they never pile up in a worker.
+_PORTION_BYTES = 512 << 10
 
 
 @contextmanager
@@ -36,6 +39,15 @@ def _collector_paused() -> Iterator[None]:
         gc.enable()
 
 
+def _portions(documents: pa.Array) -> Iterator[list[bytes | None]]:
+    """The documents' bytes, in lists that end with the document that fills `_PORTION_BYTES`."""
+    contents = documents.cast(pa.large_binary())
+    sizes = pc.binary_length(contents).fill_null(0).to_numpy()
+    _, starts = np.unique((np.cumsum(sizes) - sizes) // _PORTION_BYTES, return_index=True)
+    for start, end in pairwise([*starts, len(contents)]):
+        yield contents[start:end].to_pylist()
+
+
 def parse_xml(
     document: Column, field: Field, root: str | None = None, salvage: bool = False
 ) -> Column:
@@ -62,15 +74,13 @@ def parse_xml(
             return "wrong_root", f"the root is {element.tag}, not {root}", None, element.tag, None
         return None, None, None, element.tag, None if salvage else read(element)
 
-    def parse_batch(documents: pa.Array) -> pa.Array:
-        # A string is already decoded, whatever encoding it declares.
-        encoding = "utf-8" if documents.type in (pa.string(), pa.large_string()) else None
-        contents = documents.cast(pa.large_binary())
-        chunks = [pa.array([], arrow_type)]
-        with _collector_paused():
-            for start in range(0, len(contents), _CHUNK_ROWS):
-                chunk = contents.slice(start, _CHUNK_ROWS).to_pylist()
-                chunks.append(pa.array([outcome(data, encoding) for data in chunk], arrow_type))
-        return pa.concat_arrays(chunks)
+    def parse_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for documents in batches:
+            # A string is already decoded, whatever encoding it declares.
+            encoding = "utf-8" if documents.type in (pa.string(), pa.large_string()) else None
+            for portion in _portions(documents):
+                with _collector_paused():
+                    outcomes = pa.array([outcome(data, encoding) for data in portion], arrow_type)
+                yield outcomes
 
-    return F.arrow_udf(parse_batch, result_type)(document)
+    return F.arrow_udf(parse_batches, result_type)(document)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.fields import Field, group
 from tagmill.functions.parsing import parse_xml
+from tagmill.session import use_small_batches
 from tagmill.sources.deliveries import read_deliveries
 from tagmill.sources.folder import locate, read_folder
 
@@ -47,8 +48,9 @@ def parse_files(
 ) -> DataFrame:
     """Add each file's `verdict`, `detail`, `fault_offset`, `root_name` and `fields` of its root.
 
-    See `parse_xml` for their meaning.
+    See `parse_xml` for their meaning, and `use_small_batches` for what bounds a worker's memory.
     """
+    use_small_batches(files.sparkSession)
     parsed = parse_xml(F.col(document_column(files)), group(**fields), root, salvage)
     # Behind a generator, the call is not copied into every filter that looks at its result.
     return files.select("*", F.inline(F.array(parsed))).selectExpr("* EXCEPT (value)", "value.*")
