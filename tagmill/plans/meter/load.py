@@ -32,7 +32,7 @@ from tagmill.plans.meter.sets import (
     each_set,
     sets_of,
 )
-from tagmill.sinks.scratch import cached
+from tagmill.sinks.scratch import materialize
 from tagmill.sinks.tables import FLAT, RAW, STAGE, Run
 from tagmill.sources.documents import open_files
 from tagmill.sources.exports import PIECE_BYTES, Export, read_exports
@@ -127,22 +127,23 @@ def load_linked_tables(files: DataFrame, run: Run) -> DataFrame:
     stays in its own table.
     """
     fields = channel_fields(declared_count=DECLARED_COUNT, values=VALUES, statuses=STATUSES)
-    with cached(METER.records(files, **fields)) as channels:
-        sets = sets_of(channels)
-        readings = sets.select("*", F.posexplode("values").alias("reading_pos", "reading_value"))
-        run.write(
-            {
-                CHANNELS: channels.drop("sets"),
-                SETS: sets.select(*SET_PLACE, "declared_count", "period.*", "reading_count"),
-                READINGS: readings.selectExpr(
-                    *SET_PLACE,
-                    "reading_pos",
-                    CHANNEL,
-                    "reading_value",
-                    "statuses[reading_pos] AS status_ref",
-                ),
-            }
-        )
+    # On disk, each table reads only its own columns, in splits of bounded size.
+    channels = materialize(METER.records(files, **fields), "channels")
+    sets = sets_of(channels)
+    readings = sets.select("*", F.posexplode("values").alias("reading_pos", "reading_value"))
+    run.write(
+        {
+            CHANNELS: channels.drop("sets"),
+            SETS: sets.select(*SET_PLACE, "declared_count", "period.*", "reading_count"),
+            READINGS: readings.selectExpr(
+                *SET_PLACE,
+                "reading_pos",
+                CHANNEL,
+                "reading_value",
+                "statuses[reading_pos] AS status_ref",
+            ),
+        }
+    )
     return run.read(READINGS)
 
 

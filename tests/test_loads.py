@@ -14,7 +14,7 @@ from tagmill.plans.meter.measures import low_values
 from tagmill.plans.portfolio.load import load_portfolios
 from tagmill.sinks.tables import FLAT, RAW, STAGE, Run, publish
 from tests.brute_force.documents import as_json, parse
-from tests.helpers import assert_rows, deliveries, table_names, write_files
+from tests.helpers import assert_rows, deliveries, planned, table_names, write_files
 from tests.odd_data import write_tables
 from tests.samples import book, catalog, channel, channels, interval_set
 
@@ -185,6 +185,21 @@ def test_linked_tables_keep_childless_parents(spark, database):
     assert_rows(joined.select("channel_pos", "set_pos", "reading_value"), expected)
 
 
+def test_linked_tables_read_only_their_columns_of_one_parse(spark, database, monkeypatch):
+    plans, write = {}, Run.write
+
+    def watched(run, layers):
+        plans.update({layer: planned(rows) for layer, rows in layers.items()})
+        write(run, layers)
+
+    monkeypatch.setattr(Run, "write", watched)
+    assert load_linked_tables(deliveries(spark, METERS), Run(spark, f"{database}.m")).count() == 4
+    assert len(plans) == 3 and "sets#" not in plans[meter_load.CHANNELS]
+    for plan in plans.values():
+        assert "FileScan parquet" in plan
+        assert "InMemoryTableScan" not in plan and "Python" not in plan
+
+
 def test_landed_runs_stage_with_their_subtrees(spark, database, tmp_path):
     texts = [channel("1:1", interval_set(1, 1), interval_set(2, value)) for value in (0.5, "bad")]
     trees = [parse(text)[0].tree() for text in texts]
