@@ -63,7 +63,7 @@ def text(tree: Column) -> Column:
     return F.when(is_object(tree), beside_members).otherwise(at(tree, as_type="string"))
 
 
-def items(tree: Column, *keys: str, as_type: str = "variant") -> Column:
+def items(tree: Column, *keys: str | int, as_type: str = "variant") -> Column:
     """What lies at `keys` as an array, never null, so a single child reads like a repeated one."""
     single = F.when(at(tree, *keys).isNotNull(), F.array(at(tree, *keys, as_type=as_type)))
     return F.coalesce(at(tree, *keys, as_type=f"array<{as_type}>"), single, F.array())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagmill.functions import trees
 from tagmill.functions.arrays import let
 from tagmill.functions.casts import wall_time
-from tagmill.functions.fields import TREE, count, first, group
+from tagmill.functions.fields import ATTRIBUTES, TREE, count, first, group
 from tagmill.functions.outlines import member_json
 from tagmill.operators.lateral import unnest
 from tagmill.operators.records import (
@@ -23,7 +23,7 @@ from tagmill.operators.records import (
     stored_columns,
 )
 from tagmill.plans.meter.measures import MEASURE_BOUND, NUMBERS, stage_measures
-from tagmill.plans.meter.sets import CHANNEL, HEADER, SPANS, each_set
+from tagmill.plans.meter.sets import CHANNEL, HEADER, SPANS, each_reading, each_set
 from tagmill.sources.feeds import METER
 
 RAW_CHANNEL = METER.raw_column
@@ -69,11 +69,31 @@ def _set_numbers(interval_set: Column) -> Column:
     return let(trees.at(trees.child(interval_set, "Readings"), "Reading"), _numbers)
 
 
+def _reading_members(interval_set: Column) -> Column:
+    """The members of each reading in a set's tree, as a map; null for a reading without any."""
+    # Whole paths copy no subtree on their way. At most one resolves: `Readings` repeats or not.
+    paths = ("Readings", "Reading"), ("Readings", 0, "Reading")
+    found = [trees.items(interval_set, *path, as_type="map<string, string>") for path in paths]
+    return F.concat(*found)
+
+
+def _each_attribute(sets: DataFrame) -> DataFrame:
+    """Unnest `members`. Generators are compiled, unlike the lambdas that would sift the maps."""
+    return (
+        sets.selectExpr("* EXCEPT (members)", "explode(members) AS members")
+        .selectExpr("* EXCEPT (members)", "explode(members) AS (member, the_measure)")
+        .withColumn("the_measure", F.expr("IF(startswith(member, '@'), the_measure, NULL)"))
+        .drop("member")
+    )
+
+
 # What staging reads from a set, in a form that applies to stored trees too.
 STORED_SET = {
     "spans": SPANS._replace(from_tree=_spans),
     "numbers": NUMBERS._replace(from_tree=_set_numbers),
 }
+_MARKED = ATTRIBUTES._replace(read=lambda one: [("@" + name, text) for name, text in one.items()])
+_MEMBERS = each_reading(_MARKED)._replace(from_tree=_reading_members)
 
 
 def _typed_header(header: Mapping[str, Column] | Column) -> dict[str, Column]:
@@ -158,5 +178,5 @@ def stage_layer(
     layer must not be lean for that.
     """
     unwanted = ("readings", "reading") if with_subtrees else SUBTREES
-    sets = read_trees(flat, OWN_SET, **STORED_SET).drop(*stored_columns(*unwanted))
-    return stage_measures(sets, below)
+    sets = read_trees(flat, OWN_SET, spans=STORED_SET["spans"], members=_MEMBERS)
+    return stage_measures(sets.drop(*stored_columns(*unwanted)), below, _each_attribute)

@@ -6,6 +6,8 @@ texts of all attributes of all their readings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +51,23 @@ def _below(measures: DataFrame, bound: float | None) -> DataFrame:
     return measures.where(measure.isNotNull() if bound is None else measure < bound)
 
 
-def stage_measures(sets: DataFrame, below: float | None = MEASURE_BOUND) -> DataFrame:
+def _each_number(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("* EXCEPT (numbers)", "explode(numbers) AS the_measure")
+
+
+def stage_measures(
+    sets: DataFrame,
+    below: float | None = MEASURE_BOUND,
+    each_number: Callable[[DataFrame], DataFrame] = _each_number,
+) -> DataFrame:
     """One row per child with a StartTime, Reading, and attribute whose number is below the bound.
 
     The rule does not ask which attribute it is, so a status code below the bound becomes a measure.
     `low_values` stages true measurements only. The sets must be free of a `staging_fault`.
+    `each_number` makes a row of each attribute, with its text in `the_measure`.
     """
     periods = _with_period(sets.selectExpr("* EXCEPT (spans)", "explode(spans) AS period"))
-    texts = periods.selectExpr("* EXCEPT (numbers)", "explode(numbers) AS the_measure")
+    texts = each_number(periods)
     return _below(texts.withColumn("the_measure", F.col("the_measure").cast("double")), below)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,17 +73,19 @@ def stored_run_inventory(spark: SparkSession, data_dir: str, split: date = MIDPO
     def stop_after_flat(session: SparkSession, files: DataFrame, base: str, time: datetime) -> None:
         write_flat_layer(Run.stamped(session, base, time), files)
 
-    def load_twice(session: SparkSession, feed: Feed, base: str, *loads: Callable) -> None:
-        files = feed.read(session, data_dir)
-        loads[0](session, arrived(files, before=split), base, FIRST_RUN)
-        loads[-1](session, arrived(files, since=split), base, SECOND_RUN)
-
-    feeds = [
-        (CATALOG, "books", load_catalog),
-        (PORTFOLIO, "stocks", load_portfolios),
-        (METER, "meter_in", load_meters, stop_after_flat),
+    def job(feed: Feed, base: str, load: Callable, time: datetime, **span: date) -> Callable:
+        session, _ = _fresh_session(spark, location)
+        return lambda: load(session, arrived(feed.read(session, data_dir), **span), base, time)
+
+    # Runs share no table, so none has to wait for the last tasks of another.
+    jobs = [
+        job(METER, "meter_in", load_meters, FIRST_RUN, before=split),
+        job(METER, "meter_in", stop_after_flat, SECOND_RUN, since=split),
+        job(CATALOG, "books", load_catalog, FIRST_RUN, before=split),
+        job(CATALOG, "books", load_catalog, SECOND_RUN, since=split),
+        job(PORTFOLIO, "stocks", load_portfolios, FIRST_RUN, before=split),
+        job(PORTFOLIO, "stocks", load_portfolios, SECOND_RUN, since=split),
     ]
-    jobs = [partial(load_twice, _fresh_session(spark, location)[0], *feed) for feed in feeds]
     side_by_side(spark, jobs)
 
     later, _ = _fresh_session(spark, location)

@@ -35,6 +35,22 @@ def test_tree_equals_the_recursive_definition(text, encoding):
     assert dom.tree_json(root) == documents.as_json(documents.parse(text)[0].tree())
 
 
+@given(st.lists(st.dictionaries(st.sampled_from("ab"), TEXT | st.just("%s")), min_size=2))
+def test_lists_of_bare_elements_equal_the_recursive_definition(attributes):
+    text = element("list", "".join(element("item", **one) for one in attributes))
+    root, _ = dom.parse(text.encode())
+    assert dom.tree_json(root) == documents.as_json(documents.parse(text)[0].tree())
+
+
+def test_a_uniform_list_is_written_without_a_call_per_item(monkeypatch):
+    visited, own_text = [], dom.own_text
+    monkeypatch.setattr(dom, "own_text", lambda node: visited.append(node.tag) or own_text(node))
+    text = element("list", "".join(element("item", b=str(n), a="x") for n in range(50)))
+    root, _ = dom.parse(text.encode())
+    assert dom.tree_json(root) == documents.as_json(documents.parse(text)[0].tree())
+    assert visited == ["list"]
+
+
 @given(st.lists(DOCUMENTS, max_size=4), st.data())
 def test_a_cut_off_document_keeps_exactly_its_closed_records(records, data):
     whole = f"<root>{''.join(records)}</root>".encode()
