Sort only the readings near a gap in meter_gap_fill

Symptom: Filling a few missing values took so much task memory that large meter tables spilled to disk.
Evidence: On 60,000 files, all 6,959,917 readings were shuffled as rows (206 MB) and sorted twice to fill 28,093 gaps, with 285 MB in one task.
Fix: Sets cross the shuffle as one row per day; only gaps, the readings that can be their neighbours, and overlapping sets on a day with a gap go on to the sorts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 852 -> 591 s, shuffle 2.68 -> 1.03 GB, spill 0.31 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 45 -> 37 s, peak JVM execution memory of a task 1040 -> 294 MB; at 6 GB of input CPU 3612 -> 2412 s, shuffle 16.16 -> 6.21 GB, spill 2.23 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 99 -> 99 s, peak JVM execution memory of a task 1040 -> 537 MB; with hot keys, at 1 GB of input CPU 762 -> 505 s, shuffle 2.68 -> 1.03 GB, spill 0.33 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 1040 -> 294 MB.

@@ -11,6 +11,7 @@ from tagmill.plans.meter.sets import (
     CHANNEL,
     DRAWN,
     IS_REGISTER,
+    SET_KEY,
     current_sets,
     interval_readings,
     readings_of,
@@ -43,13 +44,74 @@ def coverage_gaps(files: DataFrame) -> DataFrame:
     return spans.select(CHANNEL, "span_kind", *as_times("span_start", "span_end"), length)
 
 
+def _sets_by_day(files: DataFrame) -> DataFrame:
+    """One row per set and `day`, with the `values` of the slots that start in that day.
+
+    They lie in the set from `first_pos` on, and the last of them starts at `last_slot`.
+    """
+    day = _day_of("slot_start")
+    ends_day_or_set = (_day_of("slot_end") > day) | F.expr("slot_end = period_end")
+    # The inverse of `slot_boundary`, rounded up.
+    first_pos = """
+        IF(day <= period_start, 0,
+           int(((day - period_start) * size(values) - 1) div (period_end - period_start)) + 1)"""
+    return (
+        interval_readings(files, with_values=True)
+        .where(ends_day_or_set)
+        .withColumn("day", day)
+        .withColumn("first_pos", F.expr(first_pos))
+        .selectExpr(
+            *SET_KEY,
+            "period_end",
+            "size(values) AS slots",
+            "day",
+            "first_pos",
+            "slot_start AS last_slot",
+            "slice(values, first_pos + 1, reading_pos - first_pos + 1) AS values",
+        )
+    )
+
+
+def _gaps_and_neighbours(sets_by_day: DataFrame) -> DataFrame:
+    """The readings without a value, and all that can be the nearest value to one of them.
+
+    Of a channel's day without gaps, those are its first and last. On other days they lie beside a
+    gap or at an end of a set's `values`, or anywhere in a set that overlaps another.
+    """
+    in_day = Window.partitionBy(CHANNEL, "day").orderBy("period_start")
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reach = F.max("period_end").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.lead("period_start").over(in_day)
+    sets = sets_by_day.withColumns(
+        {
+            "overlaps": (reach > F.col("period_start")) | (next_start < F.col("period_end")),
+            "day_has_gap": F.bool_or(F.exists("values", F.isnull)).over(whole_day),
+            "day_first_slot": F.min(F.expr(slot_boundary("first_pos", "slots"))).over(whole_day),
+            "day_last_slot": F.max("last_slot").over(whole_day),
+        }
+    )
+    is_needed = """
+        IF(day_has_gap,
+           overlaps OR reading_value IS NULL
+             OR get(values, pos - 1) IS NULL OR get(values, pos + 1) IS NULL,
+           slot_start IN (day_first_slot, day_last_slot))"""
+    return (
+        sets.selectExpr("*", "posexplode(values) AS (pos, reading_value)")
+        .withColumn("reading_pos", F.expr("first_pos + pos"))
+        .withColumn("slot_start", F.expr(slot_boundary("reading_pos", "slots")))
+        .where(is_needed)
+        .select(*SET_KEY, "day", "reading_pos", "slot_start", "reading_value")
+    )
+
+
 def fill_gaps(files: DataFrame) -> DataFrame:
     """Each interval reading without a value, with one interpolated from its nearest neighbours."""
     order = ["slot_start", "period_start", "reading_pos"]
     missing = F.col("reading_value").isNull()
     known = F.when(~missing, F.struct(*order, "reading_value"))
-    gaps = Timeline([CHANNEL], order, [_day_of("slot_start")]).with_running(
-        interval_readings(files), keep=missing, before=max_before(known), after=min_after(known)
+    readings = _gaps_and_neighbours(_sets_by_day(files))
+    gaps = Timeline([CHANNEL], order, [F.col("day")]).with_running(
+        readings, keep=missing, before=max_before(known), after=min_after(known)
     )
     filled = """
         IF(after.slot_start = before.slot_start, before.reading_value,

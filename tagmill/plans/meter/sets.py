@@ -94,18 +94,21 @@ def current_sets(files: DataFrame, *columns: str, **set_fields: Field) -> DataFr
     return latest(timed.select(*kept, *SET_ORDER), SET_KEY, SET_ORDER).select(kept)
 
 
-def slot_boundary(position: str) -> str:
-    """SQL for the start of a set's slot at `position`. Its readings share its period evenly."""
-    return f"period_start + (({position}) * (period_end - period_start)) div size(values)"
+def slot_boundary(position: str, slots: str = "size(values)") -> str:
+    """SQL for the start of a set's slot at `position`. Its `slots` share its period evenly."""
+    return f"period_start + (({position}) * (period_end - period_start)) div {slots}"
 
 
-def readings_of(sets: DataFrame) -> DataFrame:
-    """One row per reading of the sets that are no registers, with its value and its slot."""
+def readings_of(sets: DataFrame, with_values: bool = False) -> DataFrame:
+    """One row per reading of the sets that are no registers, with its value and its slot.
+
+    `with_values` leaves all `values` of its set on each row. Cut them down before any shuffle.
+    """
     return (
         sets.where(f"NOT {IS_REGISTER}")
         .select("*", F.posexplode("values").alias("reading_pos", "reading_value"))
         .selectExpr(
-            "* EXCEPT (values, is_register)",
+            "* EXCEPT (is_register)" if with_values else "* EXCEPT (values, is_register)",
             f"{slot_boundary('reading_pos')} AS slot_start",
             f"{slot_boundary('reading_pos + 1')} AS slot_end",
         )
@@ -117,11 +120,16 @@ def valued_sets(files: DataFrame, *columns: str, **set_fields: Field) -> DataFra
     return current_sets(files, "is_register", *columns, values=VALUES, **set_fields)
 
 
-def interval_readings(files: DataFrame, *columns: str, with_status: bool = False) -> DataFrame:
-    """The interval readings, with `columns` of their sets and, if asked, their `status_ref`."""
+def interval_readings(
+    files: DataFrame, *columns: str, with_status: bool = False, with_values: bool = False
+) -> DataFrame:
+    """The interval readings, with `columns` of their sets and, if asked, their `status_ref`.
+
+    See `readings_of` for `with_values`.
+    """
     if not with_status:
-        return readings_of(valued_sets(files, *columns))
-    readings = readings_of(valued_sets(files, *columns, statuses=STATUSES))
+        return readings_of(valued_sets(files, *columns), with_values)
+    readings = readings_of(valued_sets(files, *columns, statuses=STATUSES), with_values)
     return readings.selectExpr("* EXCEPT (statuses)", "statuses[reading_pos] AS status_ref")
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -98,6 +100,15 @@ def final_plan(result: DataFrame) -> str:
     return planned(result).split("== Initial Plan ==")[0]
 
 
+def rows_shuffled(result: DataFrame) -> list[float]:
+    """How many rows each shuffle moves when a result is computed, to three digits."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())
+    return [float(count) for count in counts]
+
+
 def rows_written(store: Store, name: str) -> int:
     """How many rows all commits together have written to one of a store's tables."""
     return store.spark.read.parquet(f"{store.location}/commits/*/{name}").count()
