@@ -81,12 +81,20 @@ class CorrectedReadings(Store):
         return self.appended("set_aside", f"{_PLACE_SCHEMA}, reason string").distinct()
 
     def set_totals(self) -> DataFrame:
-        """One row per current set, with the number and the sum of its readings."""
-        return (
-            self.readings()
-            .groupBy(*SET_KEY, "period_end", "file_id")
+        """One row per current set, with the number and the sum of its readings.
+
+        Replaced sets are left out after summing, so that the join moves sets and not readings.
+        """
+        # Positions tell sets apart only within a known file.
+        has_file = F.col("file_id").isNotNull()
+        positions = {name: F.when(has_file, F.col(name)) for name in ("channel_pos", "set_pos")}
+        totals = (
+            self.appended("readings", _READING_SCHEMA)
+            .withColumns(positions)
+            .groupBy(*SET_KEY, "period_end", *SET_PLACE)
             .agg(F.count("*").alias("reading_count"), F.sum("reading_value").alias("value_sum"))
         )
+        return self._current(totals).drop(*positions)
 
     def _winners(self, timed: DataFrame) -> DataFrame:
         """The sets of a batch that are later than all others of their key, stored ones included."""

@@ -3,11 +3,13 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagmill.plans.catalog.merge import BookHistory, LatestBooks
 from tagmill.plans.meter.corrections import CorrectedReadings
+from tagmill.session import setting
 from tagmill.sinks import store
-from tests.helpers import assert_rows, deliveries, rows_written, stopping
+from tests.helpers import assert_rows, deliveries, rows_shuffled, rows_written, stopping
 from tests.samples import book, catalog, channel, channels, interval_set
 
 
@@ -71,6 +73,38 @@ def test_correction_replaces_its_set_and_rewrites_nothing(spark, tmp_path):
         assert_rows(table.set_aside().drop("reason"), [(1, 1, 0), (2, None, None)])
 
 
+def test_totals_shuffle_sets_and_not_readings(spark, tmp_path):
+    table = CorrectedReadings(spark, str(tmp_path))
+    for value, days in [(1, (1, 2)), (2, (2,))]:
+        sets = [interval_set(day, *[value] * 96) for day in days]
+        table.merge(deliveries(spark, channels(channel("0:1", *sets)), first_id=value))
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        totals = table.set_totals().select("file_id", "reading_count", "value_sum")
+        assert_rows(totals, [(1, 96, 96.0), (2, 96, 192.0)])
+        assert max(rows_shuffled(totals)) == 3
+
+
+def test_totals_of_empty_repeated_and_nameless_files(spark, tmp_path):
+    table = CorrectedReadings(spark, str(tmp_path))
+    assert_rows(table.set_totals(), [])
+    table.merge(deliveries(spark))
+    table.merge(deliveries(spark, None, "", channels(channel(None, interval_set(1, 1)))))
+    assert_rows(table.set_totals(), [])
+
+    corrects_itself = channel("0:1", interval_set(1, 1, 2, 3), interval_set(1, "", "N/A"))
+    twice = deliveries(spark, channels(corrects_itself), first_id=3)
+    table.merge(twice.union(twice))
+    for hour, others in [(4, []), (5, [channel("2:1")])]:
+        document = channels(*others, channel("1:1", interval_set(1, hour)))
+        files = deliveries(spark, document, first_id=hour)
+        table.merge(files.withColumn("file_id", F.lit(None).cast("bigint")))
+
+    totals = table.set_totals().drop("period_start", "period_end")
+    assert_rows(totals, [("0:1", 3, 2, None), ("1:1", None, 2, 9.0)])
+    assert_rows(table.set_aside().select("file_id"), [(0,), (1,), (2,)])
+
+
 def test_stopped_merge_leaves_the_previous_readings(spark, tmp_path):
     first, second = (
         deliveries(spark, channels(channel("0:1", interval_set(1, value))), first_id=value)
