Parse and stage in one pass in stream_meter_load

Symptom: Each batch ran a job only to fill its cache, and staging could not begin until every file was parsed.
Evidence: On 60,000 files in three batches, 11 of 14 stages scanned files or the cache, and three of those wrote nothing.
Fix: The staging write now fills the cache, through cached(eager=False), and the quarantine is written from the cache afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 819 -> 816 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 4.67 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 3752 -> 3479 s, shuffle 0.25 -> 0.25 GB, spill 3.62 -> 3.10 GB, read 49.57 -> 28.44 GB, longest task 64 -> 69 s, peak JVM execution memory of a task 910 -> 977 MB; with hot keys, at 1 GB of input CPU 952 -> 813 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 4.67 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -65,14 +65,18 @@ def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tupl
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` while several tables are written from them. Lost parts are computed again."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Keep `rows` while several tables are written from them. Lost parts are computed again.
+
+    `eager=False` saves a pass. The first write then fills the cache, and others must wait for it.
+    """
     # Without this setting, small shuffle partitions are not merged and become as many small files.
     with setting(rows.sparkSession, _ADAPT_CACHED_PLANS, "true"):
         rows.persist()
     try:
-        # Filled first, or writes that run side by side would each compute it.
-        rows.select().write.format("noop").mode("append").save()
+        if eager:
+            # Filled first, or writes that run side by side would each compute it.
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -56,13 +56,11 @@ class MeterStage(Store):
     @staticmethod
     def _stage(files: DataFrame, commit: Commit) -> None:
         parsed = METER.parse(files, channels=METER.each_record(**STAGED_FIELDS))
-        with cached(with_reason(parsed, staging_fault(F.col("channels")))) as checked:
+        with cached(with_reason(parsed, staging_fault(F.col("channels"))), eager=False) as checked:
             accepted = checked.where("reason IS NULL").select("file_id", "channels")
             sets = unnest(unnest(accepted, "channels", "channel_pos"), "sets", "set_pos")
-            commit.write(
-                stage=stage_measures(sets).select("file_id", *MEASURE_COLUMNS),
-                quarantine=rejected_files(checked),
-            )
+            commit.write(stage=stage_measures(sets).select("file_id", *MEASURE_COLUMNS))
+            commit.write(quarantine=rejected_files(checked))
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of meter files; see `follow`."""

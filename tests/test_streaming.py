@@ -18,6 +18,7 @@ from tests.brute_force import intake, meter, portfolio
 from tests.brute_force.documents import all_files, good_files, grouped, table
 from tests.helpers import assert_rows, deliveries, rows_of, rows_written, stopping
 from tests.odd_data import DELIVERIES
+from tests.samples import channel, channels, interval_set
 
 
 @pytest.fixture
@@ -55,6 +56,23 @@ def test_meter_stage(replay, data_dir):
     assert_rows(job.quarantine().select("file_id", "xml_text"), [(f.id, f.text) for f in rejected])
 
 
+def test_a_batch_is_staged_in_the_pass_that_parses_it(spark, tmp_path):
+    # The damaged documents are made up for the test.
+    files = deliveries(spark, channels(channel(None, interval_set(1, 0.5))), None, "", "no xml")
+    inbox, job = str(tmp_path / "inbox"), MeterStage(spark, str(tmp_path / "store"))
+    files.union(files).write.parquet(inbox)
+    query = job.start(follow_deliveries(spark, inbox))
+    query.awaitTermination()
+
+    measures = job.measures().select("file_id", "servicepointchannelid", "the_measure")
+    assert_rows(measures, 2 * [(0, None, 0.5)])
+    rejected = job.quarantine().select("file_id", "xml_text")
+    assert_rows(rejected, 2 * [(1, None), (2, ""), (3, "no xml")])
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 8
+    # One job stages; two more gather and write the rejected files.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 3
+
+
 def test_corrected_usage(replay, data_dir):
     assert_rows(replay(CorrectedUsage, METER).totals(), meter.corrected_usage(data_dir))
 
