Check a repeated number once in stream_meter_load

Symptom: Deciding which files to quarantine matched and cast the same status codes and values again for every reading.
Evidence: On 60,000 files, the stages that check and stage the batches took 20 of the 28 JVM CPU seconds; their plan runs a pattern and two casts on every attribute.
Fix: The stream checks each distinct text of a file once. Reasons still name the first bad text, and every repeat is still staged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 819 -> 816 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 4.67 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 3752 -> 3479 s, shuffle 0.25 -> 0.25 GB, spill 3.62 -> 3.10 GB, read 49.57 -> 28.44 GB, longest task 64 -> 69 s, peak JVM execution memory of a task 910 -> 977 MB; with hot keys, at 1 GB of input CPU 952 -> 813 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 4.67 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -29,14 +29,17 @@ def date_fault(channels: Column) -> Column:
     return cast_fault(F.concat(channels.start_date, channels.end_date), "timestamp_ntz")
 
 
-def staging_fault(channels: Column) -> Column:
-    """The same for all that staging casts in channels with `CHECKED_FIELDS`."""
+def staging_fault(channels: Column, skip_repeats: bool = False) -> Column:
+    """The same for all that staging casts in channels with `CHECKED_FIELDS`.
+
+    `STAGED_FIELDS` keep repeated numbers. `skip_repeats` checks each once, with the same result.
+    """
     sets = F.flatten(channels.sets)
-    spans = F.flatten(sets.spans)
+    spans, numbers = F.flatten(sets.spans), F.flatten(sets.numbers)
     return F.coalesce(
         date_fault(channels),
         cast_fault(F.concat(spans.start_time, spans.end_time), "timestamp_ntz"),
-        cast_fault(F.flatten(sets.numbers), "double"),
+        cast_fault(F.array_distinct(numbers) if skip_repeats else numbers, "double"),
     )
 
 

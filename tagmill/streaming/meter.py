@@ -56,7 +56,8 @@ class MeterStage(Store):
     @staticmethod
     def _stage(files: DataFrame, commit: Commit) -> None:
         parsed = METER.parse(files, channels=METER.each_record(**STAGED_FIELDS))
-        with cached(with_reason(parsed, staging_fault(F.col("channels"))), eager=False) as checked:
+        fault = staging_fault(F.col("channels"), skip_repeats=True)
+        with cached(with_reason(parsed, fault), eager=False) as checked:
             accepted = checked.where("reason IS NULL").select("file_id", "channels")
             sets = unnest(unnest(accepted, "channels", "channel_pos"), "sets", "set_pos")
             commit.write(stage=stage_measures(sets).select("file_id", *MEASURE_COLUMNS))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tagmill.sinks.store import Commit
 from tagmill.sources.deliveries import follow_deliveries
 from tagmill.sources.feeds import CATALOG, FEEDS, METER, PORTFOLIO
 from tagmill.streaming.catalog import DistinctCatalogs
@@ -16,7 +17,7 @@ from tagmill.streaming.meter import CorrectedUsage, MeterStage, SenderSessions
 from tagmill.streaming.portfolio import LatestPrices
 from tests.brute_force import intake, meter, portfolio
 from tests.brute_force.documents import all_files, good_files, grouped, table
-from tests.helpers import assert_rows, deliveries, rows_of, rows_written, stopping
+from tests.helpers import assert_rows, deliveries, planned, rows_of, rows_written, stopping
 from tests.odd_data import DELIVERIES
 from tests.samples import channel, channels, interval_set
 
@@ -73,6 +74,25 @@ def test_a_batch_is_staged_in_the_pass_that_parses_it(spark, tmp_path):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 3
 
 
+def test_repeated_numbers_are_checked_once_and_all_staged(spark, tmp_path, monkeypatch):
+    plans, write = {}, Commit.write
+
+    def watched_write(commit, **tables):
+        plans.update({name: planned(rows) for name, rows in tables.items()})
+        write(commit, **tables)
+
+    monkeypatch.setattr(Commit, "write", watched_write)
+    # The uncastable values are made up for the test.
+    sets = [interval_set(1, 0.5, 0.5), interval_set(1, 1, 1, "z", "a", "z"), interval_set(1), ""]
+    inbox, job = str(tmp_path / "inbox"), MeterStage(spark, str(tmp_path / "store"))
+    deliveries(spark, *[channels(channel("1:1", one)) for one in sets]).write.parquet(inbox)
+    job.start(follow_deliveries(spark, inbox)).awaitTermination()
+
+    assert_rows(job.measures().select("file_id", "the_measure"), 2 * [(0, 0.5)])
+    assert_rows(job.quarantine().select("file_id", "reason"), [(1, "uncastable: no double: z")])
+    assert "filter(array_distinct(" in plans["stage"]
+
+
 def test_corrected_usage(replay, data_dir):
     assert_rows(replay(CorrectedUsage, METER).totals(), meter.corrected_usage(data_dir))
 
