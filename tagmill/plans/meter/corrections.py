@@ -112,7 +112,7 @@ class CorrectedReadings(Store):
         """Add the timed sets of `files`. Each replaces a stored set whole, unless that is later."""
         with (
             cached(_sets_and_faults(files)) as batch,
-            cached(self._winners(batch.where("reason IS NULL"))) as winners,
+            cached(self._winners(batch.where("reason IS NULL")), eager=False) as winners,
             self.commit("merge") as commit,
         ):
             readings = unnest(winners, "values", "reading_pos", "reading_value").selectExpr(
@@ -123,11 +123,8 @@ class CorrectedReadings(Store):
                 "reading_value",
                 "statuses[reading_pos] AS status_ref",
             )
-            commit.write(
-                readings=readings,
-                sets=winners.select(*SET_KEY, *SET_ORDER, "replaces"),
-                set_aside=refused(batch, *SET_PLACE),
-            )
+            commit.write(readings=readings, set_aside=refused(batch, *SET_PLACE))
+            commit.write(sets=winners.select(*SET_KEY, *SET_ORDER, "replaces"))
 
     def compact(self) -> None:
         """Rewrite the table without the replaced sets, so that readers have none to leave out."""

@@ -73,6 +73,18 @@ def test_correction_replaces_its_set_and_rewrites_nothing(spark, tmp_path):
         assert_rows(table.set_aside().drop("reason"), [(1, 1, 0), (2, None, None)])
 
 
+def test_a_merge_reads_its_winning_sets_only_to_write_them(spark, tmp_path):
+    files = deliveries(spark, channels(channel("0:1", interval_set(1, 1))), None)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        CorrectedReadings(spark, str(tmp_path)).merge(files)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # One job parses, two choose the winners, one gathers what is set aside, and three write.
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) == 7
+
+
 def test_totals_shuffle_sets_and_not_readings(spark, tmp_path):
     table = CorrectedReadings(spark, str(tmp_path))
     for value, days in [(1, (1, 2)), (2, (2,))]:
